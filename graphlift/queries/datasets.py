@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from graphlift.concurrency import run_together
 from graphlift.model import Database, ForeignKey, Table
 from graphlift.session import configure
+from graphlift.sources.quad_store import QuadStore
 from graphlift.sources.tables import read_parquet
+from graphlift.storage.scratch import scratch_folder
 from graphlift.vocabulary import DEFAULT_BASE, INSTANCE_GRAPH, database_namespaces
 
 SHOP = "shop"
@@ -107,3 +109,14 @@ def graph(spark: SparkSession, data_dir: str, graph_name: str = INSTANCE_GRAPH)
     """The triples of one of the depot's graphs, repeats included."""
     triples = table(spark, data_dir, "graph_triples")
     return triples.where(F.col("graph_name") == graph_name).drop("graph_name")
+
+
+def store_copy(spark: SparkSession, data_dir: str) -> QuadStore:
+    """A copy of the quad store in a scratch folder, for a job to change."""
+    uris, log = table_path(data_dir, "uris"), table_path(data_dir, "quad_log")
+    return QuadStore.copy_of(configure(spark), uris, log, scratch_folder(spark))
+
+
+def axioms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depot's and the market's ontologies, and the rules that map the one to the other."""
+    return table(spark, data_dir, "graph_axioms").select("s", "p", "o")

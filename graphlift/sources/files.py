@@ -8,12 +8,14 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from graphlift.operators.frames import block_of
 from graphlift.storage import folders
@@ -24,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_PER_PART = 1_000_000
 
+_SEARCH_BYTES = 1 << 16
+
 # Characters that Hadoop cannot list in a file name, and the escape character itself.
 _UNSAFE_IN_NAMES = (("%", "%25"), (":", "%3A"), ("\0", "%00"))
 # Starts of a path segment that would hide a file or lead out of the folder, and empty segments.
@@ -47,12 +51,16 @@ def write_files(rows: DataFrame, folder: str, name: Column, content: Column) ->
     """
     spark = rows.sparkSession
     folders.make_folder(spark, folder)
-    uri = quote(folders.absolute_uri(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(spark, folder)
     pieces = rows.select(safe_file_name(name).alias("name"), content.cast("binary").alias("bytes"))
     written = pieces.mapInArrow(partial(_write_partition, uri), "name string")
     written.write.format("noop").mode("append").save()
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(folders.absolute_uri(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+
+
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(uri)
     for name, runs in groupby(_runs_by_name(batches), key=itemgetter(0)):
@@ -60,7 +68,7 @@ def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         parent = path.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
         file_system.create_dir(parent)
-        with file_system.open_output_stream(draft) as stream:
+        with file_system.open_output_stream(draft, compression=None) as stream:
             for _, content in runs:
                 stream.write(content)
         file_system.move(draft, path)
@@ -101,6 +109,39 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(F.url_decode(encoded), F.lit(len(root) + 2)).alias("file_path")
 
 
+def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    """Add to each range of a ``file_path`` below the folder its ``raw_bytes``.
+
+    ``start`` and ``end`` are multiples of the length of ``line_end``. Both are moved on to the
+    next start of a line, unless that is null, so that adjacent ranges hold each line once.
+    """
+    schema = StructType([*ranges.schema, StructField("raw_bytes", BinaryType())])
+    return ranges.mapInArrow(partial(_read_ranges, _arrow_uri(ranges.sparkSession, folder)), schema)
+
+
+def _read_ranges(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for position, row in enumerate(batch.to_pylist()):
+            with file_system.open_input_file(f"{root}/{row['file_path']}") as file:
+                start = _next_line_start(file, row["start"], row["line_end"])
+                end = _next_line_start(file, row["end"], row["line_end"])
+                content = file.read_at(end - start, start)
+            yield batch.slice(position, 1).append_column("raw_bytes", pa.array([content]))
+
+
+def _next_line_start(file: pa.NativeFile, offset: int, line_end: bytes | None) -> int:
+    if offset == 0 or line_end is None:
+        return min(offset, file.size())
+    width = len(line_end)
+    for start in range(offset - width, file.size(), _SEARCH_BYTES):
+        window = file.read_at(_SEARCH_BYTES, start)
+        units = np.frombuffer(window, f"<u{width}", len(window) // width)
+        if (found := np.flatnonzero(units == int.from_bytes(line_end, "little"))).size:
+            return start + (int(found[0]) + 1) * width
+    return file.size()
+
+
 def split_lines(files: DataFrame, text: Column, *keep: str) -> DataFrame:
     """One row per line of each file's text, as ``file_path``, ``line_no`` and ``line_text``.
 
@@ -136,6 +177,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return staged.join(shifts, split).select("file_path", line_no, "line_text", "landed_at")
 
 
-def graph_folder_name(graph: Column) -> Column:
-    """A folder name for any graph name: itself if that is plain, else its SHA-256."""
-    return F.when(graph.rlike(r"\A[\w:/.#-]{1,63}\z"), graph).otherwise(F.sha2(graph, 256))
+def folder_name(name: Column) -> Column:
+    """What to call the folder of a graph or table: its name if short and plain, else a digest."""
+    return F.when(name.rlike(r"\A[\w :/.#-]{1,63}\z"), name).otherwise(F.sha2(name, 256))

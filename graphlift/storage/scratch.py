@@ -5,12 +5,17 @@ it decides whether to broadcast them, and lets later steps read only the columns
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from graphlift.storage.folders import TemporaryFolder
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,9 +27,29 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return TemporaryFolder(spark, _shared_folder(spark)).path
+    """A new, empty folder that lasts until the application or the enclosing scope ends."""
+    return _new_folder(spark).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken within the block when it ends, as long-running jobs must."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 class ScratchTable:
@@ -40,7 +65,7 @@ class ScratchTable:
         ``metrics`` are aggregates taken in the same pass; their values go to :attr:`metrics`.
         """
         spark = rows.sparkSession
-        folder = TemporaryFolder(spark, _shared_folder(spark))
+        folder = _new_folder(spark)
         path = f"{folder.path}/rows"
         self.metrics = write_observed(rows, path, **metrics)
         if self._folder:

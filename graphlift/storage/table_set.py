@@ -49,6 +49,11 @@ class TableSet:
         self._commit_no = 0
         self.refresh()
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return self._commit_no == 0
+
     def refresh(self) -> None:
         """Move to the last commit, dropping any uncommitted change."""
         step = 1

@@ -41,6 +41,7 @@ COLUMN_TABLE = "d:table"
 INSTANCE_GRAPH = "instance"
 PROVENANCE_GRAPH = "prov"
 SCHEMA_GRAPH = "schema"
+CHUNKED_GRAPHS = (INSTANCE_GRAPH, PROVENANCE_GRAPH)
 
 
 def common_namespaces(base: str = DEFAULT_BASE) -> dict[str, str]:
