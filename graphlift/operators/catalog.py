@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.concurrency import run_together
-from graphlift.functions.literals import datatype_of_sql_type
+from graphlift.functions.literals import datatype_of, datatype_of_sql_type
 from graphlift.model import Database, ForeignKey, Table
+from graphlift.operators.frames import local_table
 from graphlift.operators.paths import dependency_levels
 from graphlift.storage.scratch import materialize
+from graphlift.vocabulary import XSD_STRING
 
 logger = logging.getLogger(__name__)
 
@@ -165,5 +167,24 @@ def open_database(
     return Database(db_name, tuple(tables))
 
 
+def describe(database: Database, db_host: str = "localhost") -> DataFrame:
+    """The catalog of a database with declared keys, for its ontology and provenance."""
+    rows = []
+    for table in database:
+        uses = {name: [] for name in table.types}
+        for position, name in enumerate(table.primary_key, 1):
+            uses[name].append(("pk", "PRIMARY KEY", position, None, None))
+        for number, key in enumerate(table.foreign_keys, 1):
+            for position, (name, target) in enumerate(zip(key.columns, key.ref_columns), 1):
+                uses[name].append((f"fk_{number}", "FOREIGN KEY", position, key.ref_table, target))
+        owner = (database.name, "spark", db_host, "public", table.name, "BASE TABLE")
+        for position, (name, data_type) in enumerate(table.types.items(), 1):
+            is_text = datatype_of(data_type) == XSD_STRING
+            type_name = "text" if is_text else data_type.simpleString()
+            nullable = "NO" if name in table.primary_key else "YES"
+            rows.append((*owner, name, position, type_name, nullable, uses[name]))
+    return local_table(database.spark, rows, CATALOG_SCHEMA)
+
+
 def _quoted(column_name: str) -> str:
     return "`" + column_name.replace("`", "``") + "`"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphlift.functions.iris import KeyPart, keyed_row_iri
 from graphlift.model import Database, Table
-from graphlift.operators.frames import join_skewed, union_all
+from graphlift.operators.frames import join_skewed, local_table, union_all
 from graphlift.operators.lift import Link, all_links, key_parts, link_edges, link_targets
 from graphlift.operators.paths import hop_distances, ring_members, walk_to_ends
 from graphlift.storage.scratch import materialize
@@ -47,7 +47,7 @@ def unresolved_references(database: Database) -> DataFrame:
                     F.col("count").alias("referencing_rows"),
                 )
             )
-    return union_all(reports or [database.spark.createDataFrame([], _UNRESOLVED_SCHEMA)])
+    return union_all(reports or [local_table(database.spark, [], _UNRESOLVED_SCHEMA)])
 
 
 class _Step(NamedTuple):

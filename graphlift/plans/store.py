@@ -38,51 +38,54 @@ def _encoded(store: QuadStore, changes: DataFrame) -> DataFrame:
     return dictionary.encode(changes, store.uris).where("known").select(*history.LOG_ROW)
 
 
-def apply_calls(store: QuadStore, requests: DataFrame) -> DataFrame:
+def _once(store: QuadStore, batch_id: str, job: Callable[[], DataFrame]) -> DataFrame:
+    mark = f"done:{batch_id}"
+    with store.transaction():
+        if mark in store.marks:
+            return store.log.limit(0)
+        store.marks[mark] = 1
+        return job()
+
+
+def apply_calls(store: QuadStore, requests: DataFrame, batch_id: str) -> DataFrame:
     """Apply inserts and deletes, each at its own version, as if one by one in ``change_id`` order.
 
     An insert registers its IRIs. A delete registers nothing, and has no effect if one of its IRIs
     is unknown at its turn. Ill-formed calls go to the store's table ``rejected``.
+
+    ``batch_id`` names the batch. One that is already committed is not done again, so it is safe
+    to restart a job whose outcome is unknown.
     """
-    with store.transaction():
+
+    def job() -> DataFrame:
         changes, new_entries = _admit(store, requests, "change_id")
         effective = calls.without_premature_deletes(changes, new_entries)
         return store.append_unlogged(_encoded(store, effective), versions=changes)
 
+    return _once(store, batch_id, job)
 
-def _assert_as_version(
-    store: QuadStore, load_id: str, inserts_at: Callable[[int], DataFrame], distinct: bool
-) -> DataFrame:
-    mark = f"load:{load_id}"
-    with store.transaction():
-        if mark in store.marks:
-            return store.log.limit(0)
-        version = store.marks[mark] = store.next_version()
-        changes, _ = _admit(store, inserts_at(version))
-        rows = _encoded(store, changes)
-        return store.append("log", rows if distinct else rows.distinct())
 
+def commit_graphs(store: QuadStore, triples: DataFrame, batch_id: str) -> DataFrame:
+    """Assert triples, each in its ``graph_name``, as the next version, once per ``batch_id``."""
 
-def commit_graphs(store: QuadStore, triples: DataFrame, load_id: str) -> DataFrame:
-    """Assert triples, each in its ``graph_name``, as the next version.
+    def job() -> DataFrame:
+        changes, _ = _admit(store, calls.inserts_for_triples(triples, store.next_version()))
+        return store.append("log", _encoded(store, changes).distinct())
 
-    ``load_id`` names the load. One that is already committed is not done again, so it is safe to
-    restart a load whose outcome is unknown.
-    """
-    return _assert_as_version(
-        store, load_id, lambda version: calls.inserts_for_triples(triples, version), distinct=False
-    )
+    return _once(store, batch_id, job)
 
 
 def load_database(
-    store: QuadStore, database: Database, load_id: str, graph_name: str = INSTANCE_GRAPH
+    store: QuadStore, database: Database, batch_id: str, graph_name: str = INSTANCE_GRAPH
 ) -> DataFrame:
-    """Assert a database's whole instance graph as the next version; see :func:`commit_graphs`."""
+    """Assert a database's whole instance graph as the next version, once per ``batch_id``."""
 
-    def inserts_at(version: int) -> DataFrame:
-        return calls.inserts_for_database(database, graph_name, version)
+    def job() -> DataFrame:
+        inserts = calls.inserts_for_database(database, graph_name, store.next_version())
+        changes, _ = _admit(store, inserts)
+        return store.append("log", _encoded(store, changes))
 
-    return _assert_as_version(store, load_id, inserts_at, distinct=True)
+    return _once(store, batch_id, job)
 
 
 def _is_lifted_predicate(predicate: Column) -> Column:

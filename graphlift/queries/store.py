@@ -84,21 +84,21 @@ def register_uris(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending calls in their order; returns the appended log rows as text."""
-    store = store_copy(spark, data_dir)
-    return store.readable(jobs.apply_calls(store, table(spark, data_dir, "quad_changes")))
+    store, pending = store_copy(spark, data_dir), table(spark, data_dir, "quad_changes")
+    return store.readable(jobs.apply_calls(store, pending, batch_id="pending"))
 
 
 def commit_graph_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assert the depot's graphs as a new version; returns the appended log rows as text."""
     store = store_copy(spark, data_dir)
     triples = table(spark, data_dir, "graph_triples", spread=True)
-    return store.readable(jobs.commit_graphs(store, triples, load_id="depot")).drop("added")
+    return store.readable(jobs.commit_graphs(store, triples, batch_id="depot")).drop("added")
 
 
 def load_database_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift the shop into the store as a new version; returns the appended log rows as text."""
     store = store_copy(spark, data_dir)
-    appended = jobs.load_database(store, shop(spark, data_dir, spread=True), load_id=SHOP)
+    appended = jobs.load_database(store, shop(spark, data_dir, spread=True), batch_id=SHOP)
     return store.readable(appended).drop("added")
 
 

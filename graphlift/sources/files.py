@@ -28,18 +28,22 @@ LINES_PER_PART = 1_000_000
 
 _SEARCH_BYTES = 1 << 16
 
-# Characters that Hadoop cannot list in a file name, and the escape character itself.
-_UNSAFE_IN_NAMES = (("%", "%25"), (":", "%3A"), ("\0", "%00"))
-# Starts of a path segment that would hide a file or lead out of the folder, and empty segments.
-_UNSAFE_SEGMENT_STARTS = ((r"\.", "%2E"), ("_", "%5F"), (r"(?=/|\z)", "%"))
+# What a name from data must not hold, and how it is written instead.
+_NAME_ESCAPES = (
+    (r"%(?=25|3A|00|2E|5F|-|\+)", "%25"),  # would read as one of these escapes
+    (r":", "%3A"),  # Hadoop cannot list such a file
+    (r"\x00", "%00"),
+    (r"(?<![^/])\.", "%2E"),  # would hide the file, or lead out of the folder
+    (r"(?<![^/])_", "%5F"),  # would hide the file from Spark
+    (r"(?<![^/])(?=/)", "%-"),  # a folder without a name
+    (r"(?<![^/])\z", "%+"),  # a file without a name
+)
 
 
 def safe_file_name(name: Column) -> Column:
     """A relative path that stays within its folder and visible. Different names stay different."""
-    for character, escape in _UNSAFE_IN_NAMES:
-        name = F.replace(name, F.lit(character), F.lit(escape))
-    for start, escape in _UNSAFE_SEGMENT_STARTS:
-        name = F.regexp_replace(name, f"(?<![^/]){start}", escape)
+    for pattern, escape in _NAME_ESCAPES:
+        name = F.regexp_replace(name, pattern, escape)
     return name
 
 

@@ -13,15 +13,20 @@ from graphlift.storage.table_set import TableSet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default Spark skips a file whose time is a week before the newest, as that of a late copy is.
+_ANY_FILE_AGE = "36500d"
+
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+    return spark.readStream.load(folder, "parquet", schema, maxFileAge=_ANY_FILE_AGE)
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that land below a folder, as ``file_path``, ``landed_at`` and ``raw_bytes``."""
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    files = spark.readStream.option("recursiveFileLookup", True).load(
+        folder, "binaryFile", _BINARY_FILE_SCHEMA, maxFileAge=_ANY_FILE_AGE
+    )
     return files.select(
         relative_path(spark, folder),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),

@@ -7,21 +7,19 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from types import ModuleType
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from graphlift.operators.frames import local_table
 from graphlift.operators.triples import TRIPLE_SCHEMA
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A frame of the given rows. Short rows are filled up with nulls."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return local_table(spark, rows, schema)
 
 
 def triples(spark: SparkSession, rows: Iterable[tuple] = ()) -> DataFrame:
@@ -85,6 +83,14 @@ def jobs_with_sql(jobs: ModuleType, statements: ModuleType) -> list:
     ]
 
 
+@contextmanager
+def stopping_before_commit(surfaces_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Stop the block's job when it has written all its data but not yet committed."""
+    stop = patch("graphlift.storage.folders.create_text", side_effect=InterruptedError)
+    with stop, pytest.raises(surfaces_as):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
