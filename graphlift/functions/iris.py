@@ -73,12 +73,6 @@ def replace_start(text: Column, replacements: Mapping[str, str]) -> Column:
     return F.coalesce(*choices, text)
 
 
-def shorten_iri(iri: Column, namespaces: Mapping[str, str]) -> Column:
-    """Undo :func:`expand_prefix`. Where several bases fit, the longest wins."""
-    longest_first = sorted(namespaces.items(), key=lambda pair: -len(pair[1]))
-    return replace_start(iri, {base: f"{prefix}:" for prefix, base in longest_first})
-
-
 def is_http_iri(iri: Column) -> Column:
     """Whether the IRI is a web address."""
     return iri.startswith("http://") | iri.startswith("https://")

@@ -89,7 +89,7 @@ def lexical_form(value: Column, data_type: T.DataType) -> Column:
 def timestamp_text(value: Column) -> Column:
     """A zoneless timestamp in ISO 8601, with six decimals unless they are all zero."""
     text = F.replace(value.cast("string"), F.lit(" "), F.lit("T"))
-    return F.regexp_replace(F.concat(text, F.lit("00000")), r"(\.[0-9]{6}|:[0-9]{2})0*\z", "$1")
+    return F.rpad(text, F.greatest(F.length(text), F.instr(text, ".") + 6), "0")
 
 
 def is_empty_value(value: Column, data_type: T.DataType) -> Column:

@@ -1,12 +1,13 @@
 """RDF terms as N-Triples, N-Quads and Turtle write them."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from graphlift.functions.iris import Namespaces, expand_prefix
+from graphlift.functions.iris import Namespaces, expand_prefix, replace_start
 from graphlift.functions.literals import matches_whole
 from graphlift.vocabulary import XSD_STRING
 
@@ -25,7 +26,7 @@ QUOTED_TEXT = rf"\"(?:[^\"\\\n\r]++|\\[tbnrf\"'\\]|{_UCHAR})*+\""
 LANGUAGE_TAG = r"@[a-zA-Z]++(?:-[a-zA-Z0-9]++)*+"
 
 # Local names that every Turtle reader accepts without escapes.
-_PLAIN_LOCAL_NAME = r"(?![.-])(?:[A-Za-z0-9_.-]++|%[0-9A-Fa-f]{2})*+(?<!\.)"
+PLAIN_LOCAL_NAME = r"(?![.-])(?:[A-Za-z0-9_.-]++|%[0-9A-Fa-f]{2})*+(?<!\.)"
 
 _WRITTEN_ESCAPES = (("\\", r"\\"), ('"', r"\""), ("\n", r"\n"), ("\r", r"\r"), ("\t", r"\t"))
 _SURROGATE_PAIR = r"\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}"
@@ -39,6 +40,16 @@ def escape_text(text: Column) -> Column:
     return text
 
 
+def undo_escapes(text: Column) -> Column:
+    """The reverse of :func:`escape_text`, for text that holds no other escapes."""
+    # Until the end, backslashes are kept as an escape that cannot join up with the next letter.
+    backslash, *others = _WRITTEN_ESCAPES
+    plain = text
+    for character, escape in ((r"\_", backslash[1]), *others, (backslash[0], r"\_")):
+        plain = F.replace(plain, F.lit(escape), F.lit(character))
+    return F.when(text.contains("\\"), plain).otherwise(text)
+
+
 def unescape_text(text: Column) -> Column:
     """Resolve all N-Triples escapes in one pass. One that names no character gives U+FFFD."""
     pattern = rf"[^\\]++|{_SURROGATE_PAIR}|{_UCHAR}|\\."
@@ -71,7 +82,7 @@ def write_turtle_iri(iri: Column, namespaces: Namespaces) -> Column:
     absolute = expand_prefix(iri, namespaces)
     escaped = F.array_join(F.transform(F.split(absolute, ""), _escape_iri_character), "")
     in_full = F.when(iri.rlike(f"[{_NOT_IN_IRI}]"), escaped).otherwise(absolute)
-    can_stay_short = matches_whole(iri, f"(?!:)(?:{declared}):{_PLAIN_LOCAL_NAME}")
+    can_stay_short = matches_whole(iri, f"(?!:)(?:{declared}):{PLAIN_LOCAL_NAME}")
     return F.when(can_stay_short, iri).otherwise(F.concat(F.lit("<"), in_full, F.lit(">")))
 
 
@@ -100,7 +111,11 @@ def read_iri(term: Column, otherwise: Column | None = None) -> Column:
     return F.when(term.startswith("<"), unescape_text(inner)).otherwise(other)
 
 
-def read_object(term: Column, read_name: Callable[[Column], Column]) -> list[Column]:
+def read_object(
+    term: Column,
+    read_name: Callable[[Column], Column],
+    unescape: Callable[[Column], Column] = unescape_text,
+) -> list[Column]:
     """The columns ``o``, ``datatype`` and ``lang`` of a written object. ``read_name`` reads IRIs.
 
     A literal that is written without a datatype, with a language or not, is an ``xsd:string``.
@@ -110,12 +125,25 @@ def read_object(term: Column, read_name: Callable[[Column], Column]) -> list[Col
     text = F.substr(term, F.lit(2), F.length(term) - F.length(suffix) - 2)
     datatype = F.when(suffix.startswith("^^"), read_name(F.substr(suffix, F.lit(3))))
     return [
-        F.when(is_literal, unescape_text(text)).otherwise(read_name(term)).alias("o"),
+        F.when(is_literal, unescape(text)).otherwise(read_name(term)).alias("o"),
         F.when(is_literal, datatype.otherwise(XSD_STRING)).alias("datatype"),
         F.when(is_literal & suffix.startswith("@"), F.substr(suffix, F.lit(2))).alias("lang"),
     ]
 
 
+def read_written_iri(term: Column, namespaces: Mapping[str, str]) -> Column:
+    """An IRI that was written without escapes, with its prefix back. The longest base wins."""
+    longest_first = sorted(namespaces.items(), key=lambda pair: -len(pair[1]))
+    openings = {f"<{base}": f"{prefix}:" for prefix, base in longest_first} | {"<": ""}
+    shortened = F.rtrim(replace_start(term, openings), F.lit(">"))
+    return F.when(term.startswith("<"), shortened).otherwise(term)
+
+
+def read_written_object(term: Column, namespaces: Mapping[str, str]) -> list[Column]:
+    """A quicker :func:`read_object` for the library's own output, which restores prefixes."""
+    return read_object(term, partial(read_written_iri, namespaces=namespaces), undo_escapes)
+
+
 def capture_groups(line: Column, pattern: str, groups: int) -> Column:
     """All groups of a pattern that covers the line, from a single match; empty if it doesn't.
 

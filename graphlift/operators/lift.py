@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from graphlift.functions.literals import datatype_of, is_empty_value, lexical_form
 from graphlift.model import Database, ForeignKey, Table
-from graphlift.operators.frames import union_all
-from graphlift.operators.triples import Template, emit
+from graphlift.operators.triples import Template, TripleMap, triples_of
 from graphlift.vocabulary import RDF_TYPE, class_iri, column_property, link_property
 
 
@@ -31,6 +30,11 @@ class Link(NamedTuple):
         """The parent's columns that the keys refer to."""
         return self.keys[0].ref_columns
 
+    @property
+    def predicate(self) -> str:
+        """The property of the link's edges."""
+        return link_property(self.parent.name, self.ref_columns)
+
     @property
     def key_names(self) -> list[str]:
         """What the parts of the key are called on both sides of a join."""
@@ -87,37 +91,48 @@ def link_targets(link: Link) -> DataFrame:
 
 def link_edges(link: Link, sparse: bool = False) -> DataFrame:
     """The distinct edges ``s, p, o`` of a link whose target exists, with their ``via_columns``."""
-    predicate = F.lit(link_property(link.parent.name, link.ref_columns)).alias("p")
     resolved = link_values(link, sparse).join(link_targets(link), link.key_names)
-    return resolved.select("s", predicate, "o", "via_columns")
+    return resolved.select("s", F.lit(link.predicate).alias("p"), "o", "via_columns")
 
 
-def _literal_templates(table: Table, sparse: bool) -> list[Template]:
-    subject = F.col("iri")
-    templates = []
-    for name, data_type in table.types.items():
-        value = table.cell(name)
+def _literal_map(table: Table, sparse: bool) -> TripleMap:
+    subject, texts, templates = F.col("iri"), [], []
+    for position, (name, data_type) in enumerate(table.types.items()):
+        value, alias = table.cell(name), f"text{position}"
         text = lexical_form(value, data_type)
         if sparse:
             text = F.when(~is_empty_value(value, data_type), text)
+        texts.append(text.alias(alias))
         predicate = column_property(table.name, name)
-        templates.append(Template(subject, predicate, text, datatype_of(data_type)))
-    return templates
+        templates.append(Template(subject, predicate, F.col(alias), datatype_of(data_type)))
+    return TripleMap(table.entities.select(subject, *texts), templates)
+
+
+def table_maps(database: Database, table: Table, sparse: bool = False) -> list[TripleMap]:
+    """One triple map for a table's types and literals, and one for each of its links."""
+    rows, literals = _literal_map(table, sparse)
+    maps = [TripleMap(rows, [Template(literals[0].s, RDF_TYPE, class_iri(table.name)), *literals])]
+    for link in links_of(database, table):
+        edge = Template(F.col("s"), link.predicate, F.col("o"))
+        maps.append(TripleMap(link_edges(link, sparse), [edge]))
+    return maps
+
+
+def instance_maps(database: Database, sparse: bool = False) -> list[TripleMap]:
+    """The triple maps of a whole database."""
+    return [each for table in database for each in table_maps(database, table, sparse)]
 
 
 def literal_triples(table: Table, sparse: bool = False) -> DataFrame:
     """A typed literal per non-null cell. ``sparse`` also leaves out zero, false and empty cells."""
-    return emit(table.entities, _literal_templates(table, sparse))
+    return triples_of([_literal_map(table, sparse)])
 
 
 def lift_table(database: Database, table: Table, sparse: bool = False) -> DataFrame:
     """All triples of one table's rows. A table with a primary key may be a stream."""
-    typing = Template(F.col("iri"), RDF_TYPE, class_iri(table.name))
-    own = emit(table.entities, [typing, *_literal_templates(table, sparse)])
-    edges = [link_edges(link, sparse).drop("via_columns") for link in links_of(database, table)]
-    return union_all([own, *edges])
+    return triples_of(table_maps(database, table, sparse))
 
 
 def lift_database(database: Database, sparse: bool = False) -> DataFrame:
     """The instance graph of a database."""
-    return union_all(lift_table(database, table, sparse) for table in database)
+    return triples_of(instance_maps(database, sparse))

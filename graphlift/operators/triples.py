@@ -3,12 +3,13 @@
 ``datatype`` is null exactly when ``o`` is an IRI. Otherwise ``o`` is a literal's unescaped text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphlift.operators.frames import constant_array, union_all
 from graphlift.vocabulary import RDF_TYPE
 
 OBJECT = ("o", "datatype", "lang")
@@ -26,12 +27,40 @@ class Template(NamedTuple):
     lang: Column | str | None = None
 
 
+class TripleMap(NamedTuple):
+    """Part of a lifted graph: source rows, and the triples to make from each.
+
+    Writers can turn this straight into text, because it is regular. Predicates and datatypes are
+    constants, literals have no language, and any IRI that is not a constant names an entity.
+    """
+
+    rows: DataFrame
+    templates: Sequence[Template]
+
+
 def emit(rows: DataFrame, templates: Sequence[Template], keep: Sequence[str] = ()) -> DataFrame:
-    """Make each row's triples in one pass, beside the columns ``keep``. Null objects give none."""
-    absent = F.lit(None).cast("string")
-    terms = [absent if term is None else F.lit(term) for triple in templates for term in triple]
-    triples = F.stack(F.lit(len(templates)), *terms).alias(*TRIPLE)
-    return rows.select(*keep, triples).where(F.col("o").isNotNull())
+    """Make each row's triples in one pass, beside the columns ``keep``. A null term gives none.
+
+    Only terms that vary by both row and template are exploded. Constants are looked up by the
+    template's number, which keeps the generated code small enough for the JVM to compile.
+    """
+    terms, exploded = [], []
+    for name, choices in zip(TRIPLE, zip(*templates)):
+        if name != "o" and all(choice is choices[0] for choice in choices):
+            term = F.lit(choices[0]).cast("string")
+        elif name != "o" and not any(isinstance(choice, Column) for choice in choices):
+            term = constant_array(choices, "string")[F.col("template_no")]
+        else:
+            exploded.append(F.array([F.lit(choice) for choice in choices]).alias(name))
+            term = F.col(f"varying.{name}")
+        terms.append(term.alias(name))
+    each_template = F.posexplode(F.arrays_zip(*exploded)).alias("template_no", "varying")
+    return rows.select("*", each_template).select(*keep, *terms).dropna(subset=["s", "o"])
+
+
+def triples_of(maps: Iterable[TripleMap]) -> DataFrame:
+    """The graph that triple maps stand for."""
+    return union_all(emit(*triple_map) for triple_map in maps)
 
 
 def has_iri_object() -> Column:

@@ -13,21 +13,15 @@ from graphlift.vocabulary import class_iri, column_property, link_property
 
 def mint_row_iris(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IRI and class of each of the shop's entities, and how many rows stand behind it."""
-    entities = []
-    for table in shop(spark, data_dir):
-        if table.primary_key:
-            counted = table.named_rows.withColumn("count", F.lit(1).cast("bigint"))
-        else:
-            counted = table.named_rows.groupBy("iri").count()
-        entities.append(
-            counted.select(
-                "iri",
-                F.lit(table.name).alias("table_name"),
-                F.lit(class_iri(table.name)).alias("class_iri"),
-                F.col("count").alias("source_rows"),
-            )
+    return union_all(
+        table.entities.select(
+            "iri",
+            F.lit(table.name).alias("table_name"),
+            F.lit(class_iri(table.name)).alias("class_iri"),
+            "source_rows",
         )
-    return union_all(entities)
+        for table in shop(spark, data_dir)
+    )
 
 
 def lift_database(spark: SparkSession, data_dir: str) -> DataFrame:

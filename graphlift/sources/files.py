@@ -47,8 +47,10 @@ def safe_file_name(name: Column) -> Column:
     return name
 
 
-def write_files(rows: DataFrame, folder: str, name: Column, content: Column) -> None:
-    """Write text or bytes to named files, from the executors.
+def write_files(
+    rows: DataFrame, folder: str, name: Column, content: Column, header: str = ""
+) -> None:
+    """Write text or bytes to named files that each start with ``header``, from the executors.
 
     The rows of a file must be adjacent in one partition. A file appears only when complete, so a
     task that is lost or run twice does no harm.
@@ -57,7 +59,7 @@ def write_files(rows: DataFrame, folder: str, name: Column, content: Column) ->
     folders.make_folder(spark, folder)
     uri = _arrow_uri(spark, folder)
     pieces = rows.select(safe_file_name(name).alias("name"), content.cast("binary").alias("bytes"))
-    written = pieces.mapInArrow(partial(_write_partition, uri), "name string")
+    written = pieces.mapInArrow(partial(_write_partition, uri, header.encode()), "name string")
     written.write.format("noop").mode("append").save()
 
 
@@ -65,7 +67,9 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return quote(folders.absolute_uri(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
 
 
-def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_partition(
+    uri: str, header: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(uri)
     for name, runs in groupby(_runs_by_name(batches), key=itemgetter(0)):
         path = f"{root}/{name}"
@@ -73,6 +77,7 @@ def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
         file_system.create_dir(parent)
         with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(header)
             for _, content in runs:
                 stream.write(content)
         file_system.move(draft, path)

@@ -12,7 +12,6 @@ from graphlift.operators.lift import Link, lift_table, link_targets, link_values
 from graphlift.storage.scratch import materialize
 from graphlift.storage.table_set import TableSet, TableSpec
 from graphlift.streaming.runner import start, start_into_tables
-from graphlift.vocabulary import link_property
 
 
 def lift_rows(
@@ -56,7 +55,7 @@ class ResolvedLinks(TableSet):
         ]
         wanted = link_values(link).select(
             "s",
-            F.lit(link_property(parent.name, link.ref_columns)).alias("p"),
+            F.lit(link.predicate).alias("p"),
             keyed_row_iri(parent.name, parts).alias("o"),
             "via_columns",
         )

@@ -3,10 +3,11 @@
 Inside the library IRIs keep their prefix, as in ``rdf:type``. Only writers expand them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 DEFAULT_BASE = "http://example.org/"
+ENTITY_PREFIX = "i"
 
 W3C_NAMESPACES = {
     "rdf": "http://www.w3.org/1999/02/22-rdf-syntax-ns#",
@@ -46,7 +47,7 @@ CHUNKED_GRAPHS = (INSTANCE_GRAPH, PROVENANCE_GRAPH)
 
 def common_namespaces(base: str = DEFAULT_BASE) -> dict[str, str]:
     """Prefixes that all graphs share: entities (``i``), provenance (``d``) and the W3C's."""
-    return {"i": f"{base}instance#", "d": f"{base}dataset#", **W3C_NAMESPACES}
+    return {ENTITY_PREFIX: f"{base}instance#", "d": f"{base}dataset#", **W3C_NAMESPACES}
 
 
 def database_namespaces(db_name: str, base: str = DEFAULT_BASE) -> dict[str, str]:
@@ -54,6 +55,12 @@ def database_namespaces(db_name: str, base: str = DEFAULT_BASE) -> dict[str, str
     return {"db": f"{base}{encode_name(db_name)}#", **common_namespaces(base)}
 
 
+def expand_name(iri: str, namespaces: Mapping[str, str]) -> str:
+    """A constant IRI with its prefix replaced by the base, if that is known."""
+    prefix, colon, local = iri.partition(":")
+    return namespaces[prefix] + local if colon and prefix in namespaces else iri
+
+
 def encode_name(name: str) -> str:
     """Percent-encode everything but the unreserved characters of RFC 3986."""
     return quote(name, safe="")
@@ -76,7 +83,7 @@ def link_property(ref_table: str, ref_columns: Sequence[str]) -> str:
 
 def row_prefix(table: str) -> str:
     """What the IRIs of a table's rows, and no others, start with."""
-    return f"i:{encode_name(table)}/"
+    return f"{ENTITY_PREFIX}:{encode_name(table)}/"
 
 
 def column_node(db_name: str, table: str, column: str) -> str:

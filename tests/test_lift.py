@@ -12,7 +12,7 @@ from graphlift.operators.catalog import describe
 from graphlift.operators.conformance import violations
 from graphlift.operators.lift import all_links, lift_database, link_edges
 from graphlift.operators.ontology import derive_ontology
-from graphlift.operators.provenance import catalog_provenance, cell_provenance, link_provenance
+from graphlift.operators.provenance import catalog_provenance, cell_provenance
 from graphlift.operators.references import unresolved_references
 from tests.examples import family, trade
 from tests.support import assert_rows, frame, rows_of
@@ -95,7 +95,7 @@ def test_keys_may_share_a_target_and_name_a_unique_column(spark):
         [("i:trip/id=1", "i:port/id=1", ("end", "start")), ("i:trip/id=2", "i:port/id=2", ("start",))],
     )
     assert_rows(
-        link_provenance(database, database["trip"]).select("s", "o"),
+        cell_provenance(database).where("p = 'd:inColumn'").select("s", "o"),
         [
             ("i:port/id=1", "d:d/trip/start"),
             ("i:port/id=1", "d:d/trip/end"),
