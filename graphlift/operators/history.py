@@ -56,10 +56,14 @@ def visible(log: DataFrame, as_of: int | None = None) -> DataFrame:
     return log.groupBy(*STATEMENT).agg(_lastver().alias("lastver")).dropna(subset="lastver")
 
 
-def visible_of_kind(log: DataFrame, kind: str) -> DataFrame:
-    """The visible statements of one kind, with only that kind's value columns."""
-    of_kind = visible(log.where(F.col("kind") == kind))
-    return of_kind.select("sub", "pred", *KIND_COLUMNS[kind], "graph_id", "lastver")
+def create_views(log: DataFrame, prefix: str = "") -> None:
+    """Offer a log to SQL: ``last_version``, and per kind its visible ``<kind>_quads``."""
+    current = visible(log)
+    for kind, values in KIND_COLUMNS.items():
+        of_kind = current.where(F.col("kind") == kind)
+        view = of_kind.select("sub", "pred", *values, "graph_id", "lastver")
+        view.createOrReplaceTempView(f"{prefix}{kind}_quads")
+    last_version(log).createOrReplaceTempView(f"{prefix}last_version")
 
 
 def diff(log: DataFrame, old: int, new: int) -> DataFrame:

@@ -58,6 +58,13 @@ def compact_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.triples().select("graph_name", *TRIPLE, *IDS)
 
 
+def search_compact_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all graphs in compact form, and look up there what leaves or reaches the main site."""
+    stored = jobs.compact(table(spark, data_dir, "graph_triples"), scratch_folder(spark))
+    incoming = stored.triples(Pattern(o=MAIN_SITE)).where(F.col("s") != MAIN_SITE)
+    return stored.triples(Pattern(s=MAIN_SITE)).union(incoming).select("graph_name", *TRIPLE)
+
+
 def render_turtle_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each graph as Turtle; returns every subject's block."""
     quads = table(spark, data_dir, "graph_triples", spread=True)

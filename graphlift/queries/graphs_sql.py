@@ -33,6 +33,11 @@ WHERE sent.p = 'dp:sender' AND sent.o NOT IN (
 )
 """
 
+SEARCH_COMPACT_GRAPH = """
+SELECT DISTINCT graph_name, s, p, o, datatype, lang FROM graph_triples
+WHERE s = 'i:n0' OR (o = 'i:n0' AND datatype IS NULL)
+"""
+
 RENDER_TURTLE_BLOCKS = rf"""
 WITH written AS (
     SELECT DISTINCT graph_name, s, if(p = 'rdf:type', 'a', p) AS verb,

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlift.operators import lift, profiling
+from graphlift.operators.conformance import with_first_violation
 from graphlift.operators.frames import union_all
+from graphlift.operators.ontology import derive_ontology
 from graphlift.operators.triples import links
-from graphlift.queries.datasets import shop, warehouse
+from graphlift.queries.datasets import SHOP, shop, table, warehouse
 from graphlift.storage.scratch import materialize
 from graphlift.vocabulary import class_iri, column_property, link_property
 
@@ -14,13 +16,13 @@ from graphlift.vocabulary import class_iri, column_property, link_property
 def mint_row_iris(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IRI and class of each of the shop's entities, and how many rows stand behind it."""
     return union_all(
-        table.entities.select(
+        source.entities.select(
             "iri",
-            F.lit(table.name).alias("table_name"),
-            F.lit(class_iri(table.name)).alias("class_iri"),
+            F.lit(source.name).alias("table_name"),
+            F.lit(class_iri(source.name)).alias("class_iri"),
             "source_rows",
         )
-        for table in shop(spark, data_dir)
+        for source in shop(spark, data_dir)
     )
 
 
@@ -32,7 +34,7 @@ def lift_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_nonempty_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's literals, without those for zero, false and empty values."""
     tables = shop(spark, data_dir, spread=True)
-    return union_all(lift.literal_triples(table, sparse=True) for table in tables).drop("lang")
+    return union_all(lift.literal_triples(source, sparse=True) for source in tables).drop("lang")
 
 
 def lift_fk_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,19 @@ def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.discover_foreign_keys(warehouse(spark, data_dir, spread=True))
 
 
+def check_lifted_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the lifted shop against the ontology derived for it; counts triples per predicate.
+
+    A violation shows where the catalog and the files disagree, or which literals have no property
+    of their own because their column is a foreign key.
+    """
+    catalog = table(spark, data_dir, "db_catalog").where(F.col("db_name") == SHOP)
+    ontology = materialize(derive_ontology(catalog).select("s", "p", "o"))
+    graph = materialize(lift.lift_database(shop(spark, data_dir, spread=True)))
+    checked = with_first_violation(graph, ontology)
+    return checked.groupBy("p", "violation").agg(F.count("*").alias("triples"))
+
+
 def orders_per_region_via_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and ordering customers per region, from the lifted triples alone.
 

@@ -1,5 +1,7 @@
 """What the jobs of :mod:`graphlift.queries.lifting` return, in DuckDB's SQL."""
 
+from graphlift.queries.catalog_sql import DERIVE_ONTOLOGY
+
 
 def iso_text(column: str) -> str:
     """An expression for a date or timestamp as the text of a literal."""
@@ -145,6 +147,19 @@ GROUP BY c.table_name, c.column_name, t.table_name, c.size, t.size
 HAVING count(*) >= 0.95 * c.size
 """
 
+CHECK_LIFTED_DATABASE = f"""
+WITH {SHOP_GRAPH},
+ontology AS (SELECT s, p, o FROM ({DERIVE_ONTOLOGY}) WHERE db_name = 'shop')
+SELECT p, CASE
+    WHEN p = 'rdf:type' THEN NULL
+    WHEN p NOT IN (SELECT s FROM ontology) THEN 'undeclared'
+    WHEN (p, 'rdfs:domain', 'db:' || table_name) NOT IN (FROM ontology) THEN 'domain'
+    WHEN (p, 'rdfs:range', coalesce(datatype, regexp_replace(o, '^i(:.*?)/.*', 'db\\1')))
+        NOT IN (FROM ontology) THEN 'range'
+END AS violation, count(*) AS triples
+FROM instance_graph GROUP BY ALL
+"""
+
 ORDERS_PER_REGION_VIA_GRAPH = """
 SELECT r_name, count(*) AS order_count, count(DISTINCT c_custkey) AS customer_count
 FROM orders JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey

@@ -22,8 +22,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_quads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statements of all kinds that hold now. :meth:`QuadStore.create_views` has one per kind."""
-    return history.visible(_log(spark, data_dir))
+    """The statements that hold now. Each kind also becomes a view, such as ``text_quads``."""
+    log = _log(spark, data_dir)
+    history.create_views(log)
+    return history.visible(log)
 
 
 def decode_current_quads(spark: SparkSession, data_dir: str) -> DataFrame:

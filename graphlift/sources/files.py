@@ -118,6 +118,12 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(F.url_decode(encoded), F.lit(len(root) + 2)).alias("file_path")
 
 
+def read_blobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-empty file below a folder, whole, as ``file_path`` and ``raw_bytes``."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(relative_path(spark, folder), F.col("content").alias("raw_bytes"))
+
+
 def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     """Add to each range of a ``file_path`` below the folder its ``raw_bytes``.
 

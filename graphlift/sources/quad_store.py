@@ -64,10 +64,8 @@ class QuadStore(TableSet):
         return dictionary.decode(rows, self.uris).where("known").drop("known")
 
     def create_views(self, prefix: str = "") -> None:
-        """Offer the present state to SQL: ``<kind>_quads`` per kind, and ``readable_quads``."""
-        for kind in history.KIND_COLUMNS:
-            view = history.visible_of_kind(self.log, kind)
-            view.createOrReplaceTempView(f"{prefix}{kind}_quads")
+        """The views of :func:`history.create_views`, and ``readable_quads`` with text for ids."""
+        history.create_views(self.log, prefix)
         current = dictionary.readable_state(self.log, self.uris)
         current.createOrReplaceTempView(f"{prefix}readable_quads")
 
