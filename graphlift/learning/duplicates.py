@@ -74,9 +74,9 @@ def _sorted_values(triples: DataFrame) -> DataFrame:
     """Literals without case and punctuation, with a ``position`` that rises with their order."""
     text = F.trim(F.regexp_replace(F.lower("o"), r"[^\p{L}\p{N}]++", " ")).alias("text")
     values = triples.where(~has_iri_object()).select("p", text, "s").where(F.col("text") != "")
-    ordered = values.distinct().repartitionByRange(*values.columns)
-    position = F.monotonically_increasing_id()
-    return materialize(ordered.sortWithinPartitions(values.columns).withColumn("position", position))
+    ranges = values.distinct().repartitionByRange(*values.columns)
+    ordered = ranges.sortWithinPartitions(values.columns)
+    return materialize(ordered.withColumn("position", F.monotonically_increasing_id()))
 
 
 def _candidates(values: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def suggest_targets(
     known = links(triples, predicate, "node", "target").distinct()
     table = ScratchTable()
     counts = table.save(known.groupBy("target").count(), links=F.sum("count"))
-    shares = counts.select("target", (F.col("count") / (table.metrics["links"] or 1)).alias("share"))
+    share = F.col("count") / F.lit(table.metrics["links"])
+    shares = counts.select("target", share.alias("share"))
 
     asked = subjects.select(F.col("s").alias("node")).distinct()
     votes = join_skewed(_spread(_neighbours(triples, predicate), known, shares), asked, "node")
@@ -69,7 +70,8 @@ def _neighbours(triples: DataFrame, predicate: str) -> DataFrame:
 def _with_trust(neighbours: DataFrame, known: DataFrame) -> DataFrame:
     """Learn for each kind of tie how often its two ends have the same target."""
     homes = known.groupBy("node").agg(F.min("target").alias("target"))
-    ends = join_skewed(join_skewed(neighbours, homes, "node"), homes.toDF("listener", "own"), "listener")
+    speaking = join_skewed(neighbours, homes, "node")
+    ends = join_skewed(speaking, homes.toDF("listener", "own"), "listener")
     agreeing = F.count_if(F.col("target") == F.col("own"))
     trust = ends.groupBy("tie").agg(((agreeing + 1) / (F.count("*") + 2)).alias("trust"))
     return join_skewed(neighbours, trust, "tie", "left").fillna({"trust": 0.5}).drop("tie")

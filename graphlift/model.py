@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from graphlift.functions.iris import KeyPart, keyed_row_iri, keyless_row_iri
+from graphlift.operators.frames import fenced
 
 
 @dataclass(frozen=True)
@@ -63,15 +64,13 @@ class Table:
     def entities(self) -> DataFrame:
         """One row per ``iri``, with the number of its ``source_rows``.
 
-        Only a table without a primary key is shuffled for this. It is grouped by all columns, so
-        that every use of it within a job shares that one shuffle.
+        Only a table without a primary key is shuffled for this. It is grouped by all columns and
+        fenced, so that every use of it within a job shares that one shuffle.
         """
         if self.primary_key:
             return self.named_rows.withColumn("source_rows", F.lit(1).cast("bigint"))
         distinct = self.named_rows.groupBy(self.named_rows.columns).count()
-        # As a generator's output the cells can be filtered without that changing the shuffle.
-        cells = F.inline(F.array(F.struct(*self._aliases.values())))
-        return distinct.select(cells, "iri", F.col("count").alias("source_rows"))
+        return fenced(distinct.withColumnRenamed("count", "source_rows"), [*self._aliases.values()])
 
     def cell(self, column: str) -> Column:
         """A source column within :attr:`named_rows` and :attr:`entities`."""

@@ -69,15 +69,16 @@ def to_changes(checked: DataFrame, *keep: str) -> DataFrame:
 
 
 def iris_of(changes: DataFrame, *keep: str) -> DataFrame:
-    """A row with the column ``uri`` for each IRI that a change names."""
+    """Each ``uri`` that a change names, with the change's ``added`` and the columns ``keep``."""
     terms = F.explode(F.array("sub", "pred", "obj", "graph_name")).alias("uri")
-    return changes.select(terms, *keep).dropna(subset="uri")
+    return changes.select(terms, "added", *keep).dropna(subset="uri")
 
 
 def inserted_iris(calls: DataFrame) -> DataFrame:
     """The IRIs that inserts name, whether or not those are well-formed."""
     inserts = calls.where(F.col("op") == "insert")
-    return iris_of(inserts.withColumn("obj", F.when(F.col("kind") == "uri", F.col("val"))))
+    target = F.when(F.col("kind") == "uri", F.col("val"))
+    return iris_of(inserts.withColumns({"obj": target, "added": F.lit(True)}))
 
 
 def without_premature_deletes(changes: DataFrame, new_iris: DataFrame) -> DataFrame:
@@ -97,8 +98,9 @@ def without_premature_deletes(changes: DataFrame, new_iris: DataFrame) -> DataFr
         join_skewed(iris_of(changes.where(~added), "change_id"), introductions, "uri")
         .where(F.col("change_id") < F.col("introduced_by"))
         .select("change_id")
+        .distinct()
     )
-    timely_deletes = changes.where(~added).join(premature, "change_id", "left_anti")
+    timely_deletes = join_skewed(changes.where(~added), premature, "change_id", "left_anti")
     return changes.where(added).unionByName(timely_deletes)
 
 

@@ -30,6 +30,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fenced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, with some columns passed through a generator of one row.
+
+    Spark then neither pushes a filter on them further down nor relies on their partitioning.
+    """
+    passed = F.inline(F.array(F.struct(*columns)))
+    return rows.select(passed, *(name for name in rows.columns if name not in columns))
+
+
 def join_skewed(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -37,10 +46,20 @@ def join_skewed(
 
     Adaptive execution spreads a hot key over many tasks only if both sides come straight from a
     shuffle. An aggregate on the join key is already partitioned, runs in the join's own stage and
-    so rules that out. Rebalancing gives it a stage of its own, whose measured size also decides
-    whether it is broadcast instead.
+    so rules that out. Fencing its keys gives it a shuffle of its own, whose measured size also
+    decides whether it is broadcast instead.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(fenced(summary, keys), keys, how)
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table whose keys occur in a batch.
+
+    In an outer or anti join Spark cannot broadcast the batch, however small, and would shuffle the
+    whole table. Here it can, and the result can stand in for the table in such a join.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    return join_skewed(table, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def match_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

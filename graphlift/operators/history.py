@@ -9,7 +9,7 @@ aggregation by whole statement, which spreads evenly however hot a subject or gr
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from graphlift.operators.frames import join_skewed, union_all
+from graphlift.operators.frames import join_skewed, narrowed_to, union_all
 
 # The columns that hold a value of each kind.
 KIND_COLUMNS = {
@@ -80,8 +80,7 @@ def compare_logs(before: DataFrame, after: DataFrame, erased: Column) -> DataFra
     both = union_all(
         [before.withColumn("after", F.lit(False)), after.withColumn("after", F.lit(True))]
     )
-    touched = before.where(erased).select("sub", "pred").distinct()
-    relevant = join_skewed(both, touched, touched.columns, "left_semi")
+    relevant = narrowed_to(both, before.where(erased), ["sub", "pred"])
     versions = relevant.groupBy(*STATEMENT).agg(
         _lastver(~F.col("after")).alias("lastver_before"),
         _lastver(F.col("after")).alias("lastver_after"),
@@ -155,10 +154,8 @@ def superseded_values(log: DataFrame) -> DataFrame:
 def upsert_rows(log: DataFrame, source_id: int, target_id: int, version: int) -> DataFrame:
     """Log rows that give the target graph the source's values, wherever the source has any."""
     graph, wanted, held = F.col("graph_id"), F.col("wanted"), F.col("held")
-    replaced = visible(log.where(graph == source_id)).select("sub", "pred").distinct()
-    candidates = join_skewed(
-        log.where(graph.isin(source_id, target_id)), replaced, replaced.columns, "left_semi"
-    )
+    staged = visible(log.where(graph == source_id))
+    candidates = narrowed_to(log.where(graph.isin(source_id, target_id)), staged, ["sub", "pred"])
     states = candidates.groupBy(*CONTENT).agg(
         _lastver(graph == source_id).isNotNull().alias("wanted"),
         _lastver(graph == target_id).isNotNull().alias("held"),

@@ -46,7 +46,7 @@ def strip_stray_escapes(triples: DataFrame) -> DataFrame:
 
 
 def coverage(triples: DataFrame, axioms: DataFrame) -> DataFrame:
-    """Per class and predicate in use, its triples, its ``targets`` and the triples left unmapped."""
+    """Per class and predicate in use, its triples, its ``targets`` and how many stay unmapped."""
     p = F.col("p")
     usage = (
         triples.distinct()

@@ -7,7 +7,7 @@ from graphlift.operators.frames import join_skewed, union_all
 from graphlift.storage.scratch import ScratchTable, materialize
 
 # Steps that run as one job, and share one shuffle of the edges, before lineage is cut.
-STEPS_PER_JOB = 5
+STEPS_PER_JOB = 3
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -28,8 +28,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> D
         for step in steps:
             flow = _pass_on(flow, shares) if step else flow
             pending.append(flow.withColumn("step", F.lit(step)))
-        table = ScratchTable()
-        sums = {f"step{step}": F.sum(F.when(F.col("step") == step, F.col("amount"))) for step in steps}
+        table, amount = ScratchTable(), F.col("amount")
+        sums = {f"step{step}": F.sum(F.when(F.col("step") == step, amount)) for step in steps}
         flows.append(table.save(union_all(pending), **sums))
         totals.extend(table.metrics[name] or 0.0 for name in sums)
         flow = flows[-1].where(F.col("step") == steps[-1]).drop("step")

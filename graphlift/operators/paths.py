@@ -120,9 +120,10 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     levels, depth = nodes.select("node", F.lit(0).alias("level")), 0
     while True:
         steps, remaining = [levels], levels.where(F.col("level") == depth).select("node")
-        for depth in range(depth + 1, depth + JUMPS_PER_PASS + 1):
-            leading_there = join_skewed(edges, remaining.toDF("target"), "target", "left_semi")
-            remaining = leading_there.select(F.col("source").alias("node")).distinct()
+        for _ in range(JUMPS_PER_PASS):
+            depth += 1
+            leading_there = edges.join(remaining.toDF("target"), "target", "left_semi")
+            remaining = leading_there.select(F.col("source").alias("node"))
             steps.append(remaining.withColumn("level", F.lit(depth)))
         levels = table.save(
             union_all(steps).groupBy("node").agg(F.max("level").alias("level")),

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from graphlift.operators.triples import (
     links,
     terms_of_type,
 )
-from graphlift.storage.scratch import ScratchTable
+from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.vocabulary import OWL_SAME_AS, RDF_TYPE, RDFS_SUBCLASS_OF
 
 
@@ -97,12 +98,14 @@ def apply_rules(triples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = {
         name: F.count_if(rule.body[position].condition) for name, (rule, position) in uses.items()
     }
-    known = triples.select(*TRIPLE)
+    patterns = {pattern for rule in rules for pattern in (rule.head, *rule.body)}
+    is_relevant = reduce(or_, (pattern.condition for pattern in patterns))
+    known = materialize(triples.select(*TRIPLE).where(is_relevant).distinct())
     derived = known.limit(0)
     candidates = [_conclusions(rule, [known] * len(rule.body)) for rule in rules]
     while candidates:
         table = ScratchTable()
-        new = match_rows(union_all(candidates), known, TRIPLE, "left_anti").distinct()
+        new = match_rows(union_all(candidates).distinct(), known, TRIPLE, "left_anti")
         latest = table.save(new, **matches)
         older, known, derived = known, known.union(latest), derived.union(latest)
         candidates = [

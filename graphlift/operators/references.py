@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from graphlift.functions.iris import KeyPart, keyed_row_iri
 from graphlift.model import Database, Table
-from graphlift.operators.frames import join_skewed, local_table, union_all
+from graphlift.operators.frames import join_skewed, local_table, narrowed_to, union_all
 from graphlift.operators.lift import Link, all_links, key_parts, link_edges, link_targets
 from graphlift.operators.paths import hop_distances, ring_members, walk_to_ends
 from graphlift.storage.scratch import materialize
@@ -24,7 +24,7 @@ _UNRESOLVED_SCHEMA = """
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match any of the keys, in all the columns that ``keys`` has."""
-    return join_skewed(rows, keys.distinct(), keys.columns, "left_semi").to(rows.schema)
+    return narrowed_to(rows, keys, keys.columns).to(rows.schema)
 
 
 def unresolved_references(database: Database) -> DataFrame:
@@ -72,7 +72,7 @@ def referenced_closure(database: Database, starts: Mapping[str, DataFrame]) -> D
 
 
 def cascade_closure(database: Database, starts: Mapping[str, DataFrame]) -> DataFrame:
-    """Like :func:`referenced_closure`, but the other way: all that deleting the rows takes along."""
+    """The reverse of :func:`referenced_closure`: all that deleting the rows takes along."""
     steps = [
         _Step(link.parent.name, link.child.name, _edges(link, "o", "s"), link)
         for link in all_links(database)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlift.operators.frames import join_skewed
+from graphlift.operators.frames import narrowed_to
 from graphlift.operators.triples import OBJECT, has_iri_object, links
 from graphlift.vocabulary import (
     COLUMN_TABLE,
@@ -53,16 +53,16 @@ def rows_of_class(
     columns where that happened. Lists are distinct and sorted.
     """
     p, o = F.col("p"), F.col("o")
-    is_member = (p == RDF_TYPE) & (o == class_iri) & has_iri_object()
-    singles = {name: F.when((p == iri) & ~has_iri_object(), o) for name, iri in literals.items()}
-    singles |= {name: F.when((p == iri) & has_iri_object(), o) for name, iri in single_links.items()}
-    lists = {name: F.when((p == iri) & has_iri_object(), o) for name, iri in link_lists.items()}
+    is_link = has_iri_object()
+    is_member = (p == RDF_TYPE) & (o == class_iri) & is_link
+    singles = {name: F.when((p == iri) & ~is_link, o) for name, iri in literals.items()}
+    singles |= {name: F.when((p == iri) & is_link, o) for name, iri in single_links.items()}
+    lists = {name: F.when((p == iri) & is_link, o) for name, iri in link_lists.items()}
     contested = [(F.min(value) < F.max(value)).eqNullSafe(True) for value in singles.values()]
 
     wanted = p.isin(*literals.values(), *single_links.values(), *link_lists.values())
     return (
-        triples.where(wanted | is_member)
-        .join(triples.where(is_member).select("s"), "s", "left_semi")
+        narrowed_to(triples.where(wanted | is_member), triples.where(is_member), ["s"])
         .groupBy("s")
         .agg(
             *(F.min(value).alias(name) for name, value in singles.items()),

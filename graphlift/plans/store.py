@@ -23,19 +23,19 @@ from graphlift.vocabulary import INSTANCE_GRAPH, RDF_TYPE
 
 
 def _admit(store: QuadStore, requests: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
-    """Quarantine bad calls and register the inserts' IRIs; return the changes and new entries."""
+    """Quarantine bad calls and register the inserts' IRIs; return the changes and their entries."""
     checked = materialize(calls.with_reason(requests))
     changes = calls.to_changes(checked, *keep)
-    new_entries, _ = run_together(
+    entries, _ = run_together(
         store.spark,
-        lambda: store.register(calls.iris_of(changes.where("added"))),
+        lambda: store.register(calls.iris_of(changes)),
         lambda: store.quarantine(checked),
     )
-    return changes, new_entries
+    return changes, entries
 
 
-def _encoded(store: QuadStore, changes: DataFrame) -> DataFrame:
-    return dictionary.encode(changes, store.uris).where("known").select(*history.LOG_ROW)
+def _encoded(changes: DataFrame, entries: DataFrame) -> DataFrame:
+    return dictionary.encode(changes, entries).where("known").select(*history.LOG_ROW)
 
 
 def _once(store: QuadStore, batch_id: str, job: Callable[[], DataFrame]) -> DataFrame:
@@ -58,9 +58,9 @@ def apply_calls(store: QuadStore, requests: DataFrame, batch_id: str) -> DataFra
     """
 
     def job() -> DataFrame:
-        changes, new_entries = _admit(store, requests, "change_id")
-        effective = calls.without_premature_deletes(changes, new_entries)
-        return store.append_unlogged(_encoded(store, effective), versions=changes)
+        changes, entries = _admit(store, requests, "change_id")
+        effective = calls.without_premature_deletes(changes, entries.where("is_new"))
+        return store.append_unlogged(_encoded(effective, entries))
 
     return _once(store, batch_id, job)
 
@@ -69,8 +69,8 @@ def commit_graphs(store: QuadStore, triples: DataFrame, batch_id: str) -> DataFr
     """Assert triples, each in its ``graph_name``, as the next version, once per ``batch_id``."""
 
     def job() -> DataFrame:
-        changes, _ = _admit(store, calls.inserts_for_triples(triples, store.next_version()))
-        return store.append("log", _encoded(store, changes).distinct())
+        inserts = calls.inserts_for_triples(triples, store.next_version())
+        return store.append("log", _encoded(*_admit(store, inserts)).distinct())
 
     return _once(store, batch_id, job)
 
@@ -82,8 +82,7 @@ def load_database(
 
     def job() -> DataFrame:
         inserts = calls.inserts_for_database(database, graph_name, store.next_version())
-        changes, _ = _admit(store, inserts)
-        return store.append("log", _encoded(store, changes))
+        return store.append("log", _encoded(*_admit(store, inserts)))
 
     return _once(store, batch_id, job)
 
@@ -121,8 +120,7 @@ def sync_database(
         changes, _ = run_together(
             store.spark, lambda: materialize(differences), lambda: store.quarantine(checked)
         )
-        store.register(calls.iris_of(changes.where("added")))
-        return store.append("log", _encoded(store, changes))
+        return store.append("log", _encoded(changes, store.register(calls.iris_of(changes))))
 
 
 def upsert_graph(store: QuadStore, source: str, target: str) -> DataFrame:

@@ -28,7 +28,8 @@ def quoted(text: str) -> str:
 EXPORT_DATABASE_TURTLE = f"""
 WITH {SHOP_GRAPH},
 records AS (
-    SELECT s, p, s || '/' || column_name AS record, 'd:shop/' || table_name || '/' || column_name AS c
+    SELECT s, p, s || '/' || column_name AS record,
+           'd:shop/' || table_name || '/' || column_name AS c
     FROM literals
 )
 SELECT 'schema' AS graph_name, s, p, o, datatype, lang FROM ({DERIVE_ONTOLOGY})
@@ -73,7 +74,8 @@ FROM instance_graph
 
 _WAREHOUSE_CELLS = " UNION ALL ".join(
     f"""SELECT '{table}', entity, name, if(value = '-0.0', '0.0', value)
-    FROM (SELECT row_number() OVER () AS entity, COLUMNS(*)::TEXT FROM (SELECT DISTINCT * FROM {table}))
+    FROM (SELECT row_number() OVER () AS entity, COLUMNS(*)::TEXT
+          FROM (SELECT DISTINCT * FROM {table}))
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE entity)))"""
     for table in ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 )

@@ -3,7 +3,9 @@
 from graphlift.queries.exports_sql import quoted
 
 DEPOT_GRAPH = """
-triples AS (SELECT DISTINCT s, p, o, datatype, lang FROM graph_triples WHERE graph_name = 'instance'),
+triples AS (
+    SELECT DISTINCT s, p, o, datatype, lang FROM graph_triples WHERE graph_name = 'instance'
+),
 links AS (SELECT DISTINCT s, p, o FROM triples WHERE datatype IS NULL),
 types AS (SELECT s AS node, o AS class FROM links WHERE p = 'rdf:type')"""
 

@@ -22,8 +22,10 @@ shop_notes AS (
     FROM src_note
 ),
 named_rows(table_name, s) AS (
-    SELECT 'src_customer', s FROM shop_customers UNION ALL SELECT 'src_product', s FROM shop_products
-    UNION ALL SELECT 'src_order', s FROM shop_orders UNION ALL SELECT 'src_note', s FROM shop_notes
+    SELECT 'src_customer', s FROM shop_customers
+    UNION ALL SELECT 'src_product', s FROM shop_products
+    UNION ALL SELECT 'src_order', s FROM shop_orders
+    UNION ALL SELECT 'src_note', s FROM shop_notes
 ),
 cells(table_name, s, column_name, o, datatype, is_empty) AS (
     SELECT 'src_customer', s, unnest([

@@ -43,7 +43,9 @@ RANK_ENTITIES = f"""
 WITH RECURSIVE {DEPOT_GRAPH},
 pairs AS (SELECT DISTINCT s, o FROM links WHERE p NOT IN ('rdf:type', 'owl:sameAs')),
 edges AS (SELECT *, count(*) OVER (PARTITION BY s) AS degree FROM pairs),
-nodes AS (SELECT iri, count(*) OVER () AS n FROM (SELECT s AS iri FROM pairs UNION SELECT o FROM pairs)),
+nodes AS (
+    SELECT iri, count(*) OVER () AS n FROM (SELECT s AS iri FROM pairs UNION SELECT o FROM pairs)
+),
 scores(iri, score, iteration) AS (
     SELECT iri, 1 / n, 0 FROM nodes
     UNION ALL
@@ -51,7 +53,8 @@ scores(iri, score, iteration) AS (
                SELECT coalesce(sum(score), 0) FROM scores WHERE iri NOT IN (SELECT s FROM pairs)
            ) / n), iteration + 1
     FROM scores JOIN nodes USING (iri) LEFT JOIN (
-        SELECT o AS iri, sum(score / degree) AS received FROM scores JOIN edges ON s = iri GROUP BY o
+        SELECT o AS iri, sum(score / degree) AS received
+        FROM scores JOIN edges ON s = iri GROUP BY o
     ) USING (iri)
     WHERE iteration < 20
 )

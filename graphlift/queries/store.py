@@ -80,8 +80,8 @@ def register_uris(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_copy(spark, data_dir)
     old = store.uris.withColumn("is_new", F.lit(False))
     with store.transaction():
-        new = store.register(calls.inserted_iris(table(spark, data_dir, "quad_changes")))
-    return old.union(new.withColumn("is_new", F.lit(True))).select("uri", "id", "is_new")
+        entries = store.register(calls.inserted_iris(table(spark, data_dir, "quad_changes")))
+    return old.unionByName(entries.where("is_new")).select("uri", "id", "is_new")
 
 
 def apply_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:

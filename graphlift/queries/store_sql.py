@@ -126,7 +126,9 @@ WHERE reason IS NOT NULL GROUP BY ALL
 
 APPLY_CHANGE_CALLS = f"""
 WITH calls AS (FROM {checked("quad_changes")} WHERE reason IS NULL),
-uses AS (SELECT change_id, op, unnest(list_distinct([sub, pred, obj, graph_name])) AS uri FROM calls)
+uses AS (
+    SELECT change_id, op, unnest(list_distinct([sub, pred, obj, graph_name])) AS uri FROM calls
+)
 SELECT {_CONTENT}, graph_name, version_no, op = 'insert' AS added FROM calls
 WHERE change_id NOT IN (
     SELECT change_id FROM uses d

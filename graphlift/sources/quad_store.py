@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphlift.concurrency import run_together
 from graphlift.operators import dictionary, history
 from graphlift.operators.calls import CALL_SCHEMA
-from graphlift.operators.frames import match_rows
+from graphlift.operators.frames import match_rows, narrowed_to
+from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.storage.table_set import TableSet, TableSpec
 
 _TABLES = {
@@ -76,16 +78,28 @@ class QuadStore(TableSet):
         return self.append("rejected", match_rows(calls, rejected, calls.columns, "left_anti"))
 
     def register(self, iris: DataFrame) -> DataFrame:
-        """Add each unseen ``uri`` to the dictionary, and return the new entries."""
-        highest = self.uris.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
-        return self.append("uris", dictionary.new_entries(self.uris, iris, highest))
+        """Add to the dictionary each unseen ``uri`` that is marked ``added`` at least once.
 
-    def append_unlogged(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        Returns the entries of all the given IRIs, with ``is_new``. They are all that encoding the
+        batch needs, so the dictionary is searched once, and for a small batch never shuffled.
+        """
+        known, highest = run_together(
+            self.spark,
+            lambda: materialize(narrowed_to(self.uris, iris, ["uri"])),
+            lambda: self.uris.agg(F.greatest(F.max("id"), F.lit(0))).first()[0],
+        )
+        new = self.append("uris", dictionary.new_entries(known, iris.where("added"), highest))
+        return known.unionByName(new).withColumn("is_new", F.col("id") > highest)
+
+    def append_unlogged(self, rows: DataFrame) -> DataFrame:
         """Append the distinct log rows that the log lacks, and return them.
 
-        ``versions`` has the rows' ``version_no``. Only that range of the log is read.
+        Only the rows' range of versions is read, and only what matches them is shuffled.
         """
-        lowest, highest = versions.agg(F.min("version_no"), F.max("version_no")).first()
-        logged = self.log.where(F.col("version_no").between(F.lit(lowest), F.lit(highest)))
-        wanted = rows.select(*history.LOG_ROW).distinct()
+        version, batch = F.col("version_no"), ScratchTable()
+        wanted = batch.save(
+            rows.select(*history.LOG_ROW).distinct(), lowest=F.min(version), highest=F.max(version)
+        )
+        in_range = version.between(F.lit(batch.metrics["lowest"]), F.lit(batch.metrics["highest"]))
+        logged = match_rows(self.log.where(in_range), wanted, history.LOG_ROW, "left_semi")
         return self.append("log", match_rows(wanted, logged, history.LOG_ROW, "left_anti"))

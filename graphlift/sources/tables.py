@@ -6,8 +6,8 @@ from graphlift.storage import folders
 
 # Compressed input that gives a task enough to do, when each row is parsed or multiplied.
 _BYTES_PER_BUSY_TASK = 128 * 1024
-# Above this size per core, a table has enough row groups to keep all cores busy by itself.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A table is small below this size per core, at which its row groups leave most cores idle.
+_SMALL_BYTES = 16 * 1024 * 1024
 
 
 def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
@@ -21,4 +21,4 @@ def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFr
         return rows
     size, cores = folders.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES else rows

@@ -28,12 +28,11 @@ def apply_calls(stream: DataFrame, store: QuadStore, interval: str | None = None
         checked = calls.with_reason(batch.unionByName(store.read("waiting")))
         as_delivered = F.when(F.col("op") == "delete", F.struct(batch.columns))
         changes = calls.to_changes(checked.withColumn("call", as_delivered), "change_id", "call")
-        store.register(calls.iris_of(changes.where("added")))
-        encoded = materialize(dictionary.encode(changes, store.uris))
+        encoded = materialize(dictionary.encode(changes, store.register(calls.iris_of(changes))))
         ready = encoded.where("known")
         run_together(
             store.spark,
-            lambda: store.append_unlogged(ready, versions=ready),
+            lambda: store.append_unlogged(ready),
             lambda: store.append("applied", ready),
             lambda: store.replace("waiting", encoded.where(~F.col("known")).select("call.*")),
             lambda: store.quarantine(checked),
@@ -70,7 +69,9 @@ class CurrentLinks(TableSet):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "sub string, pred string, obj string, graph_name string, asserted int, retracted int"
+        schema = """
+            sub string, pred string, obj string, graph_name string, asserted int, retracted int
+        """
         super().__init__(spark, folder, {"links": TableSpec(schema, _latest_versions)})
 
     def start_from(self, store: QuadStore) -> None:

@@ -1,6 +1,7 @@
 """Converting Turtle chunks and SQL dumps as they land, each file once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +85,8 @@ class ConvertedDumps(TableSet):
         self, blobs: DataFrame, schema_name: str, interval: str | None = None
     ) -> StreamingQuery:
         """Convert a stream of whole files. Lines with unpaired quotes are kept as they came."""
-        return start_into_tables(
-            with_charset(blobs), self, "dumps", lambda files: self._add(files, schema_name), interval
-        )
+        add = partial(self._add, schema_name=schema_name)
+        return start_into_tables(with_charset(blobs), self, "dumps", add, interval)
 
     def _add(self, files: DataFrame, schema_name: str) -> None:
         line, route = F.col("line_text"), F.col("route")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from graphlift.concurrency import run_together
 from graphlift.functions.iris import KeyPart, keyed_row_iri
 from graphlift.model import Database, Table
-from graphlift.operators.frames import union_all
+from graphlift.operators.frames import join_skewed, narrowed_to, union_all
 from graphlift.operators.lift import Link, lift_table, link_targets, link_values
 from graphlift.storage.scratch import materialize
 from graphlift.storage.table_set import TableSet, TableSpec
@@ -73,9 +73,9 @@ class ResolvedLinks(TableSet):
     def _resolve(self, batch: DataFrame) -> None:
         is_target = F.col("s").isNull()
         self.append("arrived", batch.where(is_target))
-        found = self.read("arrived").withColumn("found", F.lit(True))
         wanted = batch.where(~is_target).unionByName(self.read("waiting"))
-        checked = materialize(wanted.join(found, "o", "left"))
+        found = narrowed_to(self.read("arrived"), wanted, ["o"]).withColumn("found", F.lit(True))
+        checked = materialize(join_skewed(wanted, found, "o", "left"))
         run_together(
             self.spark,
             lambda: self.append("edges", checked.where("found")),

@@ -35,7 +35,8 @@ def test_exported_chunks_merge_into_one_graph(spark, tmp_path, source):
 
 def test_a_store_is_loaded_changed_rolled_back_and_exported(spark, tmp_path, source):
     store, calls = tmp_path / "store", f"{tmp_path}/calls"
-    frame(spark, CALL_SCHEMA, [(1, "insert", "uri", "a", "p", "b", None, "g", 2)]).write.parquet(calls)
+    insert = (1, "insert", "uri", "a", "p", "b", None, "g", 2)
+    frame(spark, CALL_SCHEMA, [insert]).write.parquet(calls)
     run("sync-store", store, *source)
     run("apply-calls", store, calls, "first")
     run("roll-back", store, "instance", 1)

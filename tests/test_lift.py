@@ -92,7 +92,10 @@ def test_keys_may_share_a_target_and_name_a_unique_column(spark):
     (link,) = all_links(database)
     assert_rows(
         link_edges(link).drop("p"),
-        [("i:trip/id=1", "i:port/id=1", ("end", "start")), ("i:trip/id=2", "i:port/id=2", ("start",))],
+        [
+            ("i:trip/id=1", "i:port/id=1", ("end", "start")),
+            ("i:trip/id=2", "i:port/id=2", ("start",)),
+        ],
     )
     assert_rows(
         cell_provenance(database).where("p = 'd:inColumn'").select("s", "o"),

@@ -74,7 +74,8 @@ def test_chains_end_at_a_root_a_gap_or_a_ring(spark):
 
 
 def test_levels_of_dependencies(spark):
-    edges = [(n + 1, n) for n in range(9)] + [(9, 0), (20, 21), (21, 20), (21, 3), (22, 21), (22, 0)]
+    edges = [(n + 1, n) for n in range(9)] + [(9, 0)]
+    edges += [(20, 21), (21, 20), (21, 3), (22, 21), (22, 0)]
     nodes = frame(spark, "node int", [(n,) for n in [*range(10), 20, 21, 22, 30]])
     expected = [*((n, n) for n in range(10)), (20, None), (21, None), (22, None), (30, 0)]
     assert_rows(paths.dependency_levels(nodes, frame(spark, EDGES, edges)), expected)

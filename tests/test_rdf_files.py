@@ -240,8 +240,8 @@ def test_sample_formats_are_merged(spark, data_dir, duck):
 
 
 def test_sample_chunks_are_converted_over_three_runs(spark, data_dir, duck):
-    arrivals = dict(duck.sql("SELECT file_path, max(landed_at) FROM rdf_lines GROUP BY 1").fetchall())
-    expected = []
+    latest = duck.sql("SELECT file_path, max(landed_at) FROM rdf_lines GROUP BY 1")
+    arrivals, expected = dict(latest.fetchall()), []
     for path, lines in plain.sample_files(duck, r"(instance|prov)-[0-9]+\.ttl").items():
         document = plain.read_turtle(lines)
         size = len(set(document.triples.values()))

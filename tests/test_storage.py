@@ -93,7 +93,8 @@ def test_removing_rows_rewrites_only_their_segment(spark, tmp_path):
 
 
 def test_names_from_data_stay_distinct_and_within_the_folder(spark, tmp_path):
-    names = ["../up", "/root", "a//b", "a/./b", "_hidden", "%5Fhidden", "c:d", "c%3Ad", "", "%", "e/"]
+    names = ["../up", "/root", "a//b", "a/./b", "_hidden", "%5Fhidden", "c:d", "c%3Ad"]
+    names += ["", "%", "e/"]
     folder = tmp_path / "out"
     files.write_lines(lines_of(spark, {name: [name] for name in names}), str(folder), "line_text")
     assert list(tmp_path.iterdir()) == [folder]

@@ -78,14 +78,14 @@ def test_a_delete_waits_for_its_iris_across_restarts(spark, tmp_path, calls):
 
 def test_versions_decide_and_not_arrival(spark, tmp_path, calls):
     deliveries = [
-        [call(1, "delete", "hidden", 5), call(2, "delete", "revived", 5), call(3, "insert", "a", 9)],
-        [call(4, "insert", "hidden", 5), call(5, "insert", "revived", 6), call(6, "insert", "a", 2)],
+        [call(1, "delete", "hidden", 5), call(2, "delete", "back", 5), call(3, "insert", "a", 9)],
+        [call(4, "insert", "hidden", 5), call(5, "insert", "back", 6), call(6, "insert", "a", 2)],
     ]
     for delivery in deliveries:
         calls.land(*delivery)
         links = changes.CurrentLinks(spark, str(tmp_path / "links"))
         links.follow(calls.stream).awaitTermination()
-    assert_rows(links.visible().select("obj", "lastver"), [("revived", 6), ("a", 9)])
+    assert_rows(links.visible().select("obj", "lastver"), [("back", 6), ("a", 9)])
 
 
 def test_a_call_counts_once_in_the_hour_it_was_sent(spark, tmp_path, calls):
