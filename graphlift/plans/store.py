@@ -15,7 +15,7 @@ from graphlift.model import Database
 from graphlift.operators import calls, dictionary, history
 from graphlift.operators.frames import union_all
 from graphlift.sources.files import folder_name
-from graphlift.sources.nquads import quad_line
+from graphlift.sources.nquads import on_one_line, quad_line
 from graphlift.sources.quad_store import QuadStore
 from graphlift.storage.outputs import publish
 from graphlift.storage.scratch import materialize
@@ -169,7 +169,7 @@ def compact_log(store: QuadStore, horizon: int) -> DataFrame:
 
 
 def export_nquads(store: QuadStore, output: str, namespaces: Mapping[str, str]) -> DataFrame:
-    """Write the present state to ``quads``, a folder per graph, and return the written lines.
+    """Write the present state to ``quads``, a folder per graph, and return its lines.
 
     Statements that cannot be written are listed in ``skipped``, with the reason.
     """
@@ -193,11 +193,12 @@ def export_nquads(store: QuadStore, output: str, namespaces: Mapping[str, str])
         )
     )
     lines = rendered.where(F.col("reason").isNull()).select(line, "graph").distinct()
+    files = lines.withColumn("line_text", on_one_line(line))
     skipped = rendered.dropna(subset="reason").select("statement.*", "reason")
     with publish(store.spark, output) as run:
         run_together(
             store.spark,
-            lambda: lines.write.partitionBy("graph").text(f"{run}/quads"),
+            lambda: files.write.partitionBy("graph").text(f"{run}/quads"),
             lambda: skipped.write.parquet(f"{run}/skipped"),
         )
-    return store.spark.read.text(f"{run}/quads", recursiveFileLookup=True).toDF("line_text")
+    return lines.select(line)

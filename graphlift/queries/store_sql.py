@@ -64,9 +64,15 @@ def checked(calls: str) -> str:
 
 CURRENT_QUADS = f"FROM {_visible()}"
 
-DECODE_CURRENT_QUADS = f"""
-SELECT sub, pred, obj, graph_name FROM {readable(_visible("kind = 'uri' AND obj IS NOT NULL"))}
-"""
+_VISIBLE_LINKS = """(
+    SELECT DISTINCT sub, pred, obj, graph_id FROM quad_log a
+    WHERE kind = 'uri' AND obj IS NOT NULL AND added AND NOT EXISTS (
+        FROM quad_log r WHERE r.kind = 'uri' AND NOT r.added AND r.version_no >= a.version_no
+            AND r.sub = a.sub AND r.pred = a.pred AND r.obj = a.obj AND r.graph_id = a.graph_id
+    )
+)"""
+
+DECODE_CURRENT_QUADS = f"FROM {readable(_VISIBLE_LINKS)}"
 
 LAST_VERSION = f"SELECT {_NEXT_VERSION} - 1 AS lastver, {_NEXT_VERSION}::BIGINT AS next_version"
 

@@ -30,3 +30,8 @@ def quad_line(namespaces: Mapping[str, str]) -> Column:
     space = F.lit(" ")
     terms = (name("sub"), name("pred"), value, name("graph_name"))
     return F.concat(*(part for term in terms for part in (term, space)), F.lit("."))
+
+
+def on_one_line(line: Column) -> Column:
+    """Escape the line breaks that a malformed IRI may hold, which would tear its line apart."""
+    return F.replace(F.replace(line, F.lit("\n"), F.lit(r"\u000A")), F.lit("\r"), F.lit(r"\u000D"))

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|([tbnrf\"'\\]))")
+# Unlike Unicode, Python counts four separator characters as white space.
+_IN_NAME = r"""(?:[^\s"'<>]|[\x1c-\x1f])"""
 _SIMPLE_ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f"}
 
 
@@ -82,7 +84,7 @@ def read_ntriples(lines: dict[int, str]) -> Document:
 
 def read_turtle(lines: dict[int, str]) -> Document:
     def name() -> str:
-        if (short := cursor.take(r"""[^\s"'<>:]*:[^\s"'<>]*""")) is None:
+        if (short := cursor.take(f"{_IN_NAME}*:{_IN_NAME}*")) is None:
             return cursor.iri()
         prefix, _, local = short.partition(":")
         return prefixes[prefix] + local if prefix in prefixes else short
