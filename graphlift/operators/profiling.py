@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from graphlift.functions.literals import is_empty_value
 from graphlift.model import Database, Table
-from graphlift.operators.frames import union_all
+from graphlift.operators.frames import fenced, union_all
 from graphlift.operators.lift import link_targets, link_values, links_of
 
 PROVENANCE_TRIPLES_PER_CELL = 4
@@ -77,7 +77,7 @@ def discover_foreign_keys(database: Database, min_percent: int = 95) -> DataFram
         is_simple_key = len(table.primary_key) == 1 and table.primary_key[0] in integers
         candidates.append(_column_values(table, integers))
         keys.append(_column_values(table, table.primary_key if is_simple_key else []))
-    values = union_all(candidates).distinct()
+    values = fenced(union_all(candidates).distinct(), [*candidate, "value"])
     key_values = union_all(keys).toDF("ref_table", "ref_column", "value")
 
     is_itself = (F.col("table_name") == F.col("ref_table")) & (

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RUNTIME_SETTINGS = {
     # Split a hot join key over many tasks even when that costs a shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled row often becomes dozens of triples, so a task should get fewer rows than usual.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The streams remember every change id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

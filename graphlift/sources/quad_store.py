@@ -83,12 +83,13 @@ class QuadStore(TableSet):
         Returns the entries of all the given IRIs, with ``is_new``. They are all that encoding the
         batch needs, so the dictionary is searched once, and for a small batch never shuffled.
         """
-        known, highest = run_together(
+        wanted, highest = run_together(
             self.spark,
-            lambda: materialize(narrowed_to(self.uris, iris, ["uri"])),
+            lambda: materialize(iris.groupBy("uri").agg(F.bool_or("added").alias("added"))),
             lambda: self.uris.agg(F.greatest(F.max("id"), F.lit(0))).first()[0],
         )
-        new = self.append("uris", dictionary.new_entries(known, iris.where("added"), highest))
+        known = materialize(self.uris.join(wanted, "uri", "left_semi"))
+        new = self.append("uris", dictionary.new_entries(known, wanted.where("added"), highest))
         return known.unionByName(new).withColumn("is_new", F.col("id") > highest)
 
     def append_unlogged(self, rows: DataFrame) -> DataFrame:

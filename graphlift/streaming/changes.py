@@ -25,7 +25,9 @@ def apply_calls(stream: DataFrame, store: QuadStore, interval: str | None = None
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        checked = calls.with_reason(batch.unionByName(store.read("waiting")))
+        # A batch comes in as many files as the stream has state partitions, however small it is.
+        due = batch.unionByName(store.read("waiting")).hint("rebalance")
+        checked = materialize(calls.with_reason(due))
         as_delivered = F.when(F.col("op") == "delete", F.struct(batch.columns))
         changes = calls.to_changes(checked.withColumn("call", as_delivered), "change_id", "call")
         encoded = materialize(dictionary.encode(changes, store.register(calls.iris_of(changes))))
