@@ -1,35 +1,41 @@
 """Proposing pairs of entities that are the same, after the example of declared pairs.
 
-Candidates are neighbours in the sort order of some property's values. That is at most one pair per
-literal: many entities with one value form a chain, which still connects them all, and never a
+Candidates are neighbours in the sort order of some property's values, which gives a few pairs per
+literal. Many entities with one value form a chain, which still connects them all, and never a
 clique. A classifier then learns which properties must agree, and how closely.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.learning.features import classify
-from graphlift.operators.frames import look_back
+from graphlift.operators.frames import look_back, union_all
 from graphlift.operators.triples import has_iri_object, links
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.vocabulary import OWL_SAME_AS
 
 PAIR = ["iri_a", "iri_b"]
 
+# How many of the values before it in the order a value is paired with.
+NEIGHBOURS = 4
 # Two texts are alike within this many edits, and one edit per so many characters.
 MAX_EDITS = 4
 CHARACTERS_PER_EDIT = 4
 
-_SCORE_DIGITS = 4
+_SCORE_DIGITS = 5
 
 
-def propose_duplicates(triples: DataFrame, max_share: float = 0.25) -> DataFrame:
+def propose_duplicates(
+    triples: DataFrame, recall: float = 0.98, max_share: float = 0.25
+) -> DataFrame:
     """Undeclared pairs ``iri_a < iri_b`` that look like the declared ones, with a ``score``.
 
-    The best are proposed, up to ``max_share`` of the number of subjects. Without any declared pair
-    among the candidates there is nothing to learn from, and none is proposed.
+    Pairs are proposed down to the score that the share ``recall`` of the declared candidates
+    reach, but no more than ``max_share`` of the number of subjects. If no candidate is declared
+    there is nothing to learn from, and none is proposed.
     """
     values = _sorted_values(triples)
     declared = links(triples, OWL_SAME_AS).select(_ordered("s", "o")).distinct()
@@ -39,16 +45,16 @@ def propose_duplicates(triples: DataFrame, max_share: float = 0.25) -> DataFrame
         _compared(materialize(_candidates(values)), values)
         .join(declared.withColumn("answer", F.lit("same")), PAIR, "left")
         .fillna({"answer": "unknown"}),
-        prior=F.avg(is_declared.cast("double")),
+        declared=F.count_if(is_declared),
     )
-    if not (prior := table.metrics["prior"]):
+    if not table.metrics["declared"]:
         return pairs.select(*PAIR, F.lit(0.0).alias("score")).limit(0)
 
-    chance = F.col("chances")["same"]
-    likely = classify(pairs, pairs.where(~is_declared)).where(chance >= prior)
-    scored = materialize(likely.select(*PAIR, F.round(chance, _SCORE_DIGITS).alias("score")))
-    budget = int(triples.select("s").distinct().count() * max_share)
-    return scored.where(F.col("score") > _highest_score_over_budget(scored, budget))
+    score = F.round(F.col("chances")["same"], _SCORE_DIGITS).alias("score")
+    scored = materialize(classify(pairs, pairs).select(*PAIR, score, is_declared.alias("declared")))
+    budget = triples.select("s").distinct().count() * max_share
+    cutoff = _cutoff(scored, recall * table.metrics["declared"], budget)
+    return scored.where(~F.col("declared") & (F.col("score") >= cutoff)).drop("declared")
 
 
 def propose_for_held_out(triples: DataFrame, held_out: Callable[[Column], Column]) -> DataFrame:
@@ -80,13 +86,20 @@ def _sorted_values(triples: DataFrame) -> DataFrame:
 
 
 def _candidates(values: DataFrame) -> DataFrame:
-    """Pairs of entities with adjacent values that are close, each with that as a ``trait``."""
-    adjacent = look_back(values, "p", "position", latest={"previous": F.struct("s", "text")})
-    agreement = F.col("agreement")
+    """Pairs of entities whose values are neighbours in a run of close values, with a ``trait``."""
+    latest = {"previous": F.struct("position", "s", "text")}
+    adjacent = look_back(values, "p", "position", latest=latest).dropna(subset="previous")
+    agreement = _agreement(F.col("text"), F.col("previous.text"))
+    steps = materialize(adjacent.where(agreement != "different"))
+
+    onward = steps.select("position", "previous").toDF("reached", "previous")
+    walks = [steps]
+    for _ in range(NEIGHBOURS - 1):
+        reached = walks[-1].withColumn("reached", F.col("previous.position")).drop("previous")
+        walks.append(reached.join(onward, "reached").drop("reached"))
     return (
-        adjacent.where(F.col("s") != F.col("previous.s"))
-        .withColumn("agreement", _agreement(F.col("text"), F.col("previous.text")))
-        .where(agreement != "different")
+        union_all(walks)
+        .where(F.col("s") != F.col("previous.s"))
         .select(*_ordered("s", "previous.s"), F.concat_ws(" ", agreement, "p").alias("trait"))
     )
 
@@ -105,10 +118,12 @@ def _compared(candidates: DataFrame, values: DataFrame) -> DataFrame:
     return candidates.union(comparisons).groupBy(PAIR).agg(F.collect_set("trait").alias("traits"))
 
 
-def _highest_score_over_budget(scored: DataFrame, budget: int) -> float:
-    """Found from a histogram of the scores, whose few digits bound its size. -1 if all fit."""
-    for score, count in sorted(scored.groupBy("score").count().collect(), reverse=True):
-        budget -= count
-        if budget < 0:
-            return score
-    return -1.0
+def _cutoff(scored: DataFrame, declared_wanted: float, budget: float) -> float:
+    """The lowest score to propose, from a histogram whose size the scores' few digits bound."""
+    histogram = scored.groupBy("score").agg(F.count_if("declared"), F.count_if(~F.col("declared")))
+    cutoff = math.inf
+    for score, declared, proposed in sorted(histogram.collect(), reverse=True):
+        if declared_wanted <= 0 or proposed > budget:
+            break
+        cutoff, declared_wanted, budget = score, declared_wanted - declared, budget - proposed
+    return cutoff

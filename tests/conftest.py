@@ -17,6 +17,12 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Thousands of tiny jobs: spend little on optimising, describing or splitting them.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, on which no result may depend.
