@@ -102,6 +102,11 @@ def _roll_back(spark: SparkSession, args: Arguments) -> None:
     effects.groupBy("effect").count().show()
 
 
+def _compact_log(spark: SparkSession, args: Arguments) -> None:
+    """Fold away the quad store's history before a version."""
+    store.compact_log(QuadStore(spark, args.store), args.horizon)
+
+
 def _export_nquads(spark: SparkSession, args: Arguments) -> None:
     """Write the present state of the quad store as N-Quads."""
     store.export_nquads(QuadStore(spark, args.store), args.output, _namespaces(args))
@@ -154,6 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_apply_calls, "store", "input", "batch_id")
     argument = command(_roll_back, "store", "graph")
     argument("version", type=int)
+    argument = command(_compact_log, "store")
+    argument("horizon", type=int)
     command(_export_nquads, "store", "output", options=[prefixes])
     return parser
 

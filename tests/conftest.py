@@ -17,10 +17,8 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        # Thousands of tiny jobs: spend little on optimising, describing or splitting them.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+        # Thousands of tiny jobs: spend little on describing or splitting them.
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.ui.enabled": "false",

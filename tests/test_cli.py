@@ -40,6 +40,7 @@ def test_a_store_is_loaded_changed_rolled_back_and_exported(spark, tmp_path, sou
     run("sync-store", store, *source)
     run("apply-calls", store, calls, "first")
     run("roll-back", store, "instance", 1)
+    run("compact-log", store, 2)
     run("export-nquads", store, tmp_path / "out")
     lines = spark.read.text(current_run(spark, f"{tmp_path}/out") + "/quads")
     assert_rows(lines, [("<a> <p> <b> <g> .", "g")])
