@@ -99,13 +99,12 @@ def sync_database(
     Statements with predicates that a lift does not produce are left alone.
     """
     with store.transaction():
-        version, graph_id = run_together(
-            store.spark, store.next_version, lambda: store.id_of(graph_name)
+        version, in_graph = run_together(
+            store.spark, store.next_version, lambda: store.in_graph(graph_name)
         )
         inserts = calls.inserts_for_database(database, graph_name, version)
         checked = materialize(calls.with_reason(inserts))
-        graph_log = store.log.where(F.col("graph_id") == F.lit(graph_id))
-        held = dictionary.readable_state(graph_log, store.uris)
+        held = dictionary.readable_state(store.log.where(in_graph), store.uris)
         retractions = held.where(_is_lifted_predicate(F.col("pred"))).select(
             *history.CONTENT, F.lit(False).alias("added")
         )
@@ -146,16 +145,13 @@ def retract_superseded(store: QuadStore) -> DataFrame:
     return old
 
 
-def roll_back(store: QuadStore, graph_name: str, version: int | None = None) -> DataFrame:
-    """Erase one version of one graph, by default its last, and report the statements affected.
+def roll_back(store: QuadStore, graph_name: str, version: int) -> DataFrame:
+    """Erase one version of one graph, and report the statements affected.
 
     Retractions are erased too, so what they hid reappears. The dictionary stays as it is.
     """
     with store.transaction():
-        before = store.log
-        in_graph = F.col("graph_id") == F.lit(store.id_of(graph_name))
-        if version is None:
-            version = history.last_version(before.where(in_graph)).first().lastver
+        before, in_graph = store.log, store.in_graph(graph_name)
         erased = in_graph & (F.col("version_no") == version)
         store.remove_rows("log", erased)
     return history.compare_logs(before.where(in_graph), store.log.where(in_graph), erased)

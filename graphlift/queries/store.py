@@ -124,7 +124,9 @@ def retract_superseded_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollback_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the instance graph's last version; returns the statements that this affects."""
-    return jobs.roll_back(store_copy(spark, data_dir), INSTANCE_GRAPH)
+    store = store_copy(spark, data_dir)
+    latest = history.last_version(store.log.where(store.in_graph(INSTANCE_GRAPH))).first().lastver
+    return jobs.roll_back(store, INSTANCE_GRAPH, latest)
 
 
 def compact_log(spark: SparkSession, data_dir: str) -> DataFrame:

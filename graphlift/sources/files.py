@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -48,30 +48,33 @@ def safe_file_name(name: Column) -> Column:
 
 
 def write_files(
-    rows: DataFrame, folder: str, name: Column, content: Column, header: str = ""
+    rows: DataFrame, folder: str, name: Column, content: Column, header: str = "", ending: str = ""
 ) -> None:
     """Write text or bytes to named files that each start with ``header``, from the executors.
 
-    The rows of a file must be adjacent in one partition. A file appears only when complete, so a
-    task that is lost or run twice does no harm.
+    The rows of a file must be adjacent in one partition. ``ending`` is added to each name, with
+    the partition's number for any ``{partition}``. A file appears only when complete, so a task
+    that is lost or run twice does no harm.
     """
     spark = rows.sparkSession
     folders.make_folder(spark, folder)
-    uri = _arrow_uri(spark, folder)
+    write = partial(_write_partition, _arrow_uri(spark, folder), header.encode(), ending)
     pieces = rows.select(safe_file_name(name).alias("name"), content.cast("binary").alias("bytes"))
-    written = pieces.mapInArrow(partial(_write_partition, uri, header.encode()), "name string")
-    written.write.format("noop").mode("append").save()
+    writes = pieces.mapInArrow(write, "name string").groupBy("name").count()
+    if clash := writes.agg(F.max(F.when(F.col("count") > 1, F.col("name")))).first()[0]:
+        raise ValueError(f"the rows of {clash!r} were not adjacent, so it is incomplete")
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return quote(folders.absolute_uri(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    return quote(folders.physical_uri(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
 
 
 def _write_partition(
-    uri: str, header: bytes, batches: Iterator[pa.RecordBatch]
+    uri: str, header: bytes, ending: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(uri)
-    for name, runs in groupby(_runs_by_name(batches), key=itemgetter(0)):
+    for stem, runs in groupby(_runs_by_name(batches), key=itemgetter(0)):
+        name = stem + ending.format(partition=TaskContext.get().partitionId())
         path = f"{root}/{name}"
         parent = path.rpartition("/")[0]
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
@@ -114,7 +117,7 @@ def write_lines(
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """In a scan of ``folder``, the path below it of the file that a row comes from."""
     encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    root = folders.absolute_uri(spark, folder)
+    root = folders.absolute_uri(spark, folder).rstrip("/")
     return F.substr(F.url_decode(encoded), F.lit(len(root) + 2)).alias("file_path")
 
 

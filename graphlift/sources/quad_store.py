@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlift.concurrency import run_together
@@ -61,6 +61,10 @@ class QuadStore(TableSet):
         entries = self.uris.where(F.col("uri") == uri).collect()
         return entries[0].id if entries else None
 
+    def in_graph(self, graph_name: str) -> Column:
+        """A condition for the log rows of a graph. An unknown graph has none."""
+        return F.col("graph_id") == F.lit(self.id_of(graph_name))
+
     def readable(self, rows: DataFrame) -> DataFrame:
         """Stored rows with their IRIs as text. Rows with an unknown id are left out."""
         return dictionary.decode(rows, self.uris).where("known").drop("known")

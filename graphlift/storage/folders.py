@@ -31,7 +31,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:
-    """The URI of an existing path, which means the same on every machine."""
+    """A path with its scheme, as Spark names it. It means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def physical_uri(spark: SparkSession, path: str) -> str:
+    """The URI of an existing path behind any of Hadoop's mount points, for other libraries."""
     file_system, location = _locate(spark, path)
     return file_system.resolvePath(location).toString()
 

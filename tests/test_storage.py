@@ -1,9 +1,11 @@
 """Scratch space, published outputs, committed tables and named files."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from graphlift.concurrency import run_together
@@ -29,6 +31,14 @@ def test_scratch_space_is_shared_and_freed_with_its_scope(spark):
     assert folder.parent.is_dir() and not folder.exists()
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(session)
+
+
 def test_only_a_finished_run_is_published(spark, tmp_path):
     output = str(tmp_path)
     (tmp_path / "unrelated.txt").write_text("stays")
@@ -101,6 +111,25 @@ def test_names_from_data_stay_distinct_and_within_the_folder(spark, tmp_path):
     assert_rows(files.read_lines(spark, str(folder)).select("line_text"), zip(names))
 
 
+def test_a_lost_task_leaves_no_half_file_and_can_be_repeated(spark, tmp_path):
+    def write(content):
+        files.write_files(spark.range(0, 50, numPartitions=1), str(tmp_path), F.lit("f"), content)
+
+    lost_midway = F.when(F.col("id") < 40, "x").otherwise(F.raise_error("lost"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        with pytest.raises(PySparkException, match="lost"):
+            write(lost_midway)
+        assert not (tmp_path / "f").exists()
+        for _ in range(2):
+            write(F.lit("x"))
+    assert (tmp_path / "f").read_text() == "x" * 50
+
+
+def test_two_tasks_cannot_silently_write_one_file(spark, tmp_path):
+    with pytest.raises(ValueError, match="not adjacent"):
+        files.write_files(spark.range(0, 2, numPartitions=2), str(tmp_path), F.lit("f"), F.lit("x"))
+
+
 def test_a_long_file_is_written_in_parts_and_read_in_splits(spark, tmp_path):
     texts = [f"line {number} é" if number % 7 else "" for number in range(2_500)]
     lines = lines_of(spark, {"d/f.nt": texts}).repartition(4)
