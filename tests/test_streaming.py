@@ -88,6 +88,20 @@ def test_versions_decide_and_not_arrival(spark, tmp_path, calls):
     assert_rows(links.visible().select("obj", "lastver"), [("back", 6), ("a", 9)])
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, calls):
+    folder = str(tmp_path / "links")
+    query = changes.CurrentLinks(spark, folder).follow(calls.stream, interval="100 milliseconds")
+    try:
+        for version, op, expected in [(1, "insert", [("o",)]), (2, "delete", [])]:
+            calls.land(call(version, op, "o", version))
+            # The first wait may end on a listing that began before the file had landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(changes.CurrentLinks(spark, folder).visible().select("obj"), expected)
+    finally:
+        query.stop()
+
+
 def test_a_call_counts_once_in_the_hour_it_was_sent(spark, tmp_path, calls):
     def run():
         rates = changes.ChangeRates(spark, str(tmp_path / "rates"))
