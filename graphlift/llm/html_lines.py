@@ -39,6 +39,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The parser fails on a character reference with thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_UNFINISHED_MARKUP = re.compile(r"<!--.*|<[A-Za-z/!?][^>]*>?", re.DOTALL)
 
 
 @dataclass(eq=False)
@@ -66,11 +69,15 @@ class Line(NamedTuple):
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
     """The lines and the elements of a page in order, however ill-formed it is."""
     reader = _PageReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub(_shorten_reference, html))
     reader.close()
     return reader.lines, reader.elements
 
 
+def _shorten_reference(reference: re.Match) -> str:
+    return "&#0" + reference[1].lstrip("0")[:8]
+
+
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -120,6 +127,10 @@ class _PageReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """Drop markup that never ends, which the inherited method would pass on as text."""
+        while not self.cdata_elem and (unfinished := _UNFINISHED_MARKUP.match(self.rawdata)):
+            self.rawdata = self.rawdata[unfinished.end() :]
+            self.feed("")
         super().close()
         while self._open:
             self._close_element()
