@@ -72,15 +72,19 @@ class Transducer:
 
 
 def attack_grammar() -> Transducer:
-    """Insult, threat, target, negation and reported speech, composed in this order."""
-    stages = (
+    """All :func:`stages` as one machine."""
+    return reduce(Transducer.compose, stages())
+
+
+def stages() -> tuple[Transducer, ...]:
+    """Insult, threat, target, negation and reported speech, in the order in which they apply."""
+    return (
         Transducer.build(None, _insult),
         Transducer.build((False, 0, 0), _threat),
         _scope(TARGET, 4, TARGETED_WEIGHT),
         _scope(NEGATOR, 3, NEGATED_WEIGHT),
         Transducer.build((False, False), _reported_speech),
     )
-    return reduce(Transducer.compose, stages)
 
 
 def _insult(state: None, symbol: int) -> tuple[Hashable, int, float]:
