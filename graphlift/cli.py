@@ -10,17 +10,21 @@ from graphlift.functions.charsets import CHARSETS
 from graphlift.model import Database
 from graphlift.operators.catalog import open_database
 from graphlift.operators.triples import TRIPLE
-from graphlift.plans import dumps, export, graphs, rdf_files, store
+from graphlift.plans import dumps, export, graphs, publication, rdf_files, store
 from graphlift.session import build_session
+from graphlift.sources.compact import CompactGraph
 from graphlift.sources.dumps import from_folder
-from graphlift.sources.files import read_blobs, read_lines
 from graphlift.sources.jdbc import JdbcSource, LiveDatabase
+from graphlift.sources.pieces import read_lines
 from graphlift.sources.quad_store import QuadStore
-from graphlift.sources.tables import read_parquet
+from graphlift.sources.tables import SPREAD_SETTING, read_parquet
+from graphlift.storage.outputs import publish
 from graphlift.vocabulary import DEFAULT_BASE, INSTANCE_GRAPH, common_namespaces
 
 PASSWORD_VARIABLE = "GRAPHLIFT_DB_PASSWORD"
 
+_OUTPUTS_HELP = "one folder for all graphs, or one each for ontology, instances and provenance"
+
 Arguments = argparse.Namespace
 
 
@@ -42,19 +46,34 @@ def _namespaces(args: Arguments) -> dict[str, str]:
     return common_namespaces() | dict(args.prefix)
 
 
+def _graph_outputs(args: Arguments) -> export.GraphOutputs:
+    if len(args.outputs) == 1:
+        return export.GraphOutputs.below(*args.outputs)
+    if len(args.outputs) != len(export.GraphOutputs._fields):
+        raise SystemExit(f"expected {_OUTPUTS_HELP}")
+    return export.GraphOutputs(*args.outputs)
+
+
 def _export_turtle(spark: SparkSession, args: Arguments) -> None:
     """Write a database's ontology, instance graph and provenance as Turtle."""
-    source, outputs = _source(spark, args), export.GraphOutputs.below(args.output)
-    layout = {"chunk_size": args.chunk_size, "base": args.base}
+    outputs, source = _graph_outputs(args), _source(spark, args)
+    layout = {"chunk_size": args.chunk_size, "base": args.base, "sparse": args.sparse}
     if args.fragment is None:
         export.export_turtle(*source, outputs, **layout)
     else:
-        export.export_fragment(*source, outputs, f"{args.output}/dangling", args.fragment, **layout)
+        dangling = f"{outputs.instance.rstrip('/')}-dangling"
+        export.export_fragment(*source, outputs, dangling, args.fragment, **layout)
 
 
 def _export_ntriples(spark: SparkSession, args: Arguments) -> None:
     """Write a database's instance graph as N-Triples."""
-    export.export_ntriples(_source(spark, args)[0], args.output, args.base)
+    export.export_ntriples(_source(spark, args)[0], args.output, args.base, args.sparse)
+
+
+def _publish_dumps(spark: SparkSession, args: Arguments) -> None:
+    """Publish the database in a folder of SQL Server dumps as Turtle and as compact graphs."""
+    outputs, source = _graph_outputs(args), from_folder(spark, args.input, args.charset)
+    publication.publish_dumps(source, args.db, outputs, args.chunk_size, args.sparse, args.base)
 
 
 def _convert_dumps(spark: SparkSession, args: Arguments) -> None:
@@ -65,7 +84,7 @@ def _convert_dumps(spark: SparkSession, args: Arguments) -> None:
 
 def _transcode(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a folder of files in UTF-8."""
-    dumps.transcode(read_blobs(spark, args.input), args.output)
+    dumps.transcode(from_folder(spark, args.input, args.charset), args.output)
 
 
 def _repair_ntriples(spark: SparkSession, args: Arguments) -> None:
@@ -79,21 +98,41 @@ def _merge_chunks(spark: SparkSession, args: Arguments) -> None:
     rdf_files.merge_chunks(read_lines(spark, args.input), args.base_name, args.output)
 
 
+def _convert_chunks(spark: SparkSession, args: Arguments) -> None:
+    """Like merge-chunks, but keep the converted chunks in an archive and skip them next time."""
+    archive = rdf_files.ChunkArchive(spark, args.archive)
+    archive.convert_folder(args.input, [args.base_name])
+    graphs.compact(archive.triples(args.base_name), args.output)
+
+
+def _index_graphs(spark: SparkSession, args: Arguments) -> None:
+    """Store a Parquet table of triples with their graph_name for lookups in every direction."""
+    graphs.compact(read_parquet(spark, args.input).select("graph_name", *TRIPLE), args.output)
+
+
+def _describe_members(spark: SparkSession, args: Arguments) -> None:
+    """Write all that indexed graphs say about each entity of a class to a Parquet table."""
+    described = graphs.describe_members(CompactGraph.open(spark, args.graphs), args.class_iri)
+    with publish(spark, args.output) as run:
+        described.write.parquet(run)
+
+
 def _rebuild_mapped(spark: SparkSession, args: Arguments) -> None:
     """Map a Parquet table of triples to another ontology, store the result and check it."""
-    triples = spark.read.parquet(args.input).select(*TRIPLE)
-    axioms = spark.read.parquet(args.axioms).select("s", "p", "o")
+    triples = read_parquet(spark, args.input).select(*TRIPLE)
+    axioms = read_parquet(spark, args.axioms).select("s", "p", "o")
     graphs.rebuild_mapped(triples, axioms, args.output, _namespaces(args))
 
 
 def _sync_store(spark: SparkSession, args: Arguments) -> None:
     """Load a database into the quad store, or commit what has changed since the last time."""
-    store.sync_database(QuadStore(spark, args.store), _source(spark, args)[0], args.graph)
+    database, _ = _source(spark, args)
+    store.sync_database(QuadStore(spark, args.store), database, args.graph, args.sparse)
 
 
 def _apply_calls(spark: SparkSession, args: Arguments) -> None:
     """Apply a Parquet table of insert and delete calls to the quad store."""
-    store.apply_calls(QuadStore(spark, args.store), spark.read.parquet(args.input), args.batch_id)
+    store.apply_calls(QuadStore(spark, args.store), read_parquet(spark, args.input), args.batch_id)
 
 
 def _roll_back(spark: SparkSession, args: Arguments) -> None:
@@ -113,7 +152,8 @@ def _export_nquads(spark: SparkSession, args: Arguments) -> None:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    source, base, prefixes = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    parsers = tuple(argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, base, sparse, charset, prefixes = parsers
     source.add_argument("--db", required=True, help="name of the database")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="folder with a <table>.parquet per table")
@@ -122,12 +162,15 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     source.add_argument("--user", help="user of the running database")
     base.add_argument("--base", default=DEFAULT_BASE, help="start of all minted IRIs")
     prefixes.add_argument("--prefix", nargs=2, action="append", default=[], metavar=("NAME", "IRI"))
-    return source, base, prefixes
+    sparse.add_argument("--sparse", action="store_true", help="skip zero, false and empty cells")
+    charset.add_argument("--charset", choices=CHARSETS, help="use this instead of detecting it")
+    return parsers
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``job`` to the function that runs it."""
     parser = argparse.ArgumentParser(prog="graphlift", description=__doc__)
+    parser.add_argument("--spread", type=int, help="deal small Parquet tables over so many tasks")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable, *positionals: str, options: Sequence = ()) -> Callable:
@@ -138,23 +181,30 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(positional)
         return own.add_argument
 
-    source, base, prefixes = _shared_options()
-    argument = command(_export_turtle, "output", options=[source, base])
+    source, base, sparse, charset, prefixes = _shared_options()
+    argument = command(_export_turtle, options=[source, base, sparse])
+    argument("outputs", nargs="+", help=_OUTPUTS_HELP)
     argument("--chunk-size", type=int, help="write numbered files of at most so many triples")
     argument("--fragment", type=int, help="start from so many rows per table")
-    command(_export_ntriples, "output", options=[source, base])
+    command(_export_ntriples, "output", options=[source, base, sparse])
 
-    argument = command(_convert_dumps, "input", "output", "schema_name")
-    argument("--charset", choices=CHARSETS, help="use this charset instead of detecting it")
+    argument = command(_publish_dumps, "input", options=[base, sparse, charset])
+    argument("outputs", nargs="+", help=_OUTPUTS_HELP)
+    argument("--db", required=True, help="name of the database")
+    argument("--chunk-size", type=int, default=1_000_000, help="most triples in a Turtle file")
+    argument = command(_convert_dumps, "input", "output", "schema_name", options=[charset])
     argument("--light", action="store_true", help="use only the rules for data-only dumps")
-    command(_transcode, "input", "output")
+    command(_transcode, "input", "output", options=[charset])
 
     argument = command(_repair_ntriples, "input", "output")
     argument("--replace", nargs=2, action="append", default=[], metavar=("START", "IRI"))
     command(_merge_chunks, "input", "output", "base_name")
+    command(_convert_chunks, "input", "archive", "output", "base_name")
+    command(_index_graphs, "input", "output")
+    command(_describe_members, "graphs", "class_iri", "output")
     command(_rebuild_mapped, "input", "axioms", "output", options=[prefixes])
 
-    argument = command(_sync_store, "store", options=[source])
+    argument = command(_sync_store, "store", options=[source, sparse])
     argument("--graph", default=INSTANCE_GRAPH)
     command(_apply_calls, "store", "input", "batch_id")
     argument = command(_roll_back, "store", "graph")
@@ -168,4 +218,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv)
-    args.job(build_session(), args)
+    settings = {SPREAD_SETTING: str(args.spread)} if args.spread else {}
+    args.job(build_session(settings=settings), args)

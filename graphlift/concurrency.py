@@ -14,7 +14,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If any fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -78,12 +78,17 @@ def write_iri(iri: Column, namespaces: Namespaces) -> Column:
 
 def write_turtle_iri(iri: Column, namespaces: Namespaces) -> Column:
     """An IRI as a prefixed name where Turtle allows that, else in full with any escapes needed."""
-    declared = "|".join(map(re.escape, namespaces))
     absolute = expand_prefix(iri, namespaces)
     escaped = F.array_join(F.transform(F.split(absolute, ""), _escape_iri_character), "")
     in_full = F.when(iri.rlike(f"[{_NOT_IN_IRI}]"), escaped).otherwise(absolute)
-    can_stay_short = matches_whole(iri, f"(?!:)(?:{declared}):{PLAIN_LOCAL_NAME}")
-    return F.when(can_stay_short, iri).otherwise(F.concat(F.lit("<"), in_full, F.lit(">")))
+    bracketed = F.concat(F.lit("<"), in_full, F.lit(">"))
+    return F.when(can_stay_short(iri, namespaces), iri).otherwise(bracketed)
+
+
+def can_stay_short(iri: Column, namespaces: Namespaces) -> Column:
+    """Whether an IRI is a prefixed name that Turtle allows under these prefixes."""
+    declared = "|".join(map(re.escape, namespaces))
+    return matches_whole(iri, f"(?!:)(?:{declared}):{PLAIN_LOCAL_NAME}")
 
 
 def _escape_iri_character(character: Column) -> Column:

@@ -1,8 +1,9 @@
 """Proposing pairs of entities that are the same, after the example of declared pairs.
 
-Candidates are neighbours in the sort order of some property's values, which gives a few pairs per
-literal. Many entities with one value form a chain, which still connects them all, and never a
-clique. A classifier then learns which properties must agree, and how closely.
+Every literal gives a few blocking keys: its text, and that text with an end cut off. All entities
+that share a selective key are paired. A key that many entities share says little, so each of those
+is paired with just the least, which still connects them. A classifier then learns which properties
+must agree, and how closely.
 """
 
 import math
@@ -12,24 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.learning.features import classify
-from graphlift.operators.frames import look_back, union_all
+from graphlift.operators.frames import join_skewed, union_all
 from graphlift.operators.triples import has_iri_object, links
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.vocabulary import OWL_SAME_AS
 
 PAIR = ["iri_a", "iri_b"]
 
-# How many of the values before it in the order a value is paired with.
-NEIGHBOURS = 4
-# Two texts are alike within this many edits, and one edit per so many characters.
-MAX_EDITS = 4
-CHARACTERS_PER_EDIT = 4
+# A key is selective if at most this many entities have it.
+SELECTIVE_ENTITIES = 32
 
+# Without its last character, its last word or its first, a text is a key if this much is left.
+_CUTS, _MIN_CUT_LENGTH = (r" ?.\z", r" [^ ]++\z", r"\A[^ ]++ "), 8
+# How two values agree, by how many of them are whole in the key that they share.
+_AGREEMENTS = ["alike", "extended", "equal"]
 _SCORE_DIGITS = 5
 
 
 def propose_duplicates(
-    triples: DataFrame, recall: float = 0.98, max_share: float = 0.25
+    triples: DataFrame,
+    recall: float = 0.98,
+    max_share: float = 0.25,
+    selective_entities: int = SELECTIVE_ENTITIES,
 ) -> DataFrame:
     """Undeclared pairs ``iri_a < iri_b`` that look like the declared ones, with a ``score``.
 
@@ -37,12 +42,12 @@ def propose_duplicates(
     reach, but no more than ``max_share`` of the number of subjects. If no candidate is declared
     there is nothing to learn from, and none is proposed.
     """
-    values = _sorted_values(triples)
+    keys = materialize(_blocking_keys(triples))
     declared = links(triples, OWL_SAME_AS).select(_ordered("s", "o")).distinct()
     is_declared = F.col("answer") == "same"
     table = ScratchTable()
     pairs = table.save(
-        _compared(materialize(_candidates(values)), values)
+        _compared(_candidates(keys, selective_entities), keys)
         .join(declared.withColumn("answer", F.lit("same")), PAIR, "left")
         .fillna({"answer": "unknown"}),
         declared=F.count_if(is_declared),
@@ -68,54 +73,49 @@ def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("iri_a"), F.greatest(one, other).alias("iri_b")]
 
 
-def _agreement(one: Column, other: Column) -> Column:
-    edits = F.levenshtein(one, other, MAX_EDITS)
-    alike = edits.between(1, F.greatest(F.length(one), F.length(other)) / CHARACTERS_PER_EDIT)
-    extends = one.contains(other) | other.contains(one)
-    close = F.when(extends, "extended").otherwise("alike")
-    return F.when(one == other, "equal").when(alike, close).otherwise("different")
-
-
-def _sorted_values(triples: DataFrame) -> DataFrame:
-    """Literals without case and punctuation, with a ``position`` that rises with their order."""
+def _blocking_keys(triples: DataFrame) -> DataFrame:
+    """Each ``key`` of each entity and property, and as 1 or 0 whether it is a ``whole`` value."""
     text = F.trim(F.regexp_replace(F.lower("o"), r"[^\p{L}\p{N}]++", " ")).alias("text")
-    values = triples.where(~has_iri_object()).select("p", text, "s").where(F.col("text") != "")
-    ranges = values.distinct().repartitionByRange(*values.columns)
-    ordered = ranges.sortWithinPartitions(values.columns)
-    return materialize(ordered.withColumn("position", F.monotonically_increasing_id()))
-
-
-def _candidates(values: DataFrame) -> DataFrame:
-    """Pairs of entities whose values are neighbours in a run of close values, with a ``trait``."""
-    latest = {"previous": F.struct("position", "s", "text")}
-    adjacent = look_back(values, "p", "position", latest=latest).dropna(subset="previous")
-    agreement = _agreement(F.col("text"), F.col("previous.text"))
-    steps = materialize(adjacent.where(agreement != "different"))
-
-    onward = steps.select("position", "previous").toDF("reached", "previous")
-    walks = [steps]
-    for _ in range(NEIGHBOURS - 1):
-        reached = walks[-1].withColumn("reached", F.col("previous.position")).drop("previous")
-        walks.append(reached.join(onward, "reached").drop("reached"))
+    forms = F.array("text", *(F.regexp_replace("text", cut, "") for cut in _CUTS))
+    is_whole = F.col("key") == F.col("text")
     return (
-        union_all(walks)
-        .where(F.col("s") != F.col("previous.s"))
-        .select(*_ordered("s", "previous.s"), F.concat_ws(" ", agreement, "p").alias("trait"))
+        triples.where(~has_iri_object())
+        .select("s", "p", text)
+        .withColumn("key", F.explode(forms))
+        .where(F.length("key") >= F.when(is_whole, 1).otherwise(_MIN_CUT_LENGTH))
+        .groupBy("s", "p", "key")
+        .agg(F.max(is_whole.cast("int")).alias("whole"))
     )
 
 
-def _compared(candidates: DataFrame, values: DataFrame) -> DataFrame:
-    """Each pair's ``traits``: how the two agree in every property that both of them have."""
-    least = values.groupBy("s", "p").agg(F.min("text"))
-    trait = F.concat_ws(" ", _agreement(F.col("a"), F.col("b")), "p").alias("trait")
-    comparisons = (
-        candidates.select(PAIR)
-        .distinct()
-        .join(least.toDF("iri_a", "p", "a"), "iri_a")
-        .join(least.toDF("iri_b", "p", "b"), ["iri_b", "p"])
-        .select(*PAIR, trait)
+def _candidates(keys: DataFrame, selective_entities: int) -> DataFrame:
+    """The distinct pairs of entities that rows of ``s``, ``p`` and ``key`` bring together."""
+    block = ["p", "key"]
+    sizes = keys.groupBy(block).agg(F.count("*").alias("size"), F.min("s").alias("least"))
+    members = join_skewed(keys, sizes.where(F.col("size") > 1), block)
+    is_selective = F.col("size") <= selective_entities
+    few = members.where(is_selective).select(*block, "s")
+    among_few = few.toDF(*block, PAIR[0]).join(few.toDF(*block, PAIR[1]), block).select(PAIR)
+    pairs = among_few.union(members.where(~is_selective).select("least", "s"))
+    return pairs.where(F.col(PAIR[0]) < F.col(PAIR[1])).distinct()
+
+
+def _compared(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each pair's ``traits``: for every property that both have, how their closest values agree.
+
+    Values meet by their keys, so those of two entities are never compared each with each.
+    """
+    present = keys.select("s", "p").distinct().withColumn("key", F.lit(""))
+    sides = union_all([keys, present])
+    closest = F.get(F.lit(_AGREEMENTS), F.max(F.col("whole_a") + F.col("whole_b")))
+    return (
+        pairs.join(sides.toDF("iri_a", "p", "key", "whole_a"), "iri_a")
+        .join(sides.toDF("iri_b", "p", "key", "whole_b"), ["iri_b", "p", "key"])
+        .groupBy(*PAIR, "p")
+        .agg(F.coalesce(closest, F.lit("different")).alias("agreement"))
+        .groupBy(PAIR)
+        .agg(F.collect_set(F.concat_ws(" ", "agreement", "p")).alias("traits"))
     )
-    return candidates.union(comparisons).groupBy(PAIR).agg(F.collect_set("trait").alias("traits"))
 
 
 def _cutoff(scored: DataFrame, declared_wanted: float, budget: float) -> float:

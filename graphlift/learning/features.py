@@ -1,7 +1,7 @@
 """Sets of named traits as model input, and a classifier over them."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from graphlift.vocabulary import RDF_TYPE
 
 # A trait that every row is given, so that even an empty set makes a vector.
 _CONSTANT_TRAIT = ""
+# The most dimensions that a vector can have. By default, all but the commonest traits are dropped.
+_ALL_TRAITS = 2**31 - 1
 
 
 def predicate_profiles(triples: DataFrame) -> DataFrame:
@@ -37,12 +39,11 @@ def predicate_profiles(triples: DataFrame) -> DataFrame:
 
 
 class TraitEncoder:
-    """Turns ``traits`` into ``features``, a 0/1 vector over the traits seen in ``examples``."""
+    """Turns ``traits`` into ``features``, a 0/1 vector over all traits seen in ``examples``."""
 
     def __init__(self, examples: DataFrame):
         columns = {"inputCol": "all_traits", "outputCol": "features", "binary": True}
-        seen = CountVectorizer(**columns).fit(self._padded(examples)).vocabulary
-        self._model = CountVectorizerModel.from_vocabulary(sorted(seen), **columns)
+        self._model = CountVectorizer(vocabSize=_ALL_TRAITS, **columns).fit(self._padded(examples))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector to each row."""
@@ -64,5 +65,7 @@ def classify(examples: DataFrame, rows: DataFrame) -> DataFrame:
     answers = indexer.fit(examples)
     learner = NaiveBayes(modelType="bernoulli", smoothing=0.5)
     model = learner.fit(answers.transform(encoder.encode(examples)))
-    chances = F.map_from_arrays(F.lit(answers.labels), vector_to_array(F.col("probability")))
+    # The order of the traits is not fixed, and shows in the last digits of a sum over them.
+    rounded = F.transform(vector_to_array(F.col("probability")), lambda each: F.round(each, 9))
+    chances = F.map_from_arrays(F.lit(answers.labels), rounded)
     return model.transform(encoder.encode(rows)).select(*rows.columns, chances.alias("chances"))

@@ -68,11 +68,12 @@ def _neighbours(triples: DataFrame, predicate: str) -> DataFrame:
 
 
 def _with_trust(neighbours: DataFrame, known: DataFrame) -> DataFrame:
-    """Learn for each kind of tie how often its two ends have the same target."""
-    homes = known.groupBy("node").agg(F.min("target").alias("target"))
-    speaking = join_skewed(neighbours, homes, "node")
-    ends = join_skewed(speaking, homes.toDF("listener", "own"), "listener")
-    agreeing = F.count_if(F.col("target") == F.col("own"))
+    """Learn for each kind of tie how often a target of one end is also one of the other's."""
+    has_targets = known.select(F.col("node").alias("listener")).distinct()
+    heard = join_skewed(join_skewed(neighbours, has_targets, "listener"), known, "node")
+    own = known.toDF("listener", "target").withColumn("agrees", F.lit(True))
+    ends = join_skewed(heard, own, ["listener", "target"], "left")
+    agreeing = F.count("agrees")
     trust = ends.groupBy("tie").agg(((agreeing + 1) / (F.count("*") + 2)).alias("trust"))
     return join_skewed(neighbours, trust, "tie", "left").fillna({"trust": 0.5}).drop("tie")
 

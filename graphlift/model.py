@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from graphlift.functions.iris import KeyPart, keyed_row_iri, keyless_row_iri
-from graphlift.operators.frames import fenced
+from graphlift.operators.frames import fenced, match_rows
 
 
 @dataclass(frozen=True)
@@ -50,15 +50,26 @@ class Table:
         """The type of each column, in table order."""
         return {field.name: field.dataType for field in self.rows.schema}
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that tell one entity from another."""
+        return self.primary_key or tuple(self.types)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """The rows with their columns called by position."""
+        return self.rows.toDF(*self._aliases.values())
+
+    @cached_property
+    def iri(self) -> Column:
+        """The name of a row of :attr:`cells`, from the columns of its :attr:`identity`."""
+        parts = [KeyPart(name, self.cell(name), self.types[name]) for name in self.identity]
+        return (keyed_row_iri if self.primary_key else keyless_row_iri)(self.name, parts)
+
     @cached_property
     def named_rows(self) -> DataFrame:
         """Every row, repeats included, with its ``iri``."""
-        parts = [
-            KeyPart(name, self.cell(name), self.types[name])
-            for name in self.primary_key or self.types
-        ]
-        mint = keyed_row_iri if self.primary_key else keyless_row_iri
-        return self.rows.toDF(*self._aliases.values()).withColumn("iri", mint(self.name, parts))
+        return self.cells.withColumn("iri", self.iri)
 
     @cached_property
     def entities(self) -> DataFrame:
@@ -73,13 +84,14 @@ class Table:
         return fenced(distinct.withColumnRenamed("count", "source_rows"), [*self._aliases.values()])
 
     def cell(self, column: str) -> Column:
-        """A source column within :attr:`named_rows` and :attr:`entities`."""
+        """A source column within :attr:`cells`, :attr:`named_rows` and :attr:`entities`."""
         return F.col(self._aliases[column])
 
-    def restricted_to(self, iris: DataFrame) -> Table:
-        """The same table with only the rows whose ``iri`` is among the given ones."""
-        kept = self.named_rows.join(iris.select("iri"), "iri", "left_semi")
-        return replace(self, rows=kept.drop("iri").toDF(*self.types))
+    def restricted_to(self, chosen: DataFrame) -> Table:
+        """The same table with only the entities that some rows of :attr:`cells` stand for."""
+        identity = [self._aliases[name] for name in self.identity]
+        kept = match_rows(self.cells, chosen, identity, "left_semi")
+        return replace(self, rows=kept.toDF(*self.types))
 
     @cached_property
     def _aliases(self) -> dict[str, str]:

@@ -127,7 +127,9 @@ def inserts_for_triples(
     )
 
 
-def inserts_for_database(database: Database, graph_name: str, version: int) -> DataFrame:
+def inserts_for_database(
+    database: Database, graph_name: str, version: int, sparse: bool = False
+) -> DataFrame:
     """An insert for each triple of a database. Lists and binary are not text in any language."""
     untyped = [
         column_property(table.name, name)
@@ -135,5 +137,5 @@ def inserts_for_database(database: Database, graph_name: str, version: int) -> D
         for name, data_type in table.types.items()
         if datatype_of(data_type) == XSD_STRING and not isinstance(data_type, StringType)
     ]
-    triples = lift_database(database).withColumn("graph_name", F.lit(graph_name))
+    triples = lift_database(database, sparse).withColumn("graph_name", F.lit(graph_name))
     return inserts_for_triples(triples, version, untyped)

@@ -158,7 +158,7 @@ def open_database(
     tables = [
         Table(
             row.table_name,
-            read_table(row.table_name).select(*map(_quoted, columns[row.table_name])),
+            read_table(row.table_name).select(*map(quoted_column, columns[row.table_name])),
             tuple(row.identity_columns) if row.has_primary_key else (),
             tuple(usable[row.table_name]),
         )
@@ -186,5 +186,6 @@ def describe(database: Database, db_host: str = "localhost") -> DataFrame:
     return local_table(database.spark, rows, CATALOG_SCHEMA)
 
 
-def _quoted(column_name: str) -> str:
+def quoted_column(column_name: str) -> str:
+    """Any column name in the form in which Spark takes it literally."""
     return "`" + column_name.replace("`", "``") + "`"

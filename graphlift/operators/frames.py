@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_ROWS = 100_000
+# The most rows of keys that are broadcast, once they have been counted.
+BROADCAST_ROWS = 200_000
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

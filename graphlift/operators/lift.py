@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from graphlift.functions.literals import datatype_of, is_empty_value, lexical_form
 from graphlift.model import Database, ForeignKey, Table
+from graphlift.operators.frames import union_all
 from graphlift.operators.triples import Template, TripleMap, triples_of
 from graphlift.vocabulary import RDF_TYPE, class_iri, column_property, link_property
 
@@ -30,6 +31,11 @@ class Link(NamedTuple):
         """The parent's columns that the keys refer to."""
         return self.keys[0].ref_columns
 
+    @property
+    def is_to_one(self) -> bool:
+        """Whether the parent's primary key guarantees that a key names at most one row."""
+        return bool(self.parent.primary_key) and {*self.parent.primary_key} <= {*self.ref_columns}
+
     @property
     def predicate(self) -> str:
         """The property of the link's edges."""
@@ -76,6 +82,11 @@ def link_values(link: Link, sparse: bool = False) -> DataFrame:
         named = F.array_except(F.array(holders), F.array(F.lit(None).cast("string")))
         via_columns = F.sort_array(named)
     values = values.select(F.col("iri").alias("s"), "key.*", via_columns.alias("via_columns"))
+    return usable_keys(values, link, sparse)
+
+
+def usable_keys(values: DataFrame, link: Link, sparse: bool) -> DataFrame:
+    """The rows whose key has no null part, and if ``sparse``, no zero, false or empty one."""
     for name in link.key_names:
         values = values.where(F.col(name).isNotNull())
         if sparse:
@@ -108,16 +119,53 @@ def _literal_map(table: Table, sparse: bool) -> TripleMap:
     return TripleMap(table.entities.select(subject, *texts), templates)
 
 
-def table_maps(database: Database, table: Table, sparse: bool = False) -> list[TripleMap]:
-    """One triple map for a table's types and literals, and one for each of its links."""
+def _row_map(table: Table, sparse: bool) -> TripleMap:
     rows, literals = _literal_map(table, sparse)
-    maps = [TripleMap(rows, [Template(literals[0].s, RDF_TYPE, class_iri(table.name)), *literals])]
-    for link in links_of(database, table):
-        edge = Template(F.col("s"), link.predicate, F.col("o"))
-        maps.append(TripleMap(link_edges(link, sparse), [edge]))
+    return TripleMap(rows, [Template(literals[0].s, RDF_TYPE, class_iri(table.name)), *literals])
+
+
+def _edge_map(link: Link, sparse: bool) -> TripleMap:
+    return TripleMap(link_edges(link, sparse), [Template(F.col("s"), link.predicate, F.col("o"))])
+
+
+def _row_map_with_edges(table: Table, links: Sequence[Link], sparse: bool) -> TripleMap:
+    """The edges are resolved and gathered from key columns alone, and then joined to the rows."""
+    rows, templates = _row_map(table, sparse)
+    if not links:
+        return TripleMap(rows, templates)
+    edges = union_all(
+        link_edges(link, sparse).select("s", F.lit(number).alias("link_no"), "o")
+        for number, link in enumerate(links)
+    )
+    lists, of_edges = [], []
+    for number, link in enumerate(links):
+        targets = F.collect_set(F.when(F.col("link_no") == number, F.col("o")))
+        lists.append(F.sort_array(targets).alias(f"targets{number}"))
+        objects = (F.get(f"targets{number}", place) for place in range(len(link.keys)))
+        of_edges += [Template(templates[0].s, link.predicate, each) for each in objects]
+    gathered = edges.groupBy(F.col("s").alias("iri")).agg(*lists)
+    return TripleMap(rows.join(gathered, "iri", "left"), [*templates, *of_edges])
+
+
+def entity_maps(database: Database, sparse: bool = False) -> list[TripleMap]:
+    """The triples of :func:`instance_maps`, but with all those of an entity made from one row.
+
+    Only a link to columns other than a primary key stays apart, as nothing bounds its targets.
+    """
+    maps = []
+    for table in database:
+        links = links_of(database, table)
+        maps.append(_row_map_with_edges(table, [it for it in links if it.is_to_one], sparse))
+        maps += [_edge_map(link, sparse) for link in links if not link.is_to_one]
     return maps
 
 
+def table_maps(database: Database, table: Table, sparse: bool = False) -> list[TripleMap]:
+    """One triple map for a table's types and literals, and one for each of its links."""
+    edges = (_edge_map(link, sparse) for link in links_of(database, table))
+    return [_row_map(table, sparse), *edges]
+
+
 def instance_maps(database: Database, sparse: bool = False) -> list[TripleMap]:
     """The triple maps of a whole database."""
     return [each for table in database for each in table_maps(database, table, sparse)]

@@ -4,44 +4,55 @@ Wherever possible a pass multiplies the distance covered, so the number of passe
 in the longest path. Every pass ends in a scratch table, which survives the loss of executors.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphlift.operators.frames import join_skewed, union_all
+from graphlift.operators.frames import BROADCAST_ROWS, join_skewed, union_all
 from graphlift.storage.scratch import ScratchTable, materialize
 
 # How many jumps one pass strings together. Their joins share one shuffle of the jump table.
 JUMPS_PER_PASS = 4
+# Along unbranched edges, so many passes of so many steps are tried before all edges are joined up.
+FRONTIER_PASSES, STEPS_PER_PASS = 4, 8
 
 
-def hop_distances(starts: DataFrame, edges: DataFrame, unbranched: bool = False) -> DataFrame:
+def hop_distances(
+    starts: DataFrame, edges: DataFrame, unbranched: bool = False, single_target: bool = False
+) -> DataFrame:
     """The least ``hops`` of every ``node`` reachable from ``starts``, which has both columns.
 
-    ``unbranched`` promises that no node has two outgoing edges, or that none has two incoming
-    ones. Paths of equal length are then no more than the nodes, so each pass can replace the
-    edges by the longer jumps it has just taken. Otherwise a frontier advances along the edges.
+    A frontier advances along the edges. ``single_target`` promises that no node has two outgoing
+    ones. The frontier then cannot grow, so once it is small the edges are not shuffled at all.
+
+    ``unbranched`` promises that, or that no node has two incoming edges. Paths of equal length are
+    then no more than the nodes. If the walk turns out long, each further pass can therefore replace
+    the edges by the longer jumps it has just taken.
     """
     table = ScratchTable()
     jumps = edges.select(F.col("source").alias("node"), "target")
     frontier = known = starts.select("node", "hops")
-    jump_length = 1
-    while True:
+    jump_length, frontier_rows = 1, starts.count()
+    for passes in count():
+        is_jumping = unbranched and passes >= FRONTIER_PASSES
+        is_small = single_target and not is_jumping and frontier_rows <= BROADCAST_ROWS
         offers, walked = [known.withColumn("before", F.col("hops"))], frontier
-        for _ in range(JUMPS_PER_PASS - 1):
-            walked = walked.join(jumps, "node").select(
+        for _ in range(JUMPS_PER_PASS - 1 if is_jumping or not unbranched else STEPS_PER_PASS):
+            walked = jumps.join(F.broadcast(walked) if is_small else walked, "node").select(
                 F.col("target").alias("node"), (F.col("hops") + jump_length).alias("hops")
             )
             offers.append(walked)
         least = F.min("hops")
         improved = ~least.eqNullSafe(F.min("before"))
         state = union_all(offers).groupBy("node").agg(least.alias("hops"), improved.alias("new"))
-        if unbranched:
+        if is_jumping:
             state = union_all([state, _longer_jumps(jumps)])
         state = table.save(state, new=F.count_if("new"))
         known = state.where(F.col("hops").isNotNull()).select("node", "hops")
-        if not table.metrics["new"]:
+        if not (frontier_rows := table.metrics["new"]):
             return known
-        if unbranched:
+        if is_jumping:
             frontier, jump_length = known, jump_length * JUMPS_PER_PASS
             jumps = state.where(F.col("target").isNotNull()).select("node", "target")
         else:

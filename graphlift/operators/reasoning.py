@@ -20,7 +20,7 @@ from graphlift.operators.triples import (
     links,
     terms_of_type,
 )
-from graphlift.storage.scratch import ScratchTable, materialize
+from graphlift.storage.scratch import GrowingTable
 from graphlift.vocabulary import OWL_SAME_AS, RDF_TYPE, RDFS_SUBCLASS_OF
 
 
@@ -72,7 +72,7 @@ def merge_entities(triples: DataFrame, names: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rule:
-    """Wherever all patterns of ``body`` match, ``head`` holds. They are joined in their order."""
+    """Wherever all patterns of ``body`` match, ``head`` holds. Variables must link them."""
 
     head: Pattern
     body: Sequence[Pattern]
@@ -82,6 +82,18 @@ class Rule:
         is_open = [not isinstance(term, (str, Literal)) and term not in bound for term in self.head]
         if None in self.head or any(is_open):
             raise ValueError(f"the body does not determine every term of {self.head}")
+        self.join_order(0)
+
+    def join_order(self, first: int) -> list[int]:
+        """The body's positions from one on, such that each shares a variable with those before."""
+        variables = [{it for it in each if isinstance(it, (Node, Value))} for each in self.body]
+        order, bound = [first], variables[first]
+        while rest := [at for at in range(len(self.body)) if at not in order]:
+            order.append(max(rest, key=lambda at: len(bound & variables[at])))
+            if bound.isdisjoint(variables[order[-1]]):
+                raise ValueError(f"{self.body[order[-1]]} shares no variable with the rest")
+            bound = bound | variables[order[-1]]
+        return order
 
 
 def apply_rules(triples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -90,6 +102,8 @@ def apply_rules(triples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Evaluation is semi-naive: after the first step, a rule is tried only with one of its patterns
     matched against the previous step's triples. Rules make no new terms, so this always ends.
     """
+    if not rules:
+        return triples.select(*TRIPLE).limit(0)
     uses = {
         f"rule{number}_pattern{position}": (rule, position)
         for number, rule in enumerate(rules)
@@ -100,25 +114,25 @@ def apply_rules(triples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     }
     patterns = {pattern for rule in rules for pattern in (rule.head, *rule.body)}
     is_relevant = reduce(or_, (pattern.condition for pattern in patterns))
-    known = materialize(triples.select(*TRIPLE).where(is_relevant).distinct())
-    derived = known.limit(0)
-    candidates = [_conclusions(rule, [known] * len(rule.body)) for rule in rules]
+    table = GrowingTable()
+    known = table.add(triples.select(*TRIPLE).where(is_relevant).distinct())
+    candidates = [_conclusions(rule, [known] * len(rule.body), 0) for rule in rules]
     while candidates:
-        table = ScratchTable()
-        new = match_rows(union_all(candidates).distinct(), known, TRIPLE, "left_anti")
-        latest = table.save(new, **matches)
-        older, known, derived = known, known.union(latest), derived.union(latest)
+        concluded = union_all(candidates).distinct()
+        latest = table.add(match_rows(concluded, known, TRIPLE, "left_anti"), **matches)
+        older, known = known, table.read()
         candidates = [
-            _conclusions(rule, [*[older] * position, latest, *[known] * len(rule.body)])
+            _conclusions(rule, [*[older] * position, latest, *[known] * len(rule.body)], position)
             for name, (rule, position) in uses.items()
             if table.metrics[name]
         ]
-    return derived
+    return table.read(first_part=1)
 
 
-def _conclusions(rule: Rule, sources: Sequence[DataFrame]) -> DataFrame:
+def _conclusions(rule: Rule, sources: Sequence[DataFrame], first: int) -> DataFrame:
     """The heads of a rule whose patterns are each matched against their own source."""
-    solutions = reduce(join_bindings, map(bindings, sources, rule.body))
+    matched = (bindings(sources[at], rule.body[at]) for at in rule.join_order(first))
+    solutions = reduce(join_bindings, matched)
     s, p, o = (F.col(term.name) if isinstance(term, (Node, Value)) else term for term in rule.head)
     if isinstance(rule.head.o, Value):
         return emit(solutions, [Template(s, p, *(o[part] for part in OBJECT))])

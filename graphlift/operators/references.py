@@ -1,19 +1,20 @@
 """Following foreign keys: lookups, dangling values, closures, cascades and fragments."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from graphlib import CycleError, TopologicalSorter
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.functions.iris import KeyPart, keyed_row_iri
 from graphlift.model import Database, Table
 from graphlift.operators.frames import join_skewed, local_table, narrowed_to, union_all
-from graphlift.operators.lift import Link, all_links, key_parts, link_edges, link_targets
+from graphlift.operators.lift import Link, all_links, key_parts, link_targets
 from graphlift.operators.paths import hop_distances, ring_members, walk_to_ends
-from graphlift.storage.scratch import materialize
-from graphlift.vocabulary import row_prefix
+from graphlift.storage.scratch import ScratchTable, materialize
 
 DEFAULT_FRAGMENT_SIZE = 10_000
 
@@ -50,78 +51,157 @@ def unresolved_references(database: Database) -> DataFrame:
     return union_all(reports or [local_table(database.spark, [], _UNRESOLVED_SCHEMA)])
 
 
+class _End(NamedTuple):
+    """One side of a link: a table, and the lists of its columns that hold the link's key."""
+
+    table: Table
+    keys: Sequence[tuple[str, ...]]
+
+    def by_key(self, rows: DataFrame) -> DataFrame:
+        """The table's rows once for each list, whose columns are added as ``key0`` and so on."""
+        keys = [key_parts(self.table, columns) for columns in self.keys]
+        if len(keys) == 1:
+            return rows.select("*", *keys[0])
+        return rows.select("*", F.inline(F.array([F.struct(*parts) for parts in keys])))
+
+
 class _Step(NamedTuple):
-    """Edges ``source -> target`` from the rows of one table to those of another, or the same."""
+    """From the rows of one table to the rows with the same key in another, or in the same."""
 
-    source: str
-    target: str
-    edges: DataFrame
-    link: Link
+    source: _End
+    target: _End
+    to_parent: bool
+
+    def follow(self, reached: DataFrame) -> DataFrame:
+        """The target's rows that the reached rows lead to. Only their distinct keys are joined."""
+        names = [f"key{position}" for position in range(len(self.source.keys[0]))]
+        wanted = self.source.by_key(reached).groupBy(names).agg((F.min("hops") + 1).alias("hops"))
+        return join_skewed(self.target.by_key(self.target.table.cells), wanted, names)
 
 
 def referenced_closure(database: Database, starts: Mapping[str, DataFrame]) -> DataFrame:
     """The starting rows and all they refer to, as ``iri``, ``table_name`` and the least ``hops``.
 
-    ``starts`` maps table names to frames with an ``iri`` column.
+    ``starts`` maps table names to some of their :attr:`~graphlift.model.Table.cells`. A table is
+    only ever joined to the typed keys reached so far, and only reached rows are given a name.
     """
-    steps = [
-        _Step(link.child.name, link.parent.name, _edges(link, "s", "o"), link)
-        for link in all_links(database)
-    ]
-    return _reach(steps, starts)
+    return _members(database, _reach(database, starts, to_parent=True))
 
 
 def cascade_closure(database: Database, starts: Mapping[str, DataFrame]) -> DataFrame:
     """The reverse of :func:`referenced_closure`: all that deleting the rows takes along."""
-    steps = [
-        _Step(link.parent.name, link.child.name, _edges(link, "o", "s"), link)
-        for link in all_links(database)
-    ]
-    return _reach(steps, starts)
+    return _members(database, _reach(database, starts, to_parent=False))
 
 
-def _edges(link: Link, source: str, target: str) -> DataFrame:
-    return link_edges(link).select(F.col(source).alias("source"), F.col(target).alias("target"))
+def _members(database: Database, reached: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.select(database[name].iri.alias("iri"), F.lit(name).alias("table_name"), "hops")
+        for name, rows in reached.items()
+    )
+
+
+def _steps(database: Database, to_parent: bool) -> Iterator[_Step]:
+    for link in all_links(database):
+        child = _End(link.child, [key.columns for key in link.keys])
+        parent = _End(link.parent, [link.ref_columns])
+        yield _Step(child, parent, True) if to_parent else _Step(parent, child, False)
 
 
-def _reach(steps: Sequence[_Step], starts: Mapping[str, DataFrame]) -> DataFrame:
+def _reach(
+    database: Database, starts: Mapping[str, DataFrame], to_parent: bool
+) -> dict[str, DataFrame]:
     """Visit the tables in dependency order, iterating only among those that form a cycle."""
-    reached: dict[str, DataFrame] = {}
+    steps, reached = list(_steps(database, to_parent)), {}
+    carried = {table.name: dict.fromkeys(table.identity) for table in database}
+    for source, _, _ in steps:
+        carried[source.table.name] |= dict.fromkeys(chain(*source.keys))
+    cells = {name: list(map(database[name].cell, columns)) for name, columns in carried.items()}
+
     for group in _groups_in_order(starts, steps):
-        entries = [
-            starts[name].select(F.col("iri").alias("node"), F.lit(0).alias("hops"))
-            for name in sorted(group & starts.keys())
-        ] + [
-            step.edges.join(reached[step.source].toDF("source", "hops"), "source").select(
-                F.col("target").alias("node"), (F.col("hops") + 1).alias("hops")
+        offers = defaultdict(list)
+        for name in group & starts.keys():
+            offers[name].append(starts[name].withColumn("hops", F.lit(0)))
+        incoming = [step for step in steps if step.target.table.name in group]
+        _extend(offers, incoming, reached)
+        inner = [step for step in incoming if step.source.table.name in group]
+        if offers and len(inner) == 1 and _is_chain(inner[0]):
+            (name,) = group
+            walked = _walk_chains(inner[0], _settle(offers, [], cells)[name])
+            reached[name] = materialize(walked.select(*cells[name], "hops"))
+        else:
+            reached |= _settle(offers, inner, cells)
+    return reached
+
+
+def _extend(
+    offers: Mapping[str, list[DataFrame]], steps: Iterable[_Step], reached: Mapping[str, DataFrame]
+) -> None:
+    for step in steps:
+        if step.source.table.name in reached:
+            offers[step.target.table.name].append(step.follow(reached[step.source.table.name]))
+
+
+def _settle(
+    offers: Mapping[str, list[DataFrame]], steps: Sequence[_Step], cells: Mapping[str, list[Column]]
+) -> dict[str, DataFrame]:
+    """Keep each offered row's least ``hops``, and take the steps from new rows until none is."""
+    known: dict[str, DataFrame] = {}
+    while offers:
+        frontier = {}
+        for name, offered in offers.items():
+            rows = [each.select(*cells[name], "hops", F.lit(None).alias("old")) for each in offered]
+            rows += [known[name].withColumn("old", F.col("hops"))] if name in known else []
+            is_new = ~F.min("hops").eqNullSafe(F.min(F.col("old").cast("int")))
+            least = union_all(rows).groupBy(cells[name])
+            table = ScratchTable()
+            state = table.save(
+                least.agg(F.min("hops").alias("hops"), is_new.alias("new")), new=F.count_if("new")
             )
-            for step in steps
-            if step.target in group and step.source in reached
-        ]
-        if not entries:
-            continue
-        found = materialize(union_all(entries).groupBy("node").agg(F.min("hops").alias("hops")))
-        if inner := [step for step in steps if {step.source, step.target} <= group]:
-            owners = [step.link.child.name for step in inner for _ in step.link.keys]
-            edges = materialize(union_all(step.edges for step in inner))
-            found = hop_distances(found, edges, unbranched=len(owners) == len(set(owners)))
-        for name in sorted(group):
-            reached[name] = found.where(F.col("node").startswith(row_prefix(name)))
-    return union_all(
-        rows.select(F.col("node").alias("iri"), F.lit(name).alias("table_name"), "hops")
-        for name, rows in reached.items()
+            known[name] = state.drop("new")
+            if table.metrics["new"]:
+                frontier[name] = state.where("new")
+        offers = defaultdict(list)
+        _extend(offers, steps, frontier)
+    return known
+
+
+def _is_chain(step: _Step) -> bool:
+    """Whether a step is along a table's one reference to its own primary key."""
+    child, parent = (step.source, step.target) if step.to_parent else (step.target, step.source)
+    return len(child.keys) == 1 and parent.keys[0] == parent.table.primary_key
+
+
+def _walk_chains(step: _Step, starts: DataFrame) -> DataFrame:
+    """Each row holds both ends of its edge, so chains of any length need only those columns."""
+    table = step.source.table
+
+    def node(columns: Sequence[str]) -> Column:
+        types = (table.types[name] for name in table.primary_key)
+        parts = [table.cell(name).try_cast(kind) for name, kind in zip(columns, types)]
+        named = (part.alias(f"key{position}") for position, part in enumerate(parts))
+        return F.struct(*named) if len(parts) > 1 else parts[0]
+
+    # A walk arrives at a row by the step's target columns, and leaves it by the source columns.
+    edges = table.cells.select(node(*step.target.keys), node(*step.source.keys))
+    found = hop_distances(
+        starts.select(node(table.primary_key).alias("node"), "hops"),
+        edges.toDF("source", "target").dropna(),
+        unbranched=True,
+        single_target=step.to_parent,
     )
+    return table.cells.join(found, node(table.primary_key) == F.col("node"))
 
 
 def _groups_in_order(tables: Iterable[str], steps: Sequence[_Step]) -> list[frozenset[str]]:
     """Sets of tables such that steps lead only to the same set or a later one."""
-    names = {*tables, *(name for step in steps for name in (step.source, step.target))}
+    leads = [(step.source.table.name, step.target.table.name) for step in steps]
+    names = {*tables, *chain(*leads)}
     group_of = {name: frozenset([name]) for name in sorted(names)}
     while True:
         earlier = {group: set() for group in group_of.values()}
-        for step in steps:
-            if step.source not in group_of[step.target]:
-                earlier[group_of[step.target]].add(group_of[step.source])
+        for source, target in leads:
+            if source not in group_of[target]:
+                earlier[group_of[target]].add(group_of[source])
         try:
             return list(TopologicalSorter(earlier).static_order())
         except CycleError as cycle:
@@ -139,11 +219,9 @@ class Fragment(NamedTuple):
 def take_fragment(database: Database, size: int = DEFAULT_FRAGMENT_SIZE) -> Fragment:
     """The ``size`` lowest keys of each table, completed with every row that they refer to."""
     starts = {table.name: _lowest_rows(table, size) for table in database}
-    members = referenced_closure(database, starts)
-    tables = [
-        table.restricted_to(members.where(F.col("table_name") == table.name)) for table in database
-    ]
-    return Fragment(Database(database.name, tuple(tables)), members)
+    reached = _reach(database, starts, to_parent=True)
+    tables = tuple(table.restricted_to(reached[table.name]) for table in database)
+    return Fragment(Database(database.name, tables), _members(database, reached))
 
 
 def _lowest_rows(table: Table, size: int) -> DataFrame:

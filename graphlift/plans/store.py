@@ -16,7 +16,7 @@ from graphlift.operators import calls, dictionary, history
 from graphlift.operators.frames import union_all
 from graphlift.sources.files import folder_name
 from graphlift.sources.nquads import on_one_line, quad_line
-from graphlift.sources.quad_store import QuadStore
+from graphlift.sources.quad_store import QuadStore, by_partition
 from graphlift.storage.outputs import publish
 from graphlift.storage.scratch import materialize
 from graphlift.vocabulary import INSTANCE_GRAPH, RDF_TYPE
@@ -76,12 +76,16 @@ def commit_graphs(store: QuadStore, triples: DataFrame, batch_id: str) -> DataFr
 
 
 def load_database(
-    store: QuadStore, database: Database, batch_id: str, graph_name: str = INSTANCE_GRAPH
+    store: QuadStore,
+    database: Database,
+    batch_id: str,
+    graph_name: str = INSTANCE_GRAPH,
+    sparse: bool = False,
 ) -> DataFrame:
     """Assert a database's whole instance graph as the next version, once per ``batch_id``."""
 
     def job() -> DataFrame:
-        inserts = calls.inserts_for_database(database, graph_name, store.next_version())
+        inserts = calls.inserts_for_database(database, graph_name, store.next_version(), sparse)
         return store.append("log", _encoded(*_admit(store, inserts)))
 
     return _once(store, batch_id, job)
@@ -92,7 +96,7 @@ def _is_lifted_predicate(predicate: Column) -> Column:
 
 
 def sync_database(
-    store: QuadStore, database: Database, graph_name: str = INSTANCE_GRAPH
+    store: QuadStore, database: Database, graph_name: str = INSTANCE_GRAPH, sparse: bool = False
 ) -> DataFrame:
     """Make a graph agree with a database by logging only the differences, as the next version.
 
@@ -102,7 +106,7 @@ def sync_database(
         version, in_graph = run_together(
             store.spark, store.next_version, lambda: store.in_graph(graph_name)
         )
-        inserts = calls.inserts_for_database(database, graph_name, version)
+        inserts = calls.inserts_for_database(database, graph_name, version, sparse)
         checked = materialize(calls.with_reason(inserts))
         held = dictionary.readable_state(store.log.where(in_graph), store.uris)
         retractions = held.where(_is_lifted_predicate(F.col("pred"))).select(
@@ -151,16 +155,18 @@ def roll_back(store: QuadStore, graph_name: str, version: int) -> DataFrame:
     Retractions are erased too, so what they hid reappears. The dictionary stays as it is.
     """
     with store.transaction():
-        before, in_graph = store.log, store.in_graph(graph_name)
-        erased = in_graph & (F.col("version_no") == version)
-        store.remove_rows("log", erased)
+        before, graph_id = store.log, store.id_of(graph_name)
+        if graph_id is not None:
+            store.drop_partition("log", graph_id, version)
+    in_graph = F.col("graph_id") == F.lit(graph_id)
+    erased = in_graph & (F.col("version_no") == version)
     return history.compare_logs(before.where(in_graph), store.log.where(in_graph), erased)
 
 
 def compact_log(store: QuadStore, horizon: int) -> DataFrame:
-    """Fold away the history before ``horizon``, and return the new log."""
+    """Fold away the history before ``horizon``, and return the new log, rewritten by partition."""
     with store.transaction():
-        store.replace("log", history.compact(store.log, horizon))
+        store.replace("log", by_partition(history.compact(store.log, horizon)))
     return store.log
 
 

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlift.operators import conformance, mapping, summaries
+from graphlift.operators.frames import union_all
 from graphlift.operators.patterns import Literal, Node, Pattern, Value, match_each, solve
 from graphlift.operators.triples import TRIPLE
 from graphlift.plans import graphs as jobs
 from graphlift.queries.datasets import NAMESPACES, axioms, graph, table
 from graphlift.sources.compact import IDS
-from graphlift.sources.turtle import render_blocks
 from graphlift.storage.outputs import publish, write_table
 from graphlift.storage.scratch import scratch_folder
-from graphlift.vocabulary import PROVENANCE_GRAPH, RDF_TYPE, XSD_BOOLEAN
+from graphlift.vocabulary import PROVENANCE_GRAPH, RDF_TYPE, SCHEMA_GRAPH, XSD_BOOLEAN
 
 MAIN_SITE = "i:n0"
 FALSE = Literal("false", XSD_BOOLEAN)
@@ -65,11 +65,17 @@ def search_compact_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.triples(Pattern(s=MAIN_SITE)).union(incoming).select("graph_name", *TRIPLE)
 
 
+def describe_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all graphs and the ontology, and gather from there all they say about each site."""
+    schema = axioms(spark, data_dir).withColumn("graph_name", F.lit(SCHEMA_GRAPH))
+    quads = union_all([table(spark, data_dir, "graph_triples"), schema])
+    return jobs.describe_members(jobs.compact(quads, scratch_folder(spark)), "dp:site")
+
+
 def render_turtle_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each graph as Turtle; returns every subject's block."""
     quads = table(spark, data_dir, "graph_triples", spread=True)
-    jobs.write_turtle(quads, scratch_folder(spark), NAMESPACES)
-    return render_blocks(quads, "graph_name")
+    return jobs.write_turtle(quads, scratch_folder(spark), NAMESPACES)
 
 
 def check_conformance(spark: SparkSession, data_dir: str) -> DataFrame:

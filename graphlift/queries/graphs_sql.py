@@ -40,6 +40,26 @@ SELECT DISTINCT graph_name, s, p, o, datatype, lang FROM graph_triples
 WHERE s = 'i:n0' OR (o = 'i:n0' AND datatype IS NULL)
 """
 
+DESCRIBE_ENTITIES = f"""
+WITH {DEPOT_GRAPH},
+quads AS (
+    SELECT graph_name, s, p, o, datatype, lang FROM graph_triples
+    UNION SELECT 'schema', s, p, o, NULL, NULL FROM graph_axioms
+),
+sites AS (SELECT node AS entity FROM types WHERE class = 'dp:site'),
+records AS (
+    SELECT DISTINCT entity, o AS record FROM sites JOIN quads ON s = entity
+    WHERE graph_name = 'prov' AND p = 'd:literalRecord' AND datatype IS NULL
+)
+SELECT entity, 'outgoing' AS role, quads.* FROM sites JOIN quads ON s = entity
+UNION ALL
+SELECT entity, 'incoming', quads.* FROM sites JOIN quads ON o = entity AND datatype IS NULL
+UNION ALL
+SELECT entity, 'record', quads.* FROM records JOIN quads ON s = record AND graph_name = 'prov'
+UNION ALL SELECT entity, 'class', quads.*
+FROM sites JOIN types ON node = entity JOIN quads ON s = class AND graph_name = 'schema'
+"""
+
 RENDER_TURTLE_BLOCKS = rf"""
 WITH written AS (
     SELECT DISTINCT graph_name, s, if(p = 'rdf:type', 'a', p) AS verb,

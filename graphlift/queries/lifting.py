@@ -60,13 +60,12 @@ def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_lifted_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lifted shop against the ontology derived for it; counts triples per predicate.
 
-    A violation shows where the catalog and the files disagree, or which literals have no property
-    of their own because their column is a foreign key.
+    There is no violation unless the catalog and the files disagree.
     """
     catalog = table(spark, data_dir, "db_catalog").where(F.col("db_name") == SHOP)
-    ontology = materialize(derive_ontology(catalog).select("s", "p", "o"))
+    ontology = materialize(derive_ontology(catalog, declare_key_literals=True))
     graph = materialize(lift.lift_database(shop(spark, data_dir, spread=True)))
-    checked = with_first_violation(graph, ontology)
+    checked = with_first_violation(graph, ontology.select("s", "p", "o"))
     return checked.groupBy("p", "violation").agg(F.count("*").alias("triples"))
 
 

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`graphlift.queries.lifting` return, in DuckDB's SQL."""
 
-from graphlift.queries.catalog_sql import DERIVE_ONTOLOGY
+from graphlift.queries.catalog_sql import CATALOG_COLUMN_TYPES, DERIVE_ONTOLOGY
 
 
 def iso_text(column: str) -> str:
@@ -151,7 +151,13 @@ HAVING count(*) >= 0.95 * c.size
 
 CHECK_LIFTED_DATABASE = f"""
 WITH {SHOP_GRAPH},
-ontology AS (SELECT s, p, o FROM ({DERIVE_ONTOLOGY}) WHERE db_name = 'shop')
+ontology AS (
+    SELECT s, p, o FROM ({DERIVE_ONTOLOGY}) WHERE db_name = 'shop'
+    UNION
+    SELECT 'db:' || url_encode(table_name || '$' || column_name),
+           unnest(['rdfs:domain', 'rdfs:range']), unnest(['db:' || table_name, datatype])
+    FROM ({CATALOG_COLUMN_TYPES}) WHERE db_name = 'shop'
+)
 SELECT p, CASE
     WHEN p = 'rdf:type' THEN NULL
     WHEN p NOT IN (SELECT s FROM ontology) THEN 'undeclared'

@@ -1,5 +1,7 @@
 """Iterative jobs on the freight depot's graph."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,23 +10,26 @@ from graphlift.operators.frames import union_all
 from graphlift.operators.pagerank import pagerank
 from graphlift.operators.patterns import Node, Pattern
 from graphlift.operators.reasoning import Rule
+from graphlift.operators.rule_table import read_rules
 from graphlift.operators.triples import has_iri_object
 from graphlift.plans.graphs import merge_same_entities
-from graphlift.queries.datasets import axioms, graph
+from graphlift.queries.datasets import axioms, graph, table
 from graphlift.storage.scratch import scratch_folder
 from graphlift.vocabulary import OWL_SAME_AS, RDF_TYPE, RDFS_SUBCLASS_OF
 
+logger = logging.getLogger(__name__)
+
 UNKNOWN_ENTITY = "i:unknown"
 
 _X, _Y, _Z = Node("x"), Node("y"), Node("z")
 DEPOT_RULES = (
     # A member of a class is a member of its superclasses.
     Rule(Pattern(_X, RDF_TYPE, _Z), [Pattern(_X, RDF_TYPE, _Y), Pattern(_Y, RDFS_SUBCLASS_OF, _Z)]),
-    # An owner controls what it owns, and whatever that controls.
+    # An owner controls what it owns, and whatever that owns in turn.
     Rule(Pattern(_X, "dp:controls", _Y), [Pattern(_Y, "dp:owner", _X)]),
     Rule(
         Pattern(_X, "dp:controls", _Z),
-        [Pattern(_X, "dp:controls", _Y), Pattern(_Y, "dp:controls", _Z)],
+        [Pattern(_X, "dp:controls", _Y), Pattern(_Z, "dp:owner", _Y)],
     ),
     # Whoever works for a company answers to all who control it.
     Rule(
@@ -60,3 +65,12 @@ def derive_by_recursive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All new triples that :data:`DEPOT_RULES` derive from the graph and its ontology."""
     facts = union_all([graph(spark, data_dir), axioms(spark, data_dir)])
     return reasoning.apply_rules(facts, DEPOT_RULES)
+
+
+def apply_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All new triples that the users' rules in ``graph_rules`` derive. Faulty rules are logged."""
+    rules, faults = read_rules(table(spark, data_dir, "graph_rules"))
+    for rule_id, fault in faults.items():
+        logger.warning("ignoring rule %s: %s", rule_id, fault)
+    facts = union_all([graph(spark, data_dir), axioms(spark, data_dir)])
+    return reasoning.apply_rules(facts, rules)

@@ -1,32 +1,31 @@
-"""Files whose names and line numbers matter, which Spark's own text source does not keep."""
+"""Writing files whose names matter, which Spark's own writers choose for themselves."""
 
+import shutil
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from graphlift.operators.frames import block_of
 from graphlift.storage import folders
-from graphlift.storage.scratch import materialize
+from graphlift.storage.scratch import scratch_folder, scratch_scope
 
 # Ship this module's task code with the job, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINES_PER_PART = 1_000_000
+LINES_PER_TASK = 1_000_000
 
-_SEARCH_BYTES = 1 << 16
+_COPY_BYTES = 1 << 22
 
 # What a name from data must not hold, and how it is written instead.
 _NAME_ESCAPES = (
@@ -56,17 +55,70 @@ def write_files(
     the partition's number for any ``{partition}``. A file appears only when complete, so a task
     that is lost or run twice does no harm.
     """
-    spark = rows.sparkSession
-    folders.make_folder(spark, folder)
-    write = partial(_write_partition, _arrow_uri(spark, folder), header.encode(), ending)
-    pieces = rows.select(safe_file_name(name).alias("name"), content.cast("binary").alias("bytes"))
-    writes = pieces.mapInArrow(write, "name string").groupBy("name").count()
+    written = _write(rows, folder, safe_file_name(name), content, header, ending)
+    writes = written.groupBy("name").count()
     if clash := writes.agg(F.max(F.when(F.col("count") > 1, F.col("name")))).first()[0]:
         raise ValueError(f"the rows of {clash!r} were not adjacent, so it is incomplete")
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return quote(folders.physical_uri(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+def write_in_parts(
+    rows: DataFrame, folder: str, name: Column, part: Column, content: Column
+) -> None:
+    """Like :func:`write_files`, but only the rows of each numbered ``part`` need to be adjacent.
+
+    The parts are written side by side to scratch space. One task per file then merely copies their
+    bytes into it, in order.
+    """
+    spark = rows.sparkSession
+    folders.make_folder(spark, folder)
+    with scratch_scope():
+        staging = scratch_folder(spark)
+        parts = _write(rows, staging, F.concat_ws("/", safe_file_name(name), part), content).select(
+            F.regexp_replace("name", r"/[^/]*+\z", "").alias("name"),
+            F.substring_index("name", "/", -1).cast("bigint").alias("part"),
+        )
+        by_file = parts.repartition(spark.sparkContext.defaultParallelism, "name").groupBy("name")
+        files = by_file.agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        uris = (folders.arrow_uri(spark, path) for path in (staging, folder))
+        files.mapInArrow(partial(_join_parts, *uris), files.schema).count()
+
+
+def write_lines(lines: DataFrame, folder: str, text_column: str) -> None:
+    """Write the lines of each ``file_path`` to one UTF-8 file of that name, by ``line_no``."""
+    part = block_of(F.col("line_no") - 1, LINES_PER_TASK)
+    ordered = lines.repartition("file_path", part).sortWithinPartitions("file_path", "line_no")
+    write_in_parts(ordered, folder, F.col("file_path"), part, F.concat(text_column, F.lit("\n")))
+
+
+def folder_name(name: Column) -> Column:
+    """What to call the folder of a graph or table.
+
+    A name that file systems might refuse gives its last plain characters and a digest of it all.
+    """
+    plain_end = F.right(F.regexp_replace(name, r"[^A-Za-z0-9]++", "-"), F.lit(32))
+    unique = F.concat_ws("-", plain_end, F.sha2(name, 256))
+    return F.when(name.rlike(r"\A[\w :/.#-]{1,63}\z"), name).otherwise(unique)
+
+
+def _write(
+    rows: DataFrame, folder: str, name: Column, content: Column, header: str = "", ending: str = ""
+) -> DataFrame:
+    """A frame that writes the files when it is computed, and holds the ``name`` of each."""
+    spark = rows.sparkSession
+    folders.make_folder(spark, folder)
+    write = partial(_write_partition, folders.arrow_uri(spark, folder), header.encode(), ending)
+    pieces = rows.select(name.alias("name"), content.cast("binary").alias("bytes"))
+    return pieces.mapInArrow(write, "name string")
+
+
+@contextmanager
+def _new_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    parent = path.rpartition("/")[0]
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, path)
 
 
 def _write_partition(
@@ -75,126 +127,32 @@ def _write_partition(
     file_system, root = FileSystem.from_uri(uri)
     for stem, runs in groupby(_runs_by_name(batches), key=itemgetter(0)):
         name = stem + ending.format(partition=TaskContext.get().partitionId())
-        path = f"{root}/{name}"
-        parent = path.rpartition("/")[0]
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        file_system.create_dir(parent)
-        with file_system.open_output_stream(draft, compression=None) as stream:
+        with _new_file(file_system, f"{root}/{name}") as stream:
             stream.write(header)
             for _, content in runs:
                 stream.write(content)
-        file_system.move(draft, path)
         yield pa.record_batch({"name": [name]})
 
 
+def _join_parts(
+    staging_uri: str, uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    staging, staging_root = FileSystem.from_uri(staging_uri)
+    file_system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for name, parts in zip(*batch.to_pydict().values()):
+            if len(set(parts)) < len(parts):
+                raise ValueError(f"the rows of a part of {name!r} were not adjacent")
+            with _new_file(file_system, f"{root}/{name}") as stream:
+                for part in parts:
+                    with staging.open_input_file(f"{staging_root}/{name}/{part}") as source:
+                        shutil.copyfileobj(source, stream, min(source.size() + 1, _COPY_BYTES))
+        yield batch
+
+
 def _runs_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     for batch in batches:
         names = pc.run_end_encode(batch["name"])
         runs = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["bytes"])
         contents = pc.binary_join(runs, pa.scalar(b"", batch["bytes"].type))
         yield from zip(names.values.to_pylist(), (content.as_buffer() for content in contents))
-
-
-def write_lines(
-    lines: DataFrame, folder: str, text_column: str, lines_per_part: int = LINES_PER_PART
-) -> None:
-    """Write the lines of each ``file_path`` to a UTF-8 file of that name, in ``line_no`` order.
-
-    So that no task has to write a huge file alone, it continues every ``lines_per_part`` line
-    numbers in ``<name>.part-<number>``. Its parts, concatenated by name, are the whole file.
-    """
-    part = F.col("part")
-    suffix = F.when(part > 0, F.format_string(".part-%09d", part))
-    ordered = (
-        lines.withColumn("part", block_of(F.col("line_no") - 1, lines_per_part))
-        .repartition("file_path", part)
-        .sortWithinPartitions("file_path", "line_no")
-    )
-    name = F.concat_ws("", "file_path", suffix)
-    write_files(ordered, folder, name, F.concat(text_column, F.lit("\n")))
-
-
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """In a scan of ``folder``, the path below it of the file that a row comes from."""
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    root = folders.absolute_uri(spark, folder).rstrip("/")
-    return F.substr(F.url_decode(encoded), F.lit(len(root) + 2)).alias("file_path")
-
-
-def read_blobs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty file below a folder, whole, as ``file_path`` and ``raw_bytes``."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(relative_path(spark, folder), F.col("content").alias("raw_bytes"))
-
-
-def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
-    """Add to each range of a ``file_path`` below the folder its ``raw_bytes``.
-
-    ``start`` and ``end`` are multiples of the length of ``line_end``. Both are moved on to the
-    next start of a line, unless that is null, so that adjacent ranges hold each line once.
-    """
-    schema = StructType([*ranges.schema, StructField("raw_bytes", BinaryType())])
-    return ranges.mapInArrow(partial(_read_ranges, _arrow_uri(ranges.sparkSession, folder)), schema)
-
-
-def _read_ranges(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(uri)
-    for batch in batches:
-        for position, row in enumerate(batch.to_pylist()):
-            with file_system.open_input_file(f"{root}/{row['file_path']}") as file:
-                start = _next_line_start(file, row["start"], row["line_end"])
-                end = _next_line_start(file, row["end"], row["line_end"])
-                content = file.read_at(end - start, start)
-            yield batch.slice(position, 1).append_column("raw_bytes", pa.array([content]))
-
-
-def _next_line_start(file: pa.NativeFile, offset: int, line_end: bytes | None) -> int:
-    if offset == 0 or line_end is None:
-        return min(offset, file.size())
-    width = len(line_end)
-    for start in range(offset - width, file.size(), _SEARCH_BYTES):
-        window = file.read_at(_SEARCH_BYTES, start)
-        units = np.frombuffer(window, f"<u{width}", len(window) // width)
-        if (found := np.flatnonzero(units == int.from_bytes(line_end, "little"))).size:
-            return start + (int(found[0]) + 1) * width
-    return file.size()
-
-
-def split_lines(files: DataFrame, text: Column, *keep: str) -> DataFrame:
-    """One row per line of each file's text, as ``file_path``, ``line_no`` and ``line_text``.
-
-    Lines end at LF or CRLF and count from 1. A final line end adds no line.
-    """
-    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)((?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)"), 1)
-    numbered = files.select("file_path", F.posexplode(lines).alias("index", "line_text"), *keep)
-    line_no = (F.col("index") + 1).cast("bigint").alias("line_no")
-    return numbered.select("file_path", line_no, "line_text", *keep)
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all UTF-8 files below a folder, with the time each file ``landed_at``.
-
-    Large files are read in splits. Their lines are numbered within each split and staged once;
-    the splits' sizes then give the numbers within the file.
-    """
-    scan = spark.read.option("recursiveFileLookup", True).text(folder)
-    split = ["file_path", "split_start"]
-    staged = materialize(
-        scan.select(
-            relative_path(spark, folder),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        )
-    )
-    splits = staged.groupBy(split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select(*split, (last_line_no - F.col("last")).alias("shift"))
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return staged.join(shifts, split).select("file_path", line_no, "line_text", "landed_at")
-
-
-def folder_name(name: Column) -> Column:
-    """What to call the folder of a graph or table: its name if short and plain, else a digest."""
-    return F.when(name.rlike(r"\A[\w :/.#-]{1,63}\z"), name).otherwise(F.sha2(name, 256))

@@ -1,4 +1,8 @@
-"""The versioned quad store: a dictionary and a log, committed together as Parquet tables."""
+"""The versioned quad store: a dictionary and a log, committed together as Parquet tables.
+
+The log is partitioned by graph and version. Reading one graph or an earlier state skips all other
+folders, and erasing a version only takes its folder off the list.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +16,10 @@ from graphlift.operators.frames import match_rows
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.storage.table_set import TableSet, TableSpec
 
+_LOG_PARTITIONS = ("graph_id", "version_no")
 _TABLES = {
     "uris": TableSpec(dictionary.URIS_SCHEMA),
-    "log": TableSpec(history.LOG_SCHEMA),
+    "log": TableSpec(history.LOG_SCHEMA, {name: name for name in _LOG_PARTITIONS}),
     # Calls that were not taken, with the reason.
     "rejected": TableSpec(f"{CALL_SCHEMA}, reason string"),
     # Streamed calls: deletes held back until their IRIs are known, and all that were logged.
@@ -107,4 +112,11 @@ class QuadStore(TableSet):
         )
         in_range = version.between(F.lit(batch.metrics["lowest"]), F.lit(batch.metrics["highest"]))
         logged = match_rows(self.log.where(in_range), wanted, history.LOG_ROW, "left_semi")
-        return self.append("log", match_rows(wanted, logged, history.LOG_ROW, "left_anti"))
+        unlogged = match_rows(wanted, logged, history.LOG_ROW, "left_anti")
+        return self.append("log", by_partition(unlogged))
+
+
+def by_partition(log: DataFrame) -> DataFrame:
+    """Log rows dealt out so that a small version makes one file, and a large one many."""
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return log.repartitionByRange(tasks, *_LOG_PARTITIONS, F.hash(*history.CONTENT))

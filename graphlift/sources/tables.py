@@ -2,23 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphlift.storage import folders
+from graphlift.storage.outputs import resolve
 
-# Compressed input that gives a task enough to do, when each row is parsed or multiplied.
-_BYTES_PER_BUSY_TASK = 128 * 1024
-# A table is small below this size per core, at which its row groups leave most cores idle.
-_SMALL_BYTES = 16 * 1024 * 1024
+# A session setting: the number of tasks over which jobs that do much work per row spread a table.
+SPREAD_SETTING = "spark.graphlift.spreadTasks"
 
 
 def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet file or folder.
+    """Read a Parquet file, folder or output.
 
-    Spark cannot split a row group, so a small table is read by one task. ``spread`` deals such a
-    table out over the cores, for jobs that do much work per row. Large tables are not shuffled.
+    Spark cannot split a row group, so a table of few is read by few tasks. ``spread`` marks a job
+    that would gain by dealing the rows out first. That is done only if the session asks for it.
     """
-    rows = spark.read.parquet(path)
-    if not spread:
-        return rows
-    size, cores = folders.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES else rows
+    rows = spark.read.parquet(resolve(spark, path))
+    tasks = spark.conf.get(SPREAD_SETTING, None)
+    return rows.repartition(int(tasks)) if spread and tasks else rows

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark itself uses for a path."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,22 +25,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme, as Spark names it. It means the same on every machine."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def physical_uri(spark: SparkSession, path: str) -> str:
-    """The URI of an existing path behind any of Hadoop's mount points, for other libraries."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which ``pyarrow.fs`` reaches an existing path, behind any of Hadoop's mounts."""
     file_system, location = _locate(spark, path)
-    return file_system.resolvePath(location).toString()
+    physical = file_system.resolvePath(location).toString()
+    return quote(physical, safe="/:@").replace("s3a://", "s3://", 1)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -2,7 +2,8 @@
 
 Every run writes to a fresh ``run-<number>`` below the output folder, and is published by a marker
 file when it is complete. The output is the last published run. So a reader never sees a mix of two
-runs, a failed run leaves the earlier output intact, and a mistyped path destroys nothing.
+runs, a failed run leaves the earlier output intact, and a mistyped path destroys nothing. All
+readers in this library take the output's own path, and find the published run by themselves.
 """
 
 import re
@@ -13,16 +14,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphlift.storage import folders
 
-_MARKER = "_PUBLISHED"
-_RUN_NAME = re.compile(r"run-([0-9]{6,})")
+# The first marks a folder as an output, the second a run in it as complete.
+OUTPUT_MARKER, RUN_MARKER = "_RUNS", "_PUBLISHED"
+RUN_NAME = re.compile(r"run-([0-9]{6,})")
 
 
 @contextmanager
 def publish(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield the path for a new run, which replaces the output if the block ends without error."""
-    run = _run_path(output, max(_run_numbers(spark, output), default=0) + 1)
+    run = new_run(spark, output)
     yield run
-    folders.create_text(spark, f"{run}/{_MARKER}", "")
+    finish_run(spark, run)
+
+
+def new_run(spark: SparkSession, output: str) -> str:
+    """The path for a new run, which readers ignore until :func:`finish_run`."""
+    folders.make_folder(spark, f"{output}/{OUTPUT_MARKER}")
+    return _run_path(output, max(_run_numbers(spark, output), default=0) + 1)
+
+
+def latest_run(spark: SparkSession, output: str) -> str:
+    """The path of the run that was begun last, finished or not. There may be nothing at it."""
+    return _run_path(output, max(_run_numbers(spark, output), default=0))
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Make a run the content of its output."""
+    folders.create_text(spark, f"{run}/{RUN_MARKER}", "")
+
+
+def is_finished(spark: SparkSession, run: str) -> bool:
+    """Whether a run has been published."""
+    return folders.exists(spark, f"{run}/{RUN_MARKER}")
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """Where to read a path: in the published run if it is an output or lies in one, else there."""
+    folder = path.rstrip("/")
+    while not folders.exists(spark, folder) and re.search(r"[^:/]/[^/]+$", folder):
+        folder = folder.rpartition("/")[0]
+    if folders.exists(spark, f"{folder}/{OUTPUT_MARKER}"):
+        return resolve(spark, current_run(spark, folder) + path[len(folder) :])
+    return path
 
 
 def current_run(spark: SparkSession, output: str) -> str:
@@ -44,13 +77,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def _current_number(spark: SparkSession, output: str) -> int:
     for number in reversed(_run_numbers(spark, output)):
-        if folders.exists(spark, f"{_run_path(output, number)}/{_MARKER}"):
+        if is_finished(spark, _run_path(output, number)):
             return number
     raise FileNotFoundError(f"nothing has been published in {output}")
 
 
 def _run_numbers(spark: SparkSession, output: str) -> list[int]:
-    matches = map(_RUN_NAME.fullmatch, folders.list_names(spark, output))
+    matches = map(RUN_NAME.fullmatch, folders.list_names(spark, output))
     return sorted(int(match[1]) for match in matches if match)
 
 

@@ -74,19 +74,42 @@ class ScratchTable:
         return spark.read.schema(rows.schema).parquet(path)
 
 
+class GrowingTable:
+    """Holds what an iteration has gathered, in parts that are written once and read in one scan."""
+
+    def __init__(self) -> None:
+        self.metrics: dict[str, Any] = {}
+        self._paths: list[str] = []
+
+    def add(self, rows: DataFrame, **metrics: Column) -> DataFrame:
+        """Write another part and return it as read back; see :meth:`ScratchTable.save`."""
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        self._paths.append(f"{scratch_folder(rows.sparkSession)}/rows")
+        self.metrics = write_observed(rows, self._paths[-1], **metrics)
+        return self.read(first_part=-1)
+
+    def read(self, first_part: int = 0) -> DataFrame:
+        """The rows of the parts from one on, of which there must be some."""
+        return self._reader.parquet(*self._paths[first_part:])
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for use by several later steps."""
     return ScratchTable().save(rows)
 
 
 def write_observed(
-    rows: DataFrame, path: str, file_format: str = "parquet", **metrics: Column
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: list[str] | None = None,
+    **metrics: Column,
 ) -> dict[str, Any]:
     """Write rows to a new folder and return the aggregates ``metrics`` over them."""
     if not metrics:
-        rows.write.save(path, file_format)
+        rows.write.save(path, file_format, partitionBy=partition_by)
         return {}
     observation = Observation()
     aggregates = [value.alias(name) for name, value in metrics.items()]
-    rows.observe(observation, *aggregates).write.save(path, file_format)
+    rows.observe(observation, *aggregates).write.save(path, file_format, partitionBy=partition_by)
     return observation.get

@@ -1,38 +1,51 @@
 """Tables in one folder that change together or not at all.
 
-A table is a list of folders written by Spark, its segments. A commit is a small JSON file that
-lists the segments of every table. What a stopped job wrote is in no such list and is never read,
-which is all that the restartable jobs need.
+A table is a list of folders written by Spark, its segments, each within one partition. A commit is
+a small JSON file that lists the segments of every table. What a stopped job wrote is in no such
+list and is never read, which is all that the restartable jobs need.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from graphlift.storage import folders
-from graphlift.storage.scratch import write_observed
+from graphlift.storage.scratch import ScratchTable, write_observed
 
-MAX_SEGMENTS = 16
+BUCKETS = 8
+
+_COMMIT_KEYS = ("segments", "adopted", "marks")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns in DDL form, and how it is stored.
-
-    ``merge`` reduces rows of equal key to one, in any grouping and order. It makes every append
-    an upsert that writes only the batch: older rows of a key are merged in when read.
-    """
+    """A table's columns in DDL form, and its ``partitions``: SQL for an integer, by folder name."""
 
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    partitions: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
 
+    @property
+    def partition(self) -> Column:
+        """The folders that hold a row within a write, as ``/name=value``; empty if it has none."""
+        levels = (
+            F.concat(F.lit(f"/{name}="), F.nvl(F.expr(sql).cast("string"), F.lit(_NULL_FOLDER)))
+            for name, sql in self.partitions.items()
+        )
+        return F.concat_ws("", *levels)
+
+
+def hash_buckets(column: str, buckets: int) -> dict[str, str]:
+    """Partitions by a column's hash. The more there are, the less a small upsert rewrites."""
+    return {f"bucket_of_{buckets}": f"pmod(hash({column}), {buckets})"}
+
 
 class TableSet:
     """The tables in ``folder`` as of their last commit. There must be one writer at a time.
@@ -46,6 +59,7 @@ class TableSet:
         self.marks: dict[str, int] = {}
         self._specs = specs
         self._segments: dict[str, list[str]] = {}
+        self._adopted: dict[str, dict] = {}
         self._commit_no = 0
         self.refresh()
 
@@ -63,10 +77,10 @@ class TableSet:
                 step *= 2
             else:
                 step //= 2
-        self._segments, self.marks = {}, {}
+        self._segments, self._adopted, self.marks = {}, {}, {}
         if self._commit_no:
             commit = json.loads(folders.read_text(self.spark, self._commit_path(self._commit_no)))
-            self._segments, self.marks = commit["segments"], commit["marks"]
+            self._segments, self._adopted, self.marks = (commit[key] for key in _COMMIT_KEYS)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -82,69 +96,72 @@ class TableSet:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later commits don't change the returned frame."""
-        return self._read(table, self._segments.get(table, []))
+        rows, spec = self._read(table, self._segments.get(table, [])), self._specs[table]
+        if table not in self._adopted:
+            return rows
+        shared = self.spark.read.load(self._adopted[table]["path"], spec.file_format, spec.schema)
+        return shared.where(~spec.partition.isin(self._adopted[table]["dropped"])).union(rows)
 
     def adopt(self, table: str, path: str) -> None:
-        """Add existing files to a table without copying them. They are never changed."""
-        self._segments.setdefault(table, []).append(folders.absolute_uri(self.spark, path))
+        """Start a table from existing files, in any layout. They are neither copied nor changed."""
+        self._adopted[table] = {"path": folders.absolute_uri(self.spark, path), "dropped": []}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows, or upsert them if the table merges. Returns the added rows as stored."""
-        merge = self._specs[table].merge
-        written = self._write(table, merge(rows) if merge else rows)
-        if written:
-            self._segments.setdefault(table, []).extend(written)
-            self._combine_small_segments(table)
+        """Add rows, and return them as stored."""
+        written = self._write(table, rows)
+        self._segments.setdefault(table, []).extend(written)
         return self._read(table, written)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may derive from the table itself."""
         self._segments[table] = self._write(table, rows)
-
-    def remove_rows(self, table: str, condition: Column) -> None:
-        """Take the matching rows out of a table, rewriting only the segments that hold any."""
-        kept = []
-        for segment in self._segments.get(table, []):
-            rows = self._read(table, [segment])
-            if rows.where(condition).isEmpty():
-                kept.append(segment)
-            else:
-                kept.extend(self._write(table, rows.where(~condition.eqNullSafe(True))))
-        self._segments[table] = kept
-
-    def _combine_small_segments(self, table: str) -> None:
-        """Rewrite the newest segments as one, stopping at an older one that outweighs them."""
-        segments = self._segments[table]
-        if len(segments) <= MAX_SEGMENTS:
-            return
-        sizes = [folders.size_in_bytes(self.spark, self._path(segment)) for segment in segments]
-        start = len(segments) - 2
-        while start and sizes[start - 1] <= sum(sizes[start:]):
-            start -= 1
-        segments[start:] = self._write(table, self._read(table, segments[start:]))
+        self._adopted.pop(table, None)
+
+    def upsert(self, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that rows fall into. ``merge`` reduces rows of one key to one."""
+        spec, segments, batch = self._specs[table], self._segments.get(table, []), ScratchTable()
+        if not all(f"/{name}=" in segment for name in spec.partitions for segment in segments):
+            raise ValueError(f"{table!r} was not written in the partitions {list(spec.partitions)}")
+        new = batch.save(merge(rows), partitions=F.collect_set(spec.partition))
+        touched = [each for each in segments if each.endswith(tuple(batch.metrics["partitions"]))]
+        written = self._write(table, merge(self._read(table, touched).unionByName(new)))
+        self._segments[table] = sorted({*segments} - {*touched}) + written
+
+    def drop_partition(self, table: str, *values: int) -> None:
+        """Take one partition out of a table. No file is read or written for that."""
+        names = self._specs[table].partitions
+        partition = "".join(f"/{name}={value}" for name, value in zip(names, values, strict=True))
+        segments = self._segments.get(table, [])
+        self._segments[table] = [each for each in segments if not each.endswith(partition)]
+        if adopted := self._adopted.get(table):
+            adopted["dropped"] = sorted({*adopted["dropped"], partition})
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:
         spec = self._specs[table]
-        segment = f"{table}/{self._commit_no + 1:08d}-{uuid.uuid4().hex}"
+        write = f"{table}/write={self._commit_no + 1:08d}-{uuid.uuid4().hex}"
         stored = rows.to(StructType.fromDDL(spec.schema))
-        metrics = write_observed(stored, self._path(segment), spec.file_format, n=F.count("*"))
-        return [segment] if metrics["n"] else []
+        placed = stored.withColumns({name: F.expr(sql) for name, sql in spec.partitions.items()})
+        metrics = write_observed(
+            placed,
+            f"{self.folder}/{write}",
+            spec.file_format,
+            list(spec.partitions),
+            partitions=F.collect_set(spec.partition),
+        )
+        return [write + partition for partition in sorted(metrics["partitions"])]
 
     def _read(self, table: str, segments: Sequence[str]) -> DataFrame:
         spec = self._specs[table]
         if not segments:
             return self.spark.createDataFrame([], spec.schema).where(F.lit(False))
-        paths = [self._path(segment) for segment in segments]
-        rows = self.spark.read.load(paths, spec.file_format, spec.schema)
-        return spec.merge(rows) if spec.merge and len(segments) > 1 else rows
-
-    def _path(self, segment: str) -> str:
-        adopted = ":" in segment
-        return segment if adopted else f"{self.folder}/{segment}"
+        paths, base = [f"{self.folder}/{each}" for each in segments], f"{self.folder}/{table}"
+        rows = self.spark.read.load(paths, spec.file_format, spec.schema, basePath=base)
+        return rows.select(StructType.fromDDL(spec.schema).names)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:08d}.json"
 
     def _describe(self) -> str:
         segments = {table: paths for table, paths in self._segments.items() if paths}
-        return json.dumps({"segments": segments, "marks": self.marks}, indent=1, sort_keys=True)
+        commit = dict(zip(_COMMIT_KEYS, (segments, self._adopted, self.marks)))
+        return json.dumps(commit, indent=1, sort_keys=True)

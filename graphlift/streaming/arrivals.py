@@ -1,0 +1,82 @@
+"""A streaming source of the files that land below a folder: their names, not their content.
+
+Unlike Spark's file source, it also reports empty files and names that start with ``_`` or ``.``.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from graphlift.session import configure
+from graphlift.sources.pieces import LISTING, files_below
+from graphlift.storage import folders
+
+# Ship this module's code with the stream, so that its processes need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def watch_files(spark: SparkSession, folder: str, journal: str) -> DataFrame:
+    """Each file that lands below a folder, once, as a row of its listing.
+
+    What has been reported is kept in the folder ``journal``, which belongs with the checkpoint.
+    """
+    configure(spark).dataSource.register(FileArrivals)
+    folders.make_folder(spark, journal)
+    options = {"folder": folder, "journal": journal}
+    uris = {name: folders.arrow_uri(spark, path) for name, path in options.items()}
+    return spark.readStream.format(FileArrivals.name()).options(**uris).load()
+
+
+class FileArrivals(DataSource):
+    """The source behind :func:`watch_files`."""
+
+    def schema(self) -> StructType:
+        return from_arrow_schema(LISTING)
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ArrivalReader(self.options["folder"], self.options["journal"])
+
+
+class _ArrivalReader(DataSourceStreamReader):
+    """Each listing that finds new files adds a page to the journal. Offsets count pages."""
+
+    def __init__(self, folder: str, journal: str):
+        self._folder = folder
+        self._file_system, self._journal = FileSystem.from_uri(journal)
+        self._reported: list[pa.Array] = []
+
+    def initialOffset(self) -> dict:
+        return {"pages": 0}
+
+    def latestOffset(self) -> dict:
+        while self._file_system.get_file_info(page := self._page(len(self._reported))).is_file:
+            self._remember(pq.read_table(page, filesystem=self._file_system))
+        files, reported = files_below(self._folder), pa.chunked_array(self._reported, pa.string())
+        new = files.filter(pc.invert(pc.is_in(files["location"], reported)))
+        if len(new):
+            pq.write_table(new, f"{page}.draft", filesystem=self._file_system)
+            self._file_system.move(f"{page}.draft", page)
+            self._remember(new)
+        return {"pages": len(self._reported)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(range(start["pages"], end["pages"]))]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for number in partition.value:
+            yield from pq.read_table(self._page(number), filesystem=self._file_system).to_batches()
+
+    def _remember(self, files: pa.Table) -> None:
+        self._reported.append(files["location"].combine_chunks())
+
+    def _page(self, number: int) -> str:
+        return f"{self._journal}/{number:08d}.parquet"

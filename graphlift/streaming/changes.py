@@ -3,6 +3,8 @@
 Calls may come any time late, out of order and more than once, so nothing here has a watermark.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from graphlift.operators import calls, dictionary, history
 from graphlift.operators.frames import union_all
 from graphlift.sources.quad_store import QuadStore
 from graphlift.storage.scratch import materialize
-from graphlift.storage.table_set import TableSet, TableSpec
+from graphlift.storage.table_set import BUCKETS, TableSet, TableSpec, hash_buckets
 from graphlift.streaming.runner import start_into_tables
 
 _LINK = ("sub", "pred", "obj", "graph_name")
@@ -70,11 +72,11 @@ class CurrentLinks(TableSet):
     order of calls nor their repetition matters, and a retraction outlasts a late assertion.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         schema = """
             sub string, pred string, obj string, graph_name string, asserted int, retracted int
         """
-        super().__init__(spark, folder, {"links": TableSpec(schema, _latest_versions)})
+        super().__init__(spark, folder, {"links": TableSpec(schema, hash_buckets("sub", buckets))})
 
     def start_from(self, store: QuadStore) -> None:
         """Take over the history of a store's links, unless the table has begun already."""
@@ -96,7 +98,7 @@ class CurrentLinks(TableSet):
     def _upsert(self, changes: DataFrame) -> None:
         added, version = F.col("added"), F.col("version_no")
         versions = {"asserted": F.when(added, version), "retracted": F.when(~added, version)}
-        self.append("links", changes.withColumns(versions))
+        self.upsert("links", changes.withColumns(versions), _latest_versions)
 
 
 def _hourly_totals(rates: DataFrame) -> DataFrame:
@@ -115,7 +117,8 @@ class ChangeRates(TableSet):
             graph_name string, hour_start timestamp_ntz,
             inserts bigint, deletes bigint, highest_version int
         """
-        super().__init__(spark, folder, {"hourly": TableSpec(schema, _hourly_totals)})
+        by_month = {"month": "year(hour_start) * 100 + month(hour_start)"}
+        super().__init__(spark, folder, {"hourly": TableSpec(schema, by_month)})
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Add each ``change_id`` once to the hour in which it was sent, however late it arrives."""
@@ -135,6 +138,5 @@ class ChangeRates(TableSet):
             )
             .dropDuplicates(["change_id"])
         )
-        return start_into_tables(
-            counted, self, "rates", lambda batch: self.append("hourly", batch), interval
-        )
+        add = partial(self.upsert, "hourly", merge=_hourly_totals)
+        return start_into_tables(counted, self, "rates", add, interval)

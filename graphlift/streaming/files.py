@@ -1,7 +1,9 @@
-"""Converting Turtle chunks and SQL dumps as they land, each file once."""
+"""Converting Turtle chunks and SQL dumps as they land, each file once.
 
-from collections.abc import Sequence
-from functools import partial
+The streams carry only the files' names. Each batch reads its files in pieces, however large.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,22 @@ from graphlift.functions import sql_text
 from graphlift.operators.rdf_files import chunk_base, chunks_of
 from graphlift.operators.triples import TRIPLE, TRIPLE_SCHEMA
 from graphlift.sources import turtle_lines
-from graphlift.sources.dumps import text_of, with_charset
-from graphlift.sources.files import split_lines
+from graphlift.sources.dumps import Dumps, from_files
+from graphlift.sources.pieces import PIECE_BYTES, lines_of_files
 from graphlift.storage.scratch import materialize
-from graphlift.storage.table_set import TableSet, TableSpec
+from graphlift.storage.table_set import BUCKETS, TableSet, TableSpec, hash_buckets
+from graphlift.streaming.arrivals import watch_files
 from graphlift.streaming.runner import start_into_tables
 from graphlift.vocabulary import CHUNKED_GRAPHS
 
 
+def _follow_folder(
+    folder: str, tables: TableSet, handle: Callable[[DataFrame], None], interval: str | None
+) -> StreamingQuery:
+    arrivals = watch_files(tables.spark, folder, f"{tables.folder}/_arrivals")
+    return start_into_tables(arrivals, tables, "files", handle, interval)
+
+
 def _earliest_landing(quads: DataFrame) -> DataFrame:
     return quads.groupBy("graph_name", *TRIPLE).agg(F.min("first_landed").alias("first_landed"))
 
@@ -27,10 +37,11 @@ def _earliest_landing(quads: DataFrame) -> DataFrame:
 class MergedChunks(TableSet):
     """The table ``graph`` of all sound chunks' triples, and the lines of the ``failed`` chunks."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         tables = {
             "graph": TableSpec(
-                f"graph_name string, {TRIPLE_SCHEMA}, first_landed timestamp_ntz", _earliest_landing
+                f"graph_name string, {TRIPLE_SCHEMA}, first_landed timestamp_ntz",
+                hash_buckets("s", buckets),
             ),
             "failed": TableSpec(
                 "file_path string, line_no bigint, line_text string, first_bad_line bigint"
@@ -40,31 +51,42 @@ class MergedChunks(TableSet):
 
     def follow(
         self,
-        lines: DataFrame,
+        inbox: str,
         base_names: Sequence[str] = CHUNKED_GRAPHS,
         interval: str | None = None,
+        piece_bytes: int = PIECE_BYTES,
+        landing_times: DataFrame | None = None,
     ) -> StreamingQuery:
-        """Merge a stream of numbered lines with ``landed_at``, in which files arrive whole."""
+        """Merge the chunks that land below a folder.
+
+        A file has landed when it was last changed. Where copying has lost those times,
+        ``landing_times`` can give ``landed_at`` by ``file_path``, or by that and ``line_no``.
+        """
 
-        def merge(batch: DataFrame) -> None:
-            parsed = turtle_lines.parse(batch)
+        def merge(files: DataFrame) -> None:
+            lines = lines_of_files(chunks_of(files, base_names), piece_bytes)
+            if landing_times is not None:
+                keys = landing_times.drop("landed_at").columns
+                lines = lines.drop("landed_at").join(landing_times, keys, "left")
+            parsed = turtle_lines.parse(lines)
             quads = parsed.triples.withColumns(
                 {"graph_name": chunk_base(base_names), "first_landed": F.col("landed_at")}
             )
             failures = parsed.failed.withColumnRenamed("line_no", "first_bad_line")
             run_together(
                 self.spark,
-                lambda: self.append("graph", quads),
-                lambda: self.append("failed", batch.join(failures, "file_path")),
+                lambda: self.upsert("graph", quads, _earliest_landing),
+                lambda: self.append("failed", lines.join(failures, "file_path")),
             )
 
-        return start_into_tables(chunks_of(lines, base_names), self, "chunks", merge, interval)
+        return _follow_folder(inbox, self, merge, interval)
 
 
 class ConvertedDumps(TableSet):
     """A ``record`` per dump, its ``good_lines`` and ``error_lines``, and the ``damaged`` dumps.
 
-    Both kinds of lines are kept as UTF-8 files with a JSON object per line.
+    Both kinds of lines are kept as UTF-8 files with a JSON object per line. A large damaged dump is
+    kept in several rows, in the order of ``part``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,18 +99,25 @@ class ConvertedDumps(TableSet):
             "record": TableSpec(record),
             "good_lines": lines,
             "error_lines": lines,
-            "damaged": TableSpec("file_path string, charset string, raw_bytes binary"),
+            "damaged": TableSpec("file_path string, charset string, part bigint, raw_bytes binary"),
         }
         super().__init__(spark, folder, tables)
 
     def follow(
-        self, blobs: DataFrame, schema_name: str, interval: str | None = None
+        self,
+        inbox: str,
+        schema_name: str,
+        interval: str | None = None,
+        piece_bytes: int = PIECE_BYTES,
     ) -> StreamingQuery:
-        """Convert a stream of whole files. Lines with unpaired quotes are kept as they came."""
-        add = partial(self._add, schema_name=schema_name)
-        return start_into_tables(with_charset(blobs), self, "dumps", add, interval)
+        """Convert the files that land below a folder. Lines with unpaired quotes stay as is."""
+
+        def convert(files: DataFrame) -> None:
+            self._add(from_files(files, piece_bytes=piece_bytes), schema_name)
 
-    def _add(self, files: DataFrame, schema_name: str) -> None:
+        return _follow_folder(inbox, self, convert, interval)
+
+    def _add(self, dumps: Dumps, schema_name: str) -> None:
         line, route = F.col("line_text"), F.col("route")
         destination = (
             F.when(sql_text.is_directive(line), "dropped_lines")
@@ -97,18 +126,18 @@ class ConvertedDumps(TableSet):
         )
         text = F.when(route == "good_lines", sql_text.to_postgres(line, schema_name))
         routed = materialize(
-            split_lines(files, text_of())
-            .withColumn("route", destination)
-            .select("file_path", "line_no", route, text.otherwise(line).alias("sql_text"))
+            dumps.lines.withColumn("route", destination).select(
+                "file_path", "line_no", route, text.otherwise(line).alias("sql_text")
+            )
         )
         routes = ["dropped_lines", "error_lines", "good_lines"]
         counts = routed.groupBy("file_path").pivot("route", routes).count()
-        record = files.drop("raw_bytes").join(counts, "file_path", "left")
+        record = dumps.files.join(counts, "file_path", "left")
         completed = {name: F.when(~F.col("damaged"), F.zeroifnull(name)) for name in routes}
         run_together(
             self.spark,
             lambda: self.append("record", record.withColumns(completed)),
             lambda: self.append("good_lines", routed.where(route == "good_lines")),
             lambda: self.append("error_lines", routed.where(route == "error_lines")),
-            lambda: self.append("damaged", files.where("damaged")),
+            lambda: self.append("damaged", dumps.damaged_pieces),
         )

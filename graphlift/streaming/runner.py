@@ -3,16 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from graphlift.sources.files import relative_path, split_lines
 from graphlift.storage.scratch import scratch_folder, scratch_scope
 from graphlift.storage.table_set import TableSet
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 # By default Spark skips a file whose time is a week before the newest, as that of a late copy is.
 _ANY_FILE_AGE = "36500d"
 
@@ -22,24 +18,6 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.readStream.load(folder, "parquet", schema, maxFileAge=_ANY_FILE_AGE)
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that land below a folder, as ``file_path``, ``landed_at`` and ``raw_bytes``."""
-    files = spark.readStream.option("recursiveFileLookup", True).load(
-        folder, "binaryFile", _BINARY_FILE_SCHEMA, maxFileAge=_ANY_FILE_AGE
-    )
-    return files.select(
-        relative_path(spark, folder),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").alias("raw_bytes"),
-    )
-
-
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the UTF-8 files that land below a folder, each file in one batch."""
-    text = F.make_valid_utf8(F.col("raw_bytes").cast("string"))
-    return split_lines(watch_files(spark, folder), text, "landed_at")
-
-
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``, or without one, handle what has arrived and then stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

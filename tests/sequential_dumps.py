@@ -36,8 +36,8 @@ def numbered_lines(content: bytes) -> list[tuple[int, str]]:
     return list(enumerate([line.removesuffix("\r") for line in ended] + [last] * bool(last), 1))
 
 
-def sample_dumps(duck) -> dict[str, bytes]:
-    return dict(duck.sql("SELECT file_path, raw_bytes FROM dump_files").fetchall())
+def sample_dumps(duck, table: str = "dump_files") -> dict[str, bytes]:
+    return dict(duck.sql(f"SELECT file_path, raw_bytes FROM {table}").fetchall())
 
 
 def first_word(line: str) -> str:

@@ -33,6 +33,14 @@ def lines_of(spark: SparkSession, files: Mapping[str, list[str]]) -> DataFrame:
     return frame(spark, "file_path string, line_no bigint, line_text string", rows)
 
 
+def put_files(folder: Path, files: Mapping[str, bytes | str]) -> str:
+    """Write the given files below a folder, and return its path."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def json_lines(folder: Path) -> list[dict]:
     """The objects of a written report."""
     parts = (part.read_bytes() for part in folder.glob("*.json"))

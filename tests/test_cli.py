@@ -7,30 +7,84 @@ import pytest
 from graphlift.cli import main
 from graphlift.operators.calls import CALL_SCHEMA
 from graphlift.operators.catalog import describe
+from graphlift.operators.triples import TRIPLE_SCHEMA
 from graphlift.sources.compact import CompactGraph
-from graphlift.storage.outputs import current_run
+from graphlift.sources.quad_store import QuadStore
+from graphlift.sources.tables import read_parquet
+from graphlift.storage.outputs import current_run, new_run
 from tests.examples import staff
-from tests.support import assert_rows, frame, triples
+from tests.support import assert_rows, frame, put_files, triples
 
 
-@pytest.fixture(scope="module")
-def source(spark, tmp_path_factory):
-    folder, database = tmp_path_factory.mktemp("tables"), staff(spark, [(1, None), (2, 1)])
+def staff_tables(spark, folder: Path, managers: list[tuple]) -> list:
+    database = staff(spark, managers)
     describe(database).write.parquet(f"{folder}/db_catalog.parquet")
     database["employee"].rows.write.parquet(f"{folder}/employee.parquet")
     return ["--db", "staff", "--tables", folder]
 
 
+@pytest.fixture(scope="module")
+def source(spark, tmp_path_factory):
+    return staff_tables(spark, tmp_path_factory.mktemp("tables"), [(1, None), (2, 1)])
+
+
 def run(*arguments) -> None:
     main(list(map(str, arguments)))
 
 
-def test_exported_chunks_merge_into_one_graph(spark, tmp_path, source):
-    run("export-turtle", tmp_path, "--chunk-size", 4, "--base", "urn:x:", *source)
-    run("merge-chunks", current_run(spark, f"{tmp_path}/instance"), tmp_path / "merged", "instance")
-    graph = CompactGraph.open(spark, current_run(spark, f"{tmp_path}/merged") + "/graph")
+def subjects(spark, folder: Path):
+    return CompactGraph.open(spark, str(folder)).triples().groupBy("s").count()
+
+
+def test_only_the_last_export_is_merged(spark, tmp_path, source):
+    outputs = [tmp_path / name for name in ("ontology", "rows", "origins")]
+    earlier = staff_tables(spark, tmp_path / "earlier", [(1, 3), (2, 3), (3, None)])
+    for tables in (earlier, source):
+        run("export-turtle", *outputs, "--chunk-size", 16, "--base", "urn:x:", *tables)
+        run("convert-chunks", outputs[1], tmp_path / "archive", tmp_path / "resumed", "instance")
+    put_files(Path(new_run(spark, str(outputs[1]))), {"instance-9.ttl": "x:unpublished a x:y ."})
+    run("merge-chunks", outputs[1], tmp_path / "merged", "instance")
     expected = [("urn:x:instance#employee/id=1", 2), ("urn:x:instance#employee/id=2", 4)]
-    assert_rows(graph.triples().groupBy("s").count(), expected)
+    assert_rows(subjects(spark, tmp_path / "merged/graph"), expected)
+    assert_rows(subjects(spark, tmp_path / "resumed"), expected)
+    assert Path(current_run(spark, str(outputs[0])), "schema.ttl").exists()
+
+
+def test_a_converted_chunk_is_not_opened_again(spark, tmp_path):
+    paths = [tmp_path / name for name in ("in", "archive", "out")]
+    for files in ({"g-0.ttl": "x:a a x:T ."}, {"g-0.ttl": "spoiled", "g-5.ttl": "x:b a x:T ."}):
+        put_files(paths[0], files)
+        run("convert-chunks", *paths, "g")
+    assert_rows(subjects(spark, paths[2]), [("x:a", 1), ("x:b", 1)])
+
+
+def test_sparse_exports_and_loads_skip_zeros(spark, tmp_path):
+    tables = staff_tables(spark, tmp_path / "tables", [(0, None), (1, 0)])
+    run("export-ntriples", tmp_path / "out", "--sparse", *tables)
+    run("sync-store", tmp_path / "store", "--sparse", *tables)
+    assert spark.read.text(current_run(spark, f"{tmp_path}/out")).count() == 3
+    assert QuadStore(spark, f"{tmp_path}/store").log.count() == 3
+
+
+def test_indexed_graphs_describe_the_members_of_a_class(spark, tmp_path):
+    described = [
+        ("outgoing", "instance", "a", "rdf:type", "T"),
+        ("outgoing", "instance", "a", "rdf:type", "U"),
+        ("outgoing", "instance", "a", "likes", "a"),
+        ("incoming", "instance", "a", "likes", "a"),
+        ("incoming", "prov", "b", "cites", "a"),
+        ("outgoing", "prov", "a", "d:literalRecord", "r"),
+        ("record", "prov", "r", "d:usingPred", "likes"),
+        ("class", "schema", "U", "rdfs:subClassOf", "V"),
+    ]
+    others = [("instance", "b", "name", "a", "xsd:string"), ("prov", "b", "rdf:type", "T")]
+    others += [("instance", "r", "p", "b"), ("schema", "V", "p", "b"), ("instance", "T", "p", "b")]
+    quads = frame(spark, f"graph_name string, {TRIPLE_SCHEMA}", [r[1:] for r in described] + others)
+    quads.write.parquet(f"{tmp_path}/quads")
+    run("index-graphs", tmp_path / "quads", tmp_path / "indexed")
+    run("describe-members", tmp_path / "indexed", "T", tmp_path / "out")
+    result = read_parquet(spark, f"{tmp_path}/out")
+    assert_rows(result, [("a", *row, None, None) for row in described])
 
 
 def test_a_store_is_loaded_changed_rolled_back_and_exported(spark, tmp_path, source):

@@ -12,6 +12,7 @@ from graphlift.plans import graphs as jobs
 from graphlift.queries.graphs import compact_graph
 from graphlift.sources.compact import CompactGraph
 from graphlift.storage.outputs import current_run
+from graphlift.vocabulary import W3C_NAMESPACES
 from tests.sequential_rdf import load_turtle_file
 from tests.support import assert_rows, frame, json_lines, rows_of, triples
 
@@ -137,3 +138,16 @@ def test_rows_of_a_class_count_their_conflicts(spark):
     rows += [("a", "has", "z"), ("a", "has", "y"), ("a", "has", "z")]
     table = summaries.rows_of_class(triples(spark, rows), "T", {"code": "code"}, {}, {"has": "has"})
     assert_rows(table, [("a", "10", ("y", "z"), 1), ("bare", None, (), 0)])
+
+
+def test_the_rendered_blocks_are_those_in_the_files(spark, tmp_path):
+    rows = [("x:a", "x:p", 'say "\n', STRING, "en"), ("x:a", "rdf:type", "x:T")]
+    rows += [("x:a", "x:p", "x:c"), ("x:a", "x:p", "x:c"), ("x:no name", "x:p", "1", "x:int")]
+    quads = triples(spark, rows).selectExpr("*", "'g' AS graph_name")
+    block = 'x:a a x:T ;\n\tx:p "say \\"\\n"@en ,\n\t\tx:c .'
+    expected = [("g", "x:a", block, 3), ("g", "x:no name", 'x:no name x:p "1"^^x:int .', 1)]
+    assert_rows(jobs.write_turtle(quads, str(tmp_path), {"x": "x#", **W3C_NAMESPACES}), expected)
+    paths = list(tmp_path.glob("*/g/*.ttl"))
+    assert "".join(path.read_text() for path in paths).count(block) == 1
+    subjects = [triple[0] for path in paths for triple in load_turtle_file(path)]
+    assert sorted(subjects) == ["x#a"] * 3 + ["x#no name"]

@@ -143,6 +143,17 @@ def test_a_fragment_ends_on_a_ring(spark):
     assert_rows(fragment.database["employee"].rows, [(1, 2), (2, 3), (3, 1)])
 
 
+def test_a_long_chain_of_composite_keys_is_followed_both_ways(spark):
+    chain = [(1, n, 1, n + 1) for n in range(60)]
+    rows = frame(spark, "a int, b bigint, up_a bigint, up_b int", chain)
+    table = Table("t", rows, ("a", "b"), (ForeignKey(("up_a", "up_b"), "t", ("a", "b")),))
+    database, starts = Database("d", (table,)), {"t": table.cells.where(table.cell("b") == 5)}
+    above = [(f"i:t/a=1;b={n}", "t", n - 5) for n in range(5, 60)]
+    assert_rows(references.referenced_closure(database, starts), above)
+    below = [(f"i:t/a=1;b={n}", "t", 5 - n) for n in range(6)]
+    assert_rows(references.cascade_closure(database, starts), below)
+
+
 def test_tables_that_refer_to_each_other(spark):
     def table(name, rows, *targets):
         keys = tuple(ForeignKey((f"ref{n}",), target, ("id",)) for n, target in enumerate(targets))
@@ -150,7 +161,7 @@ def test_tables_that_refer_to_each_other(spark):
 
     people = table("person", [(1, 1, 2), (2, 2, None), (3, 1, None), (4, 9, 3)], "team", "person")
     database = Database("d", (people, table("team", [(1, 3), (2, 2), (3, 4)], "person")))
-    starts = {"person": frame(spark, "iri string", [("i:person/id=3",)])}
+    starts = {"person": people.cells.where(people.cell("id") == 3)}
     near = [("i:person/id=3", "person", 0), ("i:team/id=1", "team", 1)]
     assert_rows(references.referenced_closure(database, starts), near)
     further = [("i:person/id=4", "person", 1), ("i:person/id=1", "person", 2)]

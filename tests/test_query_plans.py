@@ -2,18 +2,24 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from graphlift import Database, ForeignKey, Table
 from graphlift.operators import conformance, dictionary, history, lift, summaries
 from graphlift.operators.frames import look_back
+from graphlift.operators.patterns import Pattern
+from graphlift.operators.references import referenced_closure
 from graphlift.operators.triples import TRIPLE
 from graphlift.queries import references, store
-from graphlift.queries.datasets import warehouse
+from graphlift.queries.datasets import table, warehouse
 from graphlift.sources import turtle
+from graphlift.sources.compact import CompactGraph
+from graphlift.sources.tables import SPREAD_SETTING
+from graphlift.storage import scratch
 from graphlift.vocabulary import database_namespaces
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, settings, triples
 
 HOT_ROWS = 240_000
 
@@ -121,6 +127,12 @@ def test_rows_without_a_key_are_scanned_and_hashed_once(spark, data_dir):
     assert len(re.findall(r"FileScan parquet \[l_", plan)) == 1
 
 
+def test_a_table_is_spread_only_if_the_session_asks_for_it(spark, data_dir):
+    assert "Exchange" not in executed_plan(table(spark, data_dir, "lineitem", spread=True))
+    with settings(spark, {SPREAD_SETTING: "5"}):
+        assert table(spark, data_dir, "region", spread=True).rdd.getNumPartitions() == 5
+
+
 def test_filters_and_projections_reach_the_scans(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         difference = executed_plan(store.diff_versions(spark, data_dir))
@@ -128,3 +140,50 @@ def test_filters_and_projections_reach_the_scans(spark, data_dir):
     assert "LessThanOrEqual(version_no,150)" in difference
     assert "EqualTo(status,disputed)" in lookup
     assert "struct<product_category:bigint,product_id:bigint,status:string>" in lookup
+
+
+def test_a_closure_joins_tables_only_to_what_it_has_reached(spark, tmp_path, monkeypatch):
+    def stored(name, *keys):
+        rows = spark.range(HOT_ROWS).selectExpr("id", "id div 2 AS ref")
+        rows.write.parquet(f"{tmp_path}/{name}")
+        return Table(name, spark.read.parquet(f"{tmp_path}/{name}"), ("id",), keys)
+
+    def record_plan(rows, *arguments, **metrics):
+        plans.append(executed_plan(rows))
+        return write(rows, *arguments, **metrics)
+
+    to_parent = ForeignKey(("ref",), "parent", ("id",))
+    child, plans, write = stored("child", to_parent), [], scratch.write_observed
+    database = Database("d", (child, stored("parent", to_parent)))
+    monkeypatch.setattr(scratch, "write_observed", record_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        closure = referenced_closure(database, {"child": child.cells.where(child.cell("id") == 64)})
+    assert closure.count() == 8
+    # Neither table is small enough to be broadcast, so each join has the reached keys on that side.
+    assert set(re.findall(r"\w+Join", "".join(plans))) == {"BroadcastHashJoin"}
+
+
+@pytest.fixture(scope="module")
+def indexed(spark, tmp_path_factory):
+    rows = [(str(n), "p", str(n * 7 % 99)) for n in range(99)] + [("5", "rdf:type", "A")]
+    folder = str(tmp_path_factory.mktemp("graph"))
+    CompactGraph.write(triples(spark, rows), folder, indexed=True)
+    return CompactGraph.open(spark, folder)
+
+
+@pytest.mark.parametrize(
+    ("pattern", "folder", "id_column"),
+    [
+        (Pattern(s="7"), "triples", "s_id"),
+        (Pattern(p="rdf:type", o="A"), "by_predicate", "p_id"),
+        (Pattern(o="7"), "by_object", "o_id"),
+    ],
+)
+def test_a_lookup_reads_the_copy_that_is_sorted_for_it(indexed, pattern, folder, id_column):
+    found = indexed.triples(pattern)
+    paths = sorted(path for path in found.inputFiles() if "/terms/" not in path)
+    assert paths and all(f"/{folder}/" in path for path in paths)
+    ids = [each for path in paths for each in pq.read_table(path)[id_column].to_pylist()]
+    assert ids == sorted(ids)
+    with settings(found.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert f"GreaterThanOrEqual({id_column}," in executed_plan(found)

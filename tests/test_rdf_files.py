@@ -12,6 +12,8 @@ from graphlift.operators import rdf_files
 from graphlift.plans import rdf_files as jobs
 from graphlift.queries import rdf_files as queries
 from graphlift.sources import ntriples, turtle_lines
+from graphlift.sources.files import LINES_PER_TASK
+from graphlift.sources.pieces import read_lines
 from graphlift.storage.outputs import current_run
 from tests import sequential_rdf as plain
 from tests.support import assert_rows, frame, json_lines, lines_of, rows_of, stopping_before_commit
@@ -79,6 +81,16 @@ def test_repair_changes_only_the_start_of_names(spark, tmp_path):
     assert again.where("status = 'repaired'").isEmpty()
 
 
+def test_no_triple_of_a_long_file_is_lost_between_repair_and_merge(spark, tmp_path):
+    length, number = LINES_PER_TASK + 50, F.col("id")
+    triple = F.when(~number.between(100, length - 51), F.format_string("_:s <p> _:%d .", number))
+    lines = spark.range(length).select(F.lit("instance-0.nt"), number + 1, triple.otherwise(""))
+    jobs.repair_ntriples(lines.toDF("file_path", "line_no", "line_text"), f"{tmp_path}/repaired")
+    repaired = read_lines(spark, f"{tmp_path}/repaired", piece_bytes=1 << 18)
+    assert_rows(rdf_files.validate(repaired), [("instance-0.nt", 150, length - 150, ())])
+    assert jobs.merge_formats(repaired, "instance", f"{tmp_path}/merged").count() == 150
+
+
 TURTLE_FILES = {
     "redeclared.ttl": [
         "x:early a x:b .",

@@ -9,15 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from graphlift.concurrency import run_together
-from graphlift.sources import files
-from graphlift.storage import outputs, scratch, table_set
-from graphlift.storage.table_set import TableSet, TableSpec
-from tests.support import assert_rows, frame, lines_of, rows_of, settings
+from graphlift.sources import files, pieces
+from graphlift.storage import outputs, scratch
+from graphlift.storage.table_set import TableSet, TableSpec, hash_buckets
+from tests.support import assert_rows, frame, lines_of, put_files, rows_of, settings
 
 COUNTS = "key string, n bigint"
 SPECS = {
     "plain": TableSpec(COUNTS),
-    "totals": TableSpec(COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))),
+    "totals": TableSpec(COUNTS, hash_buckets("key", 64)),
+    "by_n": TableSpec(COUNTS, {"n": "n"}),
 }
 
 
@@ -52,7 +53,8 @@ def test_only_a_finished_run_is_published(spark, tmp_path):
     assert outputs.current_run(spark, output) == first
     with outputs.publish(spark, output) as last:
         assert outputs.superseded_runs(spark, output) == []
-    assert outputs.current_run(spark, output) == last
+    assert outputs.current_run(spark, output) == outputs.resolve(spark, output) == last
+    assert outputs.resolve(spark, f"{output}/a/b") == f"{last}/a/b"
     assert outputs.superseded_runs(spark, output) == [first, stopped]
     assert (tmp_path / "unrelated.txt").exists()
 
@@ -81,25 +83,48 @@ def test_the_later_of_two_overlapping_writers_fails(spark, tmp_path):
     assert slow.marks == {"writer": 2}
 
 
-def test_many_upserts_keep_few_segments(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_SEGMENTS", 2)
-    for number in range(6):
-        tables = TableSet(spark, str(tmp_path), SPECS)
+def test_an_upsert_stores_merged_rows_and_leaves_other_partitions(spark, tmp_path):
+    def upsert(specs, *rows):
+        tables = TableSet(spark, str(tmp_path), specs)
         with tables.transaction():
-            tables.append("totals", frame(spark, COUNTS, [("all", 1), (str(number % 2), number)]))
-    totals = tables.read("totals")
-    assert_rows(totals, [("all", 6), ("0", 6), ("1", 9)])
-    assert len({path.rpartition("/")[0] for path in totals.inputFiles()}) <= 2
+            batch = frame(spark, COUNTS, rows)
+            tables.upsert("totals", batch, lambda it: it.groupBy("key").agg(F.sum("n").alias("n")))
+        return tables.read("totals").inputFiles()
+
+    (untouched,) = upsert(SPECS, ("once", 1))
+    for number in range(3):
+        stored = upsert(SPECS, (None, 1), (None, 1), (str(number % 2), number))
+    assert untouched in stored and sorted(upsert(SPECS)) == sorted(stored)
+    assert_rows(spark.read.parquet(*stored), [("once", 1), (None, 6), ("0", 2), ("1", 1)])
+    with pytest.raises(ValueError, match="partitions"):
+        upsert({"totals": TableSpec(COUNTS, hash_buckets("key", 2))}, ("a", 1))
+
+
+def test_dropping_a_partition_writes_no_rows(spark, tmp_path):
+    frame(spark, COUNTS, [("shared", 1), ("shared", 2)]).write.parquet(f"{tmp_path}/given")
+    tables = TableSet(spark, f"{tmp_path}/tables", SPECS)
+    with tables.transaction():
+        tables.adopt("by_n", f"{tmp_path}/given")
+        tables.append("by_n", frame(spark, COUNTS, [("a", 1), ("b", 11), ("c", None)]))
+    before = set(tmp_path.rglob("*.parquet"))
+    with tables.transaction():
+        tables.drop_partition("by_n", 1)
+    assert set(tmp_path.rglob("*.parquet")) == before
+    with tables.transaction():
+        tables.append("by_n", frame(spark, COUNTS, [("again", 1)]))
+    assert_rows(tables.read("by_n"), [("shared", 2), ("b", 11), ("c", None), ("again", 1)])
 
 
-def test_removing_rows_rewrites_only_their_segment(spark, tmp_path):
-    tables = TableSet(spark, str(tmp_path), SPECS)
-    with tables.transaction():
-        untouched = tables.append("plain", frame(spark, COUNTS, [("a", 1)]))
-        tables.append("plain", frame(spark, COUNTS, [("b", 2), (None, 3)]))
-        tables.remove_rows("plain", F.col("key") == "b")
-    assert_rows(tables.read("plain"), [("a", 1), (None, 3)])
-    assert set(untouched.inputFiles()) < set(tables.read("plain").inputFiles())
+def test_a_listing_has_every_file_but_only_published_runs(spark, tmp_path):
+    names = ["empty", "_under", ".dot/f", "run-20250101/f"]
+    put_files(tmp_path, dict.fromkeys([*names, "_SUCCESS", ".empty.crc", "_temporary/f"], ""))
+    for name in ("superseded", "current"):
+        with outputs.publish(spark, f"{tmp_path}/out") as run:
+            put_files(Path(run), {name: "x"})
+    for output in ("out", "never"):
+        put_files(Path(outputs.new_run(spark, f"{tmp_path}/{output}")), {"unpublished": "x"})
+    listed = pieces.list_files(spark, str(tmp_path))
+    assert_rows(listed.select("file_path"), zip([*names, "out/current"]))
 
 
 def test_names_from_data_stay_distinct_and_within_the_folder(spark, tmp_path):
@@ -108,7 +133,7 @@ def test_names_from_data_stay_distinct_and_within_the_folder(spark, tmp_path):
     folder = tmp_path / "out"
     files.write_lines(lines_of(spark, {name: [name] for name in names}), str(folder), "line_text")
     assert list(tmp_path.iterdir()) == [folder]
-    assert_rows(files.read_lines(spark, str(folder)).select("line_text"), zip(names))
+    assert_rows(pieces.read_lines(spark, str(folder)).select("line_text"), zip(names))
 
 
 def test_a_lost_task_leaves_no_half_file_and_can_be_repeated(spark, tmp_path):
@@ -130,16 +155,12 @@ def test_two_tasks_cannot_silently_write_one_file(spark, tmp_path):
         files.write_files(spark.range(0, 2, numPartitions=2), str(tmp_path), F.lit("f"), F.lit("x"))
 
 
-def test_a_long_file_is_written_in_parts_and_read_in_splits(spark, tmp_path):
-    texts = [f"line {number} é" if number % 7 else "" for number in range(2_500)]
+def test_a_long_file_is_written_as_one_and_read_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_TASK", 200)
+    texts = [f"line\r{number} é" if number % 7 else "" for number in range(2_500)]
     lines = lines_of(spark, {"d/f.nt": texts}).repartition(4)
-    files.write_lines(lines, str(tmp_path / "parts"), "line_text", lines_per_part=200)
-    parts = sorted(tmp_path.glob("parts/d/*"))
-    assert len(parts) == 13
-
-    whole = tmp_path / "whole/d/f.nt"
-    whole.parent.mkdir(parents=True)
-    whole.write_bytes(b"".join(part.read_bytes() for part in parts))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        read = files.read_lines(spark, str(tmp_path / "whole"))
+    files.write_lines(lines, str(tmp_path), "line_text")
+    (written,) = tmp_path.glob("d/*")
+    assert written.read_bytes().decode() == "".join(f"{text}\n" for text in texts)
+    read = pieces.read_lines(spark, str(tmp_path), piece_bytes=2_000)
     assert_rows(read.drop("landed_at"), rows_of(lines))

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from graphlift import Database
 from graphlift.operators.calls import CALL_SCHEMA
 from graphlift.operators.lift import lift_table
+from graphlift.sources.pieces import PIECE_BYTES
 from graphlift.sources.quad_store import QuadStore
 from graphlift.streaming import changes, files, rows
-from graphlift.streaming.runner import watch_files, watch_lines, watch_table
+from graphlift.streaming.runner import watch_table
 from tests.examples import trade
 from tests.support import assert_rows, frame, rows_of, settings, stopping_before_commit
 
@@ -119,7 +120,8 @@ def test_a_call_counts_once_in_the_hour_it_was_sent(spark, tmp_path, calls):
     assert_rows(run(), [("g", recent, 1, 1, 8), ("g", early, 0, 1, None)])
 
 
-def test_chunks_are_merged_as_their_files_land(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [4, PIECE_BYTES])
+def test_chunks_are_merged_as_their_files_land(spark, tmp_path, piece_bytes):
     inbox = tmp_path / "inbox"
     (inbox / "run 1").mkdir(parents=True)
     deliveries = {
@@ -131,30 +133,32 @@ def test_chunks_are_merged_as_their_files_land(spark, tmp_path):
             (inbox / name).write_bytes(text.encode())
             os.utime(inbox / name, (landed_at, landed_at))
         merged = files.MergedChunks(spark, str(tmp_path / "merged"))
-        merged.follow(watch_lines(spark, str(inbox))).awaitTermination()
+        merged.follow(str(inbox), piece_bytes=piece_bytes).awaitTermination()
     graph = merged.read("graph").selectExpr("graph_name", "o", "year(first_landed)")
     assert_rows(graph, [("instance", "x:b", 2001), ("instance", "x:c", 2001)])
     assert_rows(merged.read("failed").drop("line_text"), [("prov-0.ttl", n, 2) for n in (1, 2)])
 
 
-def test_each_dump_is_converted_once(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [4, PIECE_BYTES])
+def test_each_dump_is_converted_once(spark, tmp_path, piece_bytes):
     inbox, folder = tmp_path / "inbox", tmp_path / "converted"
     inbox.mkdir()
     # The damaged bytes are made up for this test.
     script = "GO\r\nINSERT [dbo].[t] VALUES (N'é')\r\nit's\r\n".encode("utf-16le")
-    for delivery in ({"a.sql": script, "bad.sql": b"\0"}, {"copy.sql": script}, {}):
+    for delivery in ({"a.sql": script, "bad.sql": b"\0"}, {"_copy.sql": script, "e": b""}, {}):
         for name, content in delivery.items():
             (inbox / name).write_bytes(content)
         converted = files.ConvertedDumps(spark, str(folder))
-        converted.follow(watch_files(spark, str(inbox)), "shop").awaitTermination()
+        converted.follow(str(inbox), "shop", piece_bytes=piece_bytes).awaitTermination()
         forget_last_batch(folder)
-    sound = ["a.sql", "copy.sql"]
+    sound = ["a.sql", "_copy.sql"]
     record = [(name, "utf-16le", False, 1, 1, 1) for name in sound]
+    record.append(("e", "us-ascii", False, 0, 0, 0))
     assert_rows(converted.read("record"), [*record, ("bad.sql", "utf-16be", True, *[None] * 3)])
     statement = """INSERT INTO "shop"."t" VALUES ('é');"""
     assert_rows(converted.read("good_lines"), [(name, 2, statement) for name in sound])
     assert_rows(converted.read("error_lines"), [(name, 3, "it's") for name in sound])
-    assert_rows(converted.read("damaged"), [("bad.sql", "utf-16be", b"\0")])
+    assert_rows(converted.read("damaged"), [("bad.sql", "utf-16be", None, b"\0")])
 
 
 def streamed(spark, folder: Path, table):
