@@ -24,6 +24,7 @@ _PROSE = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
 _PARTS = _PROSE | set("caption dd dl dt figure li ol table tbody tfoot th thead tr ul".split())
 # A line outside prose with a larger share of link text is a menu entry.
 _MENU_LINK_SHARE = 0.6
+_WEAKEST_STRETCH = 0.25
 
 
 def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
@@ -55,11 +56,15 @@ def content_lines(html: str, sigma: float = SMOOTHING_LINES) -> list[str]:
     ratios = chars / np.array([max(1, line.tags) for line in lines])
     # The root keeps one very long line from pushing all the others into the low cluster.
     smoothed = counted * smooth(np.sqrt(ratios), sigma)
-
-    strength: Counter[Element] = Counter()
-    for at in np.flatnonzero(smoothed >= cluster_threshold(smoothed)):
-        strength[places[at].container] += chars[at]
-    region = _region(max(strength, key=strength.get), lines, elements)
+    dense = smoothed >= cluster_threshold(smoothed)
+
+    containers, strength = [place.container for place in places], Counter()
+    for at in np.flatnonzero(dense):
+        strength[containers[at]] += chars[at]
+    region = _region(max(strength, key=strength.get), lines, elements, containers)
+    if not declared.any() and region[-1] - region[0] == len(lines) - 1:
+        # No element sets the article apart from the rest of the page, so the menus have to.
+        region = _between_furniture(dense * chars, usable)
     return [lines[at].text for at in region if usable[at]]
 
 
@@ -127,17 +132,35 @@ def _is_menu(line: Line) -> bool:
     return line.link_chars > _MENU_LINK_SHARE * len(line.text) and line.element.tag not in _PROSE
 
 
-def _region(best: Element, lines: list[Line], elements: list[Element]) -> list[int]:
-    """The lines of an element and of its siblings of the same kind, and the headings above them."""
+def _region(
+    best: Element, lines: list[Line], elements: list[Element], containers: list[Element]
+) -> list[int]:
+    """The lines of an element and of its siblings of the same kind, with the prose next to them."""
     is_paragraph = best.stop - best.start == 1 and lines[best.start].element is best
     parts = [best]
     if best.classes or best.tag == "section" or is_paragraph:
         kind = best.parent, best.tag, best.classes
         parts = [each for each in elements if (each.parent, each.tag, each.classes) == kind]
+
+    def adjoins(at: int) -> bool:
+        is_page = containers[at].stop - containers[at].start == len(lines)
+        return containers[at] is best.parent and not is_page and lines[at].element.tag in _PROSE
+
     chosen = set()
     for part in parts:
-        start = part.start
-        while start and part.tag != "article" and lines[start - 1].element.tag in HEADINGS:
-            start -= 1
-        chosen.update(range(start, part.stop))
+        start, stop = part.start, part.stop
+        if part.tag != "article":
+            while start and (lines[start - 1].element.tag in HEADINGS or adjoins(start - 1)):
+                start -= 1
+            while stop < len(lines) and adjoins(stop) and lines[stop].element.tag not in HEADINGS:
+                stop += 1
+        chosen.update(range(start, stop))
     return sorted(chosen)
+
+
+def _between_furniture(dense_chars: np.ndarray, usable: np.ndarray) -> range:
+    """From the first to the last stretch of usable lines that is not much weaker than the best."""
+    stretch = np.cumsum(~usable)
+    strengths = np.bincount(stretch, dense_chars)
+    strong = np.flatnonzero(strengths[stretch] >= _WEAKEST_STRETCH * strengths.max())
+    return range(strong[0], strong[-1] + 1)

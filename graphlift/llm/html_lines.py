@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply search share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
+_MODIFIERS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The parser fails on a character reference with thousands of digits.
@@ -162,7 +164,8 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> Element:
     classes, name, role, style = (
         attributes.get(key) or "" for key in ("class", "id", "role", "style")
     )
-    words = {word.lower() for word in _NAME_WORDS.findall(f"{classes} {name} {role}")}
+    names = _MODIFIERS.sub("", f"{classes} {name} {role}")
+    words = {word.lower() for word in _NAME_WORDS.findall(names)}
     unread = tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(style))
     if role in ("main", "article"):
         tag = role
