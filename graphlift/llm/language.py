@@ -23,6 +23,7 @@ from graphlift.llm import arrays
 
 DIMENSIONS = 2048
 UNDETERMINED = "und"
+MIN_LEAD = 0.01
 
 # Three code points of 21 bits make one 64-bit number.
 _GRAM_LETTERS, _LETTER_BITS = 3, 21
@@ -30,6 +31,7 @@ _GRAMS_AT_ONCE = 1024
 # Weights are whole numbers of this unit, so their sums do not depend on the order of adding.
 _WEIGHT_STEPS = 16
 _PROFILE_LENGTH = 1 << 14
+_IDENTIFIED = "struct<lang: string, score: double, lead: double>"
 
 
 @dataclass(frozen=True)
@@ -45,23 +47,25 @@ class LanguageModel:
         return 3 / self.prototypes.shape[1] ** 0.5
 
     def identify(self, text: Column | str) -> Column:
-        """The ``lang`` of each whole text, and as ``score`` its cosine, from 0 to 1.
+        """Each whole text's ``lang``, its cosine as ``score``, and its ``lead`` over the next best.
 
-        A tie goes to the first language. A null text, a text without letters, and any text if no
-        language was learned, is ``und`` with score 0.
+        Both are from 0 to 1. A tie goes to the first language. A null text, a text without letters,
+        and any text if no language was learned, is ``und`` with score 0.
         """
-        return arrays.map_texts(self._identify_block, "struct<lang: string, score: double>", text)
+        return arrays.map_texts(self._identify_block, _IDENTIFIED, text)
 
     def _identify_block(self, texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, top_two = np.full(len(texts), len(self.languages)), np.zeros((len(texts), 2))
         if self.languages:
             profiles = _bundle(_weighted_grams(texts), len(texts), self.prototypes.shape[1])
             lengths = np.linalg.norm(profiles, axis=1)
             known = lengths > 0
             cosines = profiles[known] @ self.prototypes.T / lengths[known, None]
-            best[known], scores[known] = cosines.argmax(axis=1), cosines.max(axis=1)
+            best[known] = cosines.argmax(axis=1)
+            top_two[known] = np.sort(np.insert(cosines, 0, 0, axis=1))[:, -2:]
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return arrays.records(lang=names, score=scores.clip(0, 1).round(9))
+        second, first = top_two.clip(0, 1).round(9).T
+        return arrays.records(lang=names, score=first, lead=first - second)
 
 
 def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
@@ -84,16 +88,21 @@ def fit_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMode
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float | None = None,
+    min_lead: float = MIN_LEAD,
 ) -> DataFrame:
-    """The rows whose ``text`` is nearer to a learned language than chance, or than ``min_score``.
+    """The rows whose ``text`` is clearly in one of the learned languages, with all their columns.
 
-    Texts without letters go. A model that knows no language has no other ground to reject any.
+    Its score must beat chance, or ``min_score``, and lead the next language's by ``min_lead``. So
+    ties go, as do texts without letters. A model that knows no language rejects only the latter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     least = model.chance_score if min_score is None else min_score
-    return docs.where(model.identify("text")["score"] > least)
+    found = model.identify("text")
+    return docs.where((found["score"] > least) & (found["lead"] >= min_lead))
 
 
 class _Grams(NamedTuple):
