@@ -68,7 +68,8 @@ sizes AS (
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS (
     SELECT a.doc_id AS source, b.doc_id AS target
-    FROM sized a JOIN sized b ON a.shingle = b.shingle AND 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
+    FROM sized a JOIN sized b USING (shingle)
+    WHERE 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
     GROUP BY source, target, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
 ),
 reached(doc_id, other) AS (

@@ -6,7 +6,6 @@ corpus's own languages, as words and stems, and calibrate the clause weights to
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 

@@ -65,6 +65,7 @@ def test_nulls_ties_and_repeats_have_their_place(spark):
 def test_an_endless_conversation_is_cut_into_segments(spark):
     rows = [(1, n, ("user", "assistant")[n % 2], str(n)) for n in range(5_000)]
     formatted = format_conversations(frame(spark, TURNS, rows))
-    segments = [turns for _, turns in sorted(rows_of(formatted.select("segment", read_turns("text"))))]
+    read = formatted.select("segment", read_turns("text"))
+    segments = [turns for _, turns in sorted(rows_of(read))]
     assert max(map(len, segments)) == 1024
     assert [turn for turns in segments for turn in turns] == [row[2:] for row in rows]

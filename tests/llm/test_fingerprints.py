@@ -24,7 +24,7 @@ def prints(spark, lexicon, texts):
 
 def compared(spark, lexicon, texts, others, measure):
     pairs = zip(prints(spark, lexicon, texts), prints(spark, lexicon, others))
-    return [value for (value,) in rows_of(frame(spark, "a string, b string", pairs).select(measure))]
+    return [row[0] for row in rows_of(frame(spark, "a string, b string", pairs).select(measure))]
 
 
 def test_the_lexicon_holds_just_the_terms_in_the_band(lexicon):

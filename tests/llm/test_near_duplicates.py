@@ -23,7 +23,7 @@ def shingles(text, size):
 def exact_groups(texts, size):
     sets, least = [shingles(text, size) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and least[a] != least[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0:
             low, high = sorted((least[a], least[b]))
             least = [low if each == high else each for each in least]
     return [(n, len(sets[n]), least[n], least[n] == n) for n in range(len(texts))]

@@ -62,7 +62,11 @@ def test_a_stage_bears_odd_rows_and_none(spark, data_dir, name, stage):
 
 @pytest.mark.parametrize(
     ("job", "fold", "folds"),
-    [(queries.score_toxicity, 1, 3), (queries.score_quality, 0, 5), (queries.identify_languages, 1, 3)],
+    [
+        (queries.score_toxicity, 1, 3),
+        (queries.score_quality, 0, 5),
+        (queries.identify_languages, 1, 3),
+    ],
 )
 def test_held_out_labels_change_nothing(spark, data_dir, tmp_path, job, fold, folds):
     def falsified(name, value):

@@ -86,7 +86,8 @@ def test_without_both_kinds_of_example_the_default_model_scores_odd_texts(spark,
 
 
 def test_no_documents_give_no_scores(spark):
-    assert scores(spark, fit_toxicity(documents(spark, []), frame(spark, LABELS, [(1, 1)])), []) == []
+    model = fit_toxicity(documents(spark, []), frame(spark, LABELS, [(1, 1)]))
+    assert scores(spark, model, []) == []
 
 
 def test_held_out_sample_documents_are_told_apart(spark, data_dir, duck):
