@@ -139,8 +139,13 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The words and stems that mark the toxic examples, weighted by how reliably they do."""
-    words = F.explode(arrays.map_texts(_distinct_words, "array<string>", "text")).alias("word")
-    uses = materialize(examples.select("doc_id", "label", words))
+    split = examples.withColumn("words", arrays.map_texts(_distinct_words, "array<string>", "text"))
+    # Copies count once, or every rare word of a much-copied toxic text would look like an insult.
+    least_hashes = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 6)
+    originals = split.groupBy("label", least_hashes).agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words")
+    )
+    uses = materialize(originals.select("doc_id", "label", F.explode("words").alias("word")))
     counts = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("label").alias("uses"))
     stems = (
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))

@@ -69,6 +69,8 @@ def test_insults_are_learned_as_words_and_stems(spark):
             words[place] = rng.choice(["blarg", *(f"snerk{ending}" for ending in "abcdef")])
         texts.append(" ".join(words))
     labels = [(number, int(number % 4 == 0)) for number in range(120)]
+    texts += ["a much copied rant in no bad words"] * 30
+    labels += [(number, 1) for number in range(120, 150)]
     labels += [(0, 1), (1, 1), (None, 1), (2, None), (999, 1)]
     docs = documents(spark, texts).withColumns(dict.fromkeys(("label", "word", "toxic"), F.lit(1)))
     model = fit_toxicity(docs.union(docs), frame(spark, LABELS, labels))
