@@ -27,7 +27,7 @@ MIN_LEAD = 0.01
 
 # Three code points of 21 bits make one 64-bit number.
 _GRAM_LETTERS, _LETTER_BITS = 3, 21
-_GRAMS_AT_ONCE = 1024
+_LETTERS_AT_ONCE, _GRAMS_AT_ONCE = 1 << 16, 1 << 10
 # Weights are whole numbers of this unit, so their sums do not depend on the order of adding.
 _WEIGHT_STEPS = 16
 _PROFILE_LENGTH = 1 << 14
@@ -117,19 +117,38 @@ class _Grams(NamedTuple):
 def _weighted_grams(texts: pa.Array) -> _Grams:
     """The trigram around every letter, with all else read as a space. Repeats count less."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    joined, bounds = "".join(padded), arrays.bounds_of([len(text) for text in padded])
+    counted = [
+        _count_grams(joined[start : start + _LETTERS_AT_ONCE + 2], bounds - start)
+        for start in range(0, len(joined), _LETTERS_AT_ONCE)
+    ]
+    codes, rows, counts = map(np.concatenate, zip(*counted))
+    distinct, cells = _as_cells(codes, rows, len(texts))
+    cells, cell_of = np.unique(cells, return_inverse=True)
+    weights = np.rint(_WEIGHT_STEPS * (1 + np.log(np.bincount(cell_of, counts))))
+    return _Grams(distinct, *np.divmod(cells, len(texts)), weights)
+
+
+def _count_grams(stretch: str, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code, row and count of the trigrams that lie wholly in a stretch of the joined texts."""
+    points = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
     as_letter = np.zeros(points.max() + 1, np.int64)
     for point in np.flatnonzero(np.bincount(points)).tolist():
         as_letter[point] = point if chr(point).isalpha() else 0
     letters = as_letter[points]
     centred = letters[1:-1] > 0
     codes = letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]
-    owners = arrays.owners_of(arrays.bounds_of([len(text) for text in padded]))[1:-1][centred]
-    encoded = pa.array(codes[centred]).dictionary_encode()
+    rows = arrays.owners_of(bounds.clip(0, len(points)))[1:-1]
+    distinct, cells = _as_cells(codes[centred], rows[centred], len(bounds))
+    cells, counts = np.unique(cells, return_counts=True)
+    return distinct[cells // len(bounds)], cells % len(bounds), counts
+
+
+def _as_cells(codes: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, and each pair of code and row as one number."""
+    encoded = pa.array(codes).dictionary_encode()
     columns = encoded.indices.to_numpy().astype(np.int64)
-    cells, counts = np.unique(columns * len(texts) + owners, return_counts=True)
-    weights = np.rint(_WEIGHT_STEPS * (1 + np.log(counts)))
-    return _Grams(encoded.dictionary.to_numpy(), *np.divmod(cells, len(texts)), weights)
+    return encoded.dictionary.to_numpy(), columns * n_rows + rows
 
 
 def _bind(codes: np.ndarray, dimensions: int) -> np.ndarray:

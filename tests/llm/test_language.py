@@ -41,7 +41,8 @@ def identified(spark, model, texts):
     return [found[:2] for _, found in rows]
 
 
-def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
+@pytest.mark.parametrize("stretch", [1, 4, 100])
+def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors(monkeypatch, stretch):
     def vector(letter):
         seeds = [word << 21 | (0 if letter == " " else ord(letter)) for word in range(1, 9)]
         bits = np.unpackbits(arrays.scramble(np.array(seeds, np.uint64)).view(np.uint8))
@@ -51,6 +52,7 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
     for (a, b, c), count in Counter(zip(plain, plain[1:], plain[2:])).items():
         bound = np.roll(vector(a), 128) * np.roll(vector(b), 64) * vector(c)
         expected += (b != " ") * round(16 * (1 + math.log(count))) * bound
+    monkeypatch.setattr(language, "_LETTERS_AT_ONCE", stretch)
     grams = language._weighted_grams(pa.array(["other", "AbaB É, ab"]))
     assert language._bundle(grams, 2, 512)[1].tolist() == expected.tolist()
 
