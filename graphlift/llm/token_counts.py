@@ -6,7 +6,6 @@ come from a broadcast hash table. The others are encoded on the spot and remembe
 Counting is map-only, and no pre-token is ever shuffled.
 """
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -91,7 +90,9 @@ class _Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._added = [token["content"] for token in json.loads(content)["added_tokens"]]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        longest_first = sorted((token.content for token in added), key=len, reverse=True)
+        self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._agreed: set[str] = set()
         cutter = self._tokenizer.pre_tokenizer
         if (
@@ -99,16 +100,21 @@ class _Encoder:
             and cutter.use_regex
             and not cutter.add_prefix_space
             and self._tokenizer.normalizer is None
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         ):
             self._pattern = regex.compile(_BYTE_LEVEL)
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text, or the whole text where only the tokenizer can cut it."""
-        if self._pattern is None or any(token in text for token in self._added):
+        if self._pattern is None:
             return [text]
         if not text.isascii() and not all(map(self._cut_alike, set(text) - self._agreed)):
             return [text]
-        return self._pattern.findall(text)
+        first, *rest = self._added.split(text)
+        pieces = self._pattern.findall(first)
+        for token, following in zip(rest[::2], rest[1::2]):
+            pieces += [token, *self._pattern.findall(following)]
+        return pieces
 
     def lengths(self, pieces: list[str]) -> list[int]:
         """The token count of each of some distinct pieces. A full cache starts afresh."""
