@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphlift.operators.frames import BROADCAST_ROWS
 from graphlift.storage.scratch import ScratchTable, materialize
 
-# Rows of one or two numbers each, which makes a hash table of some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
-
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space. Null has none."""

@@ -8,7 +8,8 @@
    candidate is skipped, and no pair is shuffled.
 
 In both comparisons the odd sketches sort out the candidates, and only those that pass have their
-full sets rebuilt and confirmed. The corpus's texts are not shuffled.
+full sets rebuilt and confirmed. The corpus is read twice: for the sketches, and for the texts of the
+documents that share a bucket.
 """
 
 from functools import partial
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphlift.concurrency import run_together
 from graphlift.llm import arrays, tiles
 from graphlift.llm.frames import lookup_table
 from graphlift.llm.odd_sketches import Sketching
@@ -58,6 +60,9 @@ def near_duplicate_groups(
     classes = classes.select("doc_id", F.col("n_shingles").alias("size"), "bands", "sketch")
 
     members = _bucket_members(classes)
+    involved = lookup_table(members.select("doc_id").distinct())
+    narrowed = (partial(_distinct_rows, rows, involved) for rows in (classes, texts))
+    classes, texts = run_together(docs.sparkSession, *narrowed)
     stars = connected_components(_links_to_heads(members, classes, texts, sketching))
     tiled = _tiles(_relabel(members, "doc_id", stars, "component"), classes, slice_docs)
     merged = connected_components(_links_in_tiles(tiled, texts, sketching))
@@ -107,6 +112,10 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     return materialize(entries.join(_least_of_several(entries, "bucket", "head"), "bucket"))
 
 
+def _distinct_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return materialize(rows.join(ids, "doc_id", "left_semi").distinct())
+
+
 def _full_sets(texts: DataFrame, wanted: DataFrame, sketching: Sketching) -> DataFrame:
     """The ``shingles`` of the documents whose ``doc_id`` is wanted."""
 
@@ -114,7 +123,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, sketching: Sketching) -> Dat
         sets = sketching.shingle_sets(block)
         return arrays.lists_of(np.concatenate(sets), arrays.bounds_of([len(each) for each in sets]))
 
-    chosen = texts.join(lookup_table(wanted.distinct()), "doc_id", "left_semi").distinct()
+    chosen = texts.join(wanted.distinct(), "doc_id", "left_semi")
     shingles = arrays.map_texts(sets_of, "array<bigint>", "text")
     return chosen.select("doc_id", shingles.alias("shingles"))
 
