@@ -8,8 +8,8 @@
    candidate is skipped, and no pair is shuffled.
 
 In both comparisons the odd sketches sort out the candidates, and only those that pass have their
-full sets rebuilt and confirmed. The corpus is read twice: for the sketches, and for the texts of the
-documents that share a bucket.
+full sets rebuilt and confirmed. The corpus is read twice: for the sketches, and for the texts of
+the documents that share a bucket.
 """
 
 from functools import partial
@@ -53,26 +53,21 @@ def near_duplicate_groups(
     described = materialize(texts.select("doc_id", description).select("doc_id", "description.*"))
 
     linkable = described.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = _least_of_several(linkable, "digest", "first_copy")
-    classes = linkable.join(copies, "digest", "left").where(
-        F.col("doc_id") == F.coalesce("first_copy", "doc_id")
-    )
+    classed = linkable.join(_least_of_several(linkable, "digest", "original"), "digest", "left")
+    copies = classed.where("doc_id != original").select("doc_id", "original")
+    classes = classed.where(F.col("doc_id") == F.coalesce("original", "doc_id"))
     classes = classes.select("doc_id", F.col("n_shingles").alias("size"), "bands", "sketch")
 
     members = _bucket_members(classes)
     involved = lookup_table(members.select("doc_id").distinct())
     narrowed = (partial(_distinct_rows, rows, involved) for rows in (classes, texts))
     classes, texts = run_together(docs.sparkSession, *narrowed)
-    stars = connected_components(_links_to_heads(members, classes, texts, sketching))
+    stars = connected_components(_links_to_heads(members, classes, texts, sketching).union(copies))
     tiled = _tiles(_relabel(members, "doc_id", stars, "component"), classes, slice_docs)
     merged = connected_components(_links_in_tiles(tiled, texts, sketching))
 
-    rows = described.join(copies, "digest", "left").select(
-        "doc_id", "n_shingles", F.nvl2("doc_id", F.coalesce("first_copy", "doc_id"), "doc_id")
-    )
-    rows = rows.toDF("doc_id", "n_shingles", "component_id")
-    for components in (stars, merged):
-        rows = _relabel(rows, "component_id", components, "component_id")
+    rows = _relabel(described.select("doc_id", "n_shingles"), "doc_id", stars, "component_id")
+    rows = _relabel(rows, "component_id", merged, "component_id")
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -85,6 +85,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(result, [(0, *row, 7, 7) for row in kept])
 
 
+def test_rows_that_share_an_id_share_their_links(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "one"), (2, "two"), (7, "one"), (7, "two"), (None, "one")])
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert_rows(groups, [(1, 1), (2, 1), (7, 1), (7, 1), (None, None)])
+
+
 def test_no_documents_give_no_groups(spark):
     assert_rows(drop_near_duplicates(documents(spark, [])), [])
 
