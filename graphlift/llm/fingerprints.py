@@ -56,8 +56,10 @@ def fingerprint(
     split = docs.select(*keys, _terms("text")).toDF(*held, "words")
     whole = F.xxhash64(F.sort_array(F.transform("words", _hashed))).alias("whole")
     hashed = split.select(*held, whole, "words")
-    words = hashed.select(*held, "whole", F.explode_outer("words").alias("word"))
-    matched = words.join(lexicon, _hashed("word") == F.col("term"), "left")
+    words = hashed.select(*held, "whole", F.posexplode_outer("words").alias("place", "word"))
+    looked_up = words.join(lexicon, _hashed("word") == F.col("term"), "left")
+    # A text's first word stays in any case, so that every text keeps a row.
+    matched = looked_up.where(F.col("term").isNotNull() | (F.zeroifnull("place") == 0))
     kept = matched.groupBy(*held, "whole").agg(F.sort_array(F.collect_list("term")).alias("terms"))
     ranged = kept.withColumn("subsets", F.transform("terms", _narrow_subset))
     ranged = ranged.withColumn("starts", _run_starts(F.col("subsets")))
