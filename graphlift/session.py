@@ -9,6 +9,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled row often becomes dozens of triples, so a task should get fewer rows than usual.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Batches of long texts are held several times over, in the JVM and in each Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The streams remember every change id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
