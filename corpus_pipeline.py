@@ -16,11 +16,14 @@ from graphlift.llm.near_duplicates import drop_near_duplicates
 from graphlift.llm.quality import fit_labels, keep_quality
 from graphlift.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS
 from graphlift.queries.datasets import table
-from graphlift.storage.scratch import ScratchTable
+from graphlift.session import configure
+from graphlift.storage.outputs import write_table
+from graphlift.storage.scratch import scratch_folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that resemble none of the languages which the documents are labelled with."""
+    configure(spark)
     return keep_known_languages(docs, fit_languages(docs))
 
 
@@ -55,7 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the ``documents`` table in a folder."""
-    docs, kept = table(spark, sf_dir, "documents"), ScratchTable()
-    for _, stage in STAGES:
-        docs = kept.save(stage(spark, docs, sf_dir))
+    docs, folder = table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
