@@ -18,7 +18,7 @@ from graphlift.llm import arrays
 from graphlift.llm.clause_grammar import CUES, HARM, INSULT, OTHER, Transducer, attack_grammar
 from graphlift.llm.frames import labelled_sample
 from graphlift.llm.logistic import fit_logistic, sigmoid
-from graphlift.storage.scratch import materialize
+from graphlift.storage.scratch import ScratchTable, materialize
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
@@ -26,8 +26,9 @@ MAX_TERMS = 2_000
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|["“”„«»]""")
 _STEM_LENGTHS = range(3, 10)
-# A learned term is in toxic documents at least this often, and for at least this share of its uses.
-_MIN_USES, _MIN_PRECISION = 3, 0.7
+# A learned term has at least so many uses in toxic documents. The share of its uses that are in
+# others is so many times smaller than that of all words.
+_MIN_USES, _MIN_CONTRAST = 3, 3
 _MIN_GAIN = 1.0
 _RIDGE = 0.1
 _ASSESSMENT = "struct<score: double, clauses: array<struct<text: string, weight: double>>>"
@@ -145,7 +146,8 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     originals = split.groupBy("label", least_hashes).agg(
         F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words")
     )
-    uses = materialize(originals.select("doc_id", "label", F.explode("words").alias("word")))
+    table, word = ScratchTable(), F.explode("words").alias("word")
+    uses = table.save(originals.select("doc_id", "label", word), harmless=1 - F.avg("label"))
     counts = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("label").alias("uses"))
     stems = (
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
@@ -159,7 +161,8 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     )
     # A stem must stand for several words; otherwise the one word says the same more safely.
     general = ~F.col("term").endswith("*") | (2 * F.col("best_word") <= F.col("support"))
-    reliable = (F.col("support") >= _MIN_USES) & (F.col("precision") >= _MIN_PRECISION)
+    stands_out = _MIN_CONTRAST * (1 - F.col("precision")) <= F.lit(table.metrics["harmless"])
+    reliable = (F.col("support") >= _MIN_USES) & stands_out
     top = terms.where(general & reliable).orderBy(F.desc("support"), "term").limit(max_terms)
     members = forms.select("word", "term").join(F.broadcast(top), "term")
     found = uses.join(materialize(members.select("word", "term", "precision")), "word")
