@@ -24,6 +24,10 @@ CONTEXT_TOKENS = 1024
 TOXIC_SCORE = 0.7
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "documents", spread=True)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's ``doc_id`` falls into one of some folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -31,14 +35,14 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 1.5 corpora, none of it more than twice."""
-    docs = table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     plan = plan_mix(docs, repeating_weights(SOURCE_WEIGHTS), MIX_BUDGET, max_epochs=2)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands verbatim in the benchmark, and in which of its items."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     return find_overlaps(docs, table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -51,7 +55,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context."""
-    docs = table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     counted = docs.select(
         "doc_id",
@@ -63,14 +67,14 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    pages = table(spark, data_dir, "pages")
+    pages = table(spark, data_dir, "pages", spread=True)
     extracted = pages.select("page_id", "url", main_text("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of a third that is held out."""
-    docs, held_out = table(spark, data_dir, "documents"), in_fold(1, 3)
+    docs, held_out = _documents(spark, data_dir), in_fold(1, 3)
     model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
     score = model.assess("text")["score"]
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
@@ -79,7 +83,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the labels of a fifth that is held out."""
-    docs, held_out = table(spark, data_dir, "documents"), in_fold(0, 5)
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
     ranker = quality.fit_labels(docs, table(spark, data_dir, "labels").where(~held_out))
     rated = materialize(docs.select("doc_id", ranker.strength("text").alias("strength")))
     score = quality.quality_score(F.col("strength"), quality.quantile_cut(rated, ranker))
@@ -89,12 +93,12 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where 80% of shared word pairs link two documents."""
-    return near_duplicate_groups(table(spark, data_dir, "documents"), Sketching(shingle_words=2))
+    return near_duplicate_groups(_documents(spark, data_dir), Sketching(shingle_words=2))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned without a third that is held out."""
-    docs, held_out = table(spark, data_dir, "documents"), in_fold(1, 3)
+    docs, held_out = _documents(spark, data_dir), in_fold(1, 3)
     found = fit_languages(docs.where(~held_out)).identify("text")
     return docs.select(
         "doc_id",
