@@ -14,8 +14,8 @@ from graphlift.storage.scratch import ScratchTable, materialize
 
 # How many jumps one pass strings together. Their joins share one shuffle of the jump table.
 JUMPS_PER_PASS = 4
-# Along unbranched edges, so many passes of so many steps are tried before all edges are joined up.
-FRONTIER_PASSES, STEPS_PER_PASS = 4, 8
+# A walk is long, and worth joining all edges up for, if it has not ended after so many passes.
+FRONTIER_PASSES = 8
 
 
 def hop_distances(
@@ -38,7 +38,7 @@ def hop_distances(
         is_jumping = unbranched and passes >= FRONTIER_PASSES
         is_small = single_target and not is_jumping and frontier_rows <= BROADCAST_ROWS
         offers, walked = [known.withColumn("before", F.col("hops"))], frontier
-        for _ in range(JUMPS_PER_PASS - 1 if is_jumping or not unbranched else STEPS_PER_PASS):
+        for _ in range(JUMPS_PER_PASS - 1):
             walked = jumps.join(F.broadcast(walked) if is_small else walked, "node").select(
                 F.col("target").alias("node"), (F.col("hops") + jump_length).alias("hops")
             )

@@ -11,6 +11,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Batches of long texts are held several times over, in the JVM and in each Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # The log has a folder per graph and version, and listing one is not worth a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The streams remember every change id, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
