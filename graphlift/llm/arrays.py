@@ -30,7 +30,10 @@ def map_texts(
 
     @F.arrow_udf(return_type)
     def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(block) for _, block in blocks(texts, block_bytes)])
+        result = pa.concat_arrays([function(block) for _, block in blocks(texts, block_bytes)])
+        # A worker outlives its task, and would otherwise keep the most it has ever needed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return by_block(as_text(text))
 

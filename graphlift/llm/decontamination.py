@@ -22,7 +22,7 @@ from graphlift.llm.suffix_array import SuffixArray
 from graphlift.storage.scratch import ScratchTable
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 BROADCAST_BYTES = 32 << 20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
