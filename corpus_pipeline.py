@@ -22,7 +22,7 @@ from graphlift.storage.scratch import scratch_folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble none of the languages which the documents are labelled with."""
+    """Drop texts that are not clearly in one of the languages that the documents name."""
     configure(spark)
     return keep_known_languages(docs, fit_languages(docs))
 
