@@ -25,6 +25,8 @@ _PARTS = _PROSE | set("caption dd dl dt figure li ol table tbody tfoot th thead
 # A line outside prose with a larger share of link text is a menu entry.
 _MENU_LINK_SHARE = 0.6
 _WEAKEST_STRETCH = 0.25
+# Text right under a title outweighs this much more text elsewhere, such as a long discussion.
+_TITLED_FACTOR = 4
 
 
 def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
@@ -61,6 +63,9 @@ def content_lines(html: str, sigma: float = SMOOTHING_LINES) -> list[str]:
     containers, strength = [place.container for place in places], Counter()
     for at in np.flatnonzero(dense):
         strength[containers[at]] += chars[at]
+    titles = (at for at in np.flatnonzero(usable[:-1]) if lines[at].element.tag == "h1")
+    for titled in {containers[at + 1] for at in titles}:
+        strength[titled] *= _TITLED_FACTOR
     region = _region(max(strength, key=strength.get), lines, elements, containers)
     if not declared.any() and region[-1] - region[0] == len(lines) - 1:
         # No element sets the article apart from the rest of the page, so the menus have to.
@@ -146,11 +151,14 @@ def _region(
         is_page = containers[at].stop - containers[at].start == len(lines)
         return containers[at] is best.parent and not is_page and lines[at].element.tag in _PROSE
 
-    chosen = set()
+    def leads_in(at: int) -> bool:
+        return at not in chosen and (lines[at].element.tag in HEADINGS or adjoins(at))
+
+    chosen: set[int] = set()
     for part in parts:
         start, stop = part.start, part.stop
-        if part.tag != "article":
-            while start and (lines[start - 1].element.tag in HEADINGS or adjoins(start - 1)):
+        if part.tag != "article" and start < stop:
+            while start and leads_in(start - 1):
                 start -= 1
             while stop < len(lines) and adjoins(stop) and lines[stop].element.tag not in HEADINGS:
                 stop += 1
