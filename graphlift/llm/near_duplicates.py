@@ -28,10 +28,10 @@ from graphlift.operators.paths import connected_components
 from graphlift.session import configure
 from graphlift.storage.scratch import materialize
 
-SLICE_DOCS = 128
+SLICE_DOCS = 512
 
 # A document counts for one of a slice's places per this many shingles.
-_PLACE_SHINGLES = 4096
+_PLACE_SHINGLES = 512
 _DESCRIPTION = (
     "struct<n_shingles: bigint, digest: binary, bands: array<bigint>, sketch: array<bigint>>"
 )
@@ -77,8 +77,8 @@ def drop_near_duplicates(docs: DataFrame, sketching: Sketching = Sketching()) ->
     Of several rows with the same id only one stays, the least in the order of its columns.
     """
     groups = near_duplicate_groups(docs, sketching).where(F.col("doc_id").isNotNull())
-    verdicts = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("kept").alias("n"))
-    affected = lookup_table(verdicts.where(~F.col("kept") | (F.col("n") > 1)))
+    outcomes = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("kept").alias("n"))
+    affected = lookup_table(outcomes.where(~F.col("kept") | (F.col("n") > 1)))
     others = docs.join(affected, "doc_id", "left_anti")
     if affected.where("kept").isEmpty():
         return others.select(docs["*"])
