@@ -28,10 +28,10 @@ from graphlift.operators.paths import connected_components
 from graphlift.session import configure
 from graphlift.storage.scratch import materialize
 
-SLICE_DOCS = 512
+SLICE_DOCS = 256
 
 # A document counts for one of a slice's places per this many shingles.
-_PLACE_SHINGLES = 512
+_PLACE_SHINGLES = 1024
 _DESCRIPTION = (
     "struct<n_shingles: bigint, digest: binary, bands: array<bigint>, sketch: array<bigint>>"
 )
