@@ -37,12 +37,14 @@ def hop_distances(
     for passes in count():
         is_jumping = unbranched and passes >= FRONTIER_PASSES
         is_small = single_target and not is_jumping and frontier_rows <= BROADCAST_ROWS
-        offers, walked = [known.withColumn("before", F.col("hops"))], frontier
+        offers, walked = [known], frontier
         for _ in range(JUMPS_PER_PASS - 1):
             walked = jumps.join(F.broadcast(walked) if is_small else walked, "node").select(
                 F.col("target").alias("node"), (F.col("hops") + jump_length).alias("hops")
             )
             offers.append(walked)
+        # All steps but the last have been followed already, so only that one can leave work to do.
+        offers[:-1] = [each.withColumn("before", F.col("hops")) for each in offers[:-1]]
         least = F.min("hops")
         improved = ~least.eqNullSafe(F.min("before"))
         state = union_all(offers).groupBy("node").agg(least.alias("hops"), improved.alias("new"))

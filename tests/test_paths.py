@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from graphlift import Database, ForeignKey, Table
 from graphlift.operators import paths, references
 from graphlift.operators.pagerank import pagerank
+from graphlift.storage import scratch
 from tests.examples import staff, trade
 from tests.support import assert_rows, frame, rows_of
 
@@ -42,15 +44,23 @@ def distances(starts: dict, edges) -> dict:
     return found
 
 
-@pytest.mark.parametrize("direction", [1, -1])
-def test_distances_by_ever_longer_jumps(spark, direction):
+@pytest.mark.parametrize(("direction", "single_target"), [(1, False), (1, True), (-1, False)])
+def test_distances_by_ever_longer_jumps(spark, direction, single_target):
     edges = [edge[::direction] for edge in pointers().items() if edge[1] is not None]
     starts = {3: 0, 250: 40, 251: 0, 350: 2, 510: 0, 999: 7}
     seeds = frame(spark, "node int, hops int", starts.items())
-    found = paths.hop_distances(seeds, frame(spark, EDGES, edges), unbranched=True)
+    found = paths.hop_distances(seeds, frame(spark, EDGES, edges), True, single_target)
     assert_rows(found, distances(starts, edges).items())
 
 
+def test_a_walk_stops_in_the_pass_that_reaches_its_end(spark):
+    seeds = frame(spark, "node int, hops int", [(0, 0)])
+    chain = frame(spark, EDGES, [(n, n + 1) for n in range(5)])
+    with patch.object(scratch, "write_observed", wraps=scratch.write_observed) as write:
+        assert_rows(paths.hop_distances(seeds, chain), [(n, n) for n in range(6)])
+    assert write.call_count == 2
+
+
 def test_distances_along_branching_edges(spark):
     edges, starts = random_edges(60, 100), {0: 0, 1: 5, 2: 0}
     seeds = frame(spark, "node int, hops int", starts.items())
