@@ -112,8 +112,9 @@ class QuadStore(TableSet):
         )
         in_range = version.between(F.lit(batch.metrics["lowest"]), F.lit(batch.metrics["highest"]))
         logged = match_rows(self.log.where(in_range), wanted, history.LOG_ROW, "left_semi")
-        unlogged = match_rows(wanted, logged, history.LOG_ROW, "left_anti")
-        return self.append("log", by_partition(unlogged))
+        # Dealing rows out by range reads them twice, and the log may spread them over many files.
+        unlogged = materialize(match_rows(wanted, logged, history.LOG_ROW, "left_anti"))
+        return unlogged.to(self.append("log", by_partition(unlogged)).schema)
 
 
 def by_partition(log: DataFrame) -> DataFrame:
