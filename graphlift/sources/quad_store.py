@@ -23,7 +23,7 @@ _TABLES = {
     # Calls that were not taken, with the reason.
     "rejected": TableSpec(f"{CALL_SCHEMA}, reason string"),
     # Streamed calls: deletes held back until their IRIs are known, and all that were logged.
-    "waiting": TableSpec(CALL_SCHEMA),
+    "waiting": TableSpec(f"{CALL_SCHEMA}, since int", {"since": "since"}),
     "applied": TableSpec("change_id bigint, version_no int, added boolean"),
 }
 

@@ -60,26 +60,26 @@ class TableSet:
         self._specs = specs
         self._segments: dict[str, list[str]] = {}
         self._adopted: dict[str, dict] = {}
-        self._commit_no = 0
+        self.commit_no = 0
         self.refresh()
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return self._commit_no == 0
+        return self.commit_no == 0
 
     def refresh(self) -> None:
         """Move to the last commit, dropping any uncommitted change."""
         step = 1
         while step:
-            if folders.exists(self.spark, self._commit_path(self._commit_no + step)):
-                self._commit_no += step
+            if folders.exists(self.spark, self._commit_path(self.commit_no + step)):
+                self.commit_no += step
                 step *= 2
             else:
                 step //= 2
         self._segments, self._adopted, self.marks = {}, {}, {}
-        if self._commit_no:
-            commit = json.loads(folders.read_text(self.spark, self._commit_path(self._commit_no)))
+        if self.commit_no:
+            commit = json.loads(folders.read_text(self.spark, self._commit_path(self.commit_no)))
             self._segments, self._adopted, self.marks = (commit[key] for key in _COMMIT_KEYS)
 
     @contextmanager
@@ -90,7 +90,7 @@ class TableSet:
         try:
             yield
             if (after := self._describe()) != before:
-                folders.create_text(self.spark, self._commit_path(self._commit_no + 1), after)
+                folders.create_text(self.spark, self._commit_path(self.commit_no + 1), after)
         finally:
             self.refresh()
 
@@ -138,7 +138,7 @@ class TableSet:
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:
         spec = self._specs[table]
-        write = f"{table}/write={self._commit_no + 1:08d}-{uuid.uuid4().hex}"
+        write = f"{table}/write={self.commit_no + 1:08d}-{uuid.uuid4().hex}"
         stored = rows.to(StructType.fromDDL(spec.schema))
         placed = stored.withColumns({name: F.expr(sql) for name, sql in spec.partitions.items()})
         metrics = write_observed(

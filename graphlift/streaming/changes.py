@@ -13,9 +13,9 @@ from graphlift.concurrency import run_together
 from graphlift.operators import calls, dictionary, history
 from graphlift.operators.frames import union_all
 from graphlift.sources.quad_store import QuadStore
-from graphlift.storage.scratch import materialize
+from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.storage.table_set import BUCKETS, TableSet, TableSpec, hash_buckets
-from graphlift.streaming.runner import start_into_tables
+from graphlift.streaming.runner import keep_waiting, start_into_tables, with_waiting
 
 _LINK = ("sub", "pred", "obj", "graph_name")
 
@@ -28,17 +28,21 @@ def apply_calls(stream: DataFrame, store: QuadStore, interval: str | None = None
 
     def apply_batch(batch: DataFrame) -> None:
         # A batch comes in as many files as the stream has state partitions, however small it is.
-        due = batch.unionByName(store.read("waiting")).hint("rebalance")
+        due = with_waiting(store, batch).hint("rebalance")
         checked = materialize(calls.with_reason(due))
-        as_delivered = F.when(F.col("op") == "delete", F.struct(batch.columns))
+        as_delivered = F.when(F.col("op") == "delete", F.struct(due.columns))
         changes = calls.to_changes(checked.withColumn("call", as_delivered), "change_id", "call")
-        encoded = materialize(dictionary.encode(changes, store.register(calls.iris_of(changes))))
-        ready = encoded.where("known")
+        known, table = F.col("known"), ScratchTable()
+        encoded = table.save(
+            dictionary.encode(changes, store.register(calls.iris_of(changes))),
+            released=F.collect_set(F.when(known, F.col("call.since"))),
+        )
+        ready, held_back = encoded.where(known), encoded.where(~known).select("call.*")
         run_together(
             store.spark,
             lambda: store.append_unlogged(ready),
             lambda: store.append("applied", ready),
-            lambda: store.replace("waiting", encoded.where(~F.col("known")).select("call.*")),
+            lambda: keep_waiting(store, held_back, table.metrics["released"]),
             lambda: store.quarantine(checked),
         )
 

@@ -9,9 +9,9 @@ from graphlift.functions.iris import KeyPart, keyed_row_iri
 from graphlift.model import Database, Table
 from graphlift.operators.frames import join_skewed, narrowed_to, union_all
 from graphlift.operators.lift import Link, lift_table, link_targets, link_values
-from graphlift.storage.scratch import materialize
+from graphlift.storage.scratch import ScratchTable
 from graphlift.storage.table_set import TableSet, TableSpec
-from graphlift.streaming.runner import start, start_into_tables
+from graphlift.streaming.runner import keep_waiting, start, start_into_tables, with_waiting
 
 
 def lift_rows(
@@ -36,7 +36,8 @@ class ResolvedLinks(TableSet):
 
     def __init__(self, spark: SparkSession, folder: str):
         edges = TableSpec("s string, p string, o string, via_columns array<string>")
-        tables = {"arrived": TableSpec("o string"), "waiting": edges, "edges": edges}
+        waiting = TableSpec(f"{edges.schema}, since int", {"since": "since"})
+        tables = {"arrived": TableSpec("o string"), "waiting": waiting, "edges": edges}
         super().__init__(spark, folder, tables)
 
     def follow(self, child: Table, parent: Table, interval: str | None = None) -> StreamingQuery:
@@ -73,11 +74,15 @@ class ResolvedLinks(TableSet):
     def _resolve(self, batch: DataFrame) -> None:
         is_target = F.col("s").isNull()
         self.append("arrived", batch.where(is_target))
-        wanted = batch.where(~is_target).unionByName(self.read("waiting"))
+        wanted = with_waiting(self, batch.where(~is_target))
         found = narrowed_to(self.read("arrived"), wanted, ["o"]).withColumn("found", F.lit(True))
-        checked = materialize(join_skewed(wanted, found, "o", "left"))
+        is_found, table = F.col("found").isNotNull(), ScratchTable()
+        checked = table.save(
+            join_skewed(wanted, found, "o", "left"),
+            released=F.collect_set(F.when(is_found, F.col("since"))),
+        )
         run_together(
             self.spark,
-            lambda: self.append("edges", checked.where("found")),
-            lambda: self.replace("waiting", checked.where(F.col("found").isNull())),
+            lambda: self.append("edges", checked.where(is_found)),
+            lambda: keep_waiting(self, checked.where(~is_found), table.metrics["released"]),
         )

@@ -1,8 +1,9 @@
 """Streaming sources, and running a stream into tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -50,3 +51,21 @@ def start_into_tables(
 
     writer = stream.writeStream.foreachBatch(commit)
     return start(writer, f"{tables.folder}/_checkpoints/{name}", interval)
+
+
+def with_waiting(tables: TableSet, rows: DataFrame) -> DataFrame:
+    """New rows and those of the table ``waiting``, which is partitioned by ``since``.
+
+    That column holds the number of the last commit before a row came.
+    """
+    return rows.withColumn("since", F.lit(tables.commit_no)).unionByName(tables.read("waiting"))
+
+
+def keep_waiting(tables: TableSet, rows: DataFrame, released: Collection[int]) -> None:
+    """Store the rows of :func:`with_waiting` that wait on; ``released`` is the others' ``since``.
+
+    Only a partition that has lost a row is rewritten, so rows that wait in vain stay in place.
+    """
+    for since in released:
+        tables.drop_partition("waiting", since)
+    tables.append("waiting", rows.where(F.col("since").isin(tables.commit_no, *released)))

@@ -193,3 +193,20 @@ def test_a_reference_is_resolved_whichever_row_comes_first(spark, tmp_path):
     edges = [(f"i:product_order/no={number}", "i:customer/id=0") for number in (1, 4)]
     assert_rows(links.read("edges").select("s", "o"), edges)
     assert_rows(links.read("waiting").select("o"), [("i:customer/id=9",)])
+
+
+def test_references_that_wait_in_vain_are_not_written_again(spark, tmp_path):
+    order_inbox, orders = streamed(spark, tmp_path, trade(spark)["product_order"])
+    customer_inbox, customers = streamed(spark, tmp_path, trade(spark)["customer"])
+
+    def waiting_after(inbox, *records):
+        inbox.land(*records)
+        links = rows.ResolvedLinks(spark, str(tmp_path / "links"))
+        links.follow(orders, customers).awaitTermination()
+        return links.read("waiting")
+
+    first_files = set(waiting_after(order_inbox, (1, 1, 1, 9)).inputFiles())
+    waiting_after(order_inbox, (2, 1, 1, 0), (3, 1, 1, 8))
+    waiting = waiting_after(customer_inbox, (0,))
+    assert_rows(waiting.select("o"), [("i:customer/id=9",), ("i:customer/id=8",)])
+    assert first_files and first_files < set(waiting.inputFiles())
