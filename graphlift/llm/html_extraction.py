@@ -49,25 +49,26 @@ def content_lines(html: str, sigma: float = SMOOTHING_LINES) -> list[str]:
     lines, elements = read_page(html)
     settings = _settings(lines, elements)
     places = [settings[line.element] for line in lines]
-    usable = np.array([not at.furniture and not _is_menu(line) for line, at in zip(lines, places)])
+    usable = np.array([not (at.furniture or _is_menu(line, at)) for line, at in zip(lines, places)])
     if not usable.any():
         return []
-    declared = usable & [place.declared for place in places]
-    counted = declared if declared.any() else usable
-    chars = counted * np.array([max(1, len(line.text) - line.link_chars) for line in lines])
+    containers = [place.container for place in places]
+    titles = (at for at in np.flatnonzero(usable[:-1]) if lines[at].element.tag == "h1")
+    titled = {containers[at + 1] for at in titles}
+    chars = usable * np.array([max(1, len(line.text) - line.link_chars) for line in lines])
+    is_declared = _declares_article(places, chars, titled)
+    counted = usable & [place.declared or not is_declared for place in places]
+    chars *= counted
     ratios = chars / np.array([max(1, line.tags) for line in lines])
     # The root keeps one very long line from pushing all the others into the low cluster.
     smoothed = counted * smooth(np.sqrt(ratios), sigma)
     dense = smoothed >= cluster_threshold(smoothed)
 
-    containers, strength = [place.container for place in places], Counter()
+    strength = Counter()
     for at in np.flatnonzero(dense):
-        strength[containers[at]] += chars[at]
-    titles = (at for at in np.flatnonzero(usable[:-1]) if lines[at].element.tag == "h1")
-    for titled in {containers[at + 1] for at in titles}:
-        strength[titled] *= _TITLED_FACTOR
+        strength[containers[at]] += chars[at] * (_TITLED_FACTOR if containers[at] in titled else 1)
     region = _region(max(strength, key=strength.get), lines, elements, containers)
-    if not declared.any() and region[-1] - region[0] == len(lines) - 1:
+    if not is_declared and region[-1] - region[0] == len(lines) - 1:
         # No element sets the article apart from the rest of the page, so the menus have to.
         region = _between_furniture(dense * chars, usable)
     return [lines[at].text for at in region if usable[at]]
@@ -107,7 +108,8 @@ def _settings(lines: list[Line], elements: list[Element]) -> dict[Element, _Sett
         marked = element not in wrappers and (element.furniture or in_article and tag == "article")
         is_part = tag in _PARTS or (tag == "td" and element.stop - element.start < 2)
         is_title = outer.in_article_header and tag in HEADINGS
-        opens_header = tag == "header" and in_article and not outer.furniture
+        of_article = (outer.declared or element.of_article) and not outer.furniture
+        opens_header = tag == "header" and of_article
         settings[element] = _Setting(
             container=outer.container if in_article or is_part else element,
             furniture=marked or (outer.furniture and not is_title),
@@ -121,6 +123,8 @@ def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
     """Elements around the article, whatever they are called: a form may hold a whole page."""
     reach = arrays.bounds_of([len(line.text) - line.link_chars for line in lines]).tolist()
     around_main, around_title = set(), set()
+    if not any(element.tag == "h1" for element in elements):
+        around_title.add(next((element for element in elements if element.tag == "article"), None))
     for element in reversed(elements):
         if element.tag == "main" or element in around_main:
             around_main.add(element.parent)
@@ -133,8 +137,22 @@ def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
     }
 
 
-def _is_menu(line: Line) -> bool:
-    return line.link_chars > _MENU_LINK_SHARE * len(line.text) and line.element.tag not in _PROSE
+def _declares_article(places: list[_Setting], chars: np.ndarray, titled: set[Element]) -> bool:
+    """Whether the main text is in an ``article`` or ``main`` element.
+
+    Teasers and comments are called articles too, so a longer text under the title overrules them.
+    """
+    inside, outside = Counter(), Counter()
+    for at in np.flatnonzero(chars):
+        (inside if places[at].declared else outside)[places[at].container] += chars[at]
+    under_title = max((outside[container] for container in titled), default=0)
+    return not titled.isdisjoint(inside) or max(inside.values(), default=0) > under_title
+
+
+def _is_menu(line: Line, place: _Setting) -> bool:
+    tag = line.element.tag
+    is_content = tag in _PROSE or (tag in ("td", "th") and place.container.tag == "article")
+    return line.link_chars > _MENU_LINK_SHARE * len(line.text) and not is_content
 
 
 def _region(

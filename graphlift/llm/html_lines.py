@@ -37,6 +37,15 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply search share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that make a header that of the article, not of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Headings that open a box of reader comments or of links to other pages.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|repl(?:y|ies)|responses?)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _MODIFIERS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -55,6 +64,7 @@ class Element:
     classes: str = ""
     furniture: bool = False
     unread: bool = False
+    of_article: bool = False
     start: int = 0
     stop: int = 0
 
@@ -101,7 +111,9 @@ class _PageReader(HTMLParser):
                 self._close_element()
         self._tags += 1
         parent = self._open[-1][1]
-        element.unread |= parent.unread or (element.furniture and tag in _INLINE)
+        # In a code listing, a class such as "comment" only gives a colour.
+        is_skipped = element.furniture and tag in _INLINE and not self._open_counts["pre"]
+        element.unread |= parent.unread or is_skipped
         if tag not in _VOID and (tag not in _INLINE or element.unread):
             element.parent, element.start = parent, len(self.lines)
             self.elements.append(element)
@@ -152,6 +164,9 @@ class _PageReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder = next(element for _, element in reversed(self._open) if not element.unread)
+            if holder.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                box = holder.parent
+                box.furniture |= box.tag in ("div", "section") and box.start == len(self.lines)
             self.lines.append(Line(text, self._link_chars, self._tags, holder))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
@@ -174,4 +189,5 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> Element:
     elif "header" in words and tag == "div":
         tag = "header"
     named = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
-    return Element(tag, None, classes, tag in _FURNITURE_TAGS or named, unread)
+    of_article = not words.isdisjoint(_ARTICLE_WORDS)
+    return Element(tag, None, classes, tag in _FURNITURE_TAGS or named, unread, of_article)
