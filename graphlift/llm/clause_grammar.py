@@ -7,23 +7,32 @@ less. Composed, they are one deterministic machine that reads a clause in a sing
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
-SYMBOLS = range(10)
-OTHER, FILLER, INSULT, HARM, INTENT, TARGET, NEGATOR, REPORT, QUOTE, ATTACK = SYMBOLS
+SYMBOLS = range(15)
+OTHER, FILLER, PAUSE, QUOTE, NEGATOR, REPORT, SPEAKER, TARGET, REFLEXIVE = SYMBOLS[:9]
+INSULT, BELITTLING, CURSE, HARM, INTENT, ATTACK = SYMBOLS[9:]
+NEED_A_TARGET = BELITTLING, CURSE
+# A clause without one of these holds no attack.
+HOSTILE = frozenset((INSULT, HARM, *NEED_A_TARGET))
 
 # English words by the part that they play in a clause.
 CUES = {
     INSULT: """asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiotic idiots
         imbecile jackass jerk loser losers lowlife moron moronic morons scum scumbag stupid""",
+    BELITTLING: "brainless disgusting dumb fool fools pathetic ugly useless worthless",
+    CURSE: "damn fuck",
     HARM: "beat burn choke destroy die drown hang hurt kill murder punch shoot stab strangle",
     INTENT: "deserve go gonna going hope i'll shall should wanna want we'll will",
-    TARGET: "u ur y'all you you'll you're your yours yourself yourselves",
+    TARGET: "u ur y'all you you'll you're your yours",
+    REFLEXIVE: "yourself yourselves",
+    SPEAKER: "i i've we we've",
     NEGATOR: """ain't aren't can't cannot didn't don't hardly isn't neither never no nobody not
         wasn't weren't won't wouldn't""",
     REPORT: """according accused alleged called claimed claims quoted reported reportedly said says
         shouted testified told wrote yelled""",
     FILLER: "a all an are be is just really so such the to very was were",
+    PAUSE: ",",
     QUOTE: '" “ ” „ « »',
 }
 
@@ -71,6 +80,7 @@ class Transducer:
                 yield position, weight
 
 
+@cache
 def attack_grammar() -> Transducer:
     """All :func:`stages` as one machine."""
     return reduce(Transducer.compose, stages())
@@ -79,16 +89,30 @@ def attack_grammar() -> Transducer:
 def stages() -> tuple[Transducer, ...]:
     """Insult, threat, target, negation and reported speech, in the order in which they apply."""
     return (
-        Transducer.build(None, _insult),
-        Transducer.build((False, 0, 0), _threat),
+        Transducer.build(OTHER, _insult),
+        Transducer.build(PAUSE, _incitement).compose(Transducer.build((False, 0, 0), _threat)),
         _scope(TARGET, 4, TARGETED_WEIGHT),
-        _scope(NEGATOR, 3, NEGATED_WEIGHT),
-        Transducer.build((False, False), _reported_speech),
+        _scope(NEGATOR, 3, NEGATED_WEIGHT, until=PAUSE),
+        Transducer.build((False, False, False), _reported_speech),
     )
 
 
-def _insult(state: None, symbol: int) -> tuple[Hashable, int, float]:
-    return state, ATTACK if symbol == INSULT else symbol, 1.0
+def _insult(before: int, symbol: int) -> tuple[Hashable, int, float]:
+    """An insult, a belittling word right after a target, or a curse right before one."""
+    if before == CURSE and symbol in (TARGET, REFLEXIVE):
+        return TARGET, ATTACK, TARGETED_WEIGHT
+    if symbol == INSULT or (before, symbol) == (TARGET, BELITTLING):
+        return before, ATTACK, 1.0
+    following = {TARGET: TARGET, CURSE: CURSE, FILLER: before}.get(symbol, OTHER)
+    return following, OTHER if symbol in NEED_A_TARGET else symbol, 1.0
+
+
+def _incitement(before: int, symbol: int) -> tuple[Hashable, int, float]:
+    """A command to do oneself harm, which opens a clause or follows a pause."""
+    if (before, symbol) == (HARM, REFLEXIVE):
+        return OTHER, ATTACK, THREAT_WEIGHT * TARGETED_WEIGHT
+    following = {PAUSE: PAUSE, HARM: HARM if before == PAUSE else OTHER, FILLER: before}
+    return following.get(symbol, OTHER), TARGET if symbol == REFLEXIVE else symbol, 1.0
 
 
 def _threat(state: tuple[bool, int, int], symbol: int) -> tuple[Hashable, int, float]:
@@ -98,7 +122,7 @@ def _threat(state: tuple[bool, int, int], symbol: int) -> tuple[Hashable, int, f
         # The target that completes a threat is consumed here, so it is weighed here, too.
         return (False, 0, 0), ATTACK, THREAT_WEIGHT * (TARGETED_WEIGHT if harm_left else 1.0)
     following = {
-        TARGET: (True, intent_left, 0),
+        TARGET: (True, 2 if intent_left else 0, 0),
         INTENT: (after_target, 2, 0),
         HARM: (False, 0, 2 if intent_left else 0),
         OTHER: (False, max(0, intent_left - 1), max(0, harm_left - 1)),
@@ -106,21 +130,25 @@ def _threat(state: tuple[bool, int, int], symbol: int) -> tuple[Hashable, int, f
     return following.get(symbol, state), symbol, 1.0
 
 
-def _scope(cue: int, reach: int, factor: float) -> Transducer:
+def _scope(cue: int, reach: int, factor: float, until: int | None = None) -> Transducer:
     """Weighs the attacks that follow a cue with fewer than ``reach`` ordinary words in between."""
 
     def step(left: int, symbol: int) -> tuple[Hashable, int, float]:
         weight = factor if symbol == ATTACK and left else 1.0
-        return reach if symbol == cue else max(0, left - (symbol == OTHER)), symbol, weight
+        return {cue: reach, until: 0, OTHER: max(0, left - 1)}.get(symbol, left), symbol, weight
 
     return Transducer.build(0, step)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> tuple[Hashable, int, float]:
-    """What follows a verb of saying, up to the end of its quotation or else of the clause."""
-    reported, quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> tuple[Hashable, int, float]:
+    """What follows a verb of saying, up to the end of its quotation or else of the clause.
+
+    Speakers who report their own words still mean them.
+    """
+    reported, quoted, after_speaker = state
     if symbol == QUOTE:
-        state = (reported and not quoted, not quoted)
-    elif symbol == REPORT:
-        state = (True, quoted)
-    return state, symbol, REPORTED_WEIGHT if symbol == ATTACK and reported else 1.0
+        reported, quoted = reported and not quoted, not quoted
+    reported |= symbol == REPORT and not after_speaker
+    after_speaker = symbol == SPEAKER
+    weight = REPORTED_WEIGHT if symbol == ATTACK and reported else 1.0
+    return (reported, quoted, after_speaker), symbol, weight

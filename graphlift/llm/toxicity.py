@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.llm import arrays
-from graphlift.llm.clause_grammar import CUES, HARM, INSULT, OTHER, Transducer, attack_grammar
+from graphlift.llm.clause_grammar import (
+    CUES,
+    HOSTILE,
+    INSULT,
+    NEED_A_TARGET,
+    OTHER,
+    Transducer,
+    attack_grammar,
+)
 from graphlift.llm.frames import labelled_sample
 from graphlift.llm.logistic import fit_logistic, sigmoid
 from graphlift.storage.scratch import ScratchTable, materialize
@@ -24,7 +32,10 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
-_TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|["“”„«»]""")
+_TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[,"“”„«»]""")
+# Digits that stand in for letters, and a letter drawn out, as in "1d1ot" and "looooser".
+_LOOK_ALIKES = str.maketrans("013457", "oieast")
+_DRAWN_OUT = re.compile(r"(.)\1\1+")
 _STEM_LENGTHS = range(3, 10)
 # A learned term has at least so many uses in toxic documents. The share of its uses that are in
 # others is so many times smaller than that of all words.
@@ -66,11 +77,10 @@ class ToxicityModel:
         lexicon, evidence, clauses = _Lexicon(self.cues, self.insults), [], []
         for text in texts.to_pylist():
             tokens = _tokens(text)
-            symbols = set(map(lexicon.__getitem__, tokens))
-            may_attack = INSULT in symbols or HARM in symbols
+            may_attack = not HOSTILE.isdisjoint(map(lexicon.__getitem__, tokens))
             clauses.append(list(self._matches(text, lexicon)) if may_attack else [])
             total = sum(weight for _, weight in clauses[-1])
-            evidence.append((total, 100 * total / (len(tokens) + 50)))
+            evidence.append((total, 100 * total / (len(tokens) - tokens.count(",") + 50)))
         kind = pa.list_(pa.struct({"text": pa.string(), "weight": pa.float64()}))
         return np.insert(np.log1p(evidence), 0, 1, axis=1), pa.array(clauses, kind)
 
@@ -121,7 +131,9 @@ class _Lexicon(dict):
 
     def __init__(self, cues: Mapping[int, str], insults: Mapping[str, float]):
         super().__init__((word, symbol) for symbol, words in cues.items() for word in words.split())
-        self.weights: dict[str, float] = {}
+        # Labels can show that a word is an insult even without a target.
+        self.weights = {word: insults[word] for word in insults if self.get(word) in NEED_A_TARGET}
+        self.update(dict.fromkeys(self.weights, INSULT))
         self._insults = insults
         self._openings = {term[: _STEM_LENGTHS[0]] for term in insults}
 
@@ -131,11 +143,19 @@ class _Lexicon(dict):
             forms = (word, *(f"{word[:length]}*" for length in _STEM_LENGTHS))
             if weight := max(self._insults.get(form, 0) for form in forms):
                 self[word], self.weights[word] = INSULT, weight
+        is_disguised = _DRAWN_OUT.search(word) if word.isalpha() else not word.isdigit()
+        if is_disguised and self[plain := _plain_spelling(word)] == INSULT:
+            self[word], self.weights[word] = INSULT, self.weights.get(plain, 1)
         return self[word]
 
 
+def _plain_spelling(word: str) -> str:
+    return _DRAWN_OUT.sub(r"\1", word.translate(_LOOK_ALIKES))
+
+
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([list(set(_tokens(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+    words = [list(set(_tokens(text)) - {","}) for text in texts.to_pylist()]
+    return pa.array(words, pa.list_(pa.string()))
 
 
 def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:

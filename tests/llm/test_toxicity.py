@@ -20,6 +20,15 @@ TOXIC = [
     "You should die.",
     "That is not fair. You’re a moron.",
     'She said "leave it" and you, loser, went on.',
+    "No, you idiot.",
+    "Nobody cares, you moron.",
+    "I said you are an idiot.",
+    "You are so pathetic.",
+    "Damn you.",
+    "Just kill yourself.",
+    "I'm going to find you and kill you.",
+    "You are an 1d1ot.",
+    "You looooser.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -28,6 +37,12 @@ HARMLESS = [
     "The frost will kill the roses. You know that.",
     "Die Katze sieht die Maus.",
     "The Scumbria idiom is stupendous.",
+    "You found a worthless coin in an ugly box.",
+    "You are not useless.",
+    "Take care, you might burn yourself.",
+    "Don't hurt yourself.",
+    "They said, you are an idiot.",
+    "I was called an idiot.",
 ]
 GRAMMAR, STAGES = clause_grammar.attack_grammar(), clause_grammar.stages()
 
@@ -79,6 +94,12 @@ def test_insults_are_learned_as_words_and_stems(spark):
     assert [score >= 0.7 for score in scores(spark, model, unseen)] == [True, True, False, False]
 
 
+def test_a_belittling_word_that_was_learned_needs_no_target(spark):
+    models = ToxicityModel(), ToxicityModel({"worthless": 0.5})
+    weights = [model.assess("text")["clauses"]["weight"] for model in models]
+    assert_rows(documents(spark, ["Those worthless people"]).select(weights), [((), (0.5,))])
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (3, 0)], [(0, 1), (8, 1)]])
 def test_without_both_kinds_of_example_the_default_model_scores_odd_texts(spark, labels):
     model = fit_toxicity(documents(spark, ODD_TEXTS), frame(spark, LABELS, labels))
