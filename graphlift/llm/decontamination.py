@@ -90,23 +90,21 @@ def _benchmark_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple]:
 
 def _as_block(ids: list[str | None], texts: list[str]) -> tuple:
     words = arrays.split_words(pa.array(texts, pa.large_string()), _SEPARATORS)
-    return pa.array(ids, pa.string()), *words
+    return pa.array(ids, pa.string()), words.vocabulary, *_terminated(words.ids, words.bounds, -1)
 
 
 def _search_shard(texts: pa.Array, benchmark: Broadcast, window: int) -> pa.Array:
-    item_ids, item_words, item_vocabulary, item_bounds = benchmark.value
+    item_ids, item_vocabulary, item_words, item_starts = benchmark.value
     words = arrays.split_words(texts, _SEPARATORS)
     tokens, doc_starts = _terminated(words.ids + 1, words.bounds, 0)
     in_shard = pc.add(pc.index_in(item_vocabulary, words.vocabulary), 1).fill_null(-1).to_numpy()
-    query, item_starts = _terminated(in_shard[item_words], item_bounds, -1)
+    query = np.append(in_shard, np.int32(-1))[item_words]
 
-    item_of = arrays.owners_of(item_starts)
-    needed = np.clip(np.diff(item_bounds), 1, window)[item_of]
-    suffixes = np.flatnonzero(np.arange(len(query)) + needed < item_starts[item_of + 1])
-    index = SuffixArray(tokens, window)
-    place, item_place, length = index.longest_matches(query, suffixes, needed[suffixes])
+    suffixes, needed = _possible_suffixes(query, np.diff(item_starts), window)
+    place, item_place, length = SuffixArray(tokens, window).longest_matches(query, suffixes, needed)
 
-    doc, item = np.searchsorted(doc_starts, place, "right") - 1, item_of[item_place]
+    doc = np.searchsorted(doc_starts, place, "right") - 1
+    item = np.searchsorted(item_starts, item_place, "right") - 1
     matches = arrays.records(
         start=place - doc_starts[doc],
         length=length,
@@ -118,6 +116,17 @@ def _search_shard(texts: pa.Array, benchmark: Broadcast, window: int) -> pa.Arra
     return arrays.records(n_words=np.diff(words.bounds), matches=by_doc)
 
 
+def _possible_suffixes(
+    query: np.ndarray, item_sizes: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each window that has no word which the shard lacks."""
+    needed = np.repeat(np.clip(item_sizes - 1, 1, window), item_sizes)
+    stops = np.flatnonzero(query < 0)
+    room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(query))
+    starts = np.flatnonzero(room >= needed)
+    return starts, needed[starts]
+
+
 def _terminated(ids: np.ndarray, bounds: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
     """The words with a mark after each text, and the new bounds of the texts."""
     return np.insert(ids, bounds[1:], mark), bounds + np.arange(len(bounds))

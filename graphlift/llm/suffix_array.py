@@ -14,7 +14,7 @@ class SuffixArray:
     """
 
     def __init__(self, tokens: np.ndarray, depth: int):
-        self.tokens = tokens
+        self.tokens, self.depth = tokens, depth
         self.order = _sort_suffixes(tokens, depth)
 
     def longest_matches(
@@ -22,8 +22,8 @@ class SuffixArray:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All matches that cannot be extended: their places in the shard and query, and lengths.
 
-        The query's suffix at ``starts[i]`` counts where its first ``needed[i]`` tokens occur. A
-        negative token matches nothing, and one must end the query.
+        The query's suffix at ``starts[i]`` counts where its first ``needed[i]`` tokens occur, which
+        must be words of the shard. A negative token matches nothing, and one must end the query.
         """
         low, high = self._ranges(query, starts, needed)
         found = np.flatnonzero(low < high)
@@ -44,10 +44,19 @@ class SuffixArray:
     def _ranges(
         self, query: np.ndarray, starts: np.ndarray, needed: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Narrow each pattern's range of suffixes token by token, until it is found or empty."""
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
+        """Narrow each pattern's range of suffixes, until it is found or empty.
+
+        The first search takes as many tokens as 63 bits hold, and each further search one more.
+        """
+        bits = _width(self.tokens)
+        lead = min(63 // bits, self.depth)
+        keys = _packed(self.tokens, range(lead), bits)[self.order]
+        sought = _packed(query.clip(min=0), range(lead), bits)[starts]
+        any_token = (1 << bits * (lead - needed).clip(min=0)) - 1
+        low = np.searchsorted(keys, sought & ~any_token)
+        high = np.searchsorted(keys, sought | any_token, "right")
         live = np.arange(len(starts))
-        for depth in range(needed.max(initial=0)):
+        for depth in range(lead, needed.max(initial=0)):
             live = live[(needed[live] > depth) & (low[live] < high[live])]
             wanted = query[starts[live] + depth]
             low[live] = self._bisect(low[live], high[live], depth, wanted)
@@ -71,17 +80,27 @@ def _sort_suffixes(tokens: np.ndarray, depth: int) -> np.ndarray:
     """Prefix doubling, with as many ranks in each sort key as 63 bits hold."""
     rank, covered = tokens.astype(np.int64), 1
     while True:
-        bits = max(1, int(rank.max()).bit_length())
+        bits = _width(rank)
         shifts = range(0, depth, covered)[: 63 // bits]
-        key = np.zeros_like(rank)
-        for shift in shifts:
-            key <<= bits
-            key[: max(0, len(rank) - shift)] |= rank[shift:]
+        key = _packed(rank, shifts, bits)
         order, covered = np.argsort(key), covered * len(shifts)
         if covered >= depth:
             return order
         rank[order] = bounds_of(np.diff(key[order]) != 0)
 
 
+def _width(values: np.ndarray) -> int:
+    return max(1, int(values.max()).bit_length())
+
+
+def _packed(values: np.ndarray, shifts: range, bits: int) -> np.ndarray:
+    """For each place, the values so many places on as one number. Beyond the end are zeros."""
+    key = np.zeros(len(values), np.int64)
+    for shift in shifts:
+        key <<= bits
+        key[: max(0, len(values) - shift)] |= values[shift:]
+    return key
+
+
 def _by_shift(points: np.ndarray) -> np.ndarray:
     return points[:, np.lexsort((points[1], points[0] - points[1]))]

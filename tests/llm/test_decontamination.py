@@ -42,6 +42,18 @@ def test_suffixes_are_sorted_to_the_depth_asked_for(tokens, depth):
     assert sorted(order) == list(range(len(tokens))) and prefixes == sorted(prefixes)
 
 
+@settings(deadline=None)
+@given(st.data(), st.sampled_from([3, 1 << 19, 1 << 30]), st.integers(1, 6))
+def test_matches_are_the_same_however_many_tokens_fit_in_a_key(data, highest, window):
+    words = st.lists(st.sampled_from([1, 2, highest]), min_size=1, max_size=30)
+    doc, item = [highest, *data.draw(words)], data.draw(words)
+    starts = np.arange(max(1, len(item) - window + 1))
+    places, item_places, lengths = SuffixArray(np.array([*doc, 0]), window).longest_matches(
+        np.array([*item, -1]), starts, np.full(len(starts), min(window, len(item)))
+    )
+    assert sorted(zip(places, lengths, item_places)) == sorted(all_matches(doc, item, window))
+
+
 @pytest.mark.parametrize(("shard_bytes", "broadcast_bytes"), [(1 << 20, 1 << 20), (1500, 100)])
 def test_every_longest_match_is_found_in_any_shards_and_blocks(spark, shard_bytes, broadcast_bytes):
     rng = random.Random(0)
