@@ -1,9 +1,13 @@
 """Proposing pairs of entities that are the same, after the example of declared pairs.
 
 Every literal gives a few blocking keys: its text, and that text with an end cut off. All entities
-that share a selective key are paired. A key that many entities share says little, so each of those
-is paired with just the least, which still connects them. A classifier then learns which properties
-must agree, and how closely.
+that share a key are compared, however many they are. A classifier then learns which properties must
+agree, and how closely.
+
+The entities under a key form a block. Those with the same properties and the same commoner keys are
+of one kind there, and are compared once for all, so a flag that millions share makes few kinds.
+Kinds meet in tiles of bounded size. Pairs are only counted by how they agree, and listed once it is
+known which ways of agreeing are proposed.
 """
 
 import math
@@ -13,15 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.learning.features import classify
-from graphlift.operators.frames import join_skewed, union_all
+from graphlift.operators.frames import join_skewed
 from graphlift.operators.triples import has_iri_object, links
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.vocabulary import OWL_SAME_AS
 
 PAIR = ["iri_a", "iri_b"]
 
-# A key is selective if at most this many entities have it.
-SELECTIVE_ENTITIES = 32
+# A tile compares about this many kinds of entity with as many others.
+SLICE_KINDS = 128
 
 # Without its last character, its last word or its first, a text is a key if this much is left.
 _CUTS, _MIN_CUT_LENGTH = (r" ?.\z", r" [^ ]++\z", r"\A[^ ]++ "), 8
@@ -34,32 +38,34 @@ def propose_duplicates(
     triples: DataFrame,
     recall: float = 0.98,
     max_share: float = 0.25,
-    selective_entities: int = SELECTIVE_ENTITIES,
+    slice_kinds: int = SLICE_KINDS,
 ) -> DataFrame:
     """Undeclared pairs ``iri_a < iri_b`` that look like the declared ones, with a ``score``.
 
     Pairs are proposed down to the score that the share ``recall`` of the declared candidates
     reach, but no more than ``max_share`` of the number of subjects. If no candidate is declared
-    there is nothing to learn from, and none is proposed.
+    there is nothing to learn from, and none is proposed. ``slice_kinds`` only divides the work.
     """
-    keys = materialize(_blocking_keys(triples))
+    entities = materialize(_profiles(materialize(_blocking_keys(triples))))
     declared = links(triples, OWL_SAME_AS).select(_ordered("s", "o")).distinct()
-    is_declared = F.col("answer") == "same"
     table = ScratchTable()
-    pairs = table.save(
-        _compared(_candidates(keys, selective_entities), keys)
-        .join(declared.withColumn("answer", F.lit("same")), PAIR, "left")
-        .fillna({"answer": "unknown"}),
-        declared=F.count_if(is_declared),
-    )
+    known = table.save(_declared_traits(declared, entities), declared=F.sum("declared"))
     if not table.metrics["declared"]:
-        return pairs.select(*PAIR, F.lit(0.0).alias("score")).limit(0)
+        return declared.withColumn("score", F.lit(0.0)).limit(0)
 
-    score = F.round(F.col("chances")["same"], _SCORE_DIGITS).alias("score")
-    scored = materialize(classify(pairs, pairs).select(*PAIR, score, is_declared.alias("declared")))
+    members = materialize(_members(entities))
+    kinds = materialize(_sliced_kinds(members, slice_kinds))
+    tally = materialize(
+        _compared(kinds).groupBy("block", "traits", "without").agg(F.sum("pairs").alias("pairs"))
+    )
+    scored = materialize(_scored(tally, known))
     budget = triples.select("s").distinct().count() * max_share
     cutoff = _cutoff(scored, recall * table.metrics["declared"], budget)
-    return scored.where(~F.col("declared") & (F.col("score") >= cutoff)).drop("declared")
+
+    wanted = scored.where(F.col("score") >= cutoff).select("traits", "score")
+    fruitful = kinds.join(tally.join(wanted, "traits"), "block", "left_semi")
+    pairs = _listed(_compared(fruitful).join(wanted, "traits"), members)
+    return pairs.join(declared, PAIR, "left_anti")
 
 
 def propose_for_held_out(triples: DataFrame, held_out: Callable[[Column], Column]) -> DataFrame:
@@ -88,39 +94,160 @@ def _blocking_keys(triples: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(keys: DataFrame, selective_entities: int) -> DataFrame:
-    """The distinct pairs of entities that rows of ``s``, ``p`` and ``key`` bring together."""
-    block = ["p", "key"]
-    sizes = keys.groupBy(block).agg(F.count("*").alias("size"), F.min("s").alias("least"))
-    members = join_skewed(keys, sizes.where(F.col("size") > 1), block)
-    is_selective = F.col("size") <= selective_entities
-    few = members.where(is_selective).select(*block, "s")
-    among_few = few.toDF(*block, PAIR[0]).join(few.toDF(*block, PAIR[1]), block).select(PAIR)
-    pairs = among_few.union(members.where(~is_selective).select("least", "s"))
-    return pairs.where(F.col(PAIR[0]) < F.col(PAIR[1])).distinct()
+def _profiles(keys: DataFrame) -> DataFrame:
+    """The ``profile`` of each entity ``s`` that shares a key.
+
+    A profile has the entity's ``properties``, the ``blocks`` of its shared keys, and in the same
+    order its ``uses`` of them. Blocks are numbered from the smallest to the largest.
+    """
+    shared = keys.groupBy("p", "key").count().where(F.col("count") > 1).orderBy("count", "p", "key")
+    blocks = materialize(shared.select("p", "key", F.monotonically_increasing_id().alias("block")))
+    use = F.when(F.col("block").isNotNull(), F.struct("block", "p", "whole"))
+    profile = F.struct("properties", F.col("uses.block").alias("blocks"), "uses")
+    return (
+        keys.join(blocks, ["p", "key"], "left")
+        .groupBy("s")
+        .agg(
+            F.sort_array(F.collect_set("p")).alias("properties"),
+            F.sort_array(F.collect_list(use)).alias("uses"),
+        )
+        .where(F.col("s").isNotNull() & (F.size("uses") > 0))
+        .select("s", profile.alias("profile"))
+    )
 
 
-def _compared(pairs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each pair's ``traits``: for every property that both have, how their closest values agree.
+def _declared_traits(declared: DataFrame, entities: DataFrame) -> DataFrame:
+    """How many ``declared`` pairs that share a key have each set of ``traits``."""
+    ours, theirs = (entities.select("s", "profile").toDF(f"iri_{side}", side) for side in "ab")
+    return (
+        declared.where(F.col("iri_a") < F.col("iri_b"))
+        .join(ours, "iri_a")
+        .join(theirs, "iri_b")
+        .where(F.arrays_overlap("a.blocks", "b.blocks"))
+        .select(_traits(_shared_blocks()).alias("traits"))
+        .groupBy("traits")
+        .agg(F.count("*").alias("declared"))
+    )
 
-    Values meet by their keys, so those of two entities are never compared each with each.
+
+def _members(entities: DataFrame) -> DataFrame:
+    """Each entity in each ``block``, with its ``profile`` from there on, digested as ``kind``."""
+    blocks = F.col("profile.blocks")
+    placed = entities.select("*", F.posexplode(blocks).alias("at", "block"))
+    rests = (
+        F.slice(f"profile.{name}", F.col("at") + 1, F.size(blocks)).alias(name)
+        for name in ("blocks", "uses")
+    )
+    profile = F.struct("profile.properties", *rests).alias("profile")
+    members = placed.select("s", "block", blocks.alias("blocks"), profile)
+    return members.withColumn("kind", F.sha2(F.to_json("profile"), 256))
+
+
+def _sliced_kinds(members: DataFrame, slice_kinds: int) -> DataFrame:
+    """Each kind with its number of ``copies``, in one of the ``slices`` of its block."""
+    kinds = members.groupBy("block", "kind", "profile").agg(F.count("*").alias("copies"))
+    sizes = kinds.groupBy("block").agg(F.ceil(F.count("*") / slice_kinds).alias("slices"))
+    sized = join_skewed(kinds, sizes, "block")
+    return sized.withColumn("slice", F.pmod(F.xxhash64("kind"), F.col("slices")))
+
+
+def _compared(kinds: DataFrame) -> DataFrame:
+    """The ``traits`` of every two kinds of a block, and how many ``pairs`` they stand for.
+
+    A kind also meets itself. If the two share a larger block too, ``without`` holds the traits that
+    they have in the next one, where this block's key is not seen.
     """
-    present = keys.select("s", "p").distinct().withColumn("key", F.lit(""))
-    sides = union_all([keys, present])
-    closest = F.get(F.lit(_AGREEMENTS), F.max(F.col("whole_a") + F.col("whole_b")))
+    tile, own = ["block", "row", "column"], F.col("slice")
+    # A tile is few bytes and much work, so its tasks must not be merged by their size.
+    tasks = int(kinds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, side: str) -> DataFrame:
+        chosen = rows.select(*tile, "profile", "kind", "copies")
+        return chosen.toDF(*tile, side, f"kind_{side}", f"copies_{side}").repartition(tasks, *tile)
+
+    later, earlier = F.sequence(own, F.col("slices") - 1), F.sequence(F.lit(0), own)
+    ours = dealt(kinds.withColumn("row", own).withColumn("column", F.explode(later)), "a")
+    theirs = dealt(kinds.withColumn("column", own).withColumn("row", F.explode(earlier)), "b")
+    among_copies = F.when(F.col("kind_a") == F.col("kind_b"), _pairs_among(F.col("copies_a")))
+    pairs = among_copies.otherwise(F.col("copies_a") * F.col("copies_b"))
+    larger = F.array_remove(_shared_blocks(), F.col("block"))
     return (
-        pairs.join(sides.toDF("iri_a", "p", "key", "whole_a"), "iri_a")
-        .join(sides.toDF("iri_b", "p", "key", "whole_b"), ["iri_b", "p", "key"])
-        .groupBy(*PAIR, "p")
-        .agg(F.coalesce(closest, F.lit("different")).alias("agreement"))
-        .groupBy(PAIR)
-        .agg(F.collect_set(F.concat_ws(" ", "agreement", "p")).alias("traits"))
+        ours.join(theirs.hint("merge"), tile)
+        .where((F.col("row") < F.col("column")) | (F.col("kind_a") <= F.col("kind_b")))
+        .where(pairs > 0)
+        .select(
+            "block",
+            "kind_a",
+            "kind_b",
+            pairs.alias("pairs"),
+            _traits(_shared_blocks()).alias("traits"),
+            F.when(F.size(larger) > 0, _traits(larger)).alias("without"),
+        )
     )
 
 
+def _listed(chosen: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of entities behind pairs of kinds, each from the smallest block that it shares."""
+    member = members.select("kind", F.struct("s", "blocks"))
+    ours, theirs = (member.toDF(f"kind_{side}", side) for side in "ab")
+    return (
+        chosen.join(ours, "kind_a")
+        .join(theirs, "kind_b")
+        .where((F.col("kind_a") != F.col("kind_b")) | (F.col("a.s") < F.col("b.s")))
+        .where(F.array_min(_shared_blocks()) == F.col("block"))
+        .select(*_ordered("a.s", "b.s"), "score")
+    )
+
+
+def _pairs_among(count: Column) -> Column:
+    return F.shiftright(count * (count - 1), 1)
+
+
+def _shared_blocks() -> Column:
+    return F.array_intersect("a.blocks", "b.blocks")
+
+
+def _traits(shared: Column) -> Column:
+    """For every property of both the profiles ``a`` and ``b``, how their closest values agree.
+
+    Values meet in the ``shared`` blocks, so they are never compared each with each.
+    """
+
+    def use(side: str, block: Column) -> Column:
+        return F.element_at(f"{side}.uses", F.array_position(f"{side}.blocks", block).cast("int"))
+
+    def trait(p: Column) -> Column:
+        def wholes_in(block: Column) -> Column:
+            ours, theirs = use("a", block), use("b", block)
+            return F.when(ours["p"] == p, ours["whole"] + theirs["whole"])
+
+        wholes = F.array_max(F.transform(shared, wholes_in))
+        closest = F.get(F.lit(_AGREEMENTS), wholes)
+        return F.concat_ws(" ", F.coalesce(closest, F.lit("different")), p)
+
+    return F.transform(F.array_intersect("a.properties", "b.properties"), trait)
+
+
+def _scored(tally: DataFrame, known: DataFrame) -> DataFrame:
+    """Each set of ``traits`` with its ``score``, and its ``declared`` and ``undeclared`` pairs.
+
+    A pair is tallied in every block that it shares. Each block takes back the count of the next
+    larger, which leaves that of the smallest, where all the pair's keys are seen.
+    """
+    signed = F.stack(F.lit(2), "traits", "pairs", "without", -F.col("pairs"))
+    entries = tally.select(signed.alias("traits", "pairs")).dropna()
+    totals = entries.groupBy("traits").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
+    joined = totals.join(known, "traits", "left").fillna({"declared": 0})
+    counts = materialize(joined.withColumn("undeclared", F.col("pairs") - F.col("declared")))
+    answers = F.stack(F.lit(2), F.lit("same"), "declared", F.lit("unknown"), "undeclared")
+    examples = counts.select("traits", answers.alias("answer", "weight")).where("weight > 0")
+    score = F.round(F.col("chances")["same"], _SCORE_DIGITS).alias("score")
+    return classify(examples, counts, "weight").select("traits", "declared", "undeclared", score)
+
+
 def _cutoff(scored: DataFrame, declared_wanted: float, budget: float) -> float:
     """The lowest score to propose, from a histogram whose size the scores' few digits bound."""
-    histogram = scored.groupBy("score").agg(F.count_if("declared"), F.count_if(~F.col("declared")))
+    histogram = scored.groupBy("score").agg(F.sum("declared"), F.sum("undeclared"))
     cutoff = math.inf
     for score, declared, proposed in sorted(histogram.collect(), reverse=True):
         if declared_wanted <= 0 or proposed > budget:

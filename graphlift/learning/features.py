@@ -54,16 +54,19 @@ class TraitEncoder:
         return rows.withColumn("all_traits", F.array_append("traits", _CONSTANT_TRAIT))
 
 
-def classify(examples: DataFrame, rows: DataFrame) -> DataFrame:
+def classify(examples: DataFrame, rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Add ``chances``, a map from each ``answer`` of the examples to its probability for the row.
 
     The model is Bernoulli naive Bayes. It is fitted by counting, in one pass, so it does not
-    depend on how the examples are partitioned. There must be at least one example.
+    depend on how the examples are partitioned. There must be at least one example. The column
+    ``weight``, if given, says for how many equal examples each stands.
     """
     encoder = TraitEncoder(examples)
     indexer = StringIndexer(inputCol="answer", outputCol="label", stringOrderType="alphabetAsc")
     answers = indexer.fit(examples)
     learner = NaiveBayes(modelType="bernoulli", smoothing=0.5)
+    if weight:
+        learner.setWeightCol(weight)
     model = learner.fit(answers.transform(encoder.encode(examples)))
     # The order of the traits is not fixed, and shows in the last digits of a sum over them.
     rounded = F.transform(vector_to_array(F.col("probability")), lambda each: F.round(each, 9))

@@ -173,6 +173,30 @@ def test_every_pair_with_a_selective_value_is_scored_by_all_its_values(spark):
     assert_rows(propose_duplicates(triples(spark, rows)).drop("score"), expected)
 
 
+def namesakes(count: int) -> list[tuple]:
+    """Made-up firms whose names differ in the last word, and declared pairs of equal names."""
+    rows = [(f"e{n:03}", "name", f"Elm Line {n:03}", STRING) for n in range(count)]
+    for n, name in enumerate(["Alder Freight", "Birch Haulage", "Cedar Cargo"]):
+        rows += [(f"{side}{n}", "name", name, STRING) for side in "ab"]
+        rows.append((f"b{n}", "owl:sameAs", f"a{n}"))
+    return rows
+
+
+def test_a_true_pair_is_found_among_a_hundred_namesakes(spark):
+    rows = namesakes(98) + [(s, "name", "Elm Line", STRING) for s in ("x", "y")]
+    assert_rows(propose_duplicates(triples(spark, rows)).drop("score"), [("x", "y")])
+
+
+def test_all_pairs_of_many_copies_are_proposed_however_the_work_is_divided(spark):
+    copies = [f"x{n:02}" for n in range(40)]
+    rows = namesakes(60) + [(s, "name", "Elm Line", STRING) for s in copies]
+    rows += [(s, f"own{n}", "v", STRING) for n, s in enumerate(copies[:30])]
+    graph = triples(spark, rows)
+    whole = rows_of(propose_duplicates(graph, max_share=10))
+    assert sorted(row[:2] for row in whole) == list(combinations(copies, 2))
+    assert_rows(propose_duplicates(graph, max_share=10, slice_kinds=4), whole)
+
+
 def test_no_trait_is_too_rare_to_be_encoded(spark):
     rows = spark.range(3).selectExpr("transform(sequence(1, 90000), n -> id || ' ' || n) AS traits")
     assert TraitEncoder(rows).encode(rows).select("features").first()[0].size == 270_001
