@@ -3,8 +3,9 @@
 Each line of a page gets the ratio of its text to its tags, which is high in an article and low in
 menus. The ratios are smoothed with a Gaussian and split into two clusters, and the lines above the
 threshold between them are content. A region then takes in the rest of the element that holds it,
-so an article keeps its short first and last lines. Link text counts for nothing, and neither does
-text that the page itself marks as navigation, advert, comment or the like.
+so an article keeps its short first and last lines, and the other dense boxes of the same article.
+Link text counts for nothing, and neither does text that the page itself marks as navigation, advert,
+comment or the like.
 """
 
 from collections import Counter
@@ -22,6 +23,7 @@ SMOOTHING_LINES = 1.0
 _PROSE = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
 # Elements that are a part of an article and never all of it.
 _PARTS = _PROSE | set("caption dd dl dt figure li ol table tbody tfoot th thead tr ul".split())
+_RUNNING_TEXT = _PARTS - HEADINGS
 # A line outside prose with a larger share of link text is a menu entry.
 _MENU_LINK_SHARE = 0.6
 _WEAKEST_STRETCH = 0.25
@@ -34,7 +36,7 @@ def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
 
     ``sigma`` is the width of the smoothing, in lines. Null, and a page without an article, give
     the empty text. A page that is cut short or ill-formed gives what it has. Of two equally strong
-    regions the first is taken.
+    regions that nothing ties into one article, the first is taken.
     """
 
     def extract_block(pages: pa.Array) -> pa.Array:
@@ -62,12 +64,19 @@ def content_lines(html: str, sigma: float = SMOOTHING_LINES) -> list[str]:
     ratios = chars / np.array([max(1, line.tags) for line in lines])
     # The root keeps one very long line from pushing all the others into the low cluster.
     smoothed = counted * smooth(np.sqrt(ratios), sigma)
-    dense = smoothed >= cluster_threshold(smoothed)
+    threshold = cluster_threshold(smoothed)
+    dense = smoothed >= threshold
 
     strength = Counter()
     for at in np.flatnonzero(dense):
         strength[containers[at]] += chars[at] * (_TITLED_FACTOR if containers[at] in titled else 1)
-    region = _region(max(strength, key=strength.get), lines, elements, containers)
+    best = max(strength, key=strength.get)
+    # A slogan between two paragraphs is dense only through them, so it makes no box of the article.
+    is_prose = np.array([line.element.tag in _RUNNING_TEXT for line in lines])
+    leads = counted & [container in titled for container in containers]
+    solid = (dense | leads) & (is_prose | (np.sqrt(ratios) >= threshold))
+    boxes = _other_boxes(best, lines, places, usable, solid, titled)
+    region = _region(best, boxes, lines, elements, containers)
     if not is_declared and region[-1] - region[0] == len(lines) - 1:
         # No element sets the article apart from the rest of the page, so the menus have to.
         region = _between_furniture(dense * chars, usable)
@@ -155,10 +164,71 @@ def _is_menu(line: Line, place: _Setting) -> bool:
     return line.link_chars > _MENU_LINK_SHARE * len(line.text) and not is_content
 
 
+def _holds(outer: Element, inner: Element) -> bool:
+    return outer.start <= inner.start and inner.stop <= outer.stop
+
+
+def _surroundings(best: Element, usable: np.ndarray) -> Element:
+    """The ``main`` element around a box, or else the nearest element that has more text."""
+    around = [best]
+    while around[-1].tag != "main" and around[-1].parent:
+        around.append(around[-1].parent)
+    if around[-1].tag == "main":
+        return around[-1]
+    reach = [0, *np.cumsum(usable).tolist()]
+    own = reach[best.stop] - reach[best.start]
+    return next((each for each in around if reach[each.stop] - reach[each.start] > own), around[-1])
+
+
+def _other_boxes(
+    best: Element,
+    lines: list[Line],
+    places: list[_Setting],
+    usable: np.ndarray,
+    solid: np.ndarray,
+    titled: set[Element],
+) -> list[Element]:
+    """The elements around the strongest box that hold ``solid`` lines of the same article."""
+    scope = _surroundings(best, usable)
+    has_title = any(line.element.tag == "h1" for line in lines[best.start : best.stop])
+    if best.tag == "article" and (has_title or scope.tag != "main"):
+        return []
+    inside = range(scope.start, scope.stop)
+    is_menu = ~usable & [not place.furniture for place in places]
+    # Comments and teasers come in series, each an article or opened by a link.
+    entries = {places[at].container for at in inside}
+    entries = {box for box in entries if box.tag == "article" or is_menu[box.start]}
+    series = Counter((box.parent, box.tag, box.classes) for box in entries)
+
+    found = Counter()
+    for at in inside:
+        box = places[at].container
+        is_entry = box in entries and series[box.parent, box.tag, box.classes] > 1
+        if solid[at] and not is_entry and not best.start <= at < best.stop:
+            found[lines[at].element if _holds(box, best) else box] += 1
+    if scope.tag == "main" or len(inside) < len(lines):
+        return list(found)
+
+    # Sharing the page is no tie: a box must go on from the title or the text, with no menu between.
+    menus = np.cumsum(is_menu)
+
+    def goes_on(box: Element) -> bool:
+        is_akin = best in titled or (box.tag, box.classes) == (best.tag, best.classes)
+        is_sequel = is_akin and found[box] > 1 and lines[box.start].element.tag not in HEADINGS
+        first, second = sorted((box, best), key=lambda each: each.start)
+        return (box in titled or is_sequel) and menus[first.stop - 1] == menus[second.start]
+
+    return [box for box in found if not _holds(box, best) and goes_on(box)]
+
+
 def _region(
-    best: Element, lines: list[Line], elements: list[Element], containers: list[Element]
+    best: Element,
+    boxes: list[Element],
+    lines: list[Line],
+    elements: list[Element],
+    containers: list[Element],
 ) -> list[int]:
-    """The lines of an element and of its siblings of the same kind, with the prose next to them."""
+    """The lines of an element, its siblings of the same kind and other boxes, with prose nearby."""
     is_paragraph = best.stop - best.start == 1 and lines[best.start].element is best
     parts = [best]
     if best.classes or best.tag == "section" or is_paragraph:
@@ -173,7 +243,9 @@ def _region(
         return at not in chosen and (lines[at].element.tag in HEADINGS or adjoins(at))
 
     chosen: set[int] = set()
-    for part in parts:
+    for part in sorted({*parts, *boxes}, key=lambda each: (each.start, -each.stop)):
+        if part.start in chosen and part.stop - 1 in chosen:
+            continue
         start, stop = part.start, part.stop
         if part.tag != "article" and start < stop:
             while start and leads_in(start - 1):
