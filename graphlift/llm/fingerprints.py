@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.llm.frames import lookup_table
+from graphlift.storage.scratch import ScratchTable
 
-# Terms that are in at most a tenth of the documents, and in at least one of 20,000.
+# Terms that are in at most a tenth of the distinct documents, and in at least one of 20,000.
 IDF_BAND = (math.log(10), math.log(20_000))
 WIDE_SUBSETS = 4
 BROADCAST_ROWS = 1_000_000
@@ -32,14 +33,23 @@ _TERM_RANGE = float(1 << 63)
 def build_lexicon(
     docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """The hashed terms of all ``text`` whose ``ln(rows / rows with the term)`` is in the band.
+    """The hashed terms of all ``text`` whose ``ln(texts / texts with the term)`` is in the band.
 
-    Terms are runs of letters, marks and digits, in lower case. Every row counts, also a repeated or
-    null one. A lexicon of up to ``broadcast_rows`` terms is broadcast, and a larger one shuffled.
+    Terms are runs of letters, marks and digits, in lower case. Texts with the same terms count as
+    one, so copies do not make their terms common; null is the empty text. A lexicon of up to
+    ``broadcast_rows`` terms is broadcast, and a larger one shuffled.
     """
-    terms = docs.select(F.explode(_terms("text")).alias("word"))
-    frequencies = terms.groupBy(_hashed("word").alias("term")).count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
+    split = docs.select(_terms("text").alias("words")).withColumn("whole", _set_hash("words"))
+    table = ScratchTable()
+    sets = table.save(split.groupBy("whole").count(), distinct=F.count(F.lit(1)))
+    repeated = lookup_table(sets.where(F.col("count") > 1), broadcast_rows)
+    # Each of n copies counts as 1/n, which spares shuffling all terms to pick one of the copies.
+    share = (1 / F.coalesce("count", F.lit(1))).alias("share")
+    word = F.explode_outer("words").alias("word")
+    terms = split.join(repeated, "whole", "left").select(share, word).dropna(subset="word")
+    count = F.round(F.sum("share")).alias("count")
+    frequencies = terms.groupBy(_hashed("word").alias("term")).agg(count)
+    idf = F.log(F.lit(table.metrics["distinct"]) / F.col("count"))
     return lookup_table(frequencies.where(idf.between(*idf_band)).select("term"), broadcast_rows)
 
 
@@ -54,8 +64,7 @@ def fingerprint(
     """
     held = [f"key_{number}" for number in range(len(keys))]
     split = docs.select(*keys, _terms("text")).toDF(*held, "words")
-    whole = F.xxhash64(F.sort_array(F.transform("words", _hashed))).alias("whole")
-    hashed = split.select(*held, whole, "words")
+    hashed = split.select(*held, _set_hash("words").alias("whole"), "words")
     words = hashed.select(*held, "whole", F.posexplode_outer("words").alias("place", "word"))
     looked_up = words.join(lexicon, _hashed("word") == F.col("term"), "left")
     # A text's first word stays in any case, so that every text keeps a row.
@@ -89,6 +98,10 @@ def _hashed(word: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 1)
 
 
+def _set_hash(words: str) -> Column:
+    return F.xxhash64(F.sort_array(F.transform(words, _hashed)))
+
+
 def _wide_signatures() -> Column:
     """Subset 0 is the whole lexicon."""
 

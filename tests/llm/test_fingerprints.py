@@ -55,6 +55,14 @@ def test_likeness_falls_as_more_is_replaced(spark, lexicon):
     assert 1 == means[0] > means[1] > means[2] > 0.15 and means[3] < 0.02
 
 
+def test_a_text_that_fills_a_third_of_the_rows_is_still_like_its_edits(spark, lexicon):
+    copies = [CORPUS[0], CORPUS[0].upper()] * 75
+    crowded = build_lexicon(documents(spark, CORPUS + copies), (math.log(10), math.log(200)))
+    edited = " ".join(prose(0, 110) + prose(900, 10))
+    assert compared(spark, crowded, CORPUS[:1], [edited], likeness("a", "b"))[0] > 0.5
+    assert_rows(crowded, rows_of(lexicon))
+
+
 def test_odd_rows(spark, lexicon):
     found = prints(spark, lexicon, ODD_TEXTS)
     assert found[0] == found[1] == found[2] and len(set(found)) == len(ODD_TEXTS) - 2
