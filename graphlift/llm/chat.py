@@ -12,9 +12,10 @@ can be read back without loss.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphlift.llm.frames import join_null_safe, lookup_table
 from graphlift.operators.frames import block_of
 
 SEGMENT_TURNS = 1024
@@ -70,6 +71,7 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, ``text`` and ``loss_spans``: the ``start`` and ``length`` of
     each text of ``trained_role``, in code points from 0. A conversation continues in a new segment
     every ``segment_turns`` turn numbers, so an endless one is spread over many rows and tasks.
+    A block may go on in the next segment: joined in order, the segments are the whole conversation.
 
     A null text or role is empty, and a null id is one conversation. Turns without a number come
     last. Turns with the same number are all kept, in order of role and text.
@@ -82,6 +84,11 @@ def format_conversations(
     keys = ["conv_id", "segment"]
     grouped = turns.groupBy("conv_id", segment_of("turn", segment_turns).alias("segment"))
     merged = grouped.agg(_merge_neighbours(F.sort_array(F.collect_list(turn))).alias("blocks"))
+    seams = lookup_table(_seams(turns, segment_turns))
+    if seams.isEmpty():
+        merged = merged.withColumns(dict.fromkeys(("resumes", "goes_on"), F.lit(False)))
+    else:
+        merged = join_null_safe(merged, seams, keys).fillna(False, ["resumes", "goes_on"])
     laid_out = merged.select(*keys, _lay_out("blocks", template, trained_role).alias("pieces"))
     written = F.transform("pieces", lambda it: F.concat(it["lead"], it["text"], it["tail"]))
     return laid_out.select(
@@ -90,14 +97,22 @@ def format_conversations(
 
 
 def read_turns(text: Column | str, template: Template = Template()) -> Column:
-    """The ``role`` and ``text`` of the original turns in a formatted text."""
+    """The ``role`` and ``text`` of the original turns in a formatted text.
+
+    In a segment read alone, turns that go on with a block of the segment before have a null role.
+    """
 
     def turns_of(block: Column) -> Column:
+        opens = block.startswith(template.begin)
         head = F.substring_index(block, template.body, 1)
-        role = template.unescape(F.substr(head, F.lit(len(template.begin) + 1)))
-        parts = F.split(F.substring_index(block, template.body, -1), re.escape(template.part))
-        return F.transform(
-            parts, lambda part: F.struct(role.alias("role"), template.unescape(part).alias("text"))
+        role = F.when(opens, template.unescape(F.substr(head, F.lit(len(template.begin) + 1))))
+        resumed = F.substr(block, F.lit(len(template.part) + 1))
+        body = F.when(opens, F.substring_index(block, template.body, -1)).otherwise(resumed)
+        parts = F.split(body, re.escape(template.part))
+        return F.zip_with(
+            F.array_repeat(role, F.size(parts)),
+            parts,
+            lambda role, part: F.struct(role.alias("role"), template.unescape(part).alias("text")),
         )
 
     blocks = F.array_remove(F.split(text, re.escape(template.end)), "")
@@ -116,6 +131,21 @@ def _reference(character: str) -> str:
     return f"&#{ord(character)};"
 
 
+def _seams(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Each segment that ``resumes`` a block of the one before, or whose last block ``goes_on``."""
+    place = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"))
+    edges = turns.groupBy("conv_id", segment_of("turn", segment_turns).alias("segment")).agg(
+        F.min(place)["role"].alias("first"), F.max(place)["role"].alias("last")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    return edges.select(
+        "conv_id",
+        "segment",
+        F.lag("last").over(in_order).eqNullSafe(F.col("first")).alias("resumes"),
+        F.lead("first").over(in_order).eqNullSafe(F.col("last")).alias("goes_on"),
+    ).where(F.col("resumes") | F.col("goes_on"))
+
+
 def _merge_neighbours(turns: Column) -> Column:
     """Fold sorted turns into blocks of one ``role`` and its consecutive ``texts``."""
 
@@ -135,14 +165,17 @@ def _merge_neighbours(turns: Column) -> Column:
 def _lay_out(blocks: str, template: Template, trained_role: str) -> Column:
     """One piece per turn: its escaped text, the markup before and after, and if it is trained."""
 
-    def pieces_of(block: Column) -> Column:
+    def pieces_of(block: Column, number: Column) -> Column:
+        opens = (number > 0) | ~F.col("resumes")
+        closes = (number < F.size(blocks) - 1) | ~F.col("goes_on")
+        last = F.size(block["texts"]) - 1
         head = F.concat(F.lit(template.begin), template.escape(block["role"]), F.lit(template.body))
         return F.transform(
             block["texts"],
             lambda text, at: F.struct(
-                F.when(at == 0, head).otherwise(template.part).alias("lead"),
+                F.when(opens & (at == 0), head).otherwise(template.part).alias("lead"),
                 template.escape(text).alias("text"),
-                F.when(at == F.size(block["texts"]) - 1, template.end).otherwise("").alias("tail"),
+                F.when(closes & (at == last), template.end).otherwise("").alias("tail"),
                 (block["role"] == trained_role).alias("trained"),
             ),
         )

@@ -69,3 +69,20 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     segments = [turns for _, turns in sorted(rows_of(read))]
     assert max(map(len, segments)) == 1024
     assert [turn for turns in segments for turn in turns] == [row[2:] for row in rows]
+
+
+def test_a_run_of_one_role_is_one_block_across_segments(spark):
+    numbered = [(0, "user", "a"), (1023, "assistant", "b"), (1024, "assistant", "")]
+    numbered += [(9000, "assistant", "c"), (9001, "user", "d"), (None, "user", "e")]
+    turns = frame(spark, TURNS, [(key, *turn) for key in (1, None) for turn in numbered])
+    read = format_conversations(turns).select(
+        "conv_id", "segment", "text", loss_text("text", "loss_spans"), read_turns("text")["role"]
+    )
+    opening = "<|turn|>user<|text|>a<|end|><|turn|>assistant<|text|>b"
+    segments = [
+        (0, opening, "b", ("user", "assistant")),
+        (1, "<|part|>", "", (None,)),
+        (8, "<|part|>c<|end|><|turn|>user<|text|>d", "c", (None, "user")),
+        (None, "<|part|>e<|end|>", "", (None,)),
+    ]
+    assert_rows(read, [(key, *segment) for key in (1, None) for segment in segments])
