@@ -24,12 +24,11 @@ from graphlift.llm.clause_grammar import (
     Transducer,
     attack_grammar,
 )
-from graphlift.llm.frames import labelled_sample
+from graphlift.llm.frames import labelled_sample, lookup_table
 from graphlift.llm.logistic import fit_logistic, sigmoid
 from graphlift.storage.scratch import ScratchTable, materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[,"“”„«»]""")
@@ -95,19 +94,16 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from ``toxic`` labels of 0 and 1, which ``doc_id`` ties to the documents' ``text``.
 
-    At most ``max_examples`` labelled documents are used, and at most ``max_terms`` words and stems
+    At most ``max_examples`` labelled documents are used, and all of their words and stems
     are considered. Null, unmatched and contradictory labels are ignored, and repeated rows count
     once. Without examples of both kinds the result is the default model.
     """
     examples = materialize(labelled_sample(docs, labels, "toxic", max_examples).hint("rebalance"))
-    model = ToxicityModel(_learn_insults(examples, max_terms))
+    model = ToxicityModel(_learn_insults(examples))
     evidence = arrays.map_texts(model._evidence_block, "array<double>", "text").alias("evidence")
     sample = examples.select("doc_id", "label", evidence).toArrow().sort_by("doc_id")
     outcomes = sample["label"].to_numpy()
@@ -158,7 +154,7 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array(words, pa.list_(pa.string()))
 
 
-def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """The words and stems that mark the toxic examples, weighted by how reliably they do."""
     split = examples.withColumn("words", arrays.map_texts(_distinct_words, "array<string>", "text"))
     # Copies count once, or every rare word of a much-copied toxic text would look like an insult.
@@ -183,8 +179,8 @@ def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
     general = ~F.col("term").endswith("*") | (2 * F.col("best_word") <= F.col("support"))
     stands_out = _MIN_CONTRAST * (1 - F.col("precision")) <= F.lit(table.metrics["harmless"])
     reliable = (F.col("support") >= _MIN_USES) & stands_out
-    top = terms.where(general & reliable).orderBy(F.desc("support"), "term").limit(max_terms)
-    members = forms.select("word", "term").join(F.broadcast(top), "term")
+    candidates = lookup_table(terms.where(general & reliable))
+    members = forms.select("word", "term").join(candidates, "term")
     found = uses.join(materialize(members.select("word", "term", "precision")), "word")
     return _choose_terms(found.toArrow().sort_by([("term", "ascending"), ("doc_id", "ascending")]))
 
@@ -199,19 +195,33 @@ def _choose_terms(found: pa.Table) -> dict[str, float]:
     doc = np.unique(found["doc_id"].to_numpy(), return_inverse=True)[1]
     word = found["word"].combine_chunks().dictionary_encode().indices.to_numpy()
     use = np.unique(doc * len(found) + word, return_inverse=True)[1]
-    cells, first, cell = np.unique(doc * len(names) + term, return_index=True, return_inverse=True)
-    sign = 2 * found["label"].to_numpy()[first] - 1
+    sign = 2 * found["label"].to_numpy() - 1
+    rows_of_term, rows_of_doc = _rows_by_value(term), _rows_by_value(doc)
+    covered, evidence, chosen = np.zeros(len(found), bool), np.zeros(len(found)), {}
+
+    def gains_in(rows: np.ndarray) -> np.ndarray:
+        cells = doc[rows] * len(names) + term[rows]
+        _, first, cell = np.unique(cells, return_index=True, return_inverse=True)
+        new, at = np.bincount(cell, ~covered[use[rows]]), rows[first]
+        return np.bincount(term[at], sign[at] * np.log1p(new / (1 + evidence[doc[at]])), len(names))
+
     # Of terms that cover the same words, the longest is the least likely to catch others.
     tie_break = np.array([len(name) for name in names]) * 1e-6
-    covered, evidence, chosen = np.zeros(len(found), bool), np.zeros(len(found)), {}
+    gains = gains_in(np.arange(len(found)))
     while names:
-        new = np.bincount(cell, ~covered[use], len(cells))
-        gains = np.bincount(term[first], sign * np.log1p(new / (1 + evidence[doc[first]])))
-        best = int(np.argmax(gains + tie_break))
+        best = int(np.argmax(gains.round(9) + tie_break))
         if gains[best] < _MIN_GAIN:
             break
-        added = np.flatnonzero((term == best) & ~covered[use])
+        added = rows_of_term[best][~covered[use[rows_of_term[best]]]]
         chosen[names[best]] = found["precision"][added[0]].as_py()
+        # Gains change only in the documents of the term taken, so a rare term costs little.
+        touched = np.concatenate([rows_of_doc[number] for number in np.unique(doc[added])])
+        gains -= gains_in(touched)
         np.add.at(evidence, doc[added], 1)
         covered[use[added]] = True
+        gains += gains_in(touched)
     return chosen
+
+
+def _rows_by_value(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(np.argsort(values, kind="stable"), np.cumsum(np.bincount(values))[:-1])

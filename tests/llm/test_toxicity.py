@@ -94,6 +94,15 @@ def test_insults_are_learned_as_words_and_stems(spark):
     assert [score >= 0.7 for score in scores(spark, model, unseen)] == [True, True, False, False]
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # Single characters stand in for made-up insults and other words, since they have no stems.
+    insults = [chr(0x4E00 + number) for number in range(2_100)]
+    toxic = [f"{insult} {chr(0x6000 + number)}" for number, insult in enumerate(insults * 3)]
+    texts = toxic + [" ".join(prose(seed, 100)) for seed in range(500)]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    assert fit_toxicity(documents(spark, texts), labels).insults.keys() == set(insults)
+
+
 def test_a_belittling_word_that_was_learned_needs_no_target(spark):
     models = ToxicityModel(), ToxicityModel({"worthless": 0.5})
     weights = [model.assess("text")["clauses"]["weight"] for model in models]
