@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlift.llm import quality
+from graphlift.llm import licenses, quality
 from graphlift.llm.decontamination import find_overlaps
 from graphlift.llm.html_extraction import main_text
 from graphlift.llm.language import fit_languages
@@ -106,3 +106,18 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         found["lang"].alias("lang_pred"),
         found["score"].alias("score"),
     )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a license, and the licenses whose notices it carries."""
+    named = F.sort_array(F.array_distinct("mentions.label"))
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
