@@ -5,15 +5,17 @@ lines. Here only the bookkeeping files of writers are left out. Of an output, wh
 the folder, the published run is taken in its place.
 """
 
+import os
 import re
 import sys
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from graphlift.storage import folders
 from graphlift.storage.outputs import OUTPUT_MARKER, RUN_MARKER, RUN_NAME, resolve
-from graphlift.storage.scratch import ScratchTable, materialize
+from graphlift.storage.scratch import GrowingTable, ScratchTable, materialize
 
 # Ship this module's task code with the job, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +33,7 @@ PIECE_BYTES = 32 * 1024 * 1024
 
 # ``file_path`` is relative to the folder and names no run. ``root`` and ``location`` are its file
 # system and its full path there, and ``run`` is the published run that holds it, or the folder.
+# While a walk goes on, a row without ``length`` stands for a folder that is yet to be listed.
 LISTING = pa.schema(
     dict.fromkeys(("file_path", "root", "location", "run"), pa.string())
     | {"length": pa.int64(), "landed_at": pa.timestamp("us", "UTC")}
@@ -41,43 +44,62 @@ _BOOKKEEPING = re.compile(
     r"|\..*\.crc|.*\._COPYING_|.*[0-9a-f]{32}\.draft"
 )
 _SEARCH_BYTES = 1 << 16
+_ENTRIES_PER_BATCH = 10_000
+_FOLDERS_PER_TASK = 16
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A row of :data:`LISTING` for each file below a folder."""
-    listing = partial(_list_once, folders.arrow_uri(spark, resolve(spark, folder)))
-    return spark.range(0, 1, 1, 1).mapInArrow(listing, from_arrow_schema(LISTING))
-
-
-def files_below(uri: str) -> pa.Table:
-    """The same listing within a task."""
-    file_system, root = FileSystem.from_uri(uri)
-    rows = [{"root": uri, **row} for row in _walk(file_system, root, "", root)]
-    return pa.Table.from_pylist(rows, LISTING)
-
-
-def _list_once(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _ in batches:
-        yield from files_below(uri).to_batches()
-
-
-def _walk(file_system: FileSystem, folder: str, prefix: str, run: str) -> Iterator[dict]:
-    entries = {each.base_name: each for each in file_system.get_file_info(FileSelector(folder))}
-    if OUTPUT_MARKER in entries:
-        numbered = {int(name[4:]): name for name in entries if RUN_NAME.fullmatch(name)}
-        runs = [entries.pop(numbered[number]).path for number in sorted(numbered, reverse=True)]
-        for path in runs:
-            if file_system.get_file_info(f"{path}/{RUN_MARKER}").is_file:
-                yield from _walk(file_system, path, prefix, path)
-                break
-    for name, entry in entries.items():
-        if _BOOKKEEPING.fullmatch(name):
-            continue
-        if entry.is_file:
-            place = {"file_path": prefix + name, "location": entry.path, "run": run}
-            yield {**place, "length": entry.size, "landed_at": entry.mtime}
-        else:
-            yield from _walk(file_system, entry.path, f"{prefix}{name}/", run)
+    """A row of :data:`LISTING` for each file below a folder, as it is at the time of the call.
+
+    The tree is walked level by level, with the folders of a level dealt out to tasks. No process
+    holds more paths than those of one folder, or on a mounted file system those of one batch.
+    """
+    uri, schema = folders.arrow_uri(spark, resolve(spark, folder)), from_arrow_schema(LISTING)
+    top = FileSystem.from_uri(uri)[1]
+    place = {"file_path": "", "root": uri, "location": top, "run": top}
+    due = spark.range(0, 1, 1, 1).select(*(F.lit(it).alias(name) for name, it in place.items()))
+    entries, is_folder = GrowingTable(), F.col("length").isNull()
+    while True:
+        level = entries.add(due.mapInArrow(_list_folders, schema), folders=F.count_if(is_folder))
+        if not (count := entries.metrics["folders"]):
+            return entries.read().where(~is_folder)
+        tasks = min(count // _FOLDERS_PER_TASK + 1, 4 * spark.sparkContext.defaultParallelism)
+        due = level.where(is_folder).select(*place).repartition(tasks)
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    connect = cache(FileSystem.from_uri)
+    due = (folder for batch in batches for folder in batch.to_pylist())
+    rows = (row for folder in due for row in _content(connect(folder["root"])[0], folder))
+    for some in batched(rows, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, LISTING)
+
+
+def _content(file_system: FileSystem, folder: dict) -> Iterator[dict]:
+    """A folder's files and subfolders. Of the runs of an output, only the published one counts."""
+    marker = file_system.get_file_info(f"{folder['location']}/{OUTPUT_MARKER}")
+    runs = {}
+    for entry in _entries(file_system, folder["location"]):
+        if marker.type != FileType.NotFound and (run := RUN_NAME.fullmatch(entry.base_name)):
+            runs[int(run[1])] = entry.path
+        elif not _BOOKKEEPING.fullmatch(entry.base_name):
+            path, place = folder["file_path"] + entry.base_name, folder | {"location": entry.path}
+            if entry.is_file:
+                yield place | {"file_path": path, "length": entry.size, "landed_at": entry.mtime}
+            elif entry.type == FileType.Directory:
+                yield place | {"file_path": f"{path}/"}
+    for _, path in sorted(runs.items(), reverse=True):
+        if file_system.get_file_info(f"{path}/{RUN_MARKER}").is_file:
+            yield from _content(file_system, folder | {"location": path, "run": path})
+            return
+
+
+def _entries(file_system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from file_system.get_file_info(FileSelector(folder))
 
 
 class Pieces(NamedTuple):
