@@ -18,8 +18,6 @@ RUNTIME_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A stream from a Python source then also goes on to new data after redoing a stopped batch.
-    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 STARTUP_SETTINGS = {

@@ -5,7 +5,7 @@ it decides whether to broadcast them, and lets later steps read only the columns
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -103,13 +103,12 @@ def write_observed(
     path: str,
     file_format: str = "parquet",
     partition_by: list[str] | None = None,
+    options: Mapping[str, str] | None = None,
     **metrics: Column,
 ) -> dict[str, Any]:
     """Write rows to a new folder and return the aggregates ``metrics`` over them."""
-    if not metrics:
-        rows.write.save(path, file_format, partitionBy=partition_by)
-        return {}
     observation = Observation()
-    aggregates = [value.alias(name) for name, value in metrics.items()]
-    rows.observe(observation, *aggregates).write.save(path, file_format, partitionBy=partition_by)
-    return observation.get
+    if metrics:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
+    rows.write.save(path, file_format, partitionBy=partition_by, **options or {})
+    return observation.get if metrics else {}

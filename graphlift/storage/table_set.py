@@ -18,8 +18,6 @@ from pyspark.sql.types import StructType
 from graphlift.storage import folders
 from graphlift.storage.scratch import ScratchTable, write_observed
 
-BUCKETS = 8
-
 _COMMIT_KEYS = ("segments", "adopted", "marks")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,6 +29,7 @@ class TableSpec:
     schema: str
     partitions: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def partition(self) -> Column:
@@ -42,11 +41,6 @@ class TableSpec:
         return F.concat_ws("", *levels)
 
 
-def hash_buckets(column: str, buckets: int) -> dict[str, str]:
-    """Partitions by a column's hash. The more there are, the less a small upsert rewrites."""
-    return {f"bucket_of_{buckets}": f"pmod(hash({column}), {buckets})"}
-
-
 class TableSet:
     """The tables in ``folder`` as of their last commit. There must be one writer at a time.
 
@@ -146,6 +140,7 @@ class TableSet:
             f"{self.folder}/{write}",
             spec.file_format,
             list(spec.partitions),
+            spec.write_options,
             partitions=F.collect_set(spec.partition),
         )
         return [write + partition for partition in sorted(metrics["partitions"])]

@@ -13,8 +13,9 @@ from graphlift.concurrency import run_together
 from graphlift.operators import calls, dictionary, history
 from graphlift.operators.frames import union_all
 from graphlift.sources.quad_store import QuadStore
+from graphlift.storage.bucketed import BUCKETS, BucketedSet
 from graphlift.storage.scratch import ScratchTable, materialize
-from graphlift.storage.table_set import BUCKETS, TableSet, TableSpec, hash_buckets
+from graphlift.storage.table_set import TableSet, TableSpec
 from graphlift.streaming.runner import keep_waiting, start_into_tables, with_waiting
 
 _LINK = ("sub", "pred", "obj", "graph_name")
@@ -63,24 +64,21 @@ def call_outcomes(store: QuadStore) -> DataFrame:
     )
 
 
-def _latest_versions(links: DataFrame) -> DataFrame:
-    return links.groupBy(*_LINK).agg(
-        F.max("asserted").alias("asserted"), F.max("retracted").alias("retracted")
-    )
-
-
 class CurrentLinks(TableSet):
     """The links of all graphs as text, kept up to date by a stream of calls.
 
     Each link keeps its highest asserting and retracting version. Those are maxima, so neither the
-    order of calls nor their repetition matters, and a retraction outlasts a late assertion.
+    order of calls nor their repetition matters, and a retraction outlasts a late assertion. A batch
+    writes only the links whose versions it raises.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         schema = """
             sub string, pred string, obj string, graph_name string, asserted int, retracted int
         """
-        super().__init__(spark, folder, {"links": TableSpec(schema, hash_buckets("sub", buckets))})
+        super().__init__(spark, folder, {})
+        versions = ("asserted", "retracted")
+        self.links = BucketedSet(spark, f"{folder}/links", schema, buckets, greatest=versions)
 
     def start_from(self, store: QuadStore) -> None:
         """Take over the history of a store's links, unless the table has begun already."""
@@ -88,6 +86,7 @@ class CurrentLinks(TableSet):
             if self.is_new:
                 log = store.log.where((F.col("kind") == "uri") & F.col("obj").isNotNull())
                 self._upsert(store.readable(log))
+                self.marks["started"] = 1
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Upsert the well-formed calls on links, whether or not their IRIs are registered."""
@@ -97,12 +96,12 @@ class CurrentLinks(TableSet):
     def visible(self) -> DataFrame:
         """The links that hold, each with the version ``lastver`` that last asserted it."""
         lastver = history.standing_version(F.col("asserted"), F.col("retracted"))
-        return self.read("links").select(*_LINK, lastver.alias("lastver")).dropna(subset="lastver")
+        return self.links.read().select(*_LINK, lastver.alias("lastver")).dropna(subset="lastver")
 
     def _upsert(self, changes: DataFrame) -> None:
         added, version = F.col("added"), F.col("version_no")
         versions = {"asserted": F.when(added, version), "retracted": F.when(~added, version)}
-        self.upsert("links", changes.withColumns(versions), _latest_versions)
+        self.links.add(changes.withColumns(versions))
 
 
 def _hourly_totals(rates: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Converting Turtle chunks and SQL dumps as they land, each file once.
 
-The streams carry only the files' names. Each batch reads its files in pieces, however large.
+New files are found by their names alone. Each batch reads its files in pieces, however large.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,42 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 from graphlift.concurrency import run_together
 from graphlift.functions import sql_text
 from graphlift.operators.rdf_files import chunk_base, chunks_of
-from graphlift.operators.triples import TRIPLE, TRIPLE_SCHEMA
+from graphlift.operators.triples import TRIPLE_SCHEMA
 from graphlift.sources import turtle_lines
 from graphlift.sources.dumps import Dumps, from_files
 from graphlift.sources.pieces import PIECE_BYTES, lines_of_files
+from graphlift.storage.bucketed import BUCKETS, BucketedSet
 from graphlift.storage.scratch import materialize
-from graphlift.storage.table_set import BUCKETS, TableSet, TableSpec, hash_buckets
-from graphlift.streaming.arrivals import watch_files
-from graphlift.streaming.runner import start_into_tables
+from graphlift.storage.table_set import TableSet, TableSpec
+from graphlift.streaming.runner import HANDLED_FILES, follow_folder
 from graphlift.vocabulary import CHUNKED_GRAPHS
 
 
-def _follow_folder(
-    folder: str, tables: TableSet, handle: Callable[[DataFrame], None], interval: str | None
-) -> StreamingQuery:
-    arrivals = watch_files(tables.spark, folder, f"{tables.folder}/_arrivals")
-    return start_into_tables(arrivals, tables, "files", handle, interval)
-
-
-def _earliest_landing(quads: DataFrame) -> DataFrame:
-    return quads.groupBy("graph_name", *TRIPLE).agg(F.min("first_landed").alias("first_landed"))
-
-
 class MergedChunks(TableSet):
-    """The table ``graph`` of all sound chunks' triples, and the lines of the ``failed`` chunks."""
+    """The :attr:`graph` of all sound chunks' triples, and the lines of the ``failed`` chunks.
+
+    A batch appends to the graph only the triples that are new or have landed earlier than known.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        tables = {
-            "graph": TableSpec(
-                f"graph_name string, {TRIPLE_SCHEMA}, first_landed timestamp_ntz",
-                hash_buckets("s", buckets),
-            ),
-            "failed": TableSpec(
-                "file_path string, line_no bigint, line_text string, first_bad_line bigint"
-            ),
-        }
-        super().__init__(spark, folder, tables)
+        failed = "file_path string, line_no bigint, line_text string, first_bad_line bigint"
+        super().__init__(spark, folder, {"failed": TableSpec(failed), **HANDLED_FILES})
+        quads = f"graph_name string, {TRIPLE_SCHEMA}, first_landed timestamp_ntz"
+        self.graph = BucketedSet(spark, f"{folder}/graph", quads, buckets, least=["first_landed"])
 
     def follow(
         self,
@@ -75,11 +61,11 @@ class MergedChunks(TableSet):
             failures = parsed.failed.withColumnRenamed("line_no", "first_bad_line")
             run_together(
                 self.spark,
-                lambda: self.upsert("graph", quads, _earliest_landing),
+                lambda: self.graph.add(quads),
                 lambda: self.append("failed", lines.join(failures, "file_path")),
             )
 
-        return _follow_folder(inbox, self, merge, interval)
+        return follow_folder(inbox, self, merge, interval)
 
 
 class ConvertedDumps(TableSet):
@@ -101,7 +87,7 @@ class ConvertedDumps(TableSet):
             "error_lines": lines,
             "damaged": TableSpec("file_path string, charset string, part bigint, raw_bytes binary"),
         }
-        super().__init__(spark, folder, tables)
+        super().__init__(spark, folder, tables | HANDLED_FILES)
 
     def follow(
         self,
@@ -115,7 +101,7 @@ class ConvertedDumps(TableSet):
         def convert(files: DataFrame) -> None:
             self._add(from_files(files, piece_bytes=piece_bytes), schema_name)
 
-        return _follow_folder(inbox, self, convert, interval)
+        return follow_folder(inbox, self, convert, interval)
 
     def _add(self, dumps: Dumps, schema_name: str) -> None:
         line, route = F.col("line_text"), F.col("route")

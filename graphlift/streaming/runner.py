@@ -1,14 +1,21 @@
 """Streaming sources, and running a stream into tables exactly once."""
 
 from collections.abc import Callable, Collection
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from graphlift.storage.scratch import scratch_folder, scratch_scope
-from graphlift.storage.table_set import TableSet
+from graphlift.concurrency import run_together
+from graphlift.sources.pieces import list_files
+from graphlift.storage.scratch import ScratchTable, scratch_folder, scratch_scope
+from graphlift.storage.table_set import TableSet, TableSpec
+
+FILES_PER_COMMIT = 100_000
+# The table in which :func:`follow_folder` records the files that it has handled.
+HANDLED_FILES = {"handled": TableSpec("location string")}
 
 # By default Spark skips a file whose time is a week before the newest, as that of a late copy is.
 _ANY_FILE_AGE = "36500d"
@@ -53,6 +60,40 @@ def start_into_tables(
     return start(writer, f"{tables.folder}/_checkpoints/{name}", interval)
 
 
+def follow_folder(
+    folder: str,
+    tables: TableSet,
+    handle: Callable[[DataFrame], None],
+    interval: str | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
+) -> StreamingQuery:
+    """Let ``handle`` change the tables for the listing of the files that land below a folder.
+
+    Spark's file source skips empty and hidden files and keeps all paths in one process, so here the
+    stream only sets the pace. Each trigger lists the folder in tasks and joins that to the tables'
+    :data:`HANDLED_FILES`. That record is committed with the changes, about ``files_per_commit`` at
+    a time, so it is all the state there is and every file counts exactly once.
+    """
+    spark = tables.spark
+
+    def catch_up(_: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            tables.refresh()
+            unhandled = list_files(spark, folder).join(tables.read("handled"), "location", "anti")
+            backlog = ScratchTable()
+            new = backlog.save(unhandled, files=F.count("location"))
+            commits = ceil(backlog.metrics["files"] / files_per_commit)
+            for turn in range(commits):
+                commit(new.where(F.pmod(F.xxhash64("location"), F.lit(commits)) == turn))
+
+    def commit(files: DataFrame) -> None:
+        with scratch_scope(), tables.transaction():
+            run_together(spark, lambda: handle(files), lambda: tables.append("handled", files))
+
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return start(ticks.writeStream.foreachBatch(catch_up), scratch_folder(spark), interval)
+
+
 def with_waiting(tables: TableSet, rows: DataFrame) -> DataFrame:
     """New rows and those of the table ``waiting``, which is partitioned by ``since``.
 

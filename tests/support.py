@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from types import ModuleType
+from typing import NamedTuple
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphlift.operators.frames import local_table
 from graphlift.operators.triples import TRIPLE_SCHEMA
+from graphlift.storage import scratch
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
@@ -113,3 +115,49 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Scan(NamedTuple):
+    """What a plan has read below a ``path``, by Spark's own metrics."""
+
+    path: str
+    files: int
+    rows: int
+
+
+class Measured(NamedTuple):
+    """The ``rows`` that a frame has given, its final ``plan``, and that plan's ``scans``."""
+
+    rows: int
+    plan: str
+    scans: list[Scan]
+
+
+def measured(result: DataFrame) -> Measured:
+    """Run a frame, and report what it took."""
+    execution = result._jdf.queryExecution()
+    rows, scans, nodes = execution.toRdd().count(), [], [execution.executedPlan()]
+    for node in nodes:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec":
+            counts = (node.metrics().apply(name).value() for name in ("numFiles", "numOutputRows"))
+            scans.append(Scan(node.relation().location().rootPaths().head().toString(), *counts))
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return Measured(rows, nodes[0].toString().partition("== Initial Plan ==")[0], scans)
+
+
+@contextmanager
+def staged_writes() -> Iterator[list[Measured]]:
+    """Measure every intermediate result that the block stores."""
+    writes, write = [], scratch.write_observed
+
+    def measuring(rows, *arguments, **metrics):
+        writes.append(measured(rows))
+        return write(rows, *arguments, **metrics)
+
+    with patch.object(scratch, "write_observed", measuring):
+        yield writes

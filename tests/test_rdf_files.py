@@ -166,6 +166,7 @@ def test_a_stopped_conversion_is_redone_and_a_finished_one_is_not(spark, tmp_pat
     archive = jobs.ChunkArchive(spark, str(tmp_path))
     archive.convert(arrived(first))
     stored = set(archive.read("chunk_triples").inputFiles())
+    merged_files = set(archive.merged.read().inputFiles())
     with stopping_before_commit():
         archive.convert(arrived(later))
 
@@ -181,7 +182,8 @@ def test_a_stopped_conversion_is_redone_and_a_finished_one_is_not(spark, tmp_pat
         ],
     )
     assert stored < set(restarted.read("chunk_triples").inputFiles())
-    merged = restarted.read("merged").select("base_name", "o")
+    assert merged_files < set(restarted.merged.read().inputFiles())
+    merged = restarted.merged.read().select("base_name", "o")
     assert_rows(merged, [("instance", "x:b"), ("instance", "x:c")])
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from graphlift.concurrency import run_together
 from graphlift.sources import files, pieces
 from graphlift.storage import outputs, scratch
-from graphlift.storage.table_set import TableSet, TableSpec, hash_buckets
+from graphlift.storage.table_set import TableSet, TableSpec
 from tests.support import assert_rows, frame, lines_of, put_files, rows_of, settings
 
 COUNTS = "key string, n bigint"
 SPECS = {
     "plain": TableSpec(COUNTS),
-    "totals": TableSpec(COUNTS, hash_buckets("key", 64)),
+    "totals": TableSpec(COUNTS, {"bucket": "pmod(hash(key), 64)"}),
     "by_n": TableSpec(COUNTS, {"n": "n"}),
 }
 
@@ -97,7 +97,7 @@ def test_an_upsert_stores_merged_rows_and_leaves_other_partitions(spark, tmp_pat
     assert untouched in stored and sorted(upsert(SPECS)) == sorted(stored)
     assert_rows(spark.read.parquet(*stored), [("once", 1), (None, 6), ("0", 2), ("1", 1)])
     with pytest.raises(ValueError, match="partitions"):
-        upsert({"totals": TableSpec(COUNTS, hash_buckets("key", 2))}, ("a", 1))
+        upsert({"totals": TableSpec(COUNTS, {"half": "pmod(hash(key), 2)"})}, ("a", 1))
 
 
 def test_dropping_a_partition_writes_no_rows(spark, tmp_path):
@@ -127,6 +127,18 @@ def test_a_listing_has_every_file_but_only_published_runs(spark, tmp_path):
     assert_rows(listed.select("file_path"), zip([*names, "out/current"]))
 
 
+def test_a_tree_is_listed_level_by_level_in_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "_ENTRIES_PER_BATCH", 7)
+    names = [f"d{n % 40}/e{n % 3}/{n}.sql" for n in range(200)] + [f"flat/{n}" for n in range(30)]
+    put_files(tmp_path, {name: name for name in names})
+    (tmp_path / "nothing").mkdir()
+    (tmp_path / "broken link").symlink_to(tmp_path / "gone")
+    listed = pieces.list_files(spark, str(tmp_path))
+    assert_rows(listed.select("file_path", "length"), [(name, len(name)) for name in names])
+    per_task = listed.groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.max("count")).first()[0] < len(names) / 4
+
+
 def test_names_from_data_stay_distinct_and_within_the_folder(spark, tmp_path):
     names = ["../up", "/root", "a//b", "a/./b", "_hidden", "%5Fhidden", "c:d", "c%3Ad"]
     names += ["", "%", "e/"]

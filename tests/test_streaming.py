@@ -1,6 +1,7 @@
 """The streams across restarts, including a batch that Spark delivers a second time."""
 
 import os
+import queue
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -13,10 +14,11 @@ from graphlift.operators.calls import CALL_SCHEMA
 from graphlift.operators.lift import lift_table
 from graphlift.sources.pieces import PIECE_BYTES
 from graphlift.sources.quad_store import QuadStore
+from graphlift.storage.table_set import TableSet
 from graphlift.streaming import changes, files, rows
-from graphlift.streaming.runner import watch_table
+from graphlift.streaming.runner import HANDLED_FILES, follow_folder, watch_table
 from tests.examples import trade
-from tests.support import assert_rows, frame, rows_of, settings, stopping_before_commit
+from tests.support import assert_rows, frame, put_files, rows_of, settings, stopping_before_commit
 
 
 class Inbox:
@@ -134,7 +136,7 @@ def test_chunks_are_merged_as_their_files_land(spark, tmp_path, piece_bytes):
             os.utime(inbox / name, (landed_at, landed_at))
         merged = files.MergedChunks(spark, str(tmp_path / "merged"))
         merged.follow(str(inbox), piece_bytes=piece_bytes).awaitTermination()
-    graph = merged.read("graph").selectExpr("graph_name", "o", "year(first_landed)")
+    graph = merged.graph.read().selectExpr("graph_name", "o", "year(first_landed)")
     assert_rows(graph, [("instance", "x:b", 2001), ("instance", "x:c", 2001)])
     assert_rows(merged.read("failed").drop("line_text"), [("prov-0.ttl", n, 2) for n in (1, 2)])
 
@@ -149,8 +151,10 @@ def test_each_dump_is_converted_once(spark, tmp_path, piece_bytes):
         for name, content in delivery.items():
             (inbox / name).write_bytes(content)
         converted = files.ConvertedDumps(spark, str(folder))
+        if "e" in delivery:
+            with stopping_before_commit(StreamingQueryException):
+                converted.follow(str(inbox), "shop").awaitTermination()
         converted.follow(str(inbox), "shop", piece_bytes=piece_bytes).awaitTermination()
-        forget_last_batch(folder)
     sound = ["a.sql", "_copy.sql"]
     record = [(name, "utf-16le", False, 1, 1, 1) for name in sound]
     record.append(("e", "us-ascii", False, 0, 0, 0))
@@ -161,6 +165,27 @@ def test_each_dump_is_converted_once(spark, tmp_path, piece_bytes):
     assert_rows(converted.read("damaged"), [("bad.sql", "utf-16be", None, b"\0")])
 
 
+def test_a_backlog_of_files_is_committed_in_steps_and_later_ones_follow(spark, tmp_path):
+    def handle(listing):
+        for row in listing.collect():
+            seen.put(row.file_path)
+
+    names, seen = [f"d/{n}" for n in range(60)], queue.Queue()
+    inbox = put_files(tmp_path / "inbox", dict.fromkeys(names, ""))
+    tables = TableSet(spark, f"{tmp_path}/tables", HANDLED_FILES)
+    for _ in range(2):
+        follow_folder(inbox, tables, handle, files_per_commit=20).awaitTermination()
+    assert tables.commit_no == 3 and sorted(seen.get() for _ in range(seen.qsize())) == names
+
+    query = follow_folder(inbox, tables, handle, interval="100 milliseconds")
+    try:
+        for name in ("late", "later"):
+            put_files(tmp_path / "inbox", {name: ""})
+            assert seen.get(timeout=120) == name
+    finally:
+        query.stop()
+
+
 def streamed(spark, folder: Path, table):
     inbox = Inbox(spark, folder / table.name, table.rows.schema.toDDL())
     return inbox, replace(table, rows=inbox.stream)
