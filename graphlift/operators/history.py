@@ -57,8 +57,9 @@ def visible(log: DataFrame, as_of: int | None = None) -> DataFrame:
 
 
 def create_views(log: DataFrame, prefix: str = "") -> None:
-    """Offer a log to SQL: ``last_version``, and per kind its visible ``<kind>_quads``."""
+    """Offer a log to SQL: ``last_version``, ``current_quads``, and of those ``<kind>_quads``."""
     current = visible(log)
+    current.createOrReplaceTempView(f"{prefix}current_quads")
     for kind, values in KIND_COLUMNS.items():
         of_kind = current.where(F.col("kind") == kind)
         view = of_kind.select("sub", "pred", *values, "graph_id", "lastver")

@@ -170,6 +170,15 @@ def compact_log(store: QuadStore, horizon: int) -> DataFrame:
     return store.log
 
 
+def index_dictionary(store: QuadStore) -> None:
+    """Rewrite the dictionary in the order of its IRIs. No id changes.
+
+    That gathers many small appends, and gives Bloom filters to files that were adopted without.
+    """
+    with store.transaction():
+        store.replace("uris", store.uris.repartitionByRange("uri").sortWithinPartitions("uri"))
+
+
 def export_nquads(store: QuadStore, output: str, namespaces: Mapping[str, str]) -> DataFrame:
     """Write the present state to ``quads``, a folder per graph, and return its lines.
 

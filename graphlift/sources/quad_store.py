@@ -1,24 +1,34 @@
 """The versioned quad store: a dictionary and a log, committed together as Parquet tables.
 
 The log is partitioned by graph and version. Reading one graph or an earlier state skips all other
-folders, and erasing a version only takes its folder off the list.
+folders, and erasing a version only takes its folder off the list. The dictionary has Bloom filters
+of its IRIs, and the highest id and version are known without reading rows, so the cost of a small
+batch does not grow with the store.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from graphlift.concurrency import run_together
 from graphlift.operators import dictionary, history
 from graphlift.operators.calls import CALL_SCHEMA
-from graphlift.operators.frames import match_rows
+from graphlift.operators.frames import fenced, match_rows, narrowed_to
+from graphlift.storage.parquet_indexes import bloom_filter_on, highest_value, is_one_of
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.storage.table_set import TableSet, TableSpec
 
+# A batch with no more IRIs and bytes than this is sought in the dictionary's Bloom filters.
+PROBE_IRIS, PROBE_BYTES = 2_000, 1 << 20
+
 _LOG_PARTITIONS = ("graph_id", "version_no")
 _TABLES = {
-    "uris": TableSpec(dictionary.URIS_SCHEMA),
+    "uris": TableSpec(dictionary.URIS_SCHEMA, write_options=bloom_filter_on("uri")),
     "log": TableSpec(history.LOG_SCHEMA, {name: name for name in _LOG_PARTITIONS}),
     # Calls that were not taken, with the reason.
     "rejected": TableSpec(f"{CALL_SCHEMA}, reason string"),
@@ -58,8 +68,24 @@ class QuadStore(TableSet):
         return self.read("log")
 
     def next_version(self) -> int:
-        """The number that the next version takes."""
-        return history.last_version(self.log).first().next_version
+        """The number that the next version takes.
+
+        The store's own versions are in the names of their folders, and those of adopted files in
+        their footers. Rows are read only if the highest of the latter was rolled back.
+        """
+        highest = _versions(self._segments.get("log", []))
+        if adopted := self._adopted.get("log"):
+            stated = highest_value(self.spark, [adopted["path"]], "version_no int")
+            if stated is not None and stated > max(highest, default=stated - 1):
+                highest.add(self._last_standing(stated, _versions(adopted["dropped"])))
+        return max(highest - {None}, default=0) + 1
+
+    def highest_id(self) -> int:
+        """The highest id in the dictionary, from its files' footers, and at least 0."""
+        paths = [f"{self.folder}/{segment}" for segment in self._segments.get("uris", [])]
+        paths += [self._adopted["uris"]["path"]] if "uris" in self._adopted and not paths else []
+        # Every append numbers on from the highest id before it, so the last one holds the highest.
+        return max(highest_value(self.spark, paths[-1:], "id bigint") or 0, 0)
 
     def id_of(self, uri: str) -> int | None:
         """The id of an IRI, if it is registered."""
@@ -75,10 +101,18 @@ class QuadStore(TableSet):
         return dictionary.decode(rows, self.uris).where("known").drop("known")
 
     def create_views(self, prefix: str = "") -> None:
-        """The views of :func:`history.create_views`, and ``readable_quads`` with text for ids."""
-        history.create_views(self.log, prefix)
-        current = dictionary.readable_state(self.log, self.uris)
-        current.createOrReplaceTempView(f"{prefix}readable_quads")
+        """Offer the store as it is now to SQL, in the views of :func:`history.create_views`.
+
+        Beside those are the dictionary ``uris``, its entries for the ``predicates`` and ``graphs``
+        in use, which are few enough to broadcast, and ``readable_quads`` with text for ids.
+        """
+        log, uris = self.log, self.uris
+        history.create_views(log, prefix)
+        views = {"uris": uris, "readable_quads": dictionary.readable_state(log, uris)}
+        for name, column in (("predicates", "pred"), ("graphs", "graph_id")):
+            views[name] = fenced(narrowed_to(uris, log.select(column).toDF("id"), ["id"]), ["id"])
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(prefix + name)
 
     def quarantine(self, checked: DataFrame) -> DataFrame:
         """Keep the calls that have a ``reason``, each once, and return those that are new."""
@@ -90,14 +124,20 @@ class QuadStore(TableSet):
         """Add to the dictionary each unseen ``uri`` that is marked ``added`` at least once.
 
         Returns the entries of all the given IRIs, with ``is_new``. They are all that encoding the
-        batch needs, so the dictionary is searched once, and for a small batch never shuffled.
+        batch needs, so the dictionary is searched once, and for a small batch never shuffled. For
+        up to :data:`PROBE_IRIS` of them, only the row groups that may hold one are read at all.
         """
+        batch, uri = ScratchTable(), F.col("uri")
+        distinct = iris.groupBy(uri).agg(F.bool_or("added").alias("added"))
+        size = {"iris": F.count(uri), "bytes": F.zeroifnull(F.sum(F.octet_length(uri)))}
         wanted, highest = run_together(
-            self.spark,
-            lambda: materialize(iris.groupBy("uri").agg(F.bool_or("added").alias("added"))),
-            lambda: self.uris.agg(F.greatest(F.max("id"), F.lit(0))).first()[0],
+            self.spark, lambda: batch.save(distinct, **size), self.highest_id
         )
-        known = materialize(self.uris.join(wanted, "uri", "left_semi"))
+        if batch.metrics["iris"] <= PROBE_IRIS and batch.metrics["bytes"] <= PROBE_BYTES:
+            sought = [text for (text,) in wanted.select(uri.cast("binary")).dropna().collect()]
+            known = materialize(self.uris.where(is_one_of("uri", sought)))
+        else:
+            known = materialize(self.uris.join(wanted, "uri", "left_semi"))
         new = self.append("uris", dictionary.new_entries(known, wanted.where("added"), highest))
         return known.unionByName(new).withColumn("is_new", F.col("id") > highest)
 
@@ -114,7 +154,24 @@ class QuadStore(TableSet):
         logged = match_rows(self.log.where(in_range), wanted, history.LOG_ROW, "left_semi")
         # Dealing rows out by range reads them twice, and the log may spread them over many files.
         unlogged = materialize(match_rows(wanted, logged, history.LOG_ROW, "left_anti"))
-        return unlogged.to(self.append("log", by_partition(unlogged)).schema)
+        # The batch is returned as staged, which spares listing a folder for each of its versions.
+        self._segments.setdefault("log", []).extend(self._write("log", by_partition(unlogged)))
+        return unlogged.to(StructType.fromDDL(history.LOG_SCHEMA))
+
+    def _last_standing(self, stated: int, erased: set[int]) -> int | None:
+        """The highest version, if it was ``stated`` before some graphs lost ``erased`` ones."""
+        if stated not in erased:
+            return stated
+        version, untouched = F.col("version_no"), stated
+        while untouched in erased:
+            untouched -= 1
+        (recent,) = self.log.where(version >= untouched).agg(F.max(version)).first()
+        return self.log.agg(F.max(version)).first()[0] if recent is None else recent
+
+
+def _versions(partitions: Iterable[str]) -> set[int]:
+    found = (re.search(r"/version_no=(-?[0-9]+)$", partition) for partition in partitions)
+    return {int(match[1]) for match in found if match}
 
 
 def by_partition(log: DataFrame) -> DataFrame:
