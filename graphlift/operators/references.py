@@ -1,6 +1,6 @@
 """Following foreign keys: lookups, dangling values, closures, cascades and fragments."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from graphlib import CycleError, TopologicalSorter
 from itertools import chain
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from graphlift.functions.iris import KeyPart, keyed_row_iri
 from graphlift.model import Database, Table
-from graphlift.operators.frames import join_skewed, local_table, narrowed_to, union_all
+from graphlift.operators.frames import join_skewed, local_table, match_rows, narrowed_to, union_all
 from graphlift.operators.lift import Link, all_links, key_parts, link_targets
 from graphlift.operators.paths import hop_distances, ring_members, walk_to_ends
-from graphlift.storage.scratch import ScratchTable, materialize
+from graphlift.storage.scratch import GrowingTable, materialize
 
 DEFAULT_FRAGMENT_SIZE = 10_000
 
@@ -144,25 +144,40 @@ def _extend(
 def _settle(
     offers: Mapping[str, list[DataFrame]], steps: Sequence[_Step], cells: Mapping[str, list[Column]]
 ) -> dict[str, DataFrame]:
-    """Keep each offered row's least ``hops``, and take the steps from new rows until none is."""
-    known: dict[str, DataFrame] = {}
+    """Keep each offered row's least ``hops``, and take the steps from new rows until none is.
+
+    A pass writes only the rows that it has reached for the first time or by a shorter way.
+    """
+
+    def least(name: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(cells[name]).agg(F.min("hops").alias("hops"))
+
+    known, passes = defaultdict(GrowingTable), Counter()
     while offers:
         frontier = {}
         for name, offered in offers.items():
-            rows = [each.select(*cells[name], "hops", F.lit(None).alias("old")) for each in offered]
-            rows += [known[name].withColumn("old", F.col("hops"))] if name in known else []
-            is_new = ~F.min("hops").eqNullSafe(F.min(F.col("old").cast("int")))
-            least = union_all(rows).groupBy(cells[name])
-            table = ScratchTable()
-            state = table.save(
-                least.agg(F.min("hops").alias("hops"), is_new.alias("new")), new=F.count_if("new")
-            )
-            known[name] = state.drop("new")
-            if table.metrics["new"]:
-                frontier[name] = state.where("new")
+            rows = least(name, union_all(each.select(*cells[name], "hops") for each in offered))
+            if passes[name]:
+                rows = _improvements(materialize(rows), known[name].read())
+            new = known[name].add(rows, size=F.count("hops"))
+            passes[name] += 1
+            if known[name].metrics["size"]:
+                frontier[name] = new
         offers = defaultdict(list)
         _extend(offers, steps, frontier)
-    return known
+    return {
+        name: table.read() if passes[name] == 1 else materialize(least(name, table.read()))
+        for name, table in known.items()
+    }
+
+
+def _improvements(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The offered rows that are not known with as few ``hops``. The known ones stay in place."""
+    identity = offered.drop("hops").columns
+    before = match_rows(known, offered, identity, "left_semi").withColumnRenamed("hops", "before")
+    both = union_all([offered, before]).groupBy(identity)
+    compared = both.agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
+    return compared.where(F.isnull("before") | (F.col("hops") < F.col("before"))).drop("before")
 
 
 def _is_chain(step: _Step) -> bool:

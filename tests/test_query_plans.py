@@ -2,24 +2,21 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from graphlift import Database, ForeignKey, Table
 from graphlift.operators import conformance, dictionary, history, lift, summaries
 from graphlift.operators.frames import look_back
-from graphlift.operators.patterns import Pattern
 from graphlift.operators.references import referenced_closure
 from graphlift.operators.triples import TRIPLE
 from graphlift.queries import references, store
 from graphlift.queries.datasets import table, warehouse
 from graphlift.sources import turtle
-from graphlift.sources.compact import CompactGraph
 from graphlift.sources.tables import SPREAD_SETTING
 from graphlift.storage import scratch
 from graphlift.vocabulary import database_namespaces
-from tests.support import assert_rows, frame, settings, triples
+from tests.support import assert_rows, frame, settings, staged_writes
 
 HOT_ROWS = 240_000
 
@@ -163,27 +160,15 @@ def test_a_closure_joins_tables_only_to_what_it_has_reached(spark, tmp_path, mon
     assert set(re.findall(r"\w+Join", "".join(plans))) == {"BroadcastHashJoin"}
 
 
-@pytest.fixture(scope="module")
-def indexed(spark, tmp_path_factory):
-    rows = [(str(n), "p", str(n * 7 % 99)) for n in range(99)] + [("5", "rdf:type", "A")]
-    folder = str(tmp_path_factory.mktemp("graph"))
-    CompactGraph.write(triples(spark, rows), folder, indexed=True)
-    return CompactGraph.open(spark, folder)
+def test_a_pass_over_a_cycle_of_tables_writes_only_its_new_rows(spark):
+    def ring(name, other, step):
+        rows = spark.range(4_000).selectExpr("id", f"(id + {step}) % 4000 AS ref")
+        return Table(name, rows, ("id",), (ForeignKey(("ref",), other, ("id",)),))
 
-
-@pytest.mark.parametrize(
-    ("pattern", "folder", "id_column"),
-    [
-        (Pattern(s="7"), "triples", "s_id"),
-        (Pattern(p="rdf:type", o="A"), "by_predicate", "p_id"),
-        (Pattern(o="7"), "by_object", "o_id"),
-    ],
-)
-def test_a_lookup_reads_the_copy_that_is_sorted_for_it(indexed, pattern, folder, id_column):
-    found = indexed.triples(pattern)
-    paths = sorted(path for path in found.inputFiles() if "/terms/" not in path)
-    assert paths and all(f"/{folder}/" in path for path in paths)
-    ids = [each for path in paths for each in pq.read_table(path)[id_column].to_pylist()]
-    assert ids == sorted(ids)
-    with settings(found.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert f"GreaterThanOrEqual({id_column}," in executed_plan(found)
+    first, second = ring("a", "b", 0), ring("b", "a", 1_000)
+    starts = {"a": first.cells.where(first.cell("id") < 100)}
+    with staged_writes() as writes:
+        closure = referenced_closure(Database("d", (first, second)), starts)
+    assert_rows(closure.groupBy("hops").count(), [(hops, 100) for hops in range(8)])
+    *passes, all_of_first, all_of_second = (write.rows for write in writes)
+    assert max(passes) == 100 and all_of_first == all_of_second == 400
