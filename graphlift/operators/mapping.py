@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.operators.triples import TRIPLE, has_iri_object, is_typing
+from graphlift.vocabulary import STRAY_ESCAPE
 
 CLASS_RULE = "map:class"
 PROPERTY_RULE = "map:property"
 INVERSE_RULE = "map:inverse"
 
-# What some Prolog-based writers leave in a literal for a no-break space.
-STRAY_ESCAPE = "\\240\\"
-
 
 def map_triples(triples: DataFrame, axioms: DataFrame) -> DataFrame:
     """What every matching rule makes of each triple, repeats included. Other triples vanish.

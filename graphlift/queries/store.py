@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlift.functions.iris import expand_prefix, is_http_iri
+from graphlift.functions.sql_functions import register_functions
 from graphlift.operators import calls, dictionary, history
+from graphlift.operators.ontology import derive_ontology
 from graphlift.plans import store as jobs
 from graphlift.queries.datasets import NAMESPACES, SHOP, shop, store_copy, table
 from graphlift.storage.outputs import publish, write_table
@@ -16,6 +18,37 @@ LATER_VERSION = 150
 COMPACTION_HORIZON = 150
 STAGING_GRAPH = "staging"
 
+RENDERED_STATEMENTS = """
+WITH links AS (
+    SELECT graph_id, sub, pred, iri_term(repair_namespace(uri)) AS o_term, lastver
+    FROM uri_quads JOIN uris ON id = obj
+),
+literals AS (
+    SELECT graph_id, sub, pred,
+           CASE kind
+               WHEN 'text' THEN literal_term(strip_stray_escapes(val_text), NULL, lang)
+               WHEN 'literal' THEN literal_term(strip_stray_escapes(val_text), NULL, NULL)
+               WHEN 'int' THEN literal_term(integer_text(val_int), 'xsd:integer', NULL)
+               WHEN 'date' THEN literal_term(datetime_text(val_ts), 'xsd:dateTime', NULL)
+           END AS o_term,
+           lastver
+    FROM current_quads WHERE kind != 'uri'
+),
+statements AS (
+    SELECT graph_id, iri_term(repair_namespace(uri)) AS s_term, p_term, o_term, lastver
+    FROM (FROM links UNION ALL SELECT * FROM literals WHERE o_term IS NOT NULL)
+    JOIN uris ON id = sub
+    JOIN (SELECT id AS pred, iri_term(repair_namespace(uri)) AS p_term FROM predicates) USING (pred)
+),
+merged AS (
+    SELECT graph_id, s_term, p_term, o_term, max(lastver) AS lastver FROM statements GROUP BY ALL
+),
+labels AS (SELECT iri_term(s) AS p_term, o AS p_label FROM ontology WHERE p = 'rdfs:label')
+SELECT uri AS graph_name, s_term, p_term, o_term, p_label,
+       startswith(o_term, '<') AND is_http_iri(substr(o_term, 2)) AS is_http, lastver
+FROM merged JOIN graphs ON id = graph_id LEFT JOIN labels USING (p_term)
+"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "quad_log")
@@ -36,6 +69,15 @@ def decode_current_quads(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("sub", "pred", "obj", "graph_name")
 
 
+def query_store_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that hold now, cleaned, rendered and labelled by SQL on the store's views."""
+    store_copy(spark, data_dir).create_views()
+    register_functions(spark, NAMESPACES)
+    catalog = table(spark, data_dir, "db_catalog").where(F.col("db_name") == SHOP)
+    derive_ontology(catalog).createOrReplaceTempView("ontology")
+    return spark.sql(RENDERED_STATEMENTS)
+
+
 def last_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's highest version and the one that follows it."""
     return history.last_version(_log(spark, data_dir))

@@ -3,6 +3,7 @@
 Visibility is stated here by searching for a later retraction, not by the library's aggregate.
 """
 
+from graphlift.queries.catalog_sql import DERIVE_ONTOLOGY
 from graphlift.queries.exports_sql import bracketed, quoted
 from graphlift.queries.lifting_sql import SHOP_GRAPH, iso_text
 
@@ -226,17 +227,49 @@ def _iri(column: str) -> str:
     return bracketed(f"if({column} = '', 'owl:Nothing', {column})")
 
 
-EXPORT_STORE_NQUADS = f"""
-SELECT DISTINCT {_iri("sub")} || ' ' || {_iri("pred")} || ' ' || CASE kind
+_OBJECT = f"""CASE kind
     WHEN 'uri' THEN {_iri("obj")}
     WHEN 'text' THEN {quoted("val_text")} || coalesce('@' || lang, '')
     WHEN 'literal' THEN {quoted("val_text")}
     WHEN 'int' THEN '"' || val_int || '"^^' || {bracketed("'xsd:integer'")}
     WHEN 'date' THEN '"' || {iso_text("val_ts")} || '"^^' || {bracketed("'xsd:dateTime'")}
-END || ' ' || {_iri("graph_name")} || ' .' AS line_text
+END"""
+
+EXPORT_STORE_NQUADS = f"""
+SELECT DISTINCT {_iri("sub")} || ' ' || {_iri("pred")} || ' ' || {_OBJECT} || ' '
+                || {_iri("graph_name")} || ' .' AS line_text
 FROM {readable(_visible())} WHERE line_text IS NOT NULL
 """
 
+
+def _repaired(column: str) -> str:
+    return f"regexp_replace(regexp_replace({column}, '^_:', 'i:'), '^dataset:', 'd:')"
+
+
+QUERY_STORE_IN_SQL = rf"""
+WITH cleaned AS (
+    SELECT q.* REPLACE (
+               {_repaired("s.uri")} AS sub, {_repaired("p.uri")} AS pred,
+               {_repaired("o.uri")} AS obj, replace(val_text, '\240\', '') AS val_text
+           ),
+           g.uri AS graph_name
+    FROM {_visible()} q JOIN uris s ON s.id = q.sub JOIN uris p ON p.id = q.pred
+    JOIN uris g ON g.id = q.graph_id LEFT JOIN uris o ON o.id = q.obj
+),
+terms AS (
+    SELECT graph_name, {_iri("sub")} AS s_term, {_iri("pred")} AS p_term,
+           {_OBJECT} AS o_term, lastver
+    FROM cleaned
+),
+labels AS (
+    SELECT {_iri("s")} AS p_term, o AS p_label FROM ({DERIVE_ONTOLOGY})
+    WHERE db_name = 'shop' AND p = 'rdfs:label'
+)
+SELECT graph_name, s_term, p_term, o_term, p_label,
+       regexp_matches(o_term, '^<https?://') AS is_http, max(lastver) AS lastver
+FROM terms LEFT JOIN labels USING (p_term) WHERE o_term IS NOT NULL GROUP BY ALL
+"""
+
 EXPAND_PREFIXES = """
 SELECT id, uri,
        CASE WHEN uri LIKE 'i:%' THEN 'http://example.org/instance#' || substr(uri, 3)

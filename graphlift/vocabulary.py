@@ -39,6 +39,11 @@ VALUE_IN_COLUMN = "d:valInColumn"
 REFERENCED_IN_COLUMN = "d:inColumn"
 COLUMN_TABLE = "d:table"
 
+# How older exports began the names of entities and of provenance terms, and the prefixes meant.
+LEGACY_NAMES = {"_:": f"{ENTITY_PREFIX}:", "dataset:": "d:"}
+# What some Prolog-based writers leave in a literal for a no-break space.
+STRAY_ESCAPE = "\\240\\"
+
 INSTANCE_GRAPH = "instance"
 PROVENANCE_GRAPH = "prov"
 SCHEMA_GRAPH = "schema"
