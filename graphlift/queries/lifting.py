@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphlift.operators import lift, profiling
+from graphlift.operators import lift, profiling, unique_keys
 from graphlift.operators.conformance import with_first_violation
 from graphlift.operators.frames import union_all
 from graphlift.operators.ontology import derive_ontology
@@ -57,6 +57,17 @@ def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.discover_foreign_keys(warehouse(spark, data_dir, spread=True))
 
 
+def discover_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minimal column sets that identify the star schema's rows, judged by values alone."""
+    return unique_keys.discover_keys(warehouse(spark, data_dir)).select(
+        "table_name",
+        F.array_join("key_columns", ",").alias("key_columns"),
+        F.size("key_columns").alias("key_size"),
+        "has_nulls",
+        "proposed",
+    )
+
+
 def check_lifted_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the lifted shop against the ontology derived for it; counts triples per predicate.
 
