@@ -3,6 +3,10 @@
 import codecs
 import re
 from collections.abc import Iterator
+from datetime import datetime
+from decimal import Decimal
+from operator import itemgetter
+from typing import NamedTuple
 
 _MARKS = {
     codecs.BOM_UTF8: "utf-8",
@@ -126,3 +130,85 @@ def _constant(token: str) -> str | None:
     if token.endswith("'"):
         return token.removeprefix("N")[1:-1].replace("''", "'")
     return None if token.upper() == "NULL" else token
+
+
+def whole_statements(script: str) -> list[tuple[int, str, bool]]:
+    """Each statement's number and text, and whether it is complete, knowing comments and names."""
+    found, closing, depth, at = [""], None, 0, 0
+    while at < len(script):
+        character, pair, step = script[at], script[at : at + 2], 1
+        if closing:
+            step += pair == 2 * closing
+            found[-1] += script[at : at + step]
+            closing = None if (character, step) == (closing, 1) else closing
+        elif pair == "/*" or (depth and pair == "*/"):
+            found[-1] += "" if depth else " "
+            depth, step = depth + (1 if pair == "/*" else -1), 2
+        elif pair == "--" and not depth:
+            found[-1] += " "
+            step = len(re.compile(r"[^\n]*").match(script, at)[0])
+        elif not depth:
+            word = first_word(script[at : at + 7]) if not at or script[at - 1] == "\n" else ""
+            if character == ";" or word.upper() in "USE GO SET CREATE ALTER INSERT".split():
+                found.append("")
+            found[-1] += character.strip(";")
+            closing = {"'": "'", '"': '"', "[": "]"}.get(character)
+        at += step
+    complete = [True] * (len(found) - 1) + [not (closing or depth)]
+    trimmed = zip((text.strip(" \t\n") for text in found), complete)
+    return [(number, *each) for number, each in enumerate(filter(itemgetter(0), trimmed), 1)]
+
+
+class Definition(NamedTuple):
+    """The ``types`` of a table's columns in order, and those that are ``required``."""
+
+    types: dict[str, str]
+    required: set[str]
+    primary: list[str]
+    foreign: set[tuple]
+
+
+def definitions(files: dict[str, bytes]) -> dict[str, Definition]:
+    """The tables of scripts that have a line for each column and key."""
+    tables, keys = {}, []
+    for path in sorted(files):
+        opened = None
+        for _, _, text, _ in statements(files[path]):
+            names, start = re.findall(r"\[(.*?)\]", text), text.lstrip()
+            if start.startswith("CREATE TABLE"):
+                opened = names[1], Definition({}, set(), [], set()), []
+            elif start.startswith("ALTER TABLE"):
+                keys.append((names[1], text))
+            elif opened and start.startswith(")"):
+                if tables.setdefault(*opened[:2]) is opened[1]:
+                    keys += opened[2]
+                opened = None
+            elif opened and start.startswith("CONSTRAINT"):
+                opened[2].append((opened[0], text))
+            elif opened and len(names) > 1:
+                opened[1].types[names[0]] = names[1].lower()
+                opened[1].required.update(names[: "NOT NULL" in text])
+    for table, text in (each for each in keys if each[0] in tables):
+        lists = [tuple(re.findall(r"\[(.*?)\]", it)) for it in re.findall(r"\((\[.*?)\)", text)]
+        if "FOREIGN KEY" in text:
+            tables[table].foreign.add((*lists, re.search(r"REFERENCES .*?\.\[(.*?)\]", text)[1]))
+        else:
+            tables[table].primary[:] = lists[0]
+            tables[table].required.update(lists[0])
+    return tables
+
+
+def literal(value: str, type_name: str) -> tuple[str, str]:
+    """A value's text and datatype. One that does not fit its type is a string."""
+    if type_name.endswith("int") and re.fullmatch("-?[0-9]+", value):
+        return str(int(value)), "xsd:integer"
+    if type_name in ("decimal", "numeric") and re.fullmatch(r"-?[0-9]+(\.[0-9][0-9]?)?", value):
+        return f"{Decimal(value):z.2f}", "xsd:decimal"
+    if type_name == "bit" and value in ("0", "1"):
+        return ("false", "true")[int(value)], "xsd:boolean"
+    if "date" in type_name and re.fullmatch(r"[\d-]{10}([ T][\d:]{8}(\.\d{1,6})?)?", value):
+        try:
+            return datetime.fromisoformat(value).isoformat(), "xsd:dateTime"
+        except ValueError:
+            return value, "xsd:string"
+    return value, "xsd:string"
