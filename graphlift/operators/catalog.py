@@ -141,11 +141,15 @@ def open_database(
 ) -> Database:
     """The catalog's base tables of one database, with the rows that ``read_table`` gives.
 
-    Only that database's table and key definitions are collected, as the plans are built from them.
+    A primary key keeps the order in which it was declared, and so do the names of its rows. Only
+    that database's table and key definitions are collected, as the plans are built from them.
     """
     own = catalog.where(F.col("db_name") == db_name)
+    as_primary = F.filter("key_uses", lambda use: use["constraint_type"] == "PRIMARY KEY")
+    position = F.struct(F.array_min(as_primary["key_position"]), "ordinal_position")
+    in_key_order = own.withColumn("ordinal_position", position)
     definitions, keys = run_together(
-        catalog.sparkSession, base_tables(own).collect, foreign_keys(own).collect
+        catalog.sparkSession, base_tables(in_key_order).collect, foreign_keys(own).collect
     )
     columns = {row.table_name: row.identity_columns + row.other_columns for row in definitions}
     usable = {name: [] for name in columns}

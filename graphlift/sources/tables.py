@@ -1,11 +1,23 @@
 """Tables held as Parquet files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from graphlift.storage.outputs import resolve
 
 # A session setting: the number of tasks over which jobs that do much work per row spread a table.
 SPREAD_SETTING = "spark.graphlift.spreadTasks"
+# In a folder of tables, the one that describes the others.
+CATALOG_TABLE = "db_catalog"
+
+# What would hide a folder from Spark, be read as a pattern or lead to another folder.
+_UNSAFE_IN_NAME = re.compile(r"\A[._]|[%/\\:=*?\[\]{}\x00-\x1F]")
+
+
+def table_file(table_name: str) -> str:
+    """What a table's Parquet file or folder is called within a folder of tables."""
+    return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", table_name) + ".parquet"
 
 
 def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
