@@ -6,18 +6,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphlift.functions.charsets import CHARSETS
-from graphlift.model import Database
+from graphlift.functions.dump_values import ALL_NUMBERS, MONEY_NUMBERS, STRICT_NUMBERS
+from graphlift.functions.sql_functions import register_functions
+from graphlift.model import Database, Table
 from graphlift.operators.catalog import open_database
+from graphlift.operators.frames import local_table
 from graphlift.operators.triples import TRIPLE
-from graphlift.plans import dumps, export, graphs, publication, rdf_files, store
+from graphlift.operators.unique_keys import discover_keys
+from graphlift.plans import dumps, export, graphs, publication, rdf_files, restore, store
 from graphlift.session import build_session
 from graphlift.sources.compact import CompactGraph
 from graphlift.sources.dumps import from_folder
 from graphlift.sources.jdbc import JdbcSource, LiveDatabase
 from graphlift.sources.pieces import read_lines
 from graphlift.sources.quad_store import QuadStore
-from graphlift.sources.tables import SPREAD_SETTING, read_parquet
+from graphlift.sources.tables import CATALOG_TABLE, SPREAD_SETTING, read_parquet, table_file
 from graphlift.storage.outputs import publish
 from graphlift.vocabulary import DEFAULT_BASE, INSTANCE_GRAPH, common_namespaces
 
@@ -36,7 +39,7 @@ def _source(spark: SparkSession, args: Arguments) -> tuple[Database, DataFrame]:
         return live.snapshot(), live.catalog
 
     def read_table(name: str) -> DataFrame:
-        return read_parquet(spark, f"{args.tables}/{name}.parquet", spread=True)
+        return read_parquet(spark, f"{args.tables}/{table_file(name)}", spread=True)
 
     catalog = read_table(args.catalog)
     return open_database(catalog, args.db, read_table), catalog
@@ -54,6 +57,11 @@ def _graph_outputs(args: Arguments) -> export.GraphOutputs:
     return export.GraphOutputs(*args.outputs)
 
 
+def _write(rows: DataFrame, output: str) -> None:
+    with publish(rows.sparkSession, output) as run:
+        rows.write.parquet(run)
+
+
 def _export_turtle(spark: SparkSession, args: Arguments) -> None:
     """Write a database's ontology, instance graph and provenance as Turtle."""
     outputs, source = _graph_outputs(args), _source(spark, args)
@@ -73,7 +81,30 @@ def _export_ntriples(spark: SparkSession, args: Arguments) -> None:
 def _publish_dumps(spark: SparkSession, args: Arguments) -> None:
     """Publish the database in a folder of SQL Server dumps as Turtle and as compact graphs."""
     outputs, source = _graph_outputs(args), from_folder(spark, args.input, args.charset)
-    publication.publish_dumps(source, args.db, outputs, args.chunk_size, args.sparse, args.base)
+    layout = args.chunk_size, args.sparse, args.base
+    publication.publish_dumps(source, args.db, outputs, *layout, args.rules or MONEY_NUMBERS)
+
+
+def _restore_dumps(spark: SparkSession, args: Arguments) -> None:
+    """Restore the database in a folder of SQL Server dumps as typed Parquet tables."""
+    source, rules = from_folder(spark, args.input, args.charset), args.rules or STRICT_NUMBERS
+    restore.restore_dumps(source, args.db, args.output, rules).groupBy("status").count().show()
+
+
+def _recover_catalog(spark: SparkSession, args: Arguments) -> None:
+    """Write the catalog of columns and keys that a folder of SQL Server dumps defines."""
+    dumps.recover_catalog(from_folder(spark, args.input, args.charset), args.db, args.output)
+
+
+def _split_scripts(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a folder of SQL scripts as whole statements without comments."""
+    dumps.split(from_folder(spark, args.input, args.charset), args.output)
+
+
+def _discover_keys(spark: SparkSession, args: Arguments) -> None:
+    """Write the minimal column sets that identify the rows of some Parquet tables."""
+    tables = tuple(Table(path, read_parquet(spark, path)) for path in args.tables)
+    _write(discover_keys(Database("files", tables), args.max_size), args.output)
 
 
 def _convert_dumps(spark: SparkSession, args: Arguments) -> None:
@@ -112,9 +143,14 @@ def _index_graphs(spark: SparkSession, args: Arguments) -> None:
 
 def _describe_members(spark: SparkSession, args: Arguments) -> None:
     """Write all that indexed graphs say about each entity of a class to a Parquet table."""
-    described = graphs.describe_members(CompactGraph.open(spark, args.graphs), args.class_iri)
-    with publish(spark, args.output) as run:
-        described.write.parquet(run)
+    stored = CompactGraph.open(spark, args.graphs)
+    _write(graphs.describe_members(stored, args.class_iri), args.output)
+
+
+def _look_up(spark: SparkSession, args: Arguments) -> None:
+    """Write the triples of indexed graphs that leave or reach some entities to a Parquet table."""
+    entities = local_table(spark, zip(args.entities), "entity string")
+    _write(graphs.look_up(CompactGraph.open(spark, args.graphs), entities), args.output)
 
 
 def _rebuild_mapped(spark: SparkSession, args: Arguments) -> None:
@@ -146,24 +182,43 @@ def _compact_log(spark: SparkSession, args: Arguments) -> None:
     store.compact_log(QuadStore(spark, args.store), args.horizon)
 
 
+def _index_dictionary(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the quad store's dictionary into few sorted files with Bloom filters."""
+    store.index_dictionary(QuadStore(spark, args.store))
+
+
+def _query_store(spark: SparkSession, args: Arguments) -> None:
+    """Write the result of a SQL query on the quad store's views and the term functions."""
+    QuadStore(spark, args.store).create_views()
+    register_functions(spark, _namespaces(args))
+    _write(spark.sql(args.sql), args.output)
+
+
 def _export_nquads(spark: SparkSession, args: Arguments) -> None:
     """Write the present state of the quad store as N-Quads."""
     store.export_nquads(QuadStore(spark, args.store), args.output, _namespaces(args))
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    parsers = tuple(argparse.ArgumentParser(add_help=False) for _ in range(5))
-    source, base, sparse, charset, prefixes = parsers
+    parsers = tuple(argparse.ArgumentParser(add_help=False) for _ in range(6))
+    source, base, sparse, charset, prefixes, numbers = parsers
     source.add_argument("--db", required=True, help="name of the database")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="folder with a <table>.parquet per table")
     origin.add_argument("--jdbc-url", help=f"a running database; password in ${PASSWORD_VARIABLE}")
-    source.add_argument("--catalog", default="db_catalog", help="the table that holds the catalog")
+    source.add_argument("--catalog", default=CATALOG_TABLE, help="the table that holds the catalog")
     source.add_argument("--user", help="user of the running database")
     base.add_argument("--base", default=DEFAULT_BASE, help="start of all minted IRIs")
     prefixes.add_argument("--prefix", nargs=2, action="append", default=[], metavar=("NAME", "IRI"))
     sparse.add_argument("--sparse", action="store_true", help="skip zero, false and empty cells")
-    charset.add_argument("--charset", choices=CHARSETS, help="use this instead of detecting it")
+    charset.add_argument("--charset", help="UTF-8, UTF-16LE or BE, or a code page; else detected")
+    numbers.add_argument(
+        "--all-numbers",
+        dest="rules",
+        action="store_const",
+        const=ALL_NUMBERS,
+        help="take floats, money and decimals of any scale as numbers",
+    )
     return parsers
 
 
@@ -181,17 +236,25 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(positional)
         return own.add_argument
 
-    source, base, sparse, charset, prefixes = _shared_options()
+    source, base, sparse, charset, prefixes, numbers = _shared_options()
     argument = command(_export_turtle, options=[source, base, sparse])
     argument("outputs", nargs="+", help=_OUTPUTS_HELP)
     argument("--chunk-size", type=int, help="write numbered files of at most so many triples")
     argument("--fragment", type=int, help="start from so many rows per table")
     command(_export_ntriples, "output", options=[source, base, sparse])
+    argument = command(_discover_keys, "output")
+    argument("tables", nargs="+", help="paths of Parquet tables")
+    argument("--max-size", type=int, help="leave out keys of more columns")
 
-    argument = command(_publish_dumps, "input", options=[base, sparse, charset])
+    argument = command(_publish_dumps, "input", options=[base, sparse, charset, numbers])
     argument("outputs", nargs="+", help=_OUTPUTS_HELP)
     argument("--db", required=True, help="name of the database")
     argument("--chunk-size", type=int, default=1_000_000, help="most triples in a Turtle file")
+    argument = command(_restore_dumps, "input", "output", options=[charset, numbers])
+    argument("--db", required=True, help="name of the database")
+    argument = command(_recover_catalog, "input", "output", options=[charset])
+    argument("--db", required=True, help="name of the database")
+    command(_split_scripts, "input", "output", options=[charset])
     argument = command(_convert_dumps, "input", "output", "schema_name", options=[charset])
     argument("--light", action="store_true", help="use only the rules for data-only dumps")
     command(_transcode, "input", "output", options=[charset])
@@ -202,6 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_convert_chunks, "input", "archive", "output", "base_name")
     command(_index_graphs, "input", "output")
     command(_describe_members, "graphs", "class_iri", "output")
+    command(_look_up, "graphs", "output")("entities", nargs="+", help="IRIs as they are stored")
     command(_rebuild_mapped, "input", "axioms", "output", options=[prefixes])
 
     argument = command(_sync_store, "store", options=[source, sparse])
@@ -211,6 +275,8 @@ def build_parser() -> argparse.ArgumentParser:
     argument("version", type=int)
     argument = command(_compact_log, "store")
     argument("horizon", type=int)
+    command(_index_dictionary, "store")
+    command(_query_store, "store", "sql", "output", options=[prefixes])
     command(_export_nquads, "store", "output", options=[prefixes])
     return parser
 

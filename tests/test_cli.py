@@ -85,6 +85,9 @@ def test_indexed_graphs_describe_the_members_of_a_class(spark, tmp_path):
     run("describe-members", tmp_path / "indexed", "T", tmp_path / "out")
     result = read_parquet(spark, f"{tmp_path}/out")
     assert_rows(result, [("a", *row, None, None) for row in described])
+    run("look-up", tmp_path / "indexed", tmp_path / "out", "V")
+    found = read_parquet(spark, f"{tmp_path}/out").select("role", "s", "o")
+    assert_rows(found, [("outgoing", "V", "b"), ("incoming", "U", "V")])
 
 
 def test_a_store_is_loaded_changed_rolled_back_and_exported(spark, tmp_path, source):
@@ -122,3 +125,11 @@ def test_a_graph_is_mapped(spark, tmp_path):
     run("rebuild-mapped", *paths, "--prefix", "x", "urn:x:")
     (written,) = Path(current_run(spark, f"{tmp_path}/out")).glob("mapped/*.ttl")
     assert written.read_text().endswith("@prefix x: <urn:x:> .\nx:b x:new x:a .\n")
+
+
+def test_a_store_is_indexed_and_queried_in_sql(spark, tmp_path, source):
+    run("sync-store", tmp_path / "store", *source)
+    run("index-dictionary", tmp_path / "store")
+    sql = "SELECT DISTINCT iri_term(uri) AS term FROM int_quads JOIN uris ON id = sub"
+    run("query-store", tmp_path / "store", sql, tmp_path / "out", "--prefix", "i", "urn:")
+    assert_rows(read_parquet(spark, f"{tmp_path}/out"), [(f"<urn:employee/id={n}>",) for n in "12"])
