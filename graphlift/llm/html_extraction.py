@@ -1,42 +1,44 @@
 """The main text of web pages, found by their text-to-tag ratios.
 
-Each line of a page gets the ratio of its text to its tags, which is high in an article and low in
-menus. The ratios are smoothed with a Gaussian and split into two clusters, and the lines above the
-threshold between them are content. A region then takes in the rest of the element that holds it,
-so an article keeps its short first and last lines, and the other dense boxes of the same article.
-Link text counts for nothing, and neither does text that the page itself marks as navigation, advert,
-comment or the like.
+Each line's ratio of text to tags is read on two scales. Both are smoothed with a Gaussian and split
+into two clusters, and the thresholds between those select the lines:
+
+- *Purity* is the share of a line that is text and not markup. Where it stays low there is a menu or
+  a row of adverts, which goes wherever it stands. Smoothing bridges a linked line or two.
+- *Density* is the amount of text per tag. Where it stays high there is an article, and a region
+  takes in the lines around. Smoothing sinks a notice that stands alone.
+
+What a page says about its parts, in tags and class names, only weighs the ratios.
 """
 
-from collections import Counter
-from typing import NamedTuple
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
 from graphlift.llm import arrays
+from graphlift.llm.html_layout import PARTS, Layout, lay_out
 from graphlift.llm.html_lines import HEADINGS, Element, Line, read_page
 
 SMOOTHING_LINES = 1.0
 
-_PROSE = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
-# Elements that are a part of an article and never all of it.
-_PARTS = _PROSE | set("caption dd dl dt figure li ol table tbody tfoot th thead tr ul".split())
-_RUNNING_TEXT = _PARTS - HEADINGS
-# A line outside prose with a larger share of link text is a menu entry.
-_MENU_LINK_SHARE = 0.6
-_WEAKEST_STRETCH = 0.25
-# Text right under a title outweighs this much more text elsewhere, such as a long discussion.
-_TITLED_FACTOR = 4
+# Purity is smoothed so many times wider than density.
+_PURITY_WIDTH = 2.5
+# An element counts like so many characters of markup, except for a line's own and one more.
+_CHARS_PER_ELEMENT, _FREE_ELEMENTS = 20, 2
+# Beyond a full paragraph, more text per tag says no more.
+_DENSEST = 400
+# In these elements, a link is part of what is written and no menu entry.
+_WRITTEN = HEADINGS | {"p", "blockquote", "pre", "figcaption", "td", "th"}
 
 
 def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
     """The article of each whole page, with references decoded and white space as single spaces.
 
     ``sigma`` is the width of the smoothing, in lines. Null, and a page without an article, give
-    the empty text. A page that is cut short or ill-formed gives what it has. Of two equally strong
-    regions that nothing ties into one article, the first is taken.
+    the empty text. A page that is cut short or ill-formed gives what it has. Every dense region is
+    kept, so there are no ties. A task needs up to 60 times the size of its longest page in memory.
     """
 
     def extract_block(pages: pa.Array) -> pa.Array:
@@ -49,216 +51,91 @@ def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
 def content_lines(html: str, sigma: float = SMOOTHING_LINES) -> list[str]:
     """The blocks of one page's article, in page order."""
     lines, elements = read_page(html)
-    settings = _settings(lines, elements)
-    places = [settings[line.element] for line in lines]
-    usable = np.array([not (at.furniture or _is_menu(line, at)) for line, at in zip(lines, places)])
-    if not usable.any():
+    if not lines:
+        return []
+    layout = lay_out(lines, elements)
+    tags = np.maximum(layout.tags - _FREE_ELEMENTS, 0)
+    written = np.array([_written_chars(line) for line in lines])
+    purity = layout.weights * written / np.maximum(1, written + _CHARS_PER_ELEMENT * tags)
+    is_text = ~_markup_runs(purity, layout.boxes, _PURITY_WIDTH * sigma)
+    if not is_text.any():
         return []
-    containers = [place.container for place in places]
-    titles = (at for at in np.flatnonzero(usable[:-1]) if lines[at].element.tag == "h1")
-    titled = {containers[at + 1] for at in titles}
-    chars = usable * np.array([max(1, len(line.text) - line.link_chars) for line in lines])
-    is_declared = _declares_article(places, chars, titled)
-    counted = usable & [place.declared or not is_declared for place in places]
-    chars *= counted
-    ratios = chars / np.array([max(1, line.tags) for line in lines])
-    # The root keeps one very long line from pushing all the others into the low cluster.
-    smoothed = counted * smooth(np.sqrt(ratios), sigma)
-    threshold = cluster_threshold(smoothed)
-    dense = smoothed >= threshold
 
-    strength = Counter()
-    for at in np.flatnonzero(dense):
-        strength[containers[at]] += chars[at] * (_TITLED_FACTOR if containers[at] in titled else 1)
-    best = max(strength, key=strength.get)
-    # A slogan between two paragraphs is dense only through them, so it makes no box of the article.
-    is_prose = np.array([line.element.tag in _RUNNING_TEXT for line in lines])
-    leads = counted & [container in titled for container in containers]
-    solid = (dense | leads) & (is_prose | (np.sqrt(ratios) >= threshold))
-    boxes = _other_boxes(best, lines, places, usable, solid, titled)
-    region = _region(best, boxes, lines, elements, containers)
-    if not is_declared and region[-1] - region[0] == len(lines) - 1:
-        # No element sets the article apart from the rest of the page, so the menus have to.
-        region = _between_furniture(dense * chars, usable)
-    return [lines[at].text for at in region if usable[at]]
+    chars = is_text * np.array([max(1, len(line.text) - line.link_chars) for line in lines])
+    density = layout.weights * np.sqrt(np.minimum(chars / (1 + tags / 4), _DENSEST))
+    smoothed = smooth(density, layout.boxes, sigma)
+    dense = is_text & (smoothed >= cluster_threshold(smoothed, chars))
+    chosen = is_text & _regions(lines, layout, dense, is_text)
+    return [lines[at].text for at in np.flatnonzero(chosen)]
 
 
-def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
-    """The values averaged with their neighbours under a Gaussian; beyond the ends are zeros."""
-    radius = int(np.ceil(3 * sigma))
-    kernel = np.exp(-0.5 * np.square(np.arange(-radius, radius + 1) / sigma))
-    return np.convolve(values, kernel / kernel.sum())[radius : radius + len(values)]
+def smooth(values: np.ndarray, boxes: np.ndarray, sigma: float) -> np.ndarray:
+    """The values averaged with their neighbours under a Gaussian; other boxes count as zeros."""
+    offsets, kernel = _gaussian(sigma)
+    around = np.arange(len(values))[:, None] + offsets
+    within = around.clip(0, len(values) - 1)
+    return (values[within] * ((around == within) & (boxes[within] == boxes[:, None]))) @ kernel
 
 
-def cluster_threshold(values: np.ndarray) -> float:
-    """The boundary that 2-means finds when the low centre is held at zero, for pure markup."""
-    threshold, previous = values.mean() / 2, -1.0
+def cluster_threshold(values: np.ndarray, masses: np.ndarray) -> float:
+    """The boundary that weighted 2-means finds when the low centre is held at zero, for markup."""
+    threshold, previous = 0.0, -1.0
     while threshold > previous:
-        threshold, previous = values[values >= threshold].mean() / 2, threshold
+        high = masses * (values >= threshold)
+        threshold, previous = values @ high / high.sum() / 2, threshold
     return threshold
 
 
-class _Setting(NamedTuple):
-    """What an element's ancestors make of the lines in it."""
-
-    container: Element
-    furniture: bool = False
-    declared: bool = False
-    in_article_header: bool = False
-
-
-def _settings(lines: list[Line], elements: list[Element]) -> dict[Element, _Setting]:
-    wrappers = _wrappers(lines, elements)
-    settings = {elements[0]: _Setting(elements[0])}
-    for element in elements[1:]:
-        outer, tag = settings[element.parent], element.tag
-        in_article = outer.container.tag == "article"
-        # An article within an article is a comment on it.
-        marked = element not in wrappers and (element.furniture or in_article and tag == "article")
-        is_part = tag in _PARTS or (tag == "td" and element.stop - element.start < 2)
-        is_title = outer.in_article_header and tag in HEADINGS
-        of_article = (outer.declared or element.of_article) and not outer.furniture
-        opens_header = tag == "header" and of_article
-        settings[element] = _Setting(
-            container=outer.container if in_article or is_part else element,
-            furniture=marked or (outer.furniture and not is_title),
-            declared=outer.declared or tag in ("article", "main"),
-            in_article_header=opens_header or (outer.in_article_header and not marked),
-        )
-    return settings
-
-
-def _wrappers(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """Elements around the article, whatever they are called: a form may hold a whole page."""
-    reach = arrays.bounds_of([len(line.text) - line.link_chars for line in lines]).tolist()
-    around_main, around_title = set(), set()
-    if not any(element.tag == "h1" for element in elements):
-        around_title.add(next((element for element in elements if element.tag == "article"), None))
-    for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
-        if element.tag == "h1" or element in around_title:
-            around_title.add(element.parent)
-    return around_main | {
-        element
-        for element in around_title - {None}
-        if element.tag != "header" and 2 * (reach[element.stop] - reach[element.start]) > reach[-1]
-    }
-
-
-def _declares_article(places: list[_Setting], chars: np.ndarray, titled: set[Element]) -> bool:
-    """Whether the main text is in an ``article`` or ``main`` element.
-
-    Teasers and comments are called articles too, so a longer text under the title overrules them.
-    """
-    inside, outside = Counter(), Counter()
-    for at in np.flatnonzero(chars):
-        (inside if places[at].declared else outside)[places[at].container] += chars[at]
-    under_title = max((outside[container] for container in titled), default=0)
-    return not titled.isdisjoint(inside) or max(inside.values(), default=0) > under_title
-
-
-def _is_menu(line: Line, place: _Setting) -> bool:
-    tag = line.element.tag
-    is_content = tag in _PROSE or (tag in ("td", "th") and place.container.tag == "article")
-    return line.link_chars > _MENU_LINK_SHARE * len(line.text) and not is_content
-
-
-def _holds(outer: Element, inner: Element) -> bool:
-    return outer.start <= inner.start and inner.stop <= outer.stop
-
-
-def _surroundings(best: Element, usable: np.ndarray) -> Element:
-    """The ``main`` element around a box, or else the nearest element that has more text."""
-    around = [best]
-    while around[-1].tag != "main" and around[-1].parent:
-        around.append(around[-1].parent)
-    if around[-1].tag == "main":
-        return around[-1]
-    reach = [0, *np.cumsum(usable).tolist()]
-    own = reach[best.stop] - reach[best.start]
-    return next((each for each in around if reach[each.stop] - reach[each.start] > own), around[-1])
-
-
-def _other_boxes(
-    best: Element,
-    lines: list[Line],
-    places: list[_Setting],
-    usable: np.ndarray,
-    solid: np.ndarray,
-    titled: set[Element],
-) -> list[Element]:
-    """The elements around the strongest box that hold ``solid`` lines of the same article."""
-    scope = _surroundings(best, usable)
-    has_title = any(line.element.tag == "h1" for line in lines[best.start : best.stop])
-    if best.tag == "article" and (has_title or scope.tag != "main"):
-        return []
-    inside = range(scope.start, scope.stop)
-    is_menu = ~usable & [not place.furniture for place in places]
-    # Comments and teasers come in series, each an article or opened by a link.
-    entries = {places[at].container for at in inside}
-    entries = {box for box in entries if box.tag == "article" or is_menu[box.start]}
-    series = Counter((box.parent, box.tag, box.classes) for box in entries)
-
-    found = Counter()
-    for at in inside:
-        box = places[at].container
-        is_entry = box in entries and series[box.parent, box.tag, box.classes] > 1
-        if solid[at] and not is_entry and not best.start <= at < best.stop:
-            found[lines[at].element if _holds(box, best) else box] += 1
-    if scope.tag == "main" or len(inside) < len(lines):
-        return list(found)
-
-    # Sharing the page is no tie: a box must go on from the title or the text, with no menu between.
-    menus = np.cumsum(is_menu)
-
-    def goes_on(box: Element) -> bool:
-        is_akin = best in titled or (box.tag, box.classes) == (best.tag, best.classes)
-        is_sequel = is_akin and found[box] > 1 and lines[box.start].element.tag not in HEADINGS
-        first, second = sorted((box, best), key=lambda each: each.start)
-        return (box in titled or is_sequel) and menus[first.stop - 1] == menus[second.start]
-
-    return [box for box in found if not _holds(box, best) and goes_on(box)]
-
-
-def _region(
-    best: Element,
-    boxes: list[Element],
-    lines: list[Line],
-    elements: list[Element],
-    containers: list[Element],
-) -> list[int]:
-    """The lines of an element, its siblings of the same kind and other boxes, with prose nearby."""
-    is_paragraph = best.stop - best.start == 1 and lines[best.start].element is best
-    parts = [best]
-    if best.classes or best.tag == "section" or is_paragraph:
-        kind = best.parent, best.tag, best.classes
-        parts = [each for each in elements if (each.parent, each.tag, each.classes) == kind]
-
-    def adjoins(at: int) -> bool:
-        is_page = containers[at].stop - containers[at].start == len(lines)
-        return containers[at] is best.parent and not is_page and lines[at].element.tag in _PROSE
-
-    def leads_in(at: int) -> bool:
-        return at not in chosen and (lines[at].element.tag in HEADINGS or adjoins(at))
-
-    chosen: set[int] = set()
-    for part in sorted({*parts, *boxes}, key=lambda each: (each.start, -each.stop)):
-        if part.start in chosen and part.stop - 1 in chosen:
-            continue
-        start, stop = part.start, part.stop
-        if part.tag != "article" and start < stop:
-            while start and leads_in(start - 1):
-                start -= 1
-            while stop < len(lines) and adjoins(stop) and lines[stop].element.tag not in HEADINGS:
-                stop += 1
-        chosen.update(range(start, stop))
-    return sorted(chosen)
-
-
-def _between_furniture(dense_chars: np.ndarray, usable: np.ndarray) -> range:
-    """From the first to the last stretch of usable lines that is not much weaker than the best."""
-    stretch = np.cumsum(~usable)
-    strengths = np.bincount(stretch, dense_chars)
-    strong = np.flatnonzero(strengths[stretch] >= _WEAKEST_STRETCH * strengths.max())
-    return range(strong[0], strong[-1] + 1)
+def _gaussian(sigma: float) -> tuple[np.ndarray, np.ndarray]:
+    offsets = np.arange(-ceil(3 * sigma), ceil(3 * sigma) + 1)
+    kernel = np.exp(-0.5 * np.square(offsets / sigma))
+    return offsets, kernel / kernel.sum()
+
+
+def _written_chars(line: Line) -> int:
+    element = line.element
+    is_written = element.tag in _WRITTEN and element.stop - element.start == 1
+    return len(line.text) if is_written else max(0, len(line.text) - line.link_chars)
+
+
+def _markup_runs(purity: np.ndarray, boxes: np.ndarray, sigma: float) -> np.ndarray:
+    """The runs of impure lines that smoothing does not bridge, each up to its very ends."""
+    smoothed = smooth(purity, boxes, sigma) / smooth(np.ones(len(purity)), boxes, sigma)
+    # Pure text anchors the high cluster, so that a page of nothing but markup has none.
+    masses = np.append(np.ones(len(purity)), len(purity))
+    threshold = cluster_threshold(np.append(smoothed, 1), masses)
+    impure = purity < threshold
+    runs = np.cumsum(~impure | (np.diff(boxes, prepend=-1) != 0))
+    return impure & (np.bincount(runs, impure & (smoothed < threshold)) > 0)[runs]
+
+
+def _regions(
+    lines: list[Line], layout: Layout, dense: np.ndarray, is_text: np.ndarray
+) -> np.ndarray:
+    """The dense lines with the rest of their boxes, and the prose that ties those to the title."""
+    if not dense.any():
+        return dense
+    stretches = np.cumsum(~is_text | (np.diff(layout.boxes, prepend=-1) != 0))
+    chosen = (np.bincount(stretches, dense) > 0)[stretches] & is_text
+    is_prose = np.array([line.element.tag in PARTS for line in lines])
+    for box in map(layout.elements.__getitem__, np.unique(layout.boxes[dense])):
+        # Where no element sets a region apart from the page, it ends at the nearest markup.
+        chosen[box.start : box.stop] |= not layout.spans_page(box)
+
+    first, last = np.flatnonzero(chosen)[[0, -1]]
+    titles = [at for at in np.flatnonzero(is_text[: last + 1]) if lines[at].element.tag == "h1"]
+    if titles and not chosen[titles].any():
+        first = min(first, titles[-1])
+    around = _holder(lines[first].element, last)
+    reach = slice(first, last) if layout.spans_page(around) else slice(around.start, around.stop)
+    chosen[reach] |= is_prose[reach]
+    for at in reversed(range(last)):
+        chosen[at] |= chosen[at + 1] and is_text[at] and lines[at].element.tag in HEADINGS
+    return chosen
+
+
+def _holder(element: Element, line: int) -> Element:
+    """The element, or its nearest ancestor, that goes on as far as a later line."""
+    while element.stop <= line:
+        element = element.parent
+    return element

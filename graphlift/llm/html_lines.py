@@ -12,6 +12,8 @@ _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q
     ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
+# Elements that hold blocks.
+_BOXES = frozenset(("", "article", "body", "div", "main", "section"))
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
@@ -28,15 +30,26 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Tags, and words in a class, id or role, by which pages mark what surrounds their article.
+# The weights of text that a page marks as surrounding its article, and of text that it may mean so.
+MARKED, DOUBTFUL = 0.1, 0.7
+# The tags, and the words in a class, id or role, by which it does so.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
-    footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments complementary
+    contentinfo cookie footer gdpr masthead menubar nav navbar navigation newsletter pager
+    pagination popup promo replies sidebar signup sponsored subscribe toolbar topbar""".split()
 )
+# Words that can name a subject as well. They are certain only in a class of these and the next.
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising alert banner consent cookies copyright dialog foot menu modal notice related
+    reply search share sharing side social sponsor widget""".split()
+)
+_LAYOUT_WORDS = _AMBIGUOUS_WORDS | frozenset(
+    """area articles bar block bottom box button buttons container form icons left links list main
+    posts right site stories tools top wrap wrapper""".split()
+)
+# So many characters of a link are taken for its label. Those of a longer one are text.
+_LABEL_CHARS = 40
 # Words that make a header that of the article, not of the site.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Headings that open a box of reader comments or of links to other pages.
@@ -57,12 +70,16 @@ _UNFINISHED_MARKUP = re.compile(r"<!--.*|<[A-Za-z/!?][^>]*>?", re.DOTALL)
 
 @dataclass(eq=False)
 class Element:
-    """An element, which holds the page's lines from ``start`` to before ``stop``."""
+    """An element, which holds the page's lines from ``start`` to before ``stop``.
+
+    ``anchor`` has the words of its id, if only they have lowered its ``weight``.
+    """
 
     tag: str
     parent: "Element | None" = None
     classes: str = ""
-    furniture: bool = False
+    weight: float = 1.0
+    anchor: frozenset[str] = frozenset()
     unread: bool = False
     of_article: bool = False
     start: int = 0
@@ -70,12 +87,13 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block of text, how much of it is link text, and the tags since the line before."""
+    """A block of text, how much of it labels links, its inline ``tags``, and if all is linked."""
 
     text: str
     link_chars: int
     tags: int
     element: Element
+    is_link: bool
 
 
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
@@ -98,30 +116,31 @@ class _PageReader(HTMLParser):
         self._open = [("", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._tags = self._link_chars = 0
-        self._in_link = False
+        self._tags = self._link_chars = self._label_left = 0
+        self._in_link = self._has_unlinked = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         element = _describe(tag, dict(attrs))
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
+            self._label_left = _LABEL_CHARS
         if self._breaks_line(tag):
             self._end_line()
             while self._open[-1][0] in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close_element()
-        self._tags += 1
         parent = self._open[-1][1]
-        # In a code listing, a class such as "comment" only gives a colour.
-        is_skipped = element.furniture and tag in _INLINE and not self._open_counts["pre"]
-        element.unread |= parent.unread or is_skipped
-        if tag not in _VOID and (tag not in _INLINE or element.unread):
+        element.unread |= parent.unread
+        # In a code listing, tags only give colours.
+        self._tags += tag in _INLINE and not element.unread and not self._open_counts["pre"]
+        # A marked element that stands between blocks, and not in a sentence, is a block as well.
+        is_apart = element.weight == MARKED and parent.tag in _BOXES and not self._pieces
+        if tag not in _VOID and (tag not in _INLINE or element.unread or is_apart):
             element.parent, element.start = parent, len(self.lines)
             self.elements.append(element)
             self._open.append((tag, element))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
         if tag == "a" or tag not in _INLINE:
             self._in_link = False
         if self._open_counts[tag]:
@@ -131,10 +150,14 @@ class _PageReader(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][1].unread:
-            self._pieces.append(data)
-            if self._in_link:
-                self._link_chars += len(" ".join(data.split()))
+        if self._open[-1][1].unread or (not self._pieces and data.isspace()):
+            return
+        self._pieces.append(data)
+        if self._in_link:
+            label = min(self._label_left, len(" ".join(data.split())))
+            self._link_chars, self._label_left = self._link_chars + label, self._label_left - label
+        else:
+            self._has_unlinked |= not data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the inherited method fails on an unknown keyword."""
@@ -164,23 +187,43 @@ class _PageReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder = next(element for _, element in reversed(self._open) if not element.unread)
-            if holder.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(text):
-                box = holder.parent
-                box.furniture |= box.tag in ("div", "section") and box.start == len(self.lines)
-            self.lines.append(Line(text, self._link_chars, self._tags, holder))
-            self._tags = 0
-        self._pieces, self._link_chars = [], 0
+            if holder.tag in HEADINGS and holder.parent.start == len(self.lines):
+                _weigh_by_heading(holder, text)
+            is_link = not self._has_unlinked
+            self.lines.append(Line(text, self._link_chars, self._tags, holder, is_link))
+        self._pieces, self._link_chars, self._tags, self._has_unlinked = [], 0, 0, False
+
+
+def _weigh_by_heading(heading: Element, text: str) -> None:
+    """A heading can mark the box that it opens. An id that merely repeats it marks nothing."""
+    box = heading.parent
+    if _FURNITURE_HEADING.fullmatch(text):
+        box.weight = MARKED if box.tag in ("div", "section") else box.weight
+    elif box.anchor and box.anchor <= _words_in(text):
+        box.weight = 1.0
+
+
+def _words_in(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORDS.findall(_MODIFIERS.sub("", name))))
+
+
+def _weight_of(name: str, is_class: bool) -> float:
+    words = _words_in(name)
+    if words & _FURNITURE_WORDS:
+        return MARKED
+    if words & _AMBIGUOUS_WORDS:
+        return MARKED if is_class and words <= _LAYOUT_WORDS else DOUBTFUL
+    return 1.0
 
 
 def _describe(tag: str, attributes: dict[str, str | None]) -> Element:
     """An element under the tag that its role implies, with what its attributes say about it."""
     if not attributes:
-        return Element(tag, furniture=tag in _FURNITURE_TAGS, unread=tag in _UNREAD)
+        return Element(tag, weight=MARKED if tag in _FURNITURE_TAGS else 1.0, unread=tag in _UNREAD)
     classes, name, role, style = (
         attributes.get(key) or "" for key in ("class", "id", "role", "style")
     )
-    names = _MODIFIERS.sub("", f"{classes} {name} {role}")
-    words = {word.lower() for word in _NAME_WORDS.findall(names)}
+    words = _words_in(f"{classes} {name}")
     unread = tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(style))
     if role in ("main", "article"):
         tag = role
@@ -188,6 +231,11 @@ def _describe(tag: str, attributes: dict[str, str | None]) -> Element:
         tag = "main"
     elif "header" in words and tag == "div":
         tag = "header"
-    named = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
-    of_article = not words.isdisjoint(_ARTICLE_WORDS)
-    return Element(tag, None, classes, tag in _FURNITURE_TAGS or named, unread, of_article)
+    element = Element(tag, None, classes, unread=unread, of_article=bool(words & _ARTICLE_WORDS))
+    if tag in _FURNITURE_TAGS:
+        element.weight = MARKED
+    elif tag not in ("html", "body", "main"):
+        by_class = min(_weight_of(each, True) for each in (role, *classes.split()))
+        element.weight = by_class if tag in HEADINGS else min(by_class, _weight_of(name, False))
+        element.anchor = _words_in(name) if element.weight < by_class == 1 else frozenset()
+    return element
