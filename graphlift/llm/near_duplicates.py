@@ -5,7 +5,8 @@
 3. Each class is compared with the head of its buckets, which connects even a huge group of near
    copies in linear time.
 4. Whatever a bucket still holds of different components is compared in tiles of bounded size. No
-   candidate is skipped, and no pair is shuffled.
+   link is skipped, and no pair is shuffled. A crowded bucket is first thinned out by an exact
+   filter; see :mod:`graphlift.llm.crowds`.
 
 In both comparisons the odd sketches sort out the candidates, and only those that pass have their
 full sets rebuilt and confirmed. The corpus is read twice: for the sketches, and for the texts of
@@ -20,18 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.concurrency import run_together
-from graphlift.llm import arrays, tiles
+from graphlift.llm import arrays, crowds, tiles
 from graphlift.llm.frames import lookup_table
 from graphlift.llm.odd_sketches import Sketching
 from graphlift.operators.frames import join_skewed
 from graphlift.operators.paths import connected_components
 from graphlift.session import configure
-from graphlift.storage.scratch import materialize
+from graphlift.storage.scratch import ScratchTable, materialize
 
 SLICE_DOCS = 256
 
 # A document counts for one of a slice's places per this many shingles.
 _PLACE_SHINGLES = 1024
+# A bucket is crowded if it has more slices than this outside its largest component.
+_CROWD_SLICES = 2
 _DESCRIPTION = (
     "struct<n_shingles: bigint, digest: binary, bands: array<bigint>, sketch: array<bigint>>"
 )
@@ -45,7 +48,8 @@ def near_duplicate_groups(
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id``, the least id that links lead
     to, and ``kept``, whether that is its own. A text that is null or has no words is linked with
     nothing. So is a row without an id: it has no component, and is kept. Rows that share an id are
-    one document with the links of all its texts, and each is returned.
+    one document with the links of all its texts, and each is returned. No rows give no rows. A task
+    needs about 30 times the size of its longest text in memory.
     """
     configure(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -63,8 +67,9 @@ def near_duplicate_groups(
     narrowed = (partial(_distinct_rows, rows, involved) for rows in (classes, texts))
     classes, texts = run_together(docs.sparkSession, *narrowed)
     stars = connected_components(_links_to_heads(members, classes, texts, sketching).union(copies))
-    tiled = _tiles(_relabel(members, "doc_id", stars, "component"), classes, slice_docs)
-    merged = connected_components(_links_in_tiles(tiled, texts, sketching))
+    labelled = _relabel(members.drop("head"), "doc_id", stars, "component")
+    mixed = _without_crowds(labelled, classes, texts, sketching, slice_docs)
+    merged = connected_components(_links_in_tiles(_tiles(mixed, classes), texts, sketching))
 
     rows = _relabel(described.select("doc_id", "n_shingles"), "doc_id", stars, "component_id")
     rows = _relabel(rows, "component_id", merged, "component_id")
@@ -144,31 +149,56 @@ def _links_to_heads(
     return confirmed.select(F.col("doc_id").alias("source"), F.col("head").alias("target"))
 
 
-def _tiles(members: DataFrame, classes: DataFrame, slice_docs: int) -> DataFrame:
-    """Deal the members of each bucket with several components out to its tiles.
-
-    The slices of the largest component, the core, are numbered last. They need not meet each other.
+def _without_crowds(
+    members: DataFrame, classes: DataFrame, texts: DataFrame, sketching: Sketching, slice_docs: int
+) -> DataFrame:
+    """The :func:`_mixed_buckets`, with the crowded ones thinned out."""
+    table, is_crowded = ScratchTable(), F.col("outer_slices") > _CROWD_SLICES
+    active = members.withColumn("passive", F.lit(False))
+    mixed = table.save(_mixed_buckets(active, classes, slice_docs), crowd=F.count_if(is_crowded))
+    if not table.metrics["crowd"]:
+        return mixed
+    crowd = mixed.where(is_crowded).select(members.columns)
+    docs = crowd.drop("bucket").distinct()
+    sets = _full_sets(texts, docs.select("doc_id"), sketching).join(docs, "doc_id")
+    thinned = materialize(crowds.thin_out(crowd, sets, sketching.threshold, slice_docs))
+    return mixed.where(~is_crowded).unionByName(_mixed_buckets(thinned, classes, slice_docs))
+
+
+def _mixed_buckets(members: DataFrame, classes: DataFrame, slice_docs: int) -> DataFrame:
+    """The members of each bucket with several parties, and its number of slices.
+
+    A party is a component, or all the passive members. The largest is the bucket's core.
     """
-    members = members.join(classes.select("doc_id", "size"), "doc_id")
+    party = F.when(~F.col("passive"), F.col("component"))
     places = F.sum(F.ceil(F.col("size") / _PLACE_SHINGLES)).alias("places")
     buckets = (
-        members.groupBy("bucket", "component")
+        members.join(classes.select("doc_id", "size"), "doc_id")
+        .groupBy("bucket", party.alias("party"))
         .agg(places)
         .groupBy("bucket")
-        .agg(F.max(F.struct("places", "component")).alias("core"), F.sum("places").alias("places"))
+        .agg(F.max(F.struct("places", "party")).alias("core"), F.sum("places").alias("places"))
         .select(
             "bucket",
-            F.col("core.component").alias("core"),
+            F.col("core.party").alias("core"),
             F.ceil(F.col("core.places") / slice_docs).alias("core_slices"),
             F.ceil((F.col("places") - F.col("core.places")) / slice_docs).alias("outer_slices"),
         )
         .where("outer_slices > 0")
     )
-    in_core, n_outer = F.col("component") == F.col("core"), F.col("outer_slices")
-    draw = F.xxhash64("doc_id")
+    mixed = join_skewed(members, buckets, "bucket")
+    return mixed.withColumn("in_core", party.eqNullSafe(F.col("core"))).drop("core", "passive")
+
+
+def _tiles(mixed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Deal the members of mixed buckets out to their tiles.
+
+    The slices of the core are numbered last. They need not meet each other.
+    """
+    in_core, n_outer, draw = F.col("in_core"), F.col("outer_slices"), F.xxhash64("doc_id")
     own = F.when(in_core, n_outer + F.pmod(draw, "core_slices")).otherwise(F.pmod(draw, n_outer))
     n_met = F.when(in_core, n_outer).otherwise(n_outer + F.col("core_slices"))
-    mixed = join_skewed(members.drop("size"), buckets, "bucket").join(classes, "doc_id")
+    mixed = mixed.join(classes, "doc_id")
     met = mixed.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
     return met.select(
         F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),

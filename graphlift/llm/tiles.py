@@ -94,6 +94,7 @@ def _candidates(
         left = left[per * np.minimum(ours, theirs) >= needed * np.maximum(ours, theirs)]
         flipped = np.bitwise_count((sketch[left] ^ sketch[left + gap]).view(np.uint64))
         left = left[flipped.sum(axis=1) <= max_distance]
-        # A pair that shares several bands is taken up in the first of them only.
-        left = left[(tags[left] == tags[left + gap]).argmax(axis=1) == band[left]]
+        # Of the bands that a pair shares only the first takes it up. A shingle's bucket has none.
+        first_shared = (tags[left] == tags[left + gap]).argmax(axis=1)
+        left = left[(first_shared == band[left]) | (band[left] < 0)]
         yield left, left + gap

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from graphlift.llm import queries, queries_sql
+from graphlift.llm import near_duplicates, queries, queries_sql
 from graphlift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from graphlift.llm.odd_sketches import Sketching
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, spaced_words
@@ -49,6 +49,22 @@ def test_crowds_around_the_threshold_and_chains_are_grouped_exactly(spark, size,
     assert_rows(groups, exact_groups(texts, size))
 
 
+def test_twice_the_texts_of_one_template_fill_twice_the_tiles(spark, monkeypatch):
+    def counting(tiled, *arguments):
+        shuffled.append(tiled.count())
+        return links_in_tiles(tiled, *arguments)
+
+    shuffled, links_in_tiles = [], near_duplicates._links_in_tiles
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counting)
+    for count in (400, 800):
+        # Every other text has a near copy, which only the end of both sets apart from the crowd.
+        ends = [prose(100 + n // 3 * 2 + (n % 3 > 0), 12) + [f"end{n}"] for n in range(count)]
+        texts = [" ".join(prose(4, 70) + end) for end in ends]
+        groups = near_duplicate_groups(documents(spark, texts), Sketching(2), slice_docs=8)
+        assert_rows(groups, exact_groups(texts, 2))
+    assert shuffled[1] < 2.3 * shuffled[0] and shuffled[1] < 30 * len(texts)
+
+
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = []
     for pair in range(400):
