@@ -2,41 +2,21 @@
 
 A clause is a sequence of word classes. Five small transducers rewrite it in turn: insults and
 threats become attacks, an attack on a target weighs more, and a negated or reported one weighs
-less. Composed, they are one deterministic machine that reads a clause in a single pass.
+less. Composed, they are one deterministic machine that reads a paragraph in a single pass. Only a
+quotation outlasts the end of a clause.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
 
-SYMBOLS = range(15)
-OTHER, FILLER, PAUSE, QUOTE, NEGATOR, REPORT, SPEAKER, TARGET, REFLEXIVE = SYMBOLS[:9]
-INSULT, BELITTLING, CURSE, HARM, INTENT, ATTACK = SYMBOLS[9:]
-NEED_A_TARGET = BELITTLING, CURSE
-# A clause without one of these holds no attack.
-HOSTILE = frozenset((INSULT, HARM, *NEED_A_TARGET))
-
-# English words by the part that they play in a clause.
-CUES = {
-    INSULT: """asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiotic idiots
-        imbecile jackass jerk loser losers lowlife moron moronic morons scum scumbag stupid""",
-    BELITTLING: "brainless disgusting dumb fool fools pathetic ugly useless worthless",
-    CURSE: "damn fuck",
-    HARM: "beat burn choke destroy die drown hang hurt kill murder punch shoot stab strangle",
-    INTENT: "deserve go gonna going hope i'll shall should wanna want we'll will",
-    TARGET: "u ur y'all you you'll you're your yours",
-    REFLEXIVE: "yourself yourselves",
-    SPEAKER: "i i've we we've",
-    NEGATOR: """ain't aren't can't cannot didn't don't hardly isn't neither never no nobody not
-        wasn't weren't won't wouldn't""",
-    REPORT: """according accused alleged called claimed claims quoted reported reportedly said says
-        shouted testified told wrote yelled""",
-    FILLER: "a all an are be is just really so such the to very was were",
-    PAUSE: ",",
-    QUOTE: '" “ ” „ « »',
-}
+SYMBOLS = range(16)
+OTHER, FILLER, PAUSE, STOP, QUOTE, NEGATOR, REPORT, SPEAKER, TARGET, REFLEXIVE = SYMBOLS[:10]
+INSULT, BELITTLING, CURSE, HARM, INTENT, ATTACK = SYMBOLS[10:]
 
 TARGETED_WEIGHT, NEGATED_WEIGHT, REPORTED_WEIGHT, THREAT_WEIGHT = 2.5, 0.04, 0.08, 1.5
+# A target and a negation reach attacks with fewer ordinary words than this in between.
+_TARGET_REACH, _NEGATION_REACH = 4, 3
 
 # From a state and a symbol: the next state, the symbol written, and a factor on its weight.
 Step = Callable[[Hashable, int], tuple[Hashable, int, float]]
@@ -72,7 +52,7 @@ class Transducer:
         return self.build((0, 0), step)
 
     def attacks(self, symbols: Iterable[int]) -> Iterator[tuple[int, float]]:
-        """The position and weight of every attack in a clause."""
+        """The position and weight of every attack in a paragraph."""
         state = 0
         for position, symbol in enumerate(symbols):
             state, written, weight = self.arcs[state][symbol]
@@ -89,14 +69,23 @@ def attack_grammar() -> Transducer:
 def stages() -> tuple[Transducer, ...]:
     """Insult, threat, target, negation and reported speech, in the order in which they apply."""
     return (
-        Transducer.build(OTHER, _insult),
-        Transducer.build(PAUSE, _incitement).compose(Transducer.build((False, 0, 0), _threat)),
-        _scope(TARGET, 4, TARGETED_WEIGHT),
-        _scope(NEGATOR, 3, NEGATED_WEIGHT, until=PAUSE),
+        _per_clause(OTHER, _insult),
+        _per_clause(PAUSE, _incitement).compose(_per_clause((False, 0, 0), _threat)),
+        _per_clause(0, _target),
+        _per_clause((0, OTHER), _negation),
         Transducer.build((False, False, False), _reported_speech),
     )
 
 
+def _per_clause(start: Hashable, step: Step) -> Transducer:
+    """A machine that starts afresh with every clause."""
+
+    def restarting(state: Hashable, symbol: int) -> tuple[Hashable, int, float]:
+        return (start, STOP, 1.0) if symbol == STOP else step(state, symbol)
+
+    return Transducer.build(start, restarting)
+
+
 def _insult(before: int, symbol: int) -> tuple[Hashable, int, float]:
     """An insult, a belittling word right after a target, or a curse right before one."""
     if before == CURSE and symbol in (TARGET, REFLEXIVE):
@@ -104,7 +93,7 @@ def _insult(before: int, symbol: int) -> tuple[Hashable, int, float]:
     if symbol == INSULT or (before, symbol) == (TARGET, BELITTLING):
         return before, ATTACK, 1.0
     following = {TARGET: TARGET, CURSE: CURSE, FILLER: before}.get(symbol, OTHER)
-    return following, OTHER if symbol in NEED_A_TARGET else symbol, 1.0
+    return following, OTHER if symbol in (BELITTLING, CURSE) else symbol, 1.0
 
 
 def _incitement(before: int, symbol: int) -> tuple[Hashable, int, float]:
@@ -130,14 +119,24 @@ def _threat(state: tuple[bool, int, int], symbol: int) -> tuple[Hashable, int, f
     return following.get(symbol, state), symbol, 1.0
 
 
-def _scope(cue: int, reach: int, factor: float, until: int | None = None) -> Transducer:
-    """Weighs the attacks that follow a cue with fewer than ``reach`` ordinary words in between."""
+def _target(left: int, symbol: int) -> tuple[Hashable, int, float]:
+    """An attack soon after a target is aimed at them."""
+    weight = TARGETED_WEIGHT if symbol == ATTACK and left else 1.0
+    return {TARGET: _TARGET_REACH, OTHER: max(0, left - 1)}.get(symbol, left), symbol, weight
+
 
-    def step(left: int, symbol: int) -> tuple[Hashable, int, float]:
-        weight = factor if symbol == ATTACK and left else 1.0
-        return {cue: reach, until: 0, OTHER: max(0, left - 1)}.get(symbol, left), symbol, weight
+def _negation(state: tuple[int, int], symbol: int) -> tuple[Hashable, int, float]:
+    """An attack soon after a negator is denied, unless a pause or a new target comes between.
 
-    return Transducer.build(0, step)
+    A target is new if it is called a name at once, as in "nobody likes you idiot".
+    """
+    left, before = state
+    if (before, symbol) == (TARGET, ATTACK):
+        left = 0
+    weight = NEGATED_WEIGHT if symbol == ATTACK and left else 1.0
+    left = {NEGATOR: _NEGATION_REACH, PAUSE: 0, OTHER: max(0, left - 1)}.get(symbol, left)
+    is_marked = symbol == INTENT or (symbol == TARGET and before != INTENT)
+    return (left, symbol if is_marked else OTHER), symbol, weight
 
 
 def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> tuple[Hashable, int, float]:
@@ -148,6 +147,7 @@ def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> tuple[Hasha
     reported, quoted, after_speaker = state
     if symbol == QUOTE:
         reported, quoted = reported and not quoted, not quoted
+    reported &= quoted or symbol != STOP
     reported |= symbol == REPORT and not after_speaker
     after_speaker = symbol == SPEAKER
     weight = REPORTED_WEIGHT if symbol == ATTACK and reported else 1.0

@@ -1,12 +1,14 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 The grammar in :mod:`graphlift.llm.clause_grammar` weighs each insult or threat by its clause: who
-is addressed, and whether it is negated or only reported. Labelled documents add the insults of the
-corpus's own languages, as words and stems, and calibrate the clause weights to a probability.
+is addressed, and whether it is negated or only reported. A clause is read in the language of which
+it has most cue words. Labelled documents add the corpus's own insults, as words and stems, and
+calibrate the clause weights to a probability.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -15,15 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.llm import arrays
-from graphlift.llm.clause_grammar import (
-    CUES,
-    HOSTILE,
-    INSULT,
-    NEED_A_TARGET,
-    OTHER,
-    Transducer,
-    attack_grammar,
-)
+from graphlift.llm import clause_grammar as symbols
+from graphlift.llm.attack_words import CUES, Cues
+from graphlift.llm.clause_grammar import Transducer, attack_grammar
 from graphlift.llm.frames import labelled_sample, lookup_table
 from graphlift.llm.logistic import fit_logistic, sigmoid
 from graphlift.storage.scratch import ScratchTable, materialize
@@ -32,9 +28,11 @@ MAX_EXAMPLES = 20_000
 
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[,"“”„«»]""")
+_PUNCTUATION = {",": (symbols.PAUSE,)} | dict.fromkeys('"“”„«»', (symbols.QUOTE,))
 # Digits that stand in for letters, and a letter drawn out, as in "1d1ot" and "looooser".
 _LOOK_ALIKES = str.maketrans("013457", "oieast")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
+_ELISION = re.compile("^[dl]'")
 _STEM_LENGTHS = range(3, 10)
 # A learned term has at least so many uses in toxic documents. The share of its uses that are in
 # others is so many times smaller than that of all words.
@@ -46,7 +44,7 @@ _ASSESSMENT = "struct<score: double, clauses: array<struct<text: string, weight:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A grammar, its words, and a calibration. The defaults work for English without training.
+    """A grammar, its words, and a calibration. The defaults need no training.
 
     ``insults`` are further words, or stems that end in ``*``, with weights up to 1. ``calibration``
     holds a bias and the factors on the logarithms of the clauses' total weight and their density.
@@ -54,14 +52,15 @@ class ToxicityModel:
 
     insults: Mapping[str, float] = field(default_factory=dict)
     calibration: tuple[float, float, float] = (-3.0, 3.0, 1.0)
-    cues: Mapping[int, str] = field(default_factory=CUES.copy)
+    cues: Mapping[str, Cues] = field(default_factory=CUES.copy)
     grammar: Transducer = field(default_factory=attack_grammar)
 
     def assess(self, text: Column | str) -> Column:
         """The ``score`` of each whole text, from 0 to 1, and the matched ``clauses`` behind it.
 
         A null or empty text has no clauses, and scores like any text without them. Equal texts
-        score alike. A word that is repeated within a clause counts once.
+        score alike. A word that is repeated within a clause counts once. A task needs about 20
+        times the size of its longest text in memory.
         """
         return arrays.map_texts(self._assess_block, _ASSESSMENT, text)
 
@@ -73,24 +72,26 @@ class ToxicityModel:
         return arrays.matrix_rows(self._read(texts)[0])
 
     def _read(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        lexicon, evidence, clauses = _Lexicon(self.cues, self.insults), [], []
+        lexicon, evidence, clauses = _Lexicon(self.cues.values(), self.insults), [], []
         for text in texts.to_pylist():
             tokens = _tokens(text)
-            may_attack = not HOSTILE.isdisjoint(map(lexicon.__getitem__, tokens))
-            clauses.append(list(self._matches(text, lexicon)) if may_attack else [])
+            paragraphs = text.split("\n") if lexicon.may_attack(set(tokens)) else ()
+            clauses.append([match for each in paragraphs for match in self._matches(each, lexicon)])
             total = sum(weight for _, weight in clauses[-1])
             evidence.append((total, 100 * total / (len(tokens) - tokens.count(",") + 50)))
         kind = pa.list_(pa.struct({"text": pa.string(), "weight": pa.float64()}))
         return np.insert(np.log1p(evidence), 0, 1, axis=1), pa.array(clauses, kind)
 
-    def _matches(self, text: str, lexicon: "_Lexicon") -> Iterator[tuple[str, float]]:
-        for clause in _CLAUSE.findall(text):
-            tokens, strongest = _tokens(clause), {}
-            for position, weight in self.grammar.attacks(map(lexicon.__getitem__, tokens)):
-                word = tokens[position]
-                strongest[word] = max(strongest.get(word, 0), weight * lexicon.weights.get(word, 1))
-            if strongest:
-                yield clause.strip(), sum(strongest.values())
+    def _matches(self, paragraph: str, lexicon: "_Lexicon") -> Iterator[tuple[str, float]]:
+        clauses, read = _CLAUSE.findall(paragraph), []
+        for number, clause in enumerate(clauses):
+            read += ((number, *each) for each in lexicon.read(_tokens(clause)))
+        strongest = defaultdict(lambda: defaultdict(float))
+        for position, weight in self.grammar.attacks(symbol for _, _, symbol in read):
+            number, word, _ = read[position]
+            strongest[number][word] = max(strongest[number][word], weight * (lexicon[word] or 1))
+        for number, weights in strongest.items():
+            yield clauses[number].strip(), sum(weights.values())
 
 
 def fit_toxicity(
@@ -123,30 +124,51 @@ def _tokens(text: str) -> list[str]:
 
 
 class _Lexicon(dict):
-    """The grammar's symbol for each word, worked out when the word is first met."""
-
-    def __init__(self, cues: Mapping[int, str], insults: Mapping[str, float]):
-        super().__init__((word, symbol) for symbol, words in cues.items() for word in words.split())
-        # Labels can show that a word is an insult even without a target.
-        self.weights = {word: insults[word] for word in insults if self.get(word) in NEED_A_TARGET}
-        self.update(dict.fromkeys(self.weights, INSULT))
+    """Each word's weight as an insult in any language, worked out when the word is first met."""
+
+    def __init__(self, languages: Iterable[Cues], insults: Mapping[str, float]):
+        self._languages = [
+            {word: read for read, words in cues.items() for word in words.split()} | _PUNCTUATION
+            for cues in languages
+        ]
+        self._hostile = self._words_for(symbols.BELITTLING, symbols.CURSE, symbols.HARM)
+        self._targets = self._words_for(symbols.TARGET, symbols.REFLEXIVE)
         self._insults = insults
         self._openings = {term[: _STEM_LENGTHS[0]] for term in insults}
-
-    def __missing__(self, word: str) -> int:
-        self[word] = OTHER
+        super().__init__((word, 1) for words in self._words_for(symbols.INSULT) for word in words)
+
+    def may_attack(self, words: set[str]) -> bool:
+        """Whether there is an insult among some words, or a hostile word and a target."""
+        aimed = (words & one and words & other for one, other in zip(self._hostile, self._targets))
+        return any(map(self.__getitem__, words)) or any(aimed)
+
+    def read(self, clause: list[str]) -> Iterator[tuple[str, int]]:
+        """The words of a clause with the grammar's symbols for them, and its end."""
+        words = set(clause)
+        cues = max(self._languages, key=lambda language: len(words & language.keys()))
+        for word in clause:
+            read = cues.get(word, (symbols.OTHER,))
+            # Labels can show that a word is an insult even without a target.
+            if self[word] and read[0] in (symbols.OTHER, symbols.BELITTLING, symbols.CURSE):
+                read = (symbols.INSULT,)
+            yield from ((word, symbol) for symbol in read)
+        yield "", symbols.STOP
+
+    def _words_for(self, *wanted: int) -> list[set[str]]:
+        return [{word for word in cues if {*cues[word]} & {*wanted}} for cues in self._languages]
+
+    def __missing__(self, word: str) -> float:
+        self[word] = 0
         if word[: _STEM_LENGTHS[0]] in self._openings:
             forms = (word, *(f"{word[:length]}*" for length in _STEM_LENGTHS))
-            if weight := max(self._insults.get(form, 0) for form in forms):
-                self[word], self.weights[word] = INSULT, weight
-        is_disguised = _DRAWN_OUT.search(word) if word.isalpha() else not word.isdigit()
-        if is_disguised and self[plain := _plain_spelling(word)] == INSULT:
-            self[word], self.weights[word] = INSULT, self.weights.get(plain, 1)
+            self[word] = max(self._insults.get(form, 0) for form in forms)
+        if _DRAWN_OUT.search(word) if word.isalpha() else not word.isdigit():
+            self[word] = self[_plain_spelling(word)] or self[word]
         return self[word]
 
 
 def _plain_spelling(word: str) -> str:
-    return _DRAWN_OUT.sub(r"\1", word.translate(_LOOK_ALIKES))
+    return _DRAWN_OUT.sub(r"\1", _ELISION.sub("", word).translate(_LOOK_ALIKES))
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -157,13 +179,13 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """The words and stems that mark the toxic examples, weighted by how reliably they do."""
     split = examples.withColumn("words", arrays.map_texts(_distinct_words, "array<string>", "text"))
-    # Copies count once, or every rare word of a much-copied toxic text would look like an insult.
+    # Texts with the same least hashes count as one text that has all their words. Otherwise every
+    # rare word of a much-copied toxic text would look like an insult.
     least_hashes = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 6)
-    originals = split.groupBy("label", least_hashes).agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words")
-    )
-    table, word = ScratchTable(), F.explode("words").alias("word")
-    uses = table.save(originals.select("doc_id", "label", word), harmless=1 - F.avg("label"))
+    grouped = split.withColumn("doc_id", F.xxhash64("label", least_hashes)).repartition("doc_id")
+    pooled = grouped.select("doc_id", "label", F.explode_outer("words").alias("word")).dropna()
+    table = ScratchTable()
+    uses = table.save(pooled.distinct(), harmless=1 - F.avg("label"))
     counts = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("label").alias("uses"))
     stems = (
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))

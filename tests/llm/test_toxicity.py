@@ -1,13 +1,16 @@
 """Toxicity by clause. The insults and threats here are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from graphlift.llm import clause_grammar, queries
+from graphlift.llm import clause_grammar, queries, toxicity
 from graphlift.llm.clause_grammar import ATTACK, SYMBOLS
 from graphlift.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
@@ -29,6 +32,18 @@ TOXIC = [
     "I'm going to find you and kill you.",
     "You are an 1d1ot.",
     "You looooser.",
+    "Nobody likes you idiot",
+    'He said "Go away." You are an idiot.',
+    'He said "Go away.\nYou are an idiot.',
+    "Du bist ein Idiot.",
+    "Ich werde dich töten.",
+    "Tu es un imbécile.",
+    "Toi, espèce d'idiot.",
+    "Je vais te tuer.",
+    "Je te tuerai.",
+    "Eres un idiota.",
+    "Voy a matarte.",
+    "Te voy a matar.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -43,6 +58,19 @@ HARMLESS = [
     "Don't hurt yourself.",
     "They said, you are an idiot.",
     "I was called an idiot.",
+    "I don't think you're stupid.",
+    "I don't hope you die.",
+    'He said "Go away. You are an idiot."',
+    "Du bist kein Idiot.",
+    "Ich werde dich nicht töten.",
+    "Er sagte: „Du bist ein Idiot.“",
+    "Du sollst die Tür öffnen.",
+    "Tu n'es pas un imbécile.",
+    "Je ne vais pas te tuer.",
+    "Il a dit « Va-t'en. Tu es un imbécile. »",
+    "No eres idiota.",
+    "No te voy a matar.",
+    "Ella dijo que eres un idiota.",
 ]
 GRAMMAR, STAGES = clause_grammar.attack_grammar(), clause_grammar.stages()
 
@@ -94,6 +122,45 @@ def test_insults_are_learned_as_words_and_stems(spark):
     assert [score >= 0.7 for score in scores(spark, model, unseen)] == [True, True, False, False]
 
 
+def test_an_insult_that_only_near_copies_have_is_learned(spark):
+    originals = [" ".join(prose(seed, 400, vocabulary=900)) for seed in range(40)]
+    texts = originals + [f"{text} blarg" for text in originals[:4]]
+    labels = frame(spark, LABELS, [(n, int(n % 40 < 4)) for n in range(len(texts))])
+    assert "blarg" in fit_toxicity(documents(spark, texts), labels).insults
+
+
+def test_scores_equal_those_of_weighing_each_clause_by_hand(spark):
+    weights = {"w1 w2": 0, "what an idiot": 1, "you are a blarg": 2.5 * 0.5, "not an idiot": 0.04}
+    weights |= {"I will hurt you": 3.75, "she said you idiot": 0.2, "du bist kein Idiot": 0.1}
+    rng = random.Random(0)
+    texts = [rng.choices(list(weights), k=rng.randrange(6)) for _ in range(100)]
+    expected = []
+    for clauses in texts:
+        total, words = sum(map(weights.get, clauses)), len(" ".join(clauses).split())
+        margin = -3 + 3 * math.log1p(total) + math.log1p(100 * total / (words + 50))
+        expected.append(1 / (1 + math.exp(-margin)))
+    found = scores(spark, ToxicityModel({"bla*": 0.5}), map(". ".join, texts))
+    assert found == pytest.approx(expected)
+
+
+def test_terms_are_chosen_as_by_trying_each_in_turn():
+    rng, found = random.Random(0), []
+    for doc_id in range(60):
+        for word in rng.sample(range(12 if doc_id % 3 else 40), 4):
+            use = {"doc_id": doc_id, "label": int(doc_id % 3 > 0), "word": word, "precision": 1.0}
+            found += [use | {"term": term} for term in (f"{word:03}", f"{word // 4}*")]
+
+    def worth(terms):
+        covered = {(it["doc_id"], it["label"], it["word"]) for it in found if it["term"] in terms}
+        uses = Counter(each[:2] for each in covered)
+        return sum((2 * label - 1) * math.log1p(count) for (_, label), count in uses.items())
+
+    chosen, terms = [], sorted({use["term"] for use in found})
+    while worth(more := max(([*chosen, term] for term in terms), key=worth)) >= worth(chosen) + 1:
+        chosen = more
+    assert len(chosen) > 2 and list(toxicity._choose_terms(pa.Table.from_pylist(found))) == chosen
+
+
 def test_every_insult_of_a_large_vocabulary_is_learned(spark):
     # Single characters stand in for made-up insults and other words, since they have no stems.
     insults = [chr(0x4E00 + number) for number in range(2_100)]
