@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphlift.llm.frames import lookup_table
+from graphlift.llm.frames import following, lookup_table, run_starts
 from graphlift.storage.scratch import ScratchTable
 
 # Terms that are in at most a tenth of the distinct documents, and in at least one of 20,000.
@@ -28,6 +28,7 @@ BROADCAST_ROWS = 1_000_000
 # Narrow subset n holds about exp(-n / 24) / 24 of the lexicon.
 _NARROW_DECAY = 24
 _TERM_RANGE = float(1 << 63)
+_NO_TERMS = "w0:"
 
 
 def build_lexicon(
@@ -37,9 +38,10 @@ def build_lexicon(
 
     Terms are runs of letters, marks and digits, in lower case. Texts with the same terms count as
     one, so copies do not make their terms common; null is the empty text. A lexicon of up to
-    ``broadcast_rows`` terms is broadcast, and a larger one shuffled.
+    ``broadcast_rows`` terms is broadcast, and a larger one shuffled. No rows give no terms.
     """
-    split = docs.select(_terms("text").alias("words")).withColumn("whole", _set_hash("words"))
+    whole = F.xxhash64(_sorted_hashes("words"))
+    split = docs.select(_terms("text").alias("words")).withColumn("whole", whole)
     table = ScratchTable()
     sets = table.save(split.groupBy("whole").count(), distinct=F.count(F.lit(1)))
     repeated = lookup_table(sets.where(F.col("count") > 1), broadcast_rows)
@@ -58,26 +60,61 @@ def fingerprint(
 ) -> DataFrame:
     """The ``keys`` of each row and the ``fingerprint`` of its whole ``text``.
 
-    Texts with the same terms have the same fingerprint. One with no term in the lexicon is known by
-    a hash of all its terms, so it is like only those with the same; null and empty texts have none.
-    Rows that agree in keys and terms give one row, null keys are kept, other columns are ignored.
+    Texts with the same terms have the same fingerprint. One with no term in the lexicon, such as a
+    member of a crowd of near copies, is known by subsets of all its own terms instead. Texts
+    without terms, null among them, are like only each other. Rows that agree in keys and terms give
+    one row, null keys are kept, other columns are ignored, and no rows give no rows. A task needs
+    about ten times the size of its longest text in memory.
     """
-    held = [f"key_{number}" for number in range(len(keys))]
-    split = docs.select(*keys, _terms("text")).toDF(*held, "words")
-    hashed = split.select(*held, _set_hash("words").alias("whole"), "words")
-    words = hashed.select(*held, "whole", F.posexplode_outer("words").alias("place", "word"))
-    looked_up = words.join(lexicon, _hashed("word") == F.col("term"), "left")
-    # A text's first word stays in any case, so that every text keeps a row.
-    matched = looked_up.where(F.col("term").isNotNull() | (F.zeroifnull("place") == 0))
-    kept = matched.groupBy(*held, "whole").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    held, is_first = [f"key_{number}" for number in range(len(keys))], F.zeroifnull("place") == 0
+    split = docs.select(*keys, _sorted_hashes(_terms("text"))).toDF(*held, "own")
+    words = split.withColumn("whole", F.xxhash64("own")).select(
+        "*", F.posexplode_outer("own").alias("place", "word")
+    )
+    # A text's first word stays in any case, so that every text keeps a row. It carries all terms.
+    carried = words.withColumn("own", F.when(is_first, F.col("own")))
+    looked_up = carried.join(lexicon, F.col("word") == F.col("term"), "left")
+    matched = looked_up.where(F.col("term").isNotNull() | is_first)
+    in_lexicon = F.sort_array(F.collect_set("term"))
+    terms = F.when(F.count("term") > 0, in_lexicon).otherwise(F.first("own", ignorenulls=True))
+    kept = matched.groupBy(*held, "whole").agg(terms.alias("terms"))
     ranged = kept.withColumn("subsets", F.transform("terms", _narrow_subset))
-    ranged = ranged.withColumn("starts", _run_starts(F.col("subsets")))
+    ranged = ranged.withColumn("starts", run_starts(F.col("subsets")))
     signatures = F.array_join(F.concat(_wide_signatures(), _narrow_signatures()), " ")
-    fallback = F.concat(F.lit("x:"), F.hex("whole"))
-    written = F.when(F.size("terms") > 0, signatures).otherwise(fallback)
+    written = F.when(F.size("terms") > 0, signatures).otherwise(_NO_TERMS)
     return ranged.select(*held, written).toDF(*keys, "fingerprint")
 
 
+def compare_edits(ranged: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """How much of its fingerprint each text keeps when ``edited``, against a stranger's share.
+
+    It takes the rows of :func:`~graphlift.llm.frames.in_id_ranges`, and shuffles them no further.
+    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints, their :func:`likeness` as
+    ``near_edited``, and that to the next row's as ``near_next``. A null text is empty, and a null
+    or repeated id gets its row like any other.
+    """
+    text, edited = (F.coalesce(name, F.lit("")).alias("text") for name in ("text", "edited"))
+    versions = F.array(
+        F.struct(F.lit(None).cast("binary").alias("digest"), text),
+        F.struct(F.unhex(F.sha2(edited, 256)).alias("digest"), edited),
+    )
+    keys = ["range", "place", "guest", "doc_id", "n_chars"]
+    sized = ranged.withColumn("n_chars", F.length(text).cast("long"))
+    printed = fingerprint(sized.select(*keys, F.inline(versions)), lexicon, [*keys, "digest"])
+    paired = printed.groupBy(*keys).agg(
+        F.lower(F.hex(F.max("digest"))).alias("edited_sha256"),
+        F.max(F.when(F.isnull("digest"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max_by("fingerprint", "digest").alias("edited_fingerprint"),
+    )
+    compared = paired.withColumns(
+        {
+            "near_edited": likeness("fingerprint", "edited_fingerprint"),
+            "near_next": likeness("fingerprint", following("fingerprint")),
+        }
+    )
+    return compared.where(~F.col("guest")).drop("range", "place", "guest")
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of two fingerprints' hashes that are in both, from 0 to 1; null if one is null."""
     ours, theirs = F.split(left, " "), F.split(right, " ")
@@ -86,7 +123,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def match_keys(fingerprints: Column | str) -> Column:
     """The hashes of the whole lexicon and its wide subsets. Near copies share one of these."""
-    return F.filter(F.split(fingerprints, " "), lambda entry: entry.rlike("^[wx]"))
+    return F.filter(F.split(fingerprints, " "), lambda entry: entry.startswith("w"))
 
 
 def _terms(text: str) -> Column:
@@ -98,8 +135,8 @@ def _hashed(word: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 1)
 
 
-def _set_hash(words: str) -> Column:
-    return F.xxhash64(F.sort_array(F.transform(words, _hashed)))
+def _sorted_hashes(words: Column | str) -> Column:
+    return F.sort_array(F.transform(words, _hashed))
 
 
 def _wide_signatures() -> Column:
@@ -120,13 +157,6 @@ def _narrow_subset(term: Column) -> Column:
     return F.floor(-_NARROW_DECAY * F.log((term + 1.0) / _TERM_RANGE))
 
 
-def _run_starts(values: Column) -> Column:
-    def if_new(value: Column, at: Column) -> Column:
-        return F.when(~value.eqNullSafe(F.get(values, at - 1)), at)
-
-    return F.array_compact(F.transform(values, if_new))
-
-
 def _narrow_signatures() -> Column:
     def signature(start: Column, number: Column) -> Column:
         stop = F.coalesce(F.get("starts", number + 1), F.size("terms"))

@@ -1,13 +1,32 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlift.operators.frames import BROADCAST_ROWS
+from graphlift.operators.frames import BROADCAST_ROWS, constant_array
 from graphlift.storage.scratch import ScratchTable, materialize
 
+TASK_TEXT_BYTES = 8 << 20
+
+_RANGES_PER_TASK = 16
+
+
+def using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """A function of a value that is computed once, however often the function's loops read it."""
+    return F.get(F.transform(F.array(value), lambda bound: function(bound)), 0)
+
+
+def run_starts(values: Column) -> Column:
+    """The positions in an array, from 0, at which a new value begins."""
+
+    def if_new(value: Column, at: Column) -> Column:
+        return F.when(~value.eqNullSafe(F.get(values, at - 1)), at)
+
+    return F.array_compact(F.transform(values, if_new))
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space. Null has none."""
@@ -45,6 +64,41 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return shifted.select(*rows.columns, (F.col("at") + F.col("shift")).alias("rank"))
 
 
+def in_id_ranges(docs: DataFrame, task_bytes: int = TASK_TEXT_BYTES) -> DataFrame:
+    """Rows of ``doc_id`` and ``text``, dealt out once so that :func:`following` needs no shuffle.
+
+    Each has a ``place`` in a ``range`` of ids. The order is by falling id, null last, and then by
+    text; the first row follows the last. After its own rows a range has the next ones as ``guest``.
+    A task gets about ``task_bytes`` of text. Only the ids that bound the ranges are collected.
+    """
+    totals = F.count("doc_id"), F.max("doc_id"), F.sum(F.octet_length("text"))
+    n_docs, highest, size = docs.agg(*map(F.zeroifnull, totals)).first()
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(size / task_bytes))
+    share = min(1 / _RANGES_PER_TASK, _RANGES_PER_TASK * tasks / max(1, n_docs))
+    drawn = docs.select("doc_id").dropna().sample(share, seed=0)
+    tops = sorted({highest, *(row.doc_id for row in drawn.collect())})
+    top_ids = constant_array(tops, "bigint")
+
+    def skip_lower(first: Column, step: Column) -> Column:
+        is_lower = F.get(top_ids, first + step - 1) < F.col("doc_id")
+        return F.when(is_lower, first + step).otherwise(first)
+
+    steps = F.lit([1 << power for power in reversed(range(len(tops).bit_length()))])
+    homed = docs.withColumn("home", F.aggregate(steps, F.lit(0), skip_lower))
+    is_top = F.get(top_ids, F.col("home")) == F.col("doc_id") if n_docs else F.lit(True)
+    roles = F.when(is_top, F.lit([False, True])).otherwise(F.lit([False]))
+    visits = homed.withColumn("guest", F.explode(roles))
+    visited = (F.col("home") + F.col("guest").cast("int")) % len(tops)
+    dealt = visits.select("doc_id", "text", "guest", visited.alias("range"))
+    in_order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"), "text")
+    return dealt.repartitionById(tasks, "range").withColumn("place", F.row_number().over(in_order))
+
+
+def following(column: str) -> Column:
+    """A column's value in the next row of :func:`in_id_ranges`. Only a guest may have none."""
+    return F.lead(column).over(Window.partitionBy("range").orderBy("place"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, picked by a hash.
 

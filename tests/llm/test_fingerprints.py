@@ -2,11 +2,21 @@
 
 import math
 import re
+from collections import defaultdict
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from graphlift.llm.fingerprints import build_lexicon, fingerprint, likeness, match_keys
+from graphlift.llm.fingerprints import (
+    build_lexicon,
+    compare_edits,
+    fingerprint,
+    likeness,
+    match_keys,
+)
+from graphlift.llm.frames import following, in_id_ranges
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, by_id, documents, plan_of, prose
 from tests.support import assert_rows, frame, rows_of, settings
 
@@ -63,6 +73,40 @@ def test_a_text_that_fills_a_third_of_the_rows_is_still_like_its_edits(spark, le
     assert_rows(crowded, rows_of(lexicon))
 
 
+def test_hashes_equal_those_worked_out_term_by_term(spark, lexicon):
+    def chained(terms):
+        packed = (term.to_bytes(8, "little") for term in terms)
+        return reduce(lambda seed, term: xxhash.xxh64_intdigest(term, seed), packed, 42)
+
+    sets = [set(text.split()) for text in CORPUS]
+    for words, found in zip(sets[:20], prints(spark, lexicon, CORPUS[:20])):
+        in_band = [word for word in words if 2 <= sum(word in each for each in sets) <= 30]
+        terms = sorted(xxhash.xxh64_intdigest(word.encode(), 42) >> 1 for word in in_band)
+        subsets = defaultdict(list)
+        for term in terms:
+            subsets[math.floor(-24 * math.log((term + 1) / 2**63))].append(term)
+        narrow = [f"{number}:{chained(own) >> 40:X}" for number, own in subsets.items()]
+        assert found.split()[:1] + found.split()[5:] == [f"w0:{chained(terms):X}", *narrow]
+
+
+def test_near_copies_whose_terms_are_all_too_common_are_still_alike(spark):
+    crowd = [" ".join([*prose(900, 200), f"own{number}"]) for number in range(60)]
+    crowded = build_lexicon(documents(spark, CORPUS + crowd), (math.log(10), math.log(200)))
+    near, far = compared(spark, crowded, crowd[:2], [crowd[2], CORPUS[0]], likeness("a", "b"))
+    assert near > 0.8 and far < 0.05
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, 3, 3, None, *range(-99, 99, 2)]])
+def test_every_row_is_compared_with_its_edit_and_the_next_row(spark, lexicon, ids):
+    rows = sorted(zip(ids, CORPUS), key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+    ranged = in_id_ranges(frame(spark, DOCUMENTS, rows[::-1]), task_bytes=5_000)
+    found = compare_edits(ranged.withColumn("edited", following("text")), lexicon)
+    own = prints(spark, lexicon, [text for _, text in rows])
+    expected = [(key, *pair, True) for (key, _), *pair in zip(rows, own, own[1:] + own[:1])]
+    columns = "doc_id", "fingerprint", "edited_fingerprint", "near_edited = near_next"
+    assert_rows(found.selectExpr(*columns), expected)
+
+
 def test_odd_rows(spark, lexicon):
     found = prints(spark, lexicon, ODD_TEXTS)
     assert found[0] == found[1] == found[2] and len(set(found)) == len(ODD_TEXTS) - 2
