@@ -9,17 +9,22 @@ A control string inside a text or role is escaped, so it cannot forge a turn, an
 can be read back without loss.
 """
 
+import codecs
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlift.llm.frames import join_null_safe, lookup_table
-from graphlift.operators.frames import block_of
+from graphlift.llm.frames import join_null_safe, lookup_table, run_starts, using
+from graphlift.operators.frames import block_of, match_rows
 
 SEGMENT_TURNS = 1024
 
+# The bytes of a code point in UTF-32.
+_WIDTH = 4
+
 
 @dataclass(frozen=True)
 class Template:
@@ -74,7 +79,8 @@ def format_conversations(
     A block may go on in the next segment: joined in order, the segments are the whole conversation.
 
     A null text or role is empty, and a null id is one conversation. Turns without a number come
-    last. Turns with the same number are all kept, in order of role and text.
+    last. Turns with the same number are all kept, in order of role and text. No rows give no rows.
+    A task needs about ten times the size of its longest segment in memory.
     """
     turn = F.struct(
         "turn",
@@ -121,10 +127,46 @@ def read_turns(text: Column | str, template: Template = Template()) -> Column:
 
 def loss_text(text: Column | str, spans: Column | str, template: Template = Template()) -> Column:
     """All that lies under the loss mask, unescaped and with nothing in between."""
-    masked = F.transform(
-        spans, lambda span: template.unescape(F.substring(text, span["start"] + 1, span["length"]))
+
+    def masked(wide: Column, span: Column) -> Column:
+        # The decoder swallows one byte order mark, which must not be the text's own.
+        piece = F.substring(wide, _WIDTH * span["start"] + 1, _WIDTH * span["length"])
+        return template.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
+
+    # At a fixed width, a span is found without counting the characters before it.
+    pieces = using(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, partial(masked, wide)))
+    return F.array_join(pieces, "")
+
+
+def audit_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Format conversations, and say what can be read back from each, as proof that none is lost.
+
+    Returns per ``conv_id`` its ``n_turns``, the ``turns_sha256`` of a line for each role and text,
+    the ``loss_chars`` and ``loss_sha256`` of all that is under the mask, and ``formatted_chars``.
+    Nulls, ties, repeats and empty tables are as in :func:`format_conversations`. A digest needs its
+    conversation in one value, so those of several segments are gathered, and only those.
+    """
+
+    def formatted(how: str) -> DataFrame:
+        segments = format_conversations(match_rows(turns, long_ids, ["conv_id"], how), template)
+        return segments.withColumn("loss", loss_text("text", "loss_spans", template))
+
+    beyond_first = turns.where(~segment_of("turn").eqNullSafe(0))
+    long_ids = lookup_table(beyond_first.select("conv_id").distinct())
+    segment = F.struct(F.isnull("segment"), "segment", "text", "loss")
+    in_order = F.sort_array(F.collect_list(segment))
+    joined = (F.array_join(in_order[name], "").alias(name) for name in ("text", "loss"))
+    gathered = formatted("left_semi").groupBy("conv_id").agg(*joined)
+    whole = gathered.union(formatted("left_anti").select(gathered.columns))
+    lines = F.transform("read", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
+    return whole.withColumn("read", read_turns("text", template)).select(
+        "conv_id",
+        F.size("read").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    return F.array_join(masked, "")
 
 
 def _reference(character: str) -> str:
@@ -147,19 +189,20 @@ def _seams(turns: DataFrame, segment_turns: int) -> DataFrame:
 
 
 def _merge_neighbours(turns: Column) -> Column:
-    """Fold sorted turns into blocks of one ``role`` and its consecutive ``texts``."""
-
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        continues = last["role"] == turn["role"]
-        earlier = F.when(continues, F.slice(blocks, 1, F.size(blocks) - 1)).otherwise(blocks)
-        alone = F.array(turn["text"])
-        texts = F.when(continues, F.concat(last["texts"], alone)).otherwise(alone)
-        block = F.struct(turn["role"].alias("role"), texts.alias("texts"))
-        return F.concat(earlier, F.array(block))
-
-    nothing = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    return F.aggregate(turns, nothing, add)
+    """Gather sorted turns into blocks of one ``role`` and its consecutive ``texts``."""
+
+    def blocks(roles: Column, texts: Column, starts: Column) -> Column:
+        def block(start: Column, number: Column) -> Column:
+            stop = F.coalesce(F.get(starts, number + 1), F.size(roles))
+            own = F.slice(texts, start + 1, stop - start)
+            return F.struct(F.get(roles, start).alias("role"), own.alias("texts"))
+
+        return F.transform(starts, block)
+
+    def merge(parts: Column) -> Column:
+        return using(run_starts(parts["roles"]), partial(blocks, parts["roles"], parts["texts"]))
+
+    return using(F.struct(turns["role"].alias("roles"), turns["text"].alias("texts")), merge)
 
 
 def _lay_out(blocks: str, template: Template, trained_role: str) -> Column:

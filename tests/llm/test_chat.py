@@ -1,12 +1,19 @@
 """Formatting conversations and reading them back. All turns here are made up."""
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from graphlift.llm.chat import Template, format_conversations, loss_text, read_turns
+from graphlift.llm.chat import (
+    Template,
+    audit_conversations,
+    format_conversations,
+    loss_text,
+    read_turns,
+)
 from tests.llm.texts import ODD_TEXTS, plan_of
 from tests.support import assert_rows, frame, rows_of
 
@@ -86,3 +93,22 @@ def test_a_run_of_one_role_is_one_block_across_segments(spark):
         (None, "<|part|>e<|end|>", "", (None,)),
     ]
     assert_rows(read, [(key, *segment) for key in (1, None) for segment in segments])
+
+
+def test_an_audit_proves_many_long_turns_and_several_segments(spark):
+    def digest(pieces):
+        return hashlib.sha256("".join(pieces).encode()).hexdigest()
+
+    roles = ("user", "assistant", "assistant")
+    chats = {
+        None: [(roles[n % 3], f"\ufeff{n}📦" + "x" * 8_000) for n in range(1_024)],
+        2: [(roles[n % 3], f"<|end|>{n}") for n in range(2_500)],
+    }
+    rows = [(key, n, *turn) for key, turns in chats.items() for n, turn in enumerate(turns)]
+    expected = []
+    for key, turns in chats.items():
+        lines = (f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected.append((key, len(turns), digest(lines), len(loss), digest(loss)))
+    assert_rows(audit_conversations(frame(spark, TURNS, rows)).drop("formatted_chars"), expected)
+    assert_rows(audit_conversations(frame(spark, TURNS)), [])
