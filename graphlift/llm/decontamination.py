@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.llm import arrays
+from graphlift.llm.frames import lookup_table
 from graphlift.llm.suffix_array import SuffixArray
-from graphlift.storage.scratch import ScratchTable
+from graphlift.storage.scratch import GrowingTable
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 1 << 20
@@ -45,19 +46,32 @@ def find_overlaps(
     strings; and ``contaminated``.
 
     A null or wordless text or item matches nothing. An item without an id contaminates, but is not
-    in ``item_ids``. Repeated items count once, and repeated documents each get their row. A
-    benchmark of more than ``broadcast_bytes`` is searched a block at a time, in several passes.
-    Every shard costs one search of the block, so give a large benchmark large shards.
+    in ``item_ids``. Repeated items count once, and repeated documents each get their row. No rows
+    give no rows. A task needs about 30 times the size of its longest text or shard in memory.
+
+    A benchmark of more than ``broadcast_bytes`` is searched a block at a time, in passes that store
+    only their matches. Every shard costs one search of the block, so give it large shards.
     """
-    rows, progress = docs, ScratchTable()
-    for number, block in enumerate(_benchmark_blocks(benchmark, broadcast_bytes)):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        search = partial(_search_shard, benchmark=shared, window=window)
-        found = arrays.map_texts(search, _FOUND, "text", shard_bytes)
-        matches = found["matches"]
-        if number:
-            rows, matches = progress.save(rows), F.concat("matches", matches)
-        rows = rows.withColumns({"n_words": found["n_words"], "matches": F.sort_array(matches)})
+    context, blocks = docs.sparkSession.sparkContext, _benchmark_blocks(benchmark, broadcast_bytes)
+
+    def search(block: Broadcast) -> Column:
+        in_shard = partial(_search_shard, benchmark=block, window=window)
+        return arrays.map_texts(in_shard, _FOUND, "text", shard_bytes)
+
+    found, key = search(context.broadcast(next(blocks))), F.sha2("text", 256)
+    rows = docs.drop("n_words", "matches").alias("doc")
+    matches, further = found["matches"], GrowingTable()
+    for block in map(context.broadcast, blocks):
+        hits = docs.select("text", F.explode_outer(search(block)["matches"])).dropna()
+        further.add(hits.select(key.alias("key"), "col"), rows_written=F.count("key"))
+        block.destroy()
+    if further.metrics:
+        by_text = further.read().groupBy("key").agg(F.collect_set("col").alias("more"))
+        stored = lookup_table(by_text).alias("stored")
+        rows = rows.join(stored, key == F.col("stored.key"), "left")
+        matches = F.concat(matches, F.coalesce("stored.more", F.array()))
+    added = found["n_words"].alias("n_words"), F.sort_array(matches).alias("matches")
+    rows = rows.select("doc.*", *added)
     return rows.withColumns(
         {
             "n_hit": _words_covered(F.col("matches")),
