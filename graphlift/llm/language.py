@@ -9,7 +9,7 @@ Letter vectors are derived from code points, so any script works and no alphabet
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -50,7 +50,8 @@ class LanguageModel:
         """Each whole text's ``lang``, its cosine as ``score``, and its ``lead`` over the next best.
 
         Both are from 0 to 1. A tie goes to the first language. A null text, a text without letters,
-        and any text if no language was learned, is ``und`` with score 0.
+        and any text if no language was learned, is ``und`` with score 0. A task needs about ten
+        times the size of its longest text in memory.
         """
         return arrays.map_texts(self._identify_block, _IDENTIFIED, text)
 
@@ -92,17 +93,20 @@ def keep_known_languages(
     model: LanguageModel,
     min_score: float | None = None,
     min_lead: float = MIN_LEAD,
+    wanted: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows whose ``text`` is clearly in one of the learned languages, with all their columns.
 
     Its score must beat chance, or ``min_score``, and lead the next language's by ``min_lead``. So
     ties go, as do texts without letters. A model that knows no language rejects only the latter.
+    With ``wanted``, texts in any other language go as well.
     """
-    if not model.languages:
+    if not model.languages and wanted is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     least = model.chance_score if min_score is None else min_score
     found = model.identify("text")
-    return docs.where((found["score"] > least) & (found["lead"] >= min_lead))
+    is_wanted = found["lang"].isin(*wanted) if wanted is not None else F.lit(True)
+    return docs.where((found["score"] > least) & (found["lead"] >= min_lead) & is_wanted)
 
 
 class _Grams(NamedTuple):

@@ -19,8 +19,9 @@ from graphlift.storage.scratch import materialize
 # Adds a ``weight`` to a frame that has one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
+SIZEABLE_SHARE = 0.04
+
 _OFFSET_STEPS = 1 << 30
-_SIZEABLE_SHARE = 0.04
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -46,33 +47,45 @@ def repeating_weights(pattern: Sequence[float]) -> Weighting:
 
 
 def plan_mix(
-    docs: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: int = 2, seed: int = 0
+    docs: DataFrame,
+    weighting: Weighting,
+    budget: float = 1.0,
+    max_epochs: int = 2,
+    seed: int = 0,
+    sizeable_share: float = SIZEABLE_SHARE,
 ) -> DataFrame:
     """Decide how often to take each row of ``doc_id``, ``source`` and ``text``.
 
     The sources share ``budget`` times the corpus's words by weight. None gets more than
     ``max_epochs`` times its own size; the others share the excess, as far as they can take it.
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``
-    words for each row, independently of how the rows are partitioned.
+    words for each row, independently of how the rows are partitioned. The luck of documents above
+    ``sizeable_share`` of their source is made up for; at 1, all are drawn at the same rate.
 
     Null is a source and an id like any other. A null or blank text has size 0, and a source without
     words is not taken. Ties in size are ordered by a seeded hash of the id. Rows that agree in id,
-    source and size all count, and all get the same number of copies. Other columns are ignored.
+    source and size all count, and all get the same number of copies. Other columns are ignored,
+    and no rows give no rows. A text of any length is only counted.
     """
-    units = _sample(docs, weighting, budget, max_epochs, seed)
+    units = _sample(docs, weighting, budget, max_epochs, seed, sizeable_share)
     per_row = units.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return per_row.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
 
 def mix(
-    docs: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: int = 2, seed: int = 0
+    docs: DataFrame,
+    weighting: Weighting,
+    budget: float = 1.0,
+    max_epochs: int = 2,
+    seed: int = 0,
+    sizeable_share: float = SIZEABLE_SHARE,
 ) -> DataFrame:
     """Each row as often as :func:`plan_mix` decides, numbered from 1 in ``epoch``.
 
     All columns are kept, but an existing ``epoch`` is replaced.
     """
-    units = _sample(docs, weighting, budget, max_epochs, seed)
+    units = _sample(docs, weighting, budget, max_epochs, seed, sizeable_share)
     chosen = units.where("copies > 0").select("doc_id", "source", "size", "copies").alias("unit")
     same = [F.col(f"doc.{key}").eqNullSafe(F.col(f"unit.{key}")) for key in ("doc_id", "source")]
     joined = docs.drop("epoch").alias("doc").join(
@@ -82,7 +95,7 @@ def mix(
 
 
 def _sample(
-    docs: DataFrame, weighting: Weighting, budget: float, max_epochs: int, seed: int
+    docs: DataFrame, weighting: Weighting, budget: float, max_epochs: int, seed: int, share: float
 ) -> DataFrame:
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     units = materialize(sized.groupBy(*sized.columns).agg(F.count(F.lit(1)).alias("n_rows")))
@@ -92,7 +105,7 @@ def _sample(
     order = [words.desc(), F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size"]
     ranked = join_null_safe(rank_within(units, ["source"], order), targets, ["source"])
 
-    sizeable = words > _SIZEABLE_SHARE * F.col("source_size")
+    sizeable = words > share * F.col("source_size")
     first_draw = _boundaries_crossed(F.col("target") / F.col("source_size"), seed)
     left = ranked.where(sizeable).groupBy("source").agg(
         (F.max("target") - F.sum(first_draw * words)).alias("target_left"),

@@ -1,6 +1,7 @@
 """Language identification. The sentences here are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -41,22 +42,40 @@ def identified(spark, model, texts):
     return [found[:2] for _, found in rows]
 
 
-@pytest.mark.parametrize("stretch", [1, 4, 100])
-def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors(monkeypatch, stretch):
+def profile(plain: str, dimensions: int) -> np.ndarray:
     def vector(letter):
-        seeds = [word << 21 | (0 if letter == " " else ord(letter)) for word in range(1, 9)]
+        code = 0 if letter == " " else ord(letter)
+        seeds = [word << 21 | code for word in range(1, dimensions // 64 + 1)]
         bits = np.unpackbits(arrays.scramble(np.array(seeds, np.uint64)).view(np.uint8))
         return 1 - 2 * bits.astype(int)
 
-    plain, expected = " abab é  ab ", 0
+    total = 0
     for (a, b, c), count in Counter(zip(plain, plain[1:], plain[2:])).items():
         bound = np.roll(vector(a), 128) * np.roll(vector(b), 64) * vector(c)
-        expected += (b != " ") * round(16 * (1 + math.log(count))) * bound
+        total += (b != " ") * round(16 * (1 + math.log(count))) * bound
+    return total
+
+
+@pytest.mark.parametrize("stretch", [1, 4, 100])
+def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors(monkeypatch, stretch):
+    expected = profile(" abab é  ab ", 512)
     monkeypatch.setattr(language, "_LETTERS_AT_ONCE", stretch)
     grams = language._weighted_grams(pa.array(["other", "AbaB É, ab"]))
     assert language._bundle(grams, 2, 512)[1].tolist() == expected.tolist()
 
 
+def test_predictions_equal_those_of_plain_cosines(spark, model):
+    def unit(text):
+        vector = profile(" " + re.sub(r"[\W\d_]", " ", text.lower()) + " ", language.DIMENSIONS)
+        return vector / np.linalg.norm(vector)
+
+    prototypes = np.array([unit(text) for text in TRAINING.values()])
+    assert model.prototypes == pytest.approx(prototypes, abs=1e-4)
+    cosines = [prototypes @ unit(text) for text in UNSEEN.values()]
+    expected = [(model.languages[it.argmax()], pytest.approx(it.max(), abs=1e-3)) for it in cosines]
+    assert identified(spark, model, UNSEEN.values()) == expected
+
+
 def test_unseen_sentences_get_their_language(spark, model):
     assert model.languages == tuple(TRAINING)
     found = identified(spark, model, [*UNSEEN.values(), TRAINING["en"]])
@@ -84,6 +103,7 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
     result = keep_known_languages(docs.withColumn("score", F.lit(0)), model)
     assert_rows(result, [(*row, 0) for row in kept])
     assert plan_of(result).count("ArrowEvalPython") == 1
+    assert_rows(keep_known_languages(docs, model, wanted=["de"]), kept[:1] * 2)
 
     untrained = fit_languages(docs.limit(0))
     assert identified(spark, untrained, ["text"]) == [("und", 0.0)]

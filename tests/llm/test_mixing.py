@@ -1,8 +1,11 @@
 """Mixing sources: the targets, and what the sample makes of them."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphlift.llm import queries, queries_sql
@@ -20,6 +23,11 @@ def corpus(spark, sizes: dict):
     return frame(spark, DOCUMENTS, docs)
 
 
+def crossings(offset: float, expected: float, count: int) -> list[int]:
+    sums = accumulate([expected] * count, initial=offset)
+    return [math.floor(after) - math.floor(before) for before, after in pairwise(sums)]
+
+
 def test_a_full_source_passes_its_excess_on_until_none_is_above(spark):
     docs = corpus(spark, {"B": [10], "a": [10] * 3, "é": [10] * 10, None: [10] * 6})
     plan = plan_mix(docs, repeating_weights([5, 2, 1]), budget=1.5)
@@ -48,6 +56,23 @@ def test_small_documents_make_up_for_the_luck_of_a_giant(spark):
     assert abs(taken["a"] - 500) < 7 and taken["unnamed"] == 0
 
 
+@pytest.mark.parametrize("sizeable_share", [1, 0.04])
+def test_the_draw_equals_a_sequential_prefix_sum(spark, sizeable_share):
+    sizes = {"a": [900, 700, *range(80, 0, -1)], "b": list(range(150, 0, -1))}
+    docs = corpus(spark, sizes)
+    plan = plan_mix(docs, named_weights({"a": 4, "b": 5}), 0.93, sizeable_share=sizeable_share)
+    offset = F.pmod(F.xxhash64("source", F.lit(0)), F.lit(2**30)) / 2**30
+    expected = []
+    for source, target, start in rows_of(plan.select("source", "target", offset).distinct()):
+        own = sizes[source]
+        large = [size for size in own if size > sizeable_share * sum(own)]
+        first = crossings(start, target / sum(own), len(large))
+        rate = (target - math.sumprod(first, large)) / (sum(own) - sum(large))
+        copies = first + crossings(start, rate, len(own))[len(large) :]
+        expected += [(source, *each) for each in zip(own, copies)]
+    assert_rows(plan.select("source", "size", "copies"), expected)
+
+
 def test_odd_and_repeated_rows_are_all_planned_and_mixed(spark):
     rows = [(n, text, None, "a") for n, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id", None, None)] * 2 + [(None, "other", None, None), (3, "x", None, "a")]
