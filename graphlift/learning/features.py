@@ -1,7 +1,7 @@
 """Sets of named traits as model input, and a classifier over them."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from graphlift.vocabulary import RDF_TYPE
 
 # A trait that every row is given, so that even an empty set makes a vector.
 _CONSTANT_TRAIT = ""
-# The most dimensions that a vector can have. By default, all but the commonest traits are dropped.
-_ALL_TRAITS = 2**31 - 1
+# The most traits that are numbered by a vocabulary, which Spark collects and broadcasts.
+VOCABULARY_TRAITS = 1 << 20
 
 
 def predicate_profiles(triples: DataFrame) -> DataFrame:
@@ -39,11 +39,18 @@ def predicate_profiles(triples: DataFrame) -> DataFrame:
 
 
 class TraitEncoder:
-    """Turns ``traits`` into ``features``, a 0/1 vector over all traits seen in ``examples``."""
+    """Turns ``traits`` into ``features``, a 0/1 vector over all traits seen in ``examples``.
 
-    def __init__(self, examples: DataFrame):
+    More than ``dimensions`` traits are hashed into that many instead. None is ever dropped.
+    """
+
+    def __init__(self, examples: DataFrame, dimensions: int = VOCABULARY_TRAITS):
         columns = {"inputCol": "all_traits", "outputCol": "features", "binary": True}
-        self._model = CountVectorizer(vocabSize=_ALL_TRAITS, **columns).fit(self._padded(examples))
+        padded = self._padded(examples)
+        if padded.select(F.explode("all_traits")).distinct().count() <= dimensions:
+            self._model = CountVectorizer(vocabSize=dimensions, **columns).fit(padded)
+        else:
+            self._model = HashingTF(numFeatures=dimensions, **columns)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector to each row."""

@@ -200,3 +200,5 @@ def test_all_pairs_of_many_copies_are_proposed_however_the_work_is_divided(spark
 def test_no_trait_is_too_rare_to_be_encoded(spark):
     rows = spark.range(3).selectExpr("transform(sequence(1, 90000), n -> id || ' ' || n) AS traits")
     assert TraitEncoder(rows).encode(rows).select("features").first()[0].size == 270_001
+    hashed = TraitEncoder(rows, dimensions=1_000).encode(rows).select("features").first()[0]
+    assert hashed.size == hashed.numNonzeros() == 1_000
