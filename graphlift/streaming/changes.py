@@ -13,7 +13,7 @@ from graphlift.concurrency import run_together
 from graphlift.operators import calls, dictionary, history
 from graphlift.operators.frames import union_all
 from graphlift.sources.quad_store import QuadStore
-from graphlift.storage.bucketed import BUCKETS, BucketedSet
+from graphlift.storage.bucketed import BucketedSet
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.storage.table_set import TableSet, TableSpec
 from graphlift.streaming.runner import keep_waiting, start_into_tables, with_waiting
@@ -72,7 +72,7 @@ class CurrentLinks(TableSet):
     writes only the links whose versions it raises.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         schema = """
             sub string, pred string, obj string, graph_name string, asserted int, retracted int
         """

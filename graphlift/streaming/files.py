@@ -16,7 +16,7 @@ from graphlift.operators.triples import TRIPLE_SCHEMA
 from graphlift.sources import turtle_lines
 from graphlift.sources.dumps import Dumps, from_files
 from graphlift.sources.pieces import PIECE_BYTES, lines_of_files
-from graphlift.storage.bucketed import BUCKETS, BucketedSet
+from graphlift.storage.bucketed import BucketedSet
 from graphlift.storage.scratch import materialize
 from graphlift.storage.table_set import TableSet, TableSpec
 from graphlift.streaming.runner import HANDLED_FILES, follow_folder
@@ -29,7 +29,7 @@ class MergedChunks(TableSet):
     A batch appends to the graph only the triples that are new or have landed earlier than known.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         failed = "file_path string, line_no bigint, line_text string, first_bad_line bigint"
         super().__init__(spark, folder, {"failed": TableSpec(failed), **HANDLED_FILES})
         quads = f"graph_name string, {TRIPLE_SCHEMA}, first_landed timestamp_ntz"
