@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graphlift.operators import conformance, mapping, summaries
 from graphlift.operators.frames import union_all
 from graphlift.operators.patterns import Literal, Node, Pattern, Value, match_each, solve
-from graphlift.operators.triples import TRIPLE
+from graphlift.operators.triples import TRIPLE, links
 from graphlift.plans import graphs as jobs
 from graphlift.queries.datasets import NAMESPACES, axioms, graph, table
 from graphlift.sources.compact import IDS
@@ -65,6 +65,13 @@ def search_compact_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.triples(Pattern(s=MAIN_SITE)).union(incoming).select("graph_name", *TRIPLE)
 
 
+def inspect_ambiguous_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all graphs, and look up there what leaves or reaches each entity of several classes."""
+    stored = jobs.compact(table(spark, data_dir, "graph_triples"), scratch_folder(spark))
+    typings = links(graph(spark, data_dir), RDF_TYPE, "entity", "class").distinct()
+    return jobs.look_up(stored, typings.groupBy("entity").count().where(F.col("count") > 1))
+
+
 def describe_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all graphs and the ontology, and gather from there all they say about each site."""
     schema = axioms(spark, data_dir).withColumn("graph_name", F.lit(SCHEMA_GRAPH))

@@ -40,6 +40,18 @@ SELECT DISTINCT graph_name, s, p, o, datatype, lang FROM graph_triples
 WHERE s = 'i:n0' OR (o = 'i:n0' AND datatype IS NULL)
 """
 
+INSPECT_AMBIGUOUS_ENTITIES = """
+WITH quads AS (SELECT DISTINCT s, p, o, datatype, lang, graph_name FROM graph_triples),
+entities AS (
+    SELECT s AS entity FROM quads
+    WHERE graph_name = 'instance' AND p = 'rdf:type' AND datatype IS NULL
+    GROUP BY s HAVING count(DISTINCT o) > 1
+)
+SELECT entity, 'outgoing' AS role, quads.* FROM entities JOIN quads ON s = entity
+UNION ALL
+SELECT entity, 'incoming', quads.* FROM entities JOIN quads ON o = entity AND datatype IS NULL
+"""
+
 DESCRIBE_ENTITIES = f"""
 WITH {DEPOT_GRAPH},
 quads AS (

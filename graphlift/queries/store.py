@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from graphlift.functions.iris import expand_prefix, is_http_iri
 from graphlift.functions.sql_functions import register_functions
 from graphlift.operators import calls, dictionary, history
+from graphlift.operators.frames import local_table, union_all
 from graphlift.operators.ontology import derive_ontology
 from graphlift.plans import store as jobs
 from graphlift.queries.datasets import NAMESPACES, SHOP, shop, store_copy, table
@@ -126,6 +127,22 @@ def register_uris(spark: SparkSession, data_dir: str) -> DataFrame:
     return old.unionByName(entries.where("is_new")).select("uri", "id", "is_new")
 
 
+def register_uris_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the dictionary, and register the pending inserts' IRIs in a small batch for each week.
+
+    Returns each new IRI with the ``week`` that brought it. Calls without a time come last.
+    """
+    store, week = store_copy(spark, data_dir), F.trunc(F.to_date("sent_at"), "week")
+    jobs.index_dictionary(store)
+    pending = table(spark, data_dir, "quad_changes").withColumn("week", week)
+    added = [local_table(spark, [], "uri string, week date")]
+    for (due,) in pending.select("week").distinct().orderBy(F.asc_nulls_last("week")).collect():
+        with store.transaction():
+            entries = store.register(calls.inserted_iris(pending.where(week.eqNullSafe(due))))
+        added.append(entries.where("is_new").select("uri", F.lit(due).alias("week")))
+    return union_all(added)
+
+
 def apply_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending calls in their order; returns the appended log rows as text."""
     store, pending = store_copy(spark, data_dir), table(spark, data_dir, "quad_changes")

@@ -131,6 +131,15 @@ SELECT change_id, reason, count(*) AS deliveries FROM {checked("quad_changes")}
 WHERE reason IS NOT NULL GROUP BY ALL
 """
 
+REGISTER_URIS_WEEKLY = """
+WITH wanted AS (
+    SELECT unnest([sub, pred, graph_name, if(kind = 'uri', val, NULL)]) AS uri, sent_at
+    FROM quad_changes WHERE op = 'insert'
+)
+SELECT uri, date_trunc('week', min(sent_at))::DATE AS week
+FROM wanted ANTI JOIN uris USING (uri) WHERE uri IS NOT NULL GROUP BY uri
+"""
+
 APPLY_CHANGE_CALLS = f"""
 WITH calls AS (FROM {checked("quad_changes")} WHERE reason IS NULL),
 uses AS (
