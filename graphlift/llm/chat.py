@@ -80,7 +80,7 @@ def format_conversations(
 
     A null text or role is empty, and a null id is one conversation. Turns without a number come
     last. Turns with the same number are all kept, in order of role and text. No rows give no rows.
-    A task needs about ten times the size of its longest segment in memory.
+    A task holds several copies of its longest segment in memory.
     """
     turn = F.struct(
         "turn",

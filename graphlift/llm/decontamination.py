@@ -47,7 +47,7 @@ def find_overlaps(
 
     A null or wordless text or item matches nothing. An item without an id contaminates, but is not
     in ``item_ids``. Repeated items count once, and repeated documents each get their row. No rows
-    give no rows. A task needs about 30 times the size of its longest text or shard in memory.
+    give no rows. A task needs about 20 times the size of its longest text or shard in memory.
 
     A benchmark of more than ``broadcast_bytes`` is searched a block at a time, in passes that store
     only their matches. Every shard costs one search of the block, so give it large shards.

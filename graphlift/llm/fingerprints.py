@@ -63,8 +63,8 @@ def fingerprint(
     Texts with the same terms have the same fingerprint. One with no term in the lexicon, such as a
     member of a crowd of near copies, is known by subsets of all its own terms instead. Texts
     without terms, null among them, are like only each other. Rows that agree in keys and terms give
-    one row, null keys are kept, other columns are ignored, and no rows give no rows. A task needs
-    about ten times the size of its longest text in memory.
+    one row, null keys are kept, other columns are ignored, and no rows give no rows. A task holds
+    all words of its longest text in memory.
     """
     held, is_first = [f"key_{number}" for number in range(len(keys))], F.zeroifnull("place") == 0
     split = docs.select(*keys, _sorted_hashes(_terms("text"))).toDF(*held, "own")

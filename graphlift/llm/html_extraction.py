@@ -38,7 +38,7 @@ def main_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
 
     ``sigma`` is the width of the smoothing, in lines. Null, and a page without an article, give
     the empty text. A page that is cut short or ill-formed gives what it has. Every dense region is
-    kept, so there are no ties. A task needs up to 60 times the size of its longest page in memory.
+    kept, so there are no ties. A task needs about ten times the size of its longest page in memory.
     """
 
     def extract_block(pages: pa.Array) -> pa.Array:

@@ -48,6 +48,8 @@ _LAYOUT_WORDS = _AMBIGUOUS_WORDS | frozenset(
     """area articles bar block bottom box button buttons container form icons left links list main
     posts right site stories tools top wrap wrapper""".split()
 )
+# The attributes that can say what an element is.
+_TELLING = frozenset("class hidden id itemprop role style".split())
 # So many characters of a link are taken for its label. Those of a longer one are text.
 _LABEL_CHARS = 40
 # Words that make a header that of the article, not of the site.
@@ -208,7 +210,7 @@ def _words_in(name: str) -> frozenset[str]:
 
 
 def _weight_of(name: str, is_class: bool) -> float:
-    words = _words_in(name)
+    words = _words_in(name) if name else frozenset()
     if words & _FURNITURE_WORDS:
         return MARKED
     if words & _AMBIGUOUS_WORDS:
@@ -218,7 +220,7 @@ def _weight_of(name: str, is_class: bool) -> float:
 
 def _describe(tag: str, attributes: dict[str, str | None]) -> Element:
     """An element under the tag that its role implies, with what its attributes say about it."""
-    if not attributes:
+    if _TELLING.isdisjoint(attributes):
         return Element(tag, weight=MARKED if tag in _FURNITURE_TAGS else 1.0, unread=tag in _UNREAD)
     classes, name, role, style = (
         attributes.get(key) or "" for key in ("class", "id", "role", "style")

@@ -103,7 +103,7 @@ def scan_licenses(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
 
     A null text is empty. Rows are scanned each on its own, also if their ids are null or repeated,
     and templates that tie all count. Other columns are ignored, and no rows give no rows. A task
-    needs about 30 times the size of the longest text in memory.
+    needs about 15 times the size of the longest text in memory.
     """
     scanner = scanner or Scanner()
     read = docs.select("doc_id", scanner.read("text").alias("read")).select("doc_id", "read.*")

@@ -49,7 +49,7 @@ def near_duplicate_groups(
     to, and ``kept``, whether that is its own. A text that is null or has no words is linked with
     nothing. So is a row without an id: it has no component, and is kept. Rows that share an id are
     one document with the links of all its texts, and each is returned. No rows give no rows. A task
-    needs about 30 times the size of its longest text in memory.
+    needs about 20 times the size of its longest text in memory.
     """
     configure(docs.sparkSession)
     texts = docs.select("doc_id", "text")

@@ -42,7 +42,10 @@ class QualityRanker:
     calibration: tuple[float, float] | None = None
 
     def strength(self, text: Column | str) -> Column:
-        """The strength of each whole text. A null or blank one has the least there is."""
+        """The strength of each whole text. A null or blank one has the least there is.
+
+        A task needs about 20 times the size of its longest text in memory.
+        """
         return arrays.map_texts(self._strength_block, "double", text)
 
     def _strength_block(self, texts: pa.Array) -> pa.Array:

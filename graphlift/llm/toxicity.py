@@ -59,7 +59,7 @@ class ToxicityModel:
         """The ``score`` of each whole text, from 0 to 1, and the matched ``clauses`` behind it.
 
         A null or empty text has no clauses, and scores like any text without them. Equal texts
-        score alike. A word that is repeated within a clause counts once. A task needs about 20
+        score alike. A word that is repeated within a clause counts once. A task needs about 15
         times the size of its longest text in memory.
         """
         return arrays.map_texts(self._assess_block, _ASSESSMENT, text)
