@@ -7,7 +7,7 @@ All stages keep any extra columns, except that the last replaces one called ``ep
 rows for no rows. A null or blank text is rejected by the first two stages, and passes the others. A
 null id or source is kept like any other. Repeated rows and texts that tie share their fate, but for
 the third stage, which keeps the one with the least id. Texts are read whole, however long; a task
-needs about 30 times the size of the longest in memory.
+needs about 20 times the size of the longest in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
