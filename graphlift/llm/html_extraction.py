@@ -25,7 +25,7 @@ SMOOTHING_LINES = 1.0
 
 # Purity is smoothed so many times wider than density.
 _PURITY_WIDTH = 2.5
-# An element counts like so many characters of markup, except for a line's own and one more.
+# An element around a word counts like so many characters, except for the line's own and one more.
 _CHARS_PER_ELEMENT, _FREE_ELEMENTS = 20, 2
 # Beyond a full paragraph, more text per tag says no more.
 _DENSEST = 400
@@ -61,11 +61,12 @@ def content_lines(html: str, sigma: float = SMOOTHING_LINES) -> list[str]:
     if not is_text.any():
         return []
 
-    chars = is_text * np.array([max(1, len(line.text) - line.link_chars) for line in lines])
+    chars = is_text * np.array([1 if line.is_link else len(line.text) for line in lines])
     density = layout.weights * np.sqrt(np.minimum(chars / (1 + tags / 4), _DENSEST))
     smoothed = smooth(density, layout.boxes, sigma)
-    dense = is_text & (smoothed >= cluster_threshold(smoothed, chars))
-    chosen = is_text & _regions(lines, layout, dense, is_text)
+    threshold = cluster_threshold(smoothed, chars)
+    chosen = _regions(lines, layout, is_text & (smoothed >= threshold), is_text)
+    chosen = is_text & _with_sequels(lines, chosen, density >= threshold)
     return [lines[at].text for at in np.flatnonzero(chosen)]
 
 
@@ -134,6 +135,15 @@ def _regions(
     return chosen
 
 
+def _with_sequels(lines: list[Line], chosen: np.ndarray, is_long: np.ndarray) -> np.ndarray:
+    """Add long paragraphs that smoothing has sunk only because each is wrapped on its own."""
+    for at in np.flatnonzero(is_long[1:] & ~chosen[1:]) + 1:
+        wrapper = lines[at].element.parent
+        is_wrapped = lines[at].element.tag == "p" and wrapper.stop - wrapper.start == 1
+        chosen[at] = chosen[at - 1] and is_wrapped
+    return chosen
+
+
 def _holder(element: Element, line: int) -> Element:
     """The element, or its nearest ancestor, that goes on as far as a later line."""
     while element.stop <= line:

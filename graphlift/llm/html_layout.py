@@ -19,7 +19,7 @@ _BESIDE = 0.25
 
 
 class Layout(NamedTuple):
-    """For each line its box, as a position in ``elements``, its number of tags, and its weight.
+    """For each line its box, as a position in ``elements``, its tags, and its weight.
 
     ``page`` reaches from the first line to the last that is not marked as lying beside the article.
     """
@@ -136,12 +136,16 @@ def _entries(
 
 
 def _appendages(lines: list[Line], boxes: set[Element], titled: Element) -> np.ndarray:
-    """The lines of boxes after that of the title whose headings do not go on with its outline."""
+    """The lines of boxes after the title's that break its outline and have much shorter lines."""
+
+    def longest(box: Element) -> int:
+        return max(len(line.text) for line in lines[box.start : box.stop])
+
     used = [line.element.tag for line in lines[titled.start : titled.stop]]
     next_level = f"h{int(max(HEADINGS.intersection(used))[1]) + 1}"
-    appended = np.zeros(len(lines), bool)
+    appended, usual = np.zeros(len(lines), bool), longest(titled)
     for box in boxes:
         opening = lines[box.start].element.tag
         if box.start >= titled.stop and opening in HEADINGS and opening > next_level:
-            appended[box.start : box.stop] = True
+            appended[box.start : box.stop] |= 2 * longest(box) < usual
     return appended

@@ -51,7 +51,7 @@ _LAYOUT_WORDS = _AMBIGUOUS_WORDS | frozenset(
 # The attributes that can say what an element is.
 _TELLING = frozenset("class hidden id itemprop role style".split())
 # So many characters of a link are taken for its label. Those of a longer one are text.
-_LABEL_CHARS = 40
+_LABEL_CHARS = 16
 # Words that make a header that of the article, not of the site.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Headings that open a box of reader comments or of links to other pages.
@@ -89,11 +89,14 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A block of text, how much of it labels links, its inline ``tags``, and if all is linked."""
+    """A block of text, how much of it labels links, and whether all of it is linked.
+
+    ``tags`` are its inline elements per word or, if those are more, the most that come in a row.
+    """
 
     text: str
     link_chars: int
-    tags: int
+    tags: float
     element: Element
     is_link: bool
 
@@ -118,7 +121,8 @@ class _PageReader(HTMLParser):
         self._open = [("", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._tags = self._link_chars = self._label_left = 0
+        self._tags_before: Counter[int] = Counter()
+        self._link_chars = self._label_left = 0
         self._in_link = self._has_unlinked = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -133,7 +137,8 @@ class _PageReader(HTMLParser):
         parent = self._open[-1][1]
         element.unread |= parent.unread
         # In a code listing, tags only give colours.
-        self._tags += tag in _INLINE and not element.unread and not self._open_counts["pre"]
+        if tag in _INLINE and not element.unread and not self._open_counts["pre"]:
+            self._tags_before[len(self._pieces)] += 1
         # A marked element that stands between blocks, and not in a sentence, is a block as well.
         is_apart = element.weight == MARKED and parent.tag in _BOXES and not self._pieces
         if tag not in _VOID and (tag not in _INLINE or element.unread or is_apart):
@@ -191,9 +196,11 @@ class _PageReader(HTMLParser):
             holder = next(element for _, element in reversed(self._open) if not element.unread)
             if holder.tag in HEADINGS and holder.parent.start == len(self.lines):
                 _weigh_by_heading(holder, text)
-            is_link = not self._has_unlinked
-            self.lines.append(Line(text, self._link_chars, self._tags, holder, is_link))
-        self._pieces, self._link_chars, self._tags, self._has_unlinked = [], 0, 0, False
+            rows = self._tags_before.values()
+            tags = max(sum(rows) / (1 + text.count(" ")), 0, *rows)
+            self.lines.append(Line(text, self._link_chars, tags, holder, not self._has_unlinked))
+        self._pieces, self._link_chars, self._has_unlinked = [], 0, False
+        self._tags_before.clear()
 
 
 def _weigh_by_heading(heading: Element, text: str) -> None:
