@@ -2,11 +2,12 @@
 
 Two rows that agree in some columns rule out every set within those. The candidates are the smallest
 sets that no such pair has ruled out so far. Each pass checks all candidates at once, and those that
-fail yield new pairs and give way to sets a level larger. A bounded sample supplies the first pairs,
-so that hopeless sets never cost a pass. And since only rows with a twin in a set can have one in a
-larger set, each level reads only the twins that the level before has left.
+fail yield new pairs and give way to sets a level larger. Growing samples supply the first pairs, so
+that hopeless sets never cost a pass over all rows. And since only rows with a twin in a set can
+have one in a larger set, each level reads only the twins that the level before has left.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql.types import MapType
 from graphlift.concurrency import run_together
 from graphlift.functions.literals import lexical_form
 from graphlift.model import Database, Table
-from graphlift.operators.frames import local_table, union_all
+from graphlift.operators.frames import constant_array, local_table, union_all
 from graphlift.storage.scratch import ScratchTable, materialize, scratch_scope
 
 SAMPLE_ROWS = 20_000
@@ -28,6 +29,9 @@ SAMPLE_ROWS = 20_000
 KEYS_SCHEMA = "table_name string, key_columns array<string>, has_nulls boolean, proposed boolean"
 
 _PAIRS_PER_SET = 16
+# Each sample is so many times the size of the one before. What is unique in one has few twins next.
+_SAMPLE_GROWTH = 50
+_SETS = "array<struct<number: int, chosen: array<boolean>>>"
 
 # Positions of columns.
 _Columns = frozenset[int]
@@ -57,6 +61,10 @@ def minimal_keys(
             return []
         search = _Search(len(cells), max_size or len(cells))
         search.learn_from(_sample(rows, sample_rows))
+        size = sample_rows * _SAMPLE_GROWTH
+        while 0 < size < staged.metrics["size"] / 2:
+            search.check_on(materialize(rows.sample(size / staged.metrics["size"], seed=0)))
+            size *= _SAMPLE_GROWTH
         search.check_on(rows)
     names = list(table.types)
     nullable = [staged.metrics[name] < staged.metrics["size"] for name in counts]
@@ -145,18 +153,17 @@ class _Search:
         self, due: Iterable[_Columns], numbers: dict[_Columns, int], known: Sequence[_Twins]
     ) -> DataFrame:
         """Each set's ``number`` and ``chosen`` columns, with the fewest rows that decide it."""
-        by_frame: dict[DataFrame, list[tuple]] = {}
+        by_frame = defaultdict(lambda: [[] for _ in range(len(numbers))])
         for each in due:
             base = min((it for it in known if it.columns <= each), key=itemgetter(0, 1))
             chosen = [position in each for position in self._positions]
-            by_frame.setdefault(base.rows, []).append((base.number, numbers[each], chosen))
-        schema = "base int, number int, chosen array<boolean>"
+            by_frame[base.rows][base.number].append({"number": numbers[each], "chosen": chosen})
         return union_all(
-            rows.drop("chosen")
-            .withColumnRenamed("number", "base")
-            .join(local_table(rows.sparkSession, sets, schema), "base")
-            .drop("base")
-            for rows, sets in by_frame.items()
+            rows.select(
+                *rows.drop("number", "chosen").columns,
+                F.inline(F.get(constant_array(by_base, _SETS), F.col("number"))),
+            )
+            for rows, by_base in by_frame.items()
         )
 
 

@@ -50,7 +50,9 @@ def test_a_nearly_unique_set_is_refined_on_its_twins_alone(spark):
     with staged_writes() as writes:
         keys = minimal_keys(Table("t", rows), sample_rows=100)
     assert [key.columns for key in keys] == [("a", "b"), ("a", "c")]
-    assert max(scan.rows for write in writes[3:] for scan in write.scans) == 2
+    rows_read = [scan.rows for write in writes for scan in write.scans]
+    # All rows are read to draw a larger sample, and twice to check the one set that passes it.
+    assert rows_read.count(50_000) == 3 and rows_read[-1] == 2
 
 
 def test_one_row_has_all_columns_as_keys_and_no_rows_have_none(spark, tmp_path):
