@@ -60,7 +60,8 @@ def apply_calls(store: QuadStore, requests: DataFrame, batch_id: str) -> DataFra
     def job() -> DataFrame:
         changes, entries = _admit(store, requests, "change_id")
         effective = calls.without_premature_deletes(changes, entries.where("is_new"))
-        return store.append_unlogged(_encoded(effective, entries))
+        # Encoding reads its input several times, which would repeat the joins that led to it.
+        return store.append_unlogged(_encoded(materialize(effective), entries))
 
     return _once(store, batch_id, job)
 
