@@ -95,11 +95,12 @@ class ConvertedDumps(TableSet):
         schema_name: str,
         interval: str | None = None,
         piece_bytes: int = PIECE_BYTES,
+        charset: str | None = None,
     ) -> StreamingQuery:
         """Convert the files that land below a folder. Lines with unpaired quotes stay as is."""
 
         def convert(files: DataFrame) -> None:
-            self._add(from_files(files, piece_bytes=piece_bytes), schema_name)
+            self._add(from_files(files, charset, piece_bytes), schema_name)
 
         return follow_folder(inbox, self, convert, interval)
 
