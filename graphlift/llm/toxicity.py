@@ -182,7 +182,7 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     # Texts with the same least hashes count as one text that has all their words. Otherwise every
     # rare word of a much-copied toxic text would look like an insult.
     least_hashes = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 6)
-    grouped = split.withColumn("doc_id", F.xxhash64("label", least_hashes)).repartition("doc_id")
+    grouped = split.withColumn("doc_id", F.xxhash64("label", least_hashes))
     pooled = grouped.select("doc_id", "label", F.explode_outer("words").alias("word")).dropna()
     table = ScratchTable()
     uses = table.save(pooled.distinct(), harmless=1 - F.avg("label"))
