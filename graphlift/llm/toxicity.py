@@ -17,9 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.llm import arrays
-from graphlift.llm import clause_grammar as symbols
 from graphlift.llm.attack_words import CUES, Cues
-from graphlift.llm.clause_grammar import Transducer, attack_grammar
+from graphlift.llm.clause_grammar import (
+    BELITTLING,
+    CURSE,
+    HARM,
+    INSULT,
+    OTHER,
+    PAUSE,
+    QUOTE,
+    REFLEXIVE,
+    STOP,
+    TARGET,
+    Transducer,
+    attack_grammar,
+)
 from graphlift.llm.frames import labelled_sample, lookup_table
 from graphlift.llm.logistic import fit_logistic, sigmoid
 from graphlift.storage.scratch import ScratchTable, materialize
@@ -28,7 +40,7 @@ MAX_EXAMPLES = 20_000
 
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[,"“”„«»]""")
-_PUNCTUATION = {",": (symbols.PAUSE,)} | dict.fromkeys('"“”„«»', (symbols.QUOTE,))
+_PUNCTUATION = {",": (PAUSE,)} | dict.fromkeys('"“”„«»', (QUOTE,))
 # Digits that stand in for letters, and a letter drawn out, as in "1d1ot" and "looooser".
 _LOOK_ALIKES = str.maketrans("013457", "oieast")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
@@ -131,11 +143,11 @@ class _Lexicon(dict):
             {word: read for read, words in cues.items() for word in words.split()} | _PUNCTUATION
             for cues in languages
         ]
-        self._hostile = self._words_for(symbols.BELITTLING, symbols.CURSE, symbols.HARM)
-        self._targets = self._words_for(symbols.TARGET, symbols.REFLEXIVE)
+        self._hostile = self._words_for(BELITTLING, CURSE, HARM)
+        self._targets = self._words_for(TARGET, REFLEXIVE)
         self._insults = insults
         self._openings = {term[: _STEM_LENGTHS[0]] for term in insults}
-        super().__init__((word, 1) for words in self._words_for(symbols.INSULT) for word in words)
+        super().__init__((word, 1) for words in self._words_for(INSULT) for word in words)
 
     def may_attack(self, words: set[str]) -> bool:
         """Whether there is an insult among some words, or a hostile word and a target."""
@@ -147,12 +159,12 @@ class _Lexicon(dict):
         words = set(clause)
         cues = max(self._languages, key=lambda language: len(words & language.keys()))
         for word in clause:
-            read = cues.get(word, (symbols.OTHER,))
+            read = cues.get(word, (OTHER,))
             # Labels can show that a word is an insult even without a target.
-            if self[word] and read[0] in (symbols.OTHER, symbols.BELITTLING, symbols.CURSE):
-                read = (symbols.INSULT,)
+            if self[word] and read[0] in (OTHER, BELITTLING, CURSE):
+                read = (INSULT,)
             yield from ((word, symbol) for symbol in read)
-        yield "", symbols.STOP
+        yield "", STOP
 
     def _words_for(self, *wanted: int) -> list[set[str]]:
         return [{word for word in cues if {*cues[word]} & {*wanted}} for cues in self._languages]
