@@ -170,7 +170,7 @@ def test_a_backlog_of_files_is_committed_in_steps_and_later_ones_follow(spark, t
         for row in listing.collect():
             seen.put(row.file_path)
 
-    names, seen = [f"d/{n}" for n in range(60)], queue.Queue()
+    names, seen = [f"d/{n:02}" for n in range(60)], queue.Queue()
     inbox = put_files(tmp_path / "inbox", dict.fromkeys(names, ""))
     tables = TableSet(spark, f"{tmp_path}/tables", HANDLED_FILES)
     for _ in range(2):
