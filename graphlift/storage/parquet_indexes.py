@@ -34,10 +34,10 @@ def bloom_filter_on(column: str, row_group_rows: int = ROW_GROUP_ROWS) -> dict[s
     }
 
 
-def is_one_of(column: str, texts: Collection[bytes]) -> Column:
-    """A condition on a string column, for UTF-8 texts, that Spark hands on to Bloom filters."""
-    constants = ", ".join(f"string(X'{text.hex()}')" for text in texts)
-    return F.expr(f"{column} IN ({constants})") if texts else F.lit(False)
+def is_one_of(column: str, values: Collection[bytes], data_type: str = "string") -> Column:
+    """A condition on a string or binary column that Spark hands on to Bloom filters."""
+    constants = ", ".join(f"{data_type}(X'{value.hex()}')" for value in values)
+    return F.expr(f"{column} IN ({constants})") if values else F.lit(False)
 
 
 def highest_value(spark: SparkSession, paths: Collection[str], field: str) -> int | None:
