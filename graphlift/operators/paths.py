@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.operators.frames import BROADCAST_ROWS, join_skewed, union_all
-from graphlift.storage.scratch import ScratchTable, materialize
+from graphlift.storage.scratch import GrowingTable, ScratchTable, materialize
 
 # How many jumps one pass strings together. Their joins share one shuffle of the jump table.
 JUMPS_PER_PASS = 4
@@ -23,42 +23,57 @@ def hop_distances(
 ) -> DataFrame:
     """The least ``hops`` of every ``node`` reachable from ``starts``, which has both columns.
 
-    A frontier advances along the edges. ``single_target`` promises that no node has two outgoing
-    ones. The frontier then cannot grow, so once it is small the edges are not shuffled at all.
+    A frontier advances along the edges, and a pass writes only the nodes that it has reached for
+    the first time or by a shorter way. ``single_target`` promises that no node has two outgoing
+    edges. The frontier then cannot grow, so once it is small the edges are not shuffled at all.
 
     ``unbranched`` promises that, or that no node has two incoming edges. Paths of equal length are
     then no more than the nodes. If the walk turns out long, each further pass can therefore replace
     the edges by the longer jumps it has just taken.
     """
-    table = ScratchTable()
-    jumps = edges.select(F.col("source").alias("node"), "target")
-    frontier = known = starts.select("node", "hops")
-    jump_length, frontier_rows = 1, starts.count()
+    known, steps = GrowingTable(), edges.select(F.col("source").alias("node"), "target")
+    frontier, frontier_rows, beyond = starts.select("node", "hops"), starts.count(), []
     for passes in count():
-        is_jumping = unbranched and passes >= FRONTIER_PASSES
-        is_small = single_target and not is_jumping and frontier_rows <= BROADCAST_ROWS
-        offers, walked = [known], frontier
-        for _ in range(JUMPS_PER_PASS - 1):
-            walked = jumps.join(F.broadcast(walked) if is_small else walked, "node").select(
-                F.col("target").alias("node"), (F.col("hops") + jump_length).alias("hops")
-            )
-            offers.append(walked)
-        # All steps but the last have been followed already, so only that one can leave work to do.
-        offers[:-1] = [each.withColumn("before", F.col("hops")) for each in offers[:-1]]
-        least = F.min("hops")
-        improved = ~least.eqNullSafe(F.min("before"))
-        state = union_all(offers).groupBy("node").agg(least.alias("hops"), improved.alias("new"))
-        if is_jumping:
-            state = union_all([state, _longer_jumps(jumps)])
-        state = table.save(state, new=F.count_if("new"))
+        if unbranched and passes == FRONTIER_PASSES:
+            beyond.append(_distances_by_jumps(frontier, steps))
+            break
+        reached = _advance(frontier, steps, 1, single_target and frontier_rows <= BROADCAST_ROWS)
+        if passes:
+            before = known.read().select("node", "hops").toDF("seen", "before")
+            no_shorter = (F.col("node") == F.col("seen")) & (F.col("hops") >= F.col("before"))
+            reached = reached.join(before, no_shorter, "left_anti")
+        new = known.add(reached, open=F.count_if("open"))
+        if not (frontier_rows := known.metrics["open"]):
+            break
+        frontier = new.where("open").select("node", "hops")
+    return union_all([known.read(), *beyond]).groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _advance(
+    frontier: DataFrame, jumps: DataFrame, jump_length: int, is_small: bool = False
+) -> DataFrame:
+    """The least ``hops`` of each ``node`` within a few jumps, and if it is still ``open``."""
+    offers = [frontier]
+    for _ in range(JUMPS_PER_PASS - 1):
+        landed = jumps.join(F.broadcast(offers[-1]) if is_small else offers[-1], "node")
+        offers.append(landed.select("target", F.col("hops") + jump_length).toDF("node", "hops"))
+    # All steps but the last have been followed already, so only that one can leave work to do.
+    offers[:-1] = [each.withColumn("followed", F.col("hops")) for each in offers[:-1]]
+    least = F.min("hops")
+    is_open = ~least.eqNullSafe(F.min("followed"))
+    return union_all(offers).groupBy("node").agg(least.alias("hops"), is_open.alias("open"))
+
+
+def _distances_by_jumps(starts: DataFrame, jumps: DataFrame) -> DataFrame:
+    table, known, jump_length = ScratchTable(), starts, 1
+    while True:
+        state = union_all([_advance(known, jumps, jump_length), _longer_jumps(jumps)])
+        state = table.save(state, open=F.count_if("open"))
         known = state.where(F.col("hops").isNotNull()).select("node", "hops")
-        if not (frontier_rows := table.metrics["new"]):
+        if not table.metrics["open"]:
             return known
-        if is_jumping:
-            frontier, jump_length = known, jump_length * JUMPS_PER_PASS
-            jumps = state.where(F.col("target").isNotNull()).select("node", "target")
-        else:
-            frontier = state.where("new").select("node", "hops")
+        jumps = state.where(F.col("target").isNotNull()).select("node", "target")
+        jump_length *= JUMPS_PER_PASS
 
 
 def _longer_jumps(jumps: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ def _walk_chains(step: _Step, starts: DataFrame) -> DataFrame:
     edges = table.cells.select(node(*step.target.keys), node(*step.source.keys))
     found = hop_distances(
         starts.select(node(table.primary_key).alias("node"), "hops"),
-        edges.toDF("source", "target").dropna(),
+        materialize(edges.toDF("source", "target").dropna()),
         unbranched=True,
         single_target=step.to_parent,
     )

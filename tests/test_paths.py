@@ -11,7 +11,7 @@ from graphlift.operators import paths, references
 from graphlift.operators.pagerank import pagerank
 from graphlift.storage import scratch
 from tests.examples import staff, trade
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, staged_writes
 
 EDGES = "source int, target int"
 
@@ -61,6 +61,21 @@ def test_a_walk_stops_in_the_pass_that_reaches_its_end(spark):
     assert write.call_count == 2
 
 
+def test_a_pass_of_a_walk_writes_only_the_nodes_that_it_has_reached(spark):
+    starts = {0: 0} | dict.fromkeys(range(1_000, 1_500), 0)
+    ring = [(n, (n + 1) % 12) for n in range(12)]
+    seeds = frame(spark, "node int, hops int", starts.items())
+    with staged_writes() as writes:
+        found = paths.hop_distances(seeds, frame(spark, EDGES, ring), True, True)
+    assert_rows(found, distances(starts, ring).items())
+    assert [write.rows for write in writes] == [504, 3, 3, 2]
+
+
+def test_a_walk_from_nowhere_reaches_nothing(spark):
+    seeds = frame(spark, "node int, hops int")
+    assert_rows(paths.hop_distances(seeds, frame(spark, EDGES, [(1, 2)]), True, True), [])
+
+
 def test_distances_along_branching_edges(spark):
     edges, starts = random_edges(60, 100), {0: 0, 1: 5, 2: 0}
     seeds = frame(spark, "node int, hops int", starts.items())
