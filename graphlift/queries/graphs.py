@@ -12,7 +12,14 @@ from graphlift.queries.datasets import NAMESPACES, axioms, graph, table
 from graphlift.sources.compact import IDS
 from graphlift.storage.outputs import publish, write_table
 from graphlift.storage.scratch import scratch_folder
-from graphlift.vocabulary import PROVENANCE_GRAPH, RDF_TYPE, SCHEMA_GRAPH, XSD_BOOLEAN
+from graphlift.vocabulary import (
+    INSTANCE_GRAPH,
+    OWL_SAME_AS,
+    PROVENANCE_GRAPH,
+    RDF_TYPE,
+    SCHEMA_GRAPH,
+    XSD_BOOLEAN,
+)
 
 MAIN_SITE = "i:n0"
 FALSE = Literal("false", XSD_BOOLEAN)
@@ -72,6 +79,25 @@ def inspect_ambiguous_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.look_up(stored, typings.groupBy("entity").count().where(F.col("count") > 1))
 
 
+def shipments_of_inactive_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all graphs, and follow there each inactive company to the articles that it has sent.
+
+    A company that is declared to be the same as another is left out, as it may live on in that.
+    """
+    stored = jobs.compact(table(spark, data_dir, "graph_triples"), scratch_folder(spark))
+    company, shipment, article = map(Node, ("company", "shipment", "article"))
+    solutions = stored.solve(
+        required=[
+            Pattern(company, "dp:active", FALSE),
+            Pattern(shipment, "dp:sender", company),
+        ],
+        optional=[Pattern(shipment, "dp:carries", article)],
+        absent=[Pattern(company, OWL_SAME_AS)],
+        within=F.col("graph_name") == INSTANCE_GRAPH,
+    )
+    return solutions.select("company", "shipment", "article")
+
+
 def describe_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all graphs and the ontology, and gather from there all they say about each site."""
     schema = axioms(spark, data_dir).withColumn("graph_name", F.lit(SCHEMA_GRAPH))

@@ -52,6 +52,18 @@ UNION ALL
 SELECT entity, 'incoming', quads.* FROM entities JOIN quads ON o = entity AND datatype IS NULL
 """
 
+SHIPMENTS_OF_INACTIVE_COMPANIES = f"""
+WITH {DEPOT_GRAPH},
+inactive AS (
+    SELECT s AS company FROM triples WHERE (p, o, datatype) = ('dp:active', 'false', 'xsd:boolean')
+    EXCEPT SELECT s FROM triples WHERE p = 'owl:sameAs'
+)
+SELECT company, sent.s AS shipment, carried.o AS article
+FROM inactive
+JOIN links sent ON sent.o = company AND sent.p = 'dp:sender'
+LEFT JOIN links carried ON carried.s = sent.s AND carried.p = 'dp:carries'
+"""
+
 DESCRIBE_ENTITIES = f"""
 WITH {DEPOT_GRAPH},
 quads AS (

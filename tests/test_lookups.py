@@ -1,5 +1,6 @@
 """Lookups in a compact graph and in the quad store, and how little of them they read."""
 
+import random
 from dataclasses import replace
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphlift.operators import history
-from graphlift.operators.patterns import Literal, Pattern
+from graphlift.operators.patterns import Literal, Node, Pattern, Value, solve
 from graphlift.operators.triples import TRIPLE
 from graphlift.plans import store as jobs
 from graphlift.plans.graphs import look_up
@@ -72,6 +73,50 @@ def test_many_entities_and_a_graph_without_index_give_the_same(spark, tmp_path,
     assert_rows(look_up(plain, frame(spark, "entity string", zip(entities))), neighbours(entities))
 
 
+def test_joined_patterns_from_a_few_entities_read_a_small_share_of_the_files(spark, indexed):
+    before, entity, after = map(Node, ("before", "entity", "after"))
+    given = frame(spark, "entity string", zip(["n0", "n4", "n5", "n5", "unknown", None]))
+    with staged_writes() as writes:
+        found = indexed.solve(
+            [Pattern(entity, "next", after), Pattern(before, "next", entity)],
+            optional=[Pattern(after, "name", Value("name"))],
+            absent=[Pattern(after, "rdf:type", "A")],
+            given=given,
+        )
+    expected = [("n2999", "n0", "n1", None), ("n4", "n5", "n6", "n5")]
+    assert_rows(found.select("before", "entity", "after", "name.o"), expected)
+    scans = [scan for write in writes for scan in write.scans]
+    for name, most_files in {"triples": 3, "by_object": 2, "terms": 7}.items():
+        assert 0 < max(scan.files for scan in scans if scan.path.endswith(name)) <= most_files
+    assert not any(scan.path.endswith("by_predicate") for scan in scans)
+
+
+def test_given_entities_need_no_required_pattern(spark, indexed):
+    given = frame(spark, "entity string", zip(["n4", "n5", "unknown", None]))
+    untyped = indexed.solve([], absent=[Pattern(Node("entity"), "rdf:type")], given=given)
+    assert_rows(untyped, zip(["n4", "unknown", None]))
+
+
+@pytest.mark.parametrize("has_index", [False, True])
+def test_joining_by_lookups_equals_joining_the_triples(spark, tmp_path, has_index):
+    # Among the objects are literals that spell an IRI, and IRIs with a stray language.
+    rng, kinds = random.Random(3), [(None, None)] * 3 + [(None, "en"), ("xsd:string", "en")]
+    rows = [
+        (f"n{rng.randrange(25)}", rng.choice("pqr"), f"n{rng.randrange(25)}", *rng.choice(kinds))
+        for _ in range(200)
+    ]
+    graph, (a, b, c, via) = triples(spark, rows * 2), map(Node, ("a", "b", "c", "via"))
+    patterns = {
+        "required": [Pattern(a, "p", b), Pattern(c, via, b)],
+        "optional": [Pattern(c, "r", Value("label"))],
+        "absent": [Pattern(b, "q", c), Pattern(a, "unknown")],
+    }
+    expected = solve(graph, **patterns)
+    found = CompactGraph.write(graph, str(tmp_path), has_index, buckets=3).solve(**patterns)
+    assert found.count() > 100
+    assert_rows(found.select(expected.columns), rows_of(expected))
+
+
 def test_an_empty_graph_can_be_opened(spark, tmp_path):
     CompactGraph.write(triples(spark), str(tmp_path), indexed=True)
     assert_rows(CompactGraph.open(spark, str(tmp_path)).triples(Pattern(o="x")), [])
