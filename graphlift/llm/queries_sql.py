@@ -2,6 +2,8 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from graphlift.llm.license_notices import LICENSE_NAMES, TEMPLATES
+
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _BARE_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -79,3 +81,45 @@ reached(doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
+
+_NAMES, _TEMPLATES = (
+    ", ".join(f"({at}, '{label}', $${text}$$)" for at, (label, text) in enumerate(notices))
+    for notices in (LICENSE_NAMES, TEMPLATES)
+)
+
+# A pair of words lies in the block of 128 words that starts last before it, and in the one before.
+LICENSE_SCAN = f"""
+WITH docs AS (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
+phrases AS (SELECT label, {_BARE_WORDS} AS phrase FROM (VALUES {_NAMES}) given(id, label, text)),
+mentions AS (
+    SELECT doc_id, label, unnest([
+        n FOR n IN range(len(words)) IF words[n + 1:n + len(phrase)] = phrase
+    ]) AS place
+    FROM docs JOIN phrases ON list_has_all(words, phrase)
+),
+template_pairs AS (
+    SELECT DISTINCT id, label, unnest(words[:-2]) || ' ' || unnest(words[2:]) AS pair
+    FROM (SELECT *, {_BARE_WORDS} AS words FROM (VALUES {_TEMPLATES}) given(id, label, text))
+),
+templates AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM template_pairs),
+doc_pairs AS (
+    SELECT doc_id, unnest(range(len(words) - 1)) // 64 AS last_block,
+           unnest(words[:-2]) || ' ' || unnest(words[2:]) AS pair
+    FROM docs
+),
+matches AS (
+    SELECT doc_id, label, count(DISTINCT pair) / size AS containment
+    FROM doc_pairs JOIN templates USING (pair), (VALUES (0), (1)) overlap(back)
+    WHERE last_block >= back
+    GROUP BY doc_id, last_block - back, id, label, size
+    HAVING 100 * count(DISTINCT pair) >= 80 * size
+),
+findings AS (FROM mentions UNION ALL BY NAME FROM matches)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label) FILTER (place >= 0), '')
+           AS base_labels,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS labels,
+       coalesce(max(containment), if(n_base > 0, 0.5, 0))::DOUBLE AS score
+FROM docs LEFT JOIN findings USING (doc_id) GROUP BY doc_id, n_words
+"""
