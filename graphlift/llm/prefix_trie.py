@@ -7,14 +7,14 @@ through an array of parent slots, from the deepest nodes to the top.
 Nodes with many members form the trunk. Conversations are dealt to shards by the node at which they
 leave it, so a common opening or a crowd of copies spreads over all shards while every other subtree
 is whole in one. Trunk nodes get a share of their figures from each shard. Long conversations are
-cut into bands of depths, which are dealt out each on its own.
+digested in segments side by side, and cut into bands of depths that are dealt out each on its own.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain, groupby, pairwise
+from functools import partial, reduce
+from itertools import batched, chain, groupby, islice, pairwise
 from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
@@ -28,11 +28,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from graphlift.llm import arrays
 from graphlift.llm.frames import join_null_safe, lookup_table, word_count
 from graphlift.llm.perfect_hash import ABSENT, PerfectHash
-from graphlift.operators.frames import union_all
+from graphlift.llm.prefix_digests import DIGEST_BYTES, ROOT, Run
+from graphlift.llm.turn_segments import SEGMENT, SEGMENT_TURNS, cut_long
+from graphlift.operators.frames import join_skewed, union_all
 from graphlift.storage.scratch import ScratchTable, materialize
 
-_DIGEST_BYTES = 16
-_ROOT = bytes(_DIGEST_BYTES)
 _BATCH_ROWS = 10_000
 # The ids of the conversations that end in one node are joined in runs that span 2 ** 16 ids.
 _RUN_BITS = 16
@@ -44,6 +44,13 @@ _PASSAGES = pa.schema(
     dict.fromkeys(("conv_id", "band", "level", "words"), pa.int64())
     | {"node": pa.binary(), "parent": pa.binary(), "goes_on": pa.bool_()}
 )
+# What the turns of a segment do to a digest, and where in the trie the segment starts.
+_RUNS = pa.schema(
+    dict.fromkeys((*SEGMENT, "length"), pa.int64()) | {"factor": pa.binary(), "shift": pa.binary()}
+)
+_STARTS = pa.schema(
+    dict.fromkeys((*SEGMENT, "before"), pa.int64()) | {"start": pa.binary(), "is_last": pa.bool_()}
+)
 _SHARES = """
     node binary, parent binary, band long, level long, conv_id long, parent_conv_id long,
     member long, n_convs long, n_children long, n_leaves long, saved_tokens long
@@ -55,12 +62,14 @@ class Sharding:
     """How the work is cut up, which changes no result.
 
     A node with more than ``branch_convs`` members is in the trunk. A shard has about ``shard_rows``
-    turns, which come in pieces of at most ``branch_convs * (band_turns + 1)``.
+    turns, which come in pieces of at most ``branch_convs * (band_turns + 1)``. A task digests about
+    ``segment_turns`` of one conversation at most.
     """
 
     branch_convs: int = 64
     band_turns: int = 1_024
     shard_rows: int = 500_000
+    segment_turns: int = SEGMENT_TURNS
 
 
 class PrefixTrie(NamedTuple):
@@ -88,6 +97,29 @@ class PrefixTrie(NamedTuple):
         joined = self.nodes.join(digests, "node", "left")
         return joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
+    def longest_prefixes(self, turns: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
+        """How far further conversations, as :func:`digest_turns` returns them, follow the trie.
+
+        Each ``conv_id`` gets the last ``node`` that it shares, that node's ``depth``, and the
+        ``shared_words`` of all turns up to it. One that shares no turn, as with an empty trie, gets
+        the root. A row without ``conv_id`` is ignored, and no rows give no rows.
+        """
+        passages = _passages(turns, sharding).where(F.col("level") < sharding.band_turns)
+        held = self.nodes.where(F.col("depth") > 0).select("node", "depth")
+        is_root = F.col("node") == F.lit(ROOT)
+        stored = materialize(passages.select("conv_id", "node", "words"))
+        shared = join_skewed(stored.where(~is_root), held, "node")
+        roots = stored.where(is_root).withColumn("depth", F.lit(0))
+        return (
+            shared.unionByName(roots)
+            .groupBy("conv_id")
+            .agg(
+                F.max_by("node", "depth").alias("node"),
+                F.max("depth").alias("depth"),
+                F.sum("words").alias("shared_words"),
+            )
+        )
+
 
 def digest_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``order``, ``digest`` and ``words``.
@@ -115,21 +147,13 @@ def build_trie(
     """The trie of conversations, given as :func:`digest_turns` returns them.
 
     ``conversations`` may list further ``conv_id`` that have no turns; they end in the root. A row
-    without ``conv_id`` is ignored. No conversations give no nodes, not even a root. The digests of
-    a conversation stream through one task to be chained, but none holds more than a shard.
+    without ``conv_id`` is ignored. No conversations give no nodes, not even a root. No task holds
+    more than a shard, or goes through all turns of a long conversation.
     """
     if conversations is not None:
-        turns = union_all([turns, conversations.select("conv_id")])
-    in_order = (
-        turns.select(F.col("conv_id").cast("long"), "order", "digest", "words")
-        .dropna(subset="conv_id")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "order")
-        .drop("order")
-    )
-    walked = in_order.mapInArrow(partial(_walk, sharding.band_turns), from_arrow_schema(_PASSAGES))
+        turns = union_all([turns, conversations.select("conv_id").distinct()])
     table = ScratchTable()
-    passages = table.save(walked, n=F.count("node"))
+    passages = table.save(_passages(turns, sharding), n=F.count("node"))
     tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, ceil(table.metrics["n"] / sharding.shard_rows))
     dealt = _with_branch(passages, sharding.branch_convs).repartition(shards, "branch")
@@ -150,6 +174,29 @@ def build_trie(
     return PrefixTrie(nodes, passages.where(~F.col("goes_on") & ~is_foot).select("conv_id", "node"))
 
 
+def _passages(turns: DataFrame, sharding: Sharding) -> DataFrame:
+    given = turns.select(F.col("conv_id").cast("long"), "order", "digest", "words")
+    whole, cut = cut_long(given.dropna(subset="conv_id"), sharding.segment_turns)
+    from_root = {"segment": 0, "before": 0, "start": ROOT, "is_last": True}
+    started = whole.withColumns({name: F.lit(value) for name, value in from_root.items()})
+    if cut is not None:
+        started = started.unionByName(cut.join(lookup_table(_starts_of(cut)), SEGMENT))
+    in_order = _by_segment(started).select(*_STARTS.names, "digest", "words")
+    return in_order.mapInArrow(partial(_walk, sharding.band_turns), from_arrow_schema(_PASSAGES))
+
+
+def _by_segment(turns: DataFrame) -> DataFrame:
+    return turns.repartition(*SEGMENT).sortWithinPartitions(*SEGMENT, "order")
+
+
+def _starts_of(cut: DataFrame) -> DataFrame:
+    """Each segment is summed up on its own, and only those summaries are taken in order."""
+    digests = _by_segment(cut).select(*SEGMENT, "digest")
+    runs = digests.mapInArrow(_sum_segments, from_arrow_schema(_RUNS))
+    in_order = runs.repartition("conv_id").sortWithinPartitions(*SEGMENT)
+    return in_order.mapInArrow(_chain_segments, from_arrow_schema(_STARTS))
+
+
 def _with_branch(passages: DataFrame, branch_convs: int) -> DataFrame:
     """Add the ``branch`` by which a band leaves the trunk, and what shards must know of that."""
     trunk = (
@@ -193,23 +240,45 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*some)), schema)
 
 
+def _sum_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs() -> Iterator[tuple]:
+        for segment, turns in groupby(_rows(batches), itemgetter(0, 1)):
+            length, *numbers = reduce(Run.then, (Run.of_turn(digest) for *_, digest in turns))
+            yield *segment, length, *(number.to_bytes(DIGEST_BYTES) for number in numbers)
+
+    return _batches(runs(), _RUNS)
+
+
+def _chain_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def starts() -> Iterator[tuple]:
+        for conv_id, runs in groupby(_rows(batches), itemgetter(0)):
+            before = Run()
+            for (_, segment, length, *numbers), following in pairwise(chain(runs, [None])):
+                yield conv_id, segment, before.length, before.extend(ROOT), following is None
+                before = before.then(Run(length, *map(int.from_bytes, numbers)))
+
+    return _batches(starts(), _STARTS)
+
+
 def _walk(band_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def path(turns: Iterator[tuple]) -> Iterator[tuple[int, bytes, bytes]]:
-        node = _ROOT
+    def path(node: bytes, turns: Iterator[tuple]) -> Iterator[tuple[int, bytes, bytes]]:
         yield 0, node, node
-        for _, digest, words in turns:
+        for *_, digest, words in turns:
             if digest is not None:
-                parent = node
-                node = hashlib.blake2b(parent + digest, digest_size=_DIGEST_BYTES).digest()
+                parent, node = node, Run.of_turn(digest).extend(node)
                 yield words, node, parent
 
     def passages() -> Iterator[tuple]:
-        for conv_id, turns in groupby(_rows(batches), itemgetter(0)):
-            for depth, (step, following) in enumerate(pairwise(chain(path(turns), [None]))):
+        segments = groupby(_rows(batches), itemgetter(slice(len(_STARTS))))
+        for (conv_id, _, before, start, is_last), turns in segments:
+            steps = enumerate(pairwise(chain(path(start, turns), [None])), before)
+            # The node at which a later segment starts is passed by the segment before it.
+            for depth, (step, following) in islice(steps, min(before, 1), None):
                 band, level = divmod(depth, band_turns)
+                goes_on = following is not None or not is_last
                 if band and not level:
-                    yield conv_id, band - 1, band_turns, *step, following is not None
-                yield conv_id, band, level, *step, following is not None
+                    yield conv_id, band - 1, band_turns, *step, goes_on
+                yield conv_id, band, level, *step, goes_on
 
     return _batches(passages(), _PASSAGES)
 

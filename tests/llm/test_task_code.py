@@ -19,7 +19,9 @@ def test_task_code_travels_by_value():
         hard_negatives._find_negatives,
         html_extraction.content_lines,
         licenses._blocks,
+        prefix_trie._chain_segments,
         prefix_trie._sum_shard,
+        prefix_trie._walk,
         tiles.spanning_links,
         toxicity.ToxicityModel()._assess_block,
     ]
