@@ -101,10 +101,10 @@ class TableSet:
         self._adopted[table] = {"path": folders.absolute_uri(self.spark, path), "dropped": []}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
+        """Add rows, and return them as stored, read from the one folder above their partitions."""
         written = self._write(table, rows)
         self._segments.setdefault(table, []).extend(written)
-        return self._read(table, written)
+        return self._read(table, ["/".join(first.split("/")[:2]) for first in written[:1]])
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may derive from the table itself."""
