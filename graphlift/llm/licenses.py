@@ -9,7 +9,7 @@ must share one near the start of that order, so only those prefixes are joined.
 sets and the positions of that token rule out more pairs, and the rest are counted exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.llm import arrays
+from graphlift.llm.frames import lookup_table
 from graphlift.llm.license_notices import LICENSE_NAMES, TEMPLATES, Notice
 from graphlift.operators.frames import constant_array, local_table
 from graphlift.storage.scratch import materialize
@@ -126,6 +127,25 @@ def scan_licenses(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     )
 
 
+def keep_permitted(
+    docs: DataFrame, refused: Collection[str], scanner: Scanner | None = None
+) -> DataFrame:
+    """The rows whose ``text`` carries no notice of a ``refused`` license, with all their columns.
+
+    Merely naming a license is no notice, so a text about one stays. Only the text decides: null
+    and empty ones stay, and copies share their fate whatever their ids. No rows give no rows. A
+    label that no template has is a ``ValueError``, lest a misspelt one let everything pass.
+    """
+    scanner = scanner or Scanner()
+    if unknown := set(refused) - {template.label for template in scanner.templates}:
+        raise ValueError(f"no template has the label {min(unknown)!r}")
+    digest = F.unhex(F.sha2(docs["text"], 256))
+    scanned = scan_licenses(docs.select(digest.alias("doc_id"), "text"), scanner)
+    is_refused = F.arrays_overlap("matches.label", constant_array(sorted(refused), "string"))
+    digests = lookup_table(scanned.where(is_refused).select("doc_id").distinct())
+    return docs.join(digests, digest == digests["doc_id"], "left_anti")
+
+
 def containment_join(blocks: DataFrame, sets: Sequence[set[int]], percent: int) -> DataFrame:
     """Each row once for every set of which its distinct ``tokens`` hold ``percent`` or more.
 
