@@ -98,6 +98,14 @@ def shipments_of_inactive_companies(spark: SparkSession, data_dir: str) -> DataF
     return solutions.select("company", "shipment", "article")
 
 
+def extract_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all graphs, and cut out there the instance triples within two links of the vehicles."""
+    stored = jobs.compact(table(spark, data_dir, "graph_triples"), scratch_folder(spark))
+    in_instances = F.col("graph_name") == INSTANCE_GRAPH
+    vehicles = stored.solve([Pattern(Node("entity"), RDF_TYPE, "dp:vehicle")], within=in_instances)
+    return jobs.neighbourhood(stored, vehicles, radius=2, within=in_instances).drop("graph_name")
+
+
 def describe_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all graphs and the ontology, and gather from there all they say about each site."""
     schema = axioms(spark, data_dir).withColumn("graph_name", F.lit(SCHEMA_GRAPH))

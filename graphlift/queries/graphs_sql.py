@@ -64,6 +64,15 @@ JOIN links sent ON sent.o = company AND sent.p = 'dp:sender'
 LEFT JOIN links carried ON carried.s = sent.s AND carried.p = 'dp:carries'
 """
 
+EXTRACT_NEIGHBOURHOOD = f"""
+WITH RECURSIVE {DEPOT_GRAPH},
+reached(s, hops) AS (
+    SELECT node, 0 FROM types WHERE class = 'dp:vehicle'
+    UNION SELECT o, hops + 1 FROM reached JOIN links USING (s) WHERE hops < 2
+)
+SELECT triples.*, min(hops) AS hops FROM triples JOIN reached USING (s) GROUP BY ALL
+"""
+
 DESCRIBE_ENTITIES = f"""
 WITH {DEPOT_GRAPH},
 quads AS (

@@ -12,7 +12,7 @@ from graphlift.operators import history
 from graphlift.operators.patterns import Literal, Node, Pattern, Value, solve
 from graphlift.operators.triples import TRIPLE
 from graphlift.plans import store as jobs
-from graphlift.plans.graphs import look_up
+from graphlift.plans.graphs import look_up, neighbourhood
 from graphlift.sources import compact, quad_store
 from graphlift.sources.compact import CompactGraph
 from graphlift.sources.quad_store import QuadStore
@@ -117,6 +117,22 @@ def test_joining_by_lookups_equals_joining_the_triples(spark, tmp_path, has_inde
     assert_rows(found.select(expected.columns), rows_of(expected))
 
 
+def test_each_hop_of_a_neighbourhood_reads_only_the_folders_of_its_frontier(spark, indexed):
+    entities = frame(spark, "entity string", zip(["n6", "n7", "n7", None]))
+    with staged_writes() as writes:
+        found = neighbourhood(indexed, entities, radius=1)
+    assert_rows(found, [(*RING[6], 0), (*RING[-1], 0), (*RING[7], 0), (*RING[8], 1)])
+    read = [scan.files for write in writes for scan in write.scans if scan.path.endswith("triples")]
+    assert len(read) == 2 and read[0] <= 2 and read[1] == 1
+
+
+def test_a_neighbourhood_without_radius_ends_on_a_cycle(spark, tmp_path):
+    rows = [("a", "p", "b"), ("b", "p", "a"), ("b", "p", "b"), ("c", "p", "a")]
+    stored = CompactGraph.write(triples(spark, rows), str(tmp_path), buckets=2)
+    found = neighbourhood(stored, frame(spark, "entity string", zip(["a", "unknown"])))
+    assert_rows(found.select("s", "o", "hops"), [("a", "b", 0), ("b", "a", 1), ("b", "b", 1)])
+
+
 def test_an_empty_graph_can_be_opened(spark, tmp_path):
     CompactGraph.write(triples(spark), str(tmp_path), indexed=True)
     assert_rows(CompactGraph.open(spark, str(tmp_path)).triples(Pattern(o="x")), [])
