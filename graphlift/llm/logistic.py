@@ -1,9 +1,13 @@
-"""Logistic regression on the few dense features of a bounded training sample."""
+"""Logistic regression on the dense features of a bounded training sample."""
+
+from collections.abc import Callable
 
 import numpy as np
 
 _MAX_STEPS = 100
 _TOLERANCE = 1e-9
+# The share of the gradient that an inexact Newton step may leave unexplained.
+_ROUGHNESS = 0.01
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -22,12 +26,62 @@ def fit_logistic(
         misfit = np.logaddexp(0, margin).sum() - outcomes @ margin
         return misfit + ridge / 2 * np.square(weights - prior).sum()
 
-    weights = prior
-    for _ in range(_MAX_STEPS):
+    def newton_step(weights: np.ndarray) -> np.ndarray:
         chance = sigmoid(features @ weights)
         gradient = features.T @ (chance - outcomes) + ridge * (weights - prior)
         curvature = (features.T * chance * (1 - chance)) @ features + ridge * np.eye(len(prior))
-        step, before = np.linalg.solve(curvature, gradient), loss(weights)
+        return np.linalg.solve(curvature, gradient)
+
+    return _descend(loss, newton_step, prior)
+
+
+def fit_pairwise(
+    features: np.ndarray, better: np.ndarray, worse: np.ndarray, ridge: float
+) -> np.ndarray:
+    """The weights of least logistic loss on the differences of rows ``better`` and ``worse``.
+
+    Those differences are never formed, so memory follows the rows and not the pairs.
+    """
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        strengths = features @ weights
+        return strengths[better] - strengths[worse]
+
+    def summed(factors: np.ndarray) -> np.ndarray:
+        won, lost = (np.bincount(side, factors, len(features)) for side in (better, worse))
+        return (won - lost) @ features
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, -margins(weights)).sum() + ridge / 2 * weights @ weights
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        upset = sigmoid(-margins(weights))
+        gradient, variance = ridge * weights - summed(upset), upset * (1 - upset)
+        return _solve_roughly(lambda way: summed(variance * margins(way)) + ridge * way, gradient)
+
+    return _descend(loss, newton_step, np.zeros(features.shape[1]))
+
+
+def _solve_roughly(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients for a positive definite matrix, given as its product with a vector."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    for _ in range(len(target)):
+        if (error := residual @ residual) <= _ROUGHNESS**2 * (target @ target):
+            break
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + (residual @ residual) / error * direction
+    return solution
+
+
+def _descend(
+    loss: Callable[[np.ndarray], float],
+    newton_step: Callable[[np.ndarray], np.ndarray],
+    weights: np.ndarray,
+) -> np.ndarray:
+    for _ in range(_MAX_STEPS):
+        step, before = newton_step(weights), loss(weights)
         while loss(weights - step) > before and np.abs(step).max() > _TOLERANCE:
             step /= 2
         if np.abs(step).max() <= _TOLERANCE:

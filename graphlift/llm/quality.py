@@ -1,9 +1,9 @@
 """Document quality by Bradley-Terry ranking.
 
-A document's strength is linear in its features, and of two documents the first is preferred with
-probability ``sigmoid(first strength - second strength)``. The weights are learned from preference
-pairs by logistic loss on the differences of their features. Strengths only rank, so what to keep is
-decided by a quantile of the whole corpus's strengths.
+A document's strength is linear in its surface features and hashed words, and of two documents the
+first is preferred with probability ``sigmoid(first strength - second strength)``. The weights are
+learned from preference pairs by logistic loss on the differences of their features. Strengths only
+rank, so what to keep is decided by a quantile of the whole corpus's strengths.
 """
 
 import math
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from graphlift.llm import arrays
 from graphlift.llm.frames import labelled_sample
-from graphlift.llm.logistic import fit_logistic, sigmoid
-from graphlift.llm.quality_features import N_FEATURES, surface_features
+from graphlift.llm.logistic import fit_logistic, fit_pairwise, sigmoid
+from graphlift.llm.quality_features import N_FEATURES, N_SURFACE, has_words, text_features
 
 MAX_EXAMPLES = 20_000
 MAX_PAIRS = 100_000
@@ -49,22 +49,24 @@ class QualityRanker:
         return arrays.map_texts(self._strength_block, "double", text)
 
     def _strength_block(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self._strengths(surface_features(texts)))
+        return pa.array(self._strengths(text_features(texts)))
 
     def _strengths(self, features: np.ndarray) -> np.ndarray:
         linear = ((features - self.centre) * self.weights).sum(axis=1)
-        has_words = features[:, -1] < 1
-        return np.where(has_words, linear, -np.inf).clip(-_STRENGTH_LIMIT, _STRENGTH_LIMIT)
+        linear[~has_words(features)] = -np.inf
+        return linear.clip(-_STRENGTH_LIMIT, _STRENGTH_LIMIT)
 
 
 def fit_preferences(pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityRanker:
     """Learn from at most ``max_pairs`` rows of a ``better`` and a ``worse`` text, picked by a hash.
 
-    A null text is empty, a repeated pair weighs more, and no pairs leave all strengths equal.
+    A null text is empty, a repeated pair weighs more, and no pairs leave all strengths equal. Each
+    pair sends 2 kB of features to the driver, whatever the length of its texts.
     """
     described = pairs.select(_features("better").alias("better"), _features("worse").alias("worse"))
     sample = described.orderBy(F.xxhash64("better", "worse")).limit(max_pairs).toArrow()
-    return _bradley_terry(_matrix(sample["better"]), _matrix(sample["worse"]))
+    features = np.vstack((_matrix(sample["better"]), _matrix(sample["worse"])))
+    return _bradley_terry(features, *np.arange(len(features)).reshape(2, len(sample)))
 
 
 def fit_labels(
@@ -83,9 +85,9 @@ def fit_labels(
     sample = examples.select("doc_id", "label", _features("text").alias("features")).toArrow()
     sample = sample.sort_by("doc_id")
     features, outcomes = _matrix(sample["features"]), sample["label"].to_numpy()
-    good, bad = features[outcomes == 1], features[outcomes == 0]
+    good, bad = np.flatnonzero(outcomes == 1), np.flatnonzero(outcomes == 0)
     n_pairs, random = min(max_pairs, len(good) * len(bad)), np.random.default_rng(0)
-    ranker = _bradley_terry(random.choice(good, n_pairs), random.choice(bad, n_pairs))
+    ranker = _bradley_terry(features, random.choice(good, n_pairs), random.choice(bad, n_pairs))
     if not n_pairs:
         return ranker
     strengths = np.column_stack((np.ones(len(features)), ranker._strengths(features)))
@@ -132,20 +134,25 @@ def keep_quality(
 
 def _features(text: str) -> Column:
     def describe(texts: pa.Array) -> pa.Array:
-        return arrays.matrix_rows(surface_features(texts))
+        return arrays.matrix_rows(text_features(texts))
 
-    return arrays.map_texts(describe, "array<double>", text)
+    return arrays.map_texts(describe, "array<float>", text)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
 
 
-def _bradley_terry(better: np.ndarray, worse: np.ndarray) -> QualityRanker:
+def _bradley_terry(features: np.ndarray, better: np.ndarray, worse: np.ndarray) -> QualityRanker:
+    """Fit to pairs, which are given as the numbers of their two rows of features."""
     if not len(better):
         return QualityRanker(np.zeros(N_FEATURES), np.zeros(N_FEATURES))
-    differences = better - worse
+    uses = np.bincount(np.append(better, worse), minlength=len(features))
+    # Words could tell every example apart. Pairing one many times must not add to their evidence.
+    spread = np.full(N_FEATURES, math.sqrt(max(1, uses.mean())))
+    surface = features[:, :N_SURFACE].astype(float)
     # The floor keeps a feature that barely varies in training from getting a huge weight.
-    spread = np.sqrt(np.square(differences).mean(axis=0)).clip(min=0.05)
-    weights = fit_logistic(differences / spread, np.ones(len(better)), _RANKING_RIDGE)
-    return QualityRanker(weights / spread, (better.mean(axis=0) + worse.mean(axis=0)) / 2)
+    variation = np.square(surface[better] - surface[worse]).mean(axis=0)
+    spread[:N_SURFACE] = np.sqrt(variation).clip(min=0.05)
+    weights = fit_pairwise(features / spread, better, worse, _RANKING_RIDGE)
+    return QualityRanker(weights / spread, uses @ features / uses.sum())

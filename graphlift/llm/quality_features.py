@@ -1,4 +1,4 @@
-"""What the surface of a text says about its quality, in any language that separates its words."""
+"""What a text's surface and words say about its quality, in any language that separates words."""
 
 import string
 
@@ -28,17 +28,47 @@ _KIND_OF_BYTE = np.array(
 # Upper limits, in bytes, of the classes of word length.
 _WORD_LENGTHS = np.array([3, 5, 12, 24])
 
-N_FEATURES = len(_CHARACTER_KINDS) + len(_WORD_LENGTHS) + 7
+N_SURFACE = len(_CHARACTER_KINDS) + len(_WORD_LENGTHS) + 7
+WORD_BUCKETS, OPENING_BUCKETS = 256, 64
+N_FEATURES = N_SURFACE + WORD_BUCKETS + OPENING_BUCKETS
 
 
-def surface_features(texts: pa.Array) -> np.ndarray:
-    """A row per text: its length, kinds of characters, lengths of words, and repetition."""
+def text_features(texts: pa.Array) -> np.ndarray:
+    """A row per text: ``N_SURFACE`` features of its surface, its hashed words, and their openings.
+
+    The first two characters of a word still tell something where the word itself is rare.
+    """
+    words = arrays.split_words(texts)
+    openings = pc.utf8_slice_codeunits(words.vocabulary, 0, 2).dictionary_encode()
+    opening_hashes = arrays.hash_strings(openings.dictionary)[openings.indices.to_numpy()]
+    parts = (
+        _surface(texts, words),
+        _hashed(words, arrays.hash_strings(words.vocabulary), WORD_BUCKETS),
+        _hashed(words, opening_hashes, OPENING_BUCKETS),
+    )
+    return np.hstack(parts, dtype=np.float32)
+
+
+def has_words(features: np.ndarray) -> np.ndarray:
+    """Which rows describe a text with words. The last surface feature is 1 only without any."""
+    return features[:, N_SURFACE - 1] < 1
+
+
+def _hashed(words: arrays.Words, hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The root of each bucket's share of a text's words, so that no row is longer than 1."""
+    n_words, owner = np.diff(words.bounds), arrays.owners_of(words.bounds)
+    cells = owner * buckets + (hashes % buckets).astype(np.int64)[words.ids]
+    counts = np.bincount(cells, minlength=len(n_words) * buckets)
+    return np.sqrt(counts.reshape(-1, buckets) / (n_words[:, None] + 1))
+
+
+def _surface(texts: pa.Array, words: arrays.Words) -> np.ndarray:
+    """Kinds of characters, lengths of words, repetition, and the length of the text."""
     data, offsets = arrays.utf8(texts)
     pieces = np.split(np.frombuffer(data, np.uint8), offsets[1:-1])
     by_byte = np.array([np.bincount(piece, minlength=256) for piece in pieces])
     characters = by_byte @ _KIND_OF_BYTE / (np.diff(offsets)[:, None] + 1)
 
-    words = arrays.split_words(texts)
     n_words, owner = np.diff(words.bounds), arrays.owners_of(words.bounds)
     classes = np.searchsorted(_WORD_LENGTHS, pc.binary_length(words.vocabulary).to_numpy())
     n_classes = len(_WORD_LENGTHS) + 1
