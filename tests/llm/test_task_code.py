@@ -5,7 +5,16 @@ import sys
 
 from pyspark import cloudpickle
 
-from graphlift.llm import hard_negatives, html_extraction, licenses, prefix_trie, tiles, toxicity
+from graphlift.llm import (
+    hard_negatives,
+    html_extraction,
+    license_spans,
+    licenses,
+    prefix_trie,
+    quality_features,
+    tiles,
+    toxicity,
+)
 
 LOAD_WITHOUT_PACKAGE = """
 import pickle, sys
@@ -18,10 +27,12 @@ def test_task_code_travels_by_value():
     functions = [
         hard_negatives._find_negatives,
         html_extraction.content_lines,
+        license_spans._spans,
         licenses._blocks,
         prefix_trie._chain_segments,
         prefix_trie._sum_shard,
         prefix_trie._walk,
+        quality_features.text_features,
         tiles.spanning_links,
         toxicity.ToxicityModel()._assess_block,
     ]
