@@ -97,6 +97,24 @@ class PrefixTrie(NamedTuple):
         joined = self.nodes.join(digests, "node", "left")
         return joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
+    def contributions(self) -> DataFrame:
+        """What each ``conv_id`` adds to the trie, so that shared turns need be trained on once.
+
+        Of its ``n_turns``, the last ``new_turns`` are in no conversation with a smaller id. Its
+        ``status`` is ``continued`` if another goes on where it ends, else ``copy`` if one with a
+        smaller id equals it, else ``maximal``. The maximal ones alone pass through every node.
+        """
+        last = self.nodes.withColumnsRenamed({"conv_id": "first_member", "depth": "n_turns"})
+        owned = self.nodes.groupBy("conv_id").agg(F.count_if(F.col("depth") > 0).alias("new_turns"))
+        status = (
+            F.when(F.col("n_children") > 0, "continued")
+            .when(F.col("conv_id") > F.col("first_member"), "copy")
+            .otherwise("maximal")
+        )
+        ended = join_skewed(self.ends, last, "node").withColumn("status", status)
+        counted = ended.join(owned, "conv_id", "left").fillna({"new_turns": 0})
+        return counted.select("conv_id", "n_turns", "new_turns", "status")
+
     def longest_prefixes(self, turns: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
         """How far further conversations, as :func:`digest_turns` returns them, follow the trie.
 
