@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below an existing folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme, as Spark names it. It means the same on every machine."""
     file_system, location = _locate(spark, path)
