@@ -14,6 +14,7 @@ from graphlift.functions.literals import datatype_of, datatype_of_sql_type
 from graphlift.model import Database, ForeignKey, Table
 from graphlift.operators.frames import local_table
 from graphlift.operators.paths import dependency_levels
+from graphlift.sources.tables import stored_columns
 from graphlift.storage.scratch import materialize
 from graphlift.vocabulary import XSD_STRING
 
@@ -162,7 +163,7 @@ def open_database(
     tables = [
         Table(
             row.table_name,
-            read_table(row.table_name).select(*map(quoted_column, columns[row.table_name])),
+            _with_columns(read_table(row.table_name), columns[row.table_name]),
             tuple(row.identity_columns) if row.has_primary_key else (),
             tuple(usable[row.table_name]),
         )
@@ -171,6 +172,13 @@ def open_database(
     return Database(db_name, tuple(tables))
 
 
+def _with_columns(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The named columns of a table, also those that had to be stored under another name."""
+    present = set(rows.columns)
+    found = (it if it in present else name for name, it in zip(names, stored_columns(names)))
+    return rows.select(*map(quoted_column, found)).toDF(*names)
+
+
 def describe(database: Database, db_host: str = "localhost") -> DataFrame:
     """The catalog of a database with declared keys, for its ontology and provenance."""
     rows = []

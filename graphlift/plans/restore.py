@@ -23,13 +23,16 @@ from graphlift.operators.dump_schema import as_catalog
 from graphlift.operators.frames import local_table, union_all
 from graphlift.plans.dumps import read_scripts, write_reports
 from graphlift.sources.dumps import Dumps
-from graphlift.sources.tables import CATALOG_TABLE, read_parquet, table_file
+from graphlift.sources.tables import (
+    CATALOG_TABLE,
+    ORIGIN_COLUMN,
+    read_parquet,
+    stored_columns,
+    table_file,
+)
 from graphlift.storage.outputs import publish, write_table
 from graphlift.storage.scratch import materialize, scratch_folder
 
-# The column of a restored table that says where in the dumps a row stands. The catalog omits it.
-ORIGIN_COLUMN = "__origin"
-
 _TABLES_AT_ONCE = 8
 
 
@@ -111,7 +114,9 @@ def _write_typed(loaded: DataFrame, columns: Sequence[Row], folder: str) -> Data
     """Write one table, and return its stored rows as the literal texts of their ``cells``."""
     name = F.lit(columns[0].table_name)
     own = loaded.where((F.col("table") == F.hash(name)) & (F.col("table_name") == name))
-    typed = (F.get("cells", index).cast(kind).alias(column) for _, index, column, kind in columns)
+    values = (F.get("cells", index).cast(kind) for _, index, _, kind in columns)
+    names = stored_columns([column.column_name for column in columns])
+    typed = (value.alias(column) for value, column in zip(values, names))
     path = f"{folder}/{table_file(columns[0].table_name)}"
     stored = write_table(own.select(*typed, F.struct(*ORIGIN).alias(ORIGIN_COLUMN)), path)
     texts = (lexical_form(F.col(quoted_column(it.name)), it.dataType) for it in stored.schema[:-1])

@@ -1,6 +1,8 @@
 """Tables held as Parquet files."""
 
 import re
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from graphlift.storage.outputs import resolve
 SPREAD_SETTING = "spark.graphlift.spreadTasks"
 # In a folder of tables, the one that describes the others.
 CATALOG_TABLE = "db_catalog"
+# The column of a restored table that says where in the dumps a row stands. The catalog omits it.
+ORIGIN_COLUMN = "__origin"
 
 # What would hide a folder from Spark, be read as a pattern or lead to another folder.
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|[%/\\:=*?\[\]{}\x00-\x1F]")
@@ -20,6 +24,15 @@ def table_file(table_name: str) -> str:
     return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", table_name) + ".parquet"
 
 
+def stored_columns(names: Sequence[str]) -> list[str]:
+    """What all the columns of a table are called in its Parquet files.
+
+    Spark ignores case, so a name that it would take for another gets its own bytes appended in hex.
+    """
+    uses = Counter(name.upper().lower() for name in (*names, ORIGIN_COLUMN))
+    return [it if uses[it.upper().lower()] == 1 else f"{it}#{it.encode().hex()}" for it in names]
+
+
 def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Read a Parquet file, folder or output.
 
