@@ -14,6 +14,7 @@ from graphlift.operators.frames import local_table
 from graphlift.operators.triples import TRIPLE
 from graphlift.operators.unique_keys import discover_keys
 from graphlift.plans import dumps, export, graphs, publication, rdf_files, restore, store
+from graphlift.plans.increments import export_additions, update_index
 from graphlift.session import build_session
 from graphlift.sources.compact import CompactGraph
 from graphlift.sources.dumps import from_folder
@@ -130,10 +131,16 @@ def _merge_chunks(spark: SparkSession, args: Arguments) -> None:
 
 
 def _convert_chunks(spark: SparkSession, args: Arguments) -> None:
-    """Like merge-chunks, but keep the converted chunks in an archive and skip them next time."""
+    """Like merge-chunks, but keep an archive, and next time convert and index only new chunks."""
     archive = rdf_files.ChunkArchive(spark, args.archive)
     archive.convert_folder(args.input, [args.base_name])
-    graphs.compact(archive.triples(args.base_name), args.output)
+    update_index(archive, args.base_name, args.output)
+
+
+def _export_additions(spark: SparkSession, args: Arguments) -> None:
+    """Write as N-Triples what an archive has gained since a run, and print its last run."""
+    archive = rdf_files.ChunkArchive(spark, args.archive)
+    print(export_additions(archive, args.base_name, args.output, args.after_run, _namespaces(args)))
 
 
 def _index_graphs(spark: SparkSession, args: Arguments) -> None:
@@ -141,6 +148,11 @@ def _index_graphs(spark: SparkSession, args: Arguments) -> None:
     graphs.compact(read_parquet(spark, args.input).select("graph_name", *TRIPLE), args.output)
 
 
+def _extend_graphs(spark: SparkSession, args: Arguments) -> None:
+    """Add to indexed graphs those triples of a Parquet table that they lack."""
+    CompactGraph.extend(read_parquet(spark, args.input).select("graph_name", *TRIPLE), args.graphs)
+
+
 def _describe_members(spark: SparkSession, args: Arguments) -> None:
     """Write all that indexed graphs say about each entity of a class to a Parquet table."""
     stored = CompactGraph.open(spark, args.graphs)
@@ -263,7 +275,10 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--replace", nargs=2, action="append", default=[], metavar=("START", "IRI"))
     command(_merge_chunks, "input", "output", "base_name")
     command(_convert_chunks, "input", "archive", "output", "base_name")
+    argument = command(_export_additions, "archive", "output", "base_name", options=[prefixes])
+    argument("--after-run", type=int, default=0, help="what the last export printed")
     command(_index_graphs, "input", "output")
+    command(_extend_graphs, "input", "graphs")
     command(_describe_members, "graphs", "class_iri", "output")
     command(_look_up, "graphs", "output")("entities", nargs="+", help="IRIs as they are stored")
     command(_rebuild_mapped, "input", "axioms", "output", options=[prefixes])

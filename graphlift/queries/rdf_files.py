@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphlift.operators import rdf_files
+from graphlift.operators.triples import TRIPLE
 from graphlift.plans import rdf_files as jobs
-from graphlift.queries.datasets import table
+from graphlift.plans.increments import export_additions, update_index
+from graphlift.queries.datasets import NAMESPACES, table
 from graphlift.storage.scratch import scratch_folder
 from graphlift.vocabulary import INSTANCE_GRAPH
 
@@ -58,3 +60,25 @@ def resume_chunk_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     for cutoff in (FIRST_RUN_AT, None, None):
         jobs.ChunkArchive(spark, folder).convert(lines, arrived_before=cutoff)
     return jobs.ChunkArchive(spark, folder).read("record")
+
+
+def export_chunk_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the instance chunks in two runs, and after each write its new triples as N-Triples.
+
+    Returns every triple with the ``run_no`` that brought it.
+    """
+    archive, exported = jobs.ChunkArchive(spark, scratch_folder(spark)), 0
+    for cutoff in (FIRST_RUN_AT, None):
+        archive.convert(_lines(spark, data_dir), [INSTANCE_GRAPH], cutoff)
+        output = scratch_folder(spark)
+        exported = export_additions(archive, INSTANCE_GRAPH, output, exported, NAMESPACES)
+    return archive.additions().drop("base_name")
+
+
+def index_chunks_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the instance chunks of early January, then append the rest; returns what is stored."""
+    archive, output = jobs.ChunkArchive(spark, scratch_folder(spark)), scratch_folder(spark)
+    for cutoff in (FIRST_RUN_AT, None):
+        archive.convert(_lines(spark, data_dir), [INSTANCE_GRAPH], cutoff)
+        graph = update_index(archive, INSTANCE_GRAPH, output)
+    return graph.triples().select(*TRIPLE)
