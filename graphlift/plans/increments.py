@@ -1,6 +1,5 @@
 """Handing on what a chunk archive has gained, without going through all that it holds."""
 
-import json
 from collections.abc import Mapping
 from functools import partial
 
@@ -45,7 +44,7 @@ def update_index(archive: ChunkArchive, base_name: str, output: str) -> CompactG
     or if its buckets are crowded.
     """
     spark, since = archive.spark, partial(_additions, archive, base_name)
-    origin = json.dumps([folders.absolute_uri(spark, archive.folder), base_name])
+    origin = f"{archive.identity} {base_name}"
     receipt = f"{_RECEIPT}{archive.finished_run:08d}"
     indexed = _indexed_through(spark, output, origin)
     if archive.first_run <= indexed <= archive.finished_run:

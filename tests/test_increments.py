@@ -81,12 +81,13 @@ def test_an_index_is_extended_until_its_archive_starts_afresh(spark, tmp_path):
         archive.additions(2)
 
 
-def test_an_index_of_another_graph_or_a_crowded_one_is_written_anew(spark, tmp_path, monkeypatch):
-    files = {"instance-0.ttl": chunk("b"), "prov-0.ttl": chunk("c")}
-    archive, output = ChunkArchive(spark, f"{tmp_path}/archive", buckets=2), f"{tmp_path}/out"
-    archive.convert_folder(put_files(tmp_path / "in", files))
-    update_index(archive, "instance", output)
-    assert_rows(update_index(archive, "prov", output).triples().select("o"), [("x:c",)])
+def test_another_archives_index_or_a_crowded_one_is_written_anew(spark, tmp_path, monkeypatch):
+    output = f"{tmp_path}/out"
+    for name in "bc":
+        archive = ChunkArchive(spark, f"{tmp_path}/archive-{name}", buckets=2)
+        archive.convert_folder(put_files(tmp_path / name, {"prov-0.ttl": chunk(name)}))
+        graph = update_index(archive, "prov", output)
+    assert_rows(graph.triples().select("o"), [("x:c",)])
     run = current_run(spark, output)
     monkeypatch.setattr(increments, "CROWDED_BUCKET", 0)
     update_index(archive, "prov", output)
