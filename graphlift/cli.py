@@ -76,7 +76,7 @@ def _export_turtle(spark: SparkSession, args: Arguments) -> None:
 
 def _export_ntriples(spark: SparkSession, args: Arguments) -> None:
     """Write a database's instance graph as N-Triples."""
-    export.export_ntriples(_source(spark, args)[0], args.output, args.base, args.sparse)
+    export.export_ntriples(_source(spark, args)[0], args.output, args.base, args.sparse, args.gzip)
 
 
 def _publish_dumps(spark: SparkSession, args: Arguments) -> None:
@@ -253,7 +253,8 @@ def build_parser() -> argparse.ArgumentParser:
     argument("outputs", nargs="+", help=_OUTPUTS_HELP)
     argument("--chunk-size", type=int, help="write numbered files of at most so many triples")
     argument("--fragment", type=int, help="start from so many rows per table")
-    command(_export_ntriples, "output", options=[source, base, sparse])
+    argument = command(_export_ntriples, "output", options=[source, base, sparse])
+    argument("--gzip", action="store_true", help="compress the files")
     argument = command(_discover_keys, "output")
     argument("tables", nargs="+", help="paths of Parquet tables")
     argument("--max-size", type=int, help="leave out keys of more columns")
