@@ -7,11 +7,12 @@ import pytest
 
 from graphlift import Table
 from graphlift.cli import main
+from graphlift.operators import unique_keys
 from graphlift.operators.unique_keys import minimal_keys, with_proposed_key
 from graphlift.queries.datasets import WAREHOUSE_KEYS
 from graphlift.queries.lifting import discover_identity_keys
 from graphlift.sources.tables import read_parquet
-from tests.support import assert_rows, frame, staged_writes
+from tests.support import assert_rows, frame, settings, staged_writes
 
 
 def by_trying_all(names, is_unique) -> list[tuple]:
@@ -55,6 +56,36 @@ def test_a_nearly_unique_set_is_refined_on_its_twins_alone(spark):
     assert rows_read.count(50_000) == 3 and rows_read[-1] == 2
 
 
+@pytest.mark.parametrize("sample_rows", [0, 40])
+def test_sets_that_share_a_shuffle_give_the_same_keys(spark, monkeypatch, sample_rows):
+    monkeypatch.setattr(unique_keys, "COPIED_ROWS", 100)
+    rng, names = random.Random(1), "abcd"
+    values = ([None, "", "x"], [None, *range(20)], range(200), range(900))
+    rows = {tuple(map(rng.choice, values)) for _ in range(150)}
+
+    def is_unique(key):
+        return len({tuple(row[names.index(name)] for name in key) for row in rows}) == len(rows)
+
+    table = Table("t", frame(spark, "a string, b int, c int, d int", [*rows] * 2))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        keys = minimal_keys(table, sample_rows=sample_rows)
+    assert [key.columns for key in keys] == by_trying_all(names, is_unique)
+
+
+def test_sets_with_a_common_column_take_one_shuffle_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(unique_keys, "COPIED_ROWS", 0)
+    flags = [f"id % 2 + {number} AS flag{number}" for number in range(6)]
+    table = Table("t", spark.range(4_000).selectExpr("id div 2 AS pair", *flags))
+    # Adaptive execution would replace the plan of a search that finds nothing by an empty one.
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain), staged_writes() as writes:
+        keys = minimal_keys(table)
+    assert [key.columns for key in keys] == [("pair", f"flag{number}") for number in range(6)]
+    _, search, fetch = (write.plan for write in writes)
+    assert search.count("REPARTITION_BY_NUM") == 1 and "Generate" not in search
+    assert "hashpartitioning" not in fetch
+
+
 def test_one_row_has_all_columns_as_keys_and_no_rows_have_none(spark, tmp_path):
     paths = [f"{tmp_path}/{count}" for count in range(2)]
     for count, path in enumerate(paths):
