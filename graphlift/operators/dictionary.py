@@ -1,15 +1,17 @@
 """The store's dictionary of IRIs, and statements translated with it in either direction."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphlift.operators.frames import join_skewed
+from graphlift.operators.frames import constant_array, for_lookup
 from graphlift.operators.history import visible
 
 URIS_SCHEMA = "id bigint, uri string"
 
 # New IRIs are hashed into this many lanes, which number them independently.
 ID_LANES = 1 << 16
+# So many predicates and graphs are translated by a constant map, which Spark searches linearly.
+MAPPED_TERMS = 128
 
 
 def new_entries(uris: DataFrame, wanted: DataFrame, above: int) -> DataFrame:
@@ -50,8 +52,8 @@ def _translate(rows: DataFrame, pairs: DataFrame, graph: str, origin: DataFrame)
     """Look up four columns with at most two large joins.
 
     Only rows with an object take part in the object's join. Predicates and graphs are few and
-    very hot, so they are looked up in just their own entries, which Spark broadcasts once it has
-    measured them.
+    very hot: a shuffle by either would put most rows into one task. So their entries are fetched
+    first, at the time of the call, and brought to the rows.
     """
     translation = F.col("translation")
 
@@ -68,9 +70,29 @@ def _translate(rows: DataFrame, pairs: DataFrame, graph: str, origin: DataFrame)
     )
     result = in_dictionary(with_objects, "sub")
 
-    in_use = origin.select(F.explode(F.array("pred", graph)).alias("term")).distinct()
-    vocabulary = pairs.toDF("term", "translation").join(in_use, "term", "left_semi")
+    terms = origin.select(F.explode(F.array("pred", graph)).alias("term"))
+    constant = _as_constant(pairs.toDF("term", "translation"), terms)
     for column in ("pred", graph):
-        entries = vocabulary.toDF(column, "translation")
-        result = looked_up(join_skewed(result, entries, column, "left"), column)
+        if constant is None:
+            in_use = origin.select(column).distinct()
+            entries = pairs.toDF(column, "translation").join(in_use, column, "left_semi")
+            joined = result.join(for_lookup(entries), column, "left")
+        else:
+            joined = result.withColumn("translation", F.try_element_at(constant, F.col(column)))
+        result = looked_up(joined, column)
     return result.select(*rows.columns, "known")
+
+
+def _as_constant(pairs: DataFrame, terms: DataFrame) -> Column | None:
+    """A map from each ``term`` in use to its ``translation``, if they are few and have one each."""
+    in_use = [term for (term,) in terms.dropna().distinct().limit(MAPPED_TERMS + 1).collect()]
+    if len(in_use) > MAPPED_TERMS:
+        return None
+    entries = pairs.where(F.col("term").isin(in_use)).collect()
+    if len(dict(entries)) < len(entries):
+        return None
+    sides = (
+        constant_array([entry[field.name] for entry in entries], field.dataType.simpleString())
+        for field in pairs.schema
+    )
+    return F.map_from_arrays(*sides)

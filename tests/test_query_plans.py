@@ -96,6 +96,21 @@ def test_a_hot_join_key_is_split_over_tasks(spark, job, key):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def shuffles_by_predicate_or_graph(plan: str) -> list[str]:
+    return re.findall(r"hashpartitioning\((pred|p_term|graph_id|graph_name)#\d+L?, \d+\)", plan)
+
+
+@pytest.mark.parametrize("predicates", [5, dictionary.MAPPED_TERMS + 1])
+def test_decoding_never_gathers_the_rows_of_a_predicate_or_graph(spark, predicates):
+    uris = spark.range(1, 1_000).withColumn("uri", F.col("id").cast("string"))
+    ids = ["id AS sub", f"id % {predicates} AS pred", "id AS obj", "2L AS graph_id"]
+    with settings(spark, LIKE_A_CLUSTER):
+        decoded = dictionary.decode(spark.range(1, 500).selectExpr(*ids), uris)
+        assert not shuffles_by_predicate_or_graph(executed_plan(decoded))
+    rows = ((str(n), n % predicates) for n in range(1, 500))
+    assert_rows(decoded, [(n, str(p) if p else None, n, "2", p > 0) for n, p in rows])
+
+
 def test_looking_back_equals_a_window_over_the_whole_group(spark):
     rows = [("a", n, None if n % 5 else n) for n in range(-9, 30, 2)] + [("b", 4, 1)]
     result = look_back(
