@@ -111,6 +111,16 @@ def test_decoding_never_gathers_the_rows_of_a_predicate_or_graph(spark, predicat
     assert_rows(decoded, [(n, str(p) if p else None, n, "2", p > 0) for n, p in rows])
 
 
+def test_encoding_never_gathers_the_rows_of_a_predicate_or_graph(spark):
+    uris = frame(spark, dictionary.URIS_SCHEMA, enumerate(["s", "p", "g", 'é"\\'], 1))
+    rows = [("s", "p", "s", "g"), ("s", 'é"\\', None, "g"), ("s", "p", None, "unknown")]
+    changes = frame(spark, "sub string, pred string, obj string, graph_name string", rows)
+    with settings(spark, LIKE_A_CLUSTER):
+        encoded = dictionary.encode(changes, uris)
+        assert not shuffles_by_predicate_or_graph(executed_plan(encoded))
+    assert_rows(encoded, [(1, 2, 1, 3, True), (1, 4, None, 3, True), (1, 2, None, None, False)])
+
+
 def test_looking_back_equals_a_window_over_the_whole_group(spark):
     rows = [("a", n, None if n % 5 else n) for n in range(-9, 30, 2)] + [("b", 4, 1)]
     result = look_back(
