@@ -13,10 +13,11 @@ from graphlift.operators.triples import TRIPLE
 from graphlift.queries import references, store
 from graphlift.queries.datasets import table, warehouse
 from graphlift.sources import turtle
+from graphlift.sources.compact import IDS, CompactGraph
 from graphlift.sources.tables import SPREAD_SETTING
 from graphlift.storage import scratch
 from graphlift.vocabulary import database_namespaces
-from tests.support import assert_rows, frame, settings, staged_writes
+from tests.support import assert_rows, frame, settings, staged_writes, triples
 
 HOT_ROWS = 240_000
 
@@ -121,6 +122,16 @@ def test_encoding_never_gathers_the_rows_of_a_predicate_or_graph(spark):
     assert_rows(encoded, [(1, 2, 1, 3, True), (1, 4, None, 3, True), (1, 2, None, None, False)])
 
 
+def test_triples_are_not_shuffled_to_their_predicates_or_to_the_list_of_hubs(spark, tmp_path):
+    rows = [(f"i:s{n}", f"db:p{n % 2}", "i:o", None, None) for n in range(6)]
+    stored = CompactGraph.write(triples(spark, rows), str(tmp_path), buckets=2)
+    with settings(spark, LIKE_A_CLUSTER):
+        assert not re.search(r"hashpartitioning\(p_id#", executed_plan(stored.triples()))
+        blocks = turtle.blocks_of_triples(triples(spark, rows), database_namespaces("d"))
+        assert "SortMergeJoin" not in executed_plan(blocks)
+    assert_rows(stored.triples().drop(*IDS), rows)
+
+
 def test_looking_back_equals_a_window_over_the_whole_group(spark):
     rows = [("a", n, None if n % 5 else n) for n in range(-9, 30, 2)] + [("b", 4, 1)]
     result = look_back(
