@@ -132,6 +132,30 @@ def test_triples_are_not_shuffled_to_their_predicates_or_to_the_list_of_hubs(spa
     assert_rows(stored.triples().drop(*IDS), rows)
 
 
+@pytest.fixture
+def small_store(spark, tmp_path) -> str:
+    """A data folder whose log asserts two links, and retracts one of them much later."""
+    uris = enumerate(["i:a", "i:b", "db:p", "instance"], 1)
+    steps = [(1, 2, 1, True), (2, 1, 2, True), (2, 1, 500, False)]
+    log = [(s, 3, "uri", o, None, None, None, None, 4, *step) for s, o, *step in steps]
+    frame(spark, dictionary.URIS_SCHEMA, uris).write.parquet(f"{tmp_path}/uris.parquet")
+    frame(spark, history.LOG_SCHEMA, log).write.parquet(f"{tmp_path}/quad_log.parquet")
+    return str(tmp_path)
+
+
+def test_an_earlier_state_is_read_without_gathering_a_graph(spark, small_store):
+    with settings(spark, LIKE_A_CLUSTER):
+        state = store.graph_as_of_version(spark, small_store)
+        assert not shuffles_by_predicate_or_graph(executed_plan(state))
+    assert_rows(state.select("sub", "obj", "lastver"), [("i:a", "i:b", 1), ("i:b", "i:a", 2)])
+
+
+def test_a_task_reads_a_bounded_share_of_a_file_however_few_the_cores(spark, tmp_path):
+    (tmp_path / "lines").write_bytes(b"\n" * 40_000_000)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() == 2
+
+
 def test_looking_back_equals_a_window_over_the_whole_group(spark):
     rows = [("a", n, None if n % 5 else n) for n in range(-9, 30, 2)] + [("b", 4, 1)]
     result = look_back(
