@@ -113,9 +113,12 @@ def sync_database(
         retractions = held.where(_is_lifted_predicate(F.col("pred"))).select(
             *history.CONTENT, F.lit(False).alias("added")
         )
-        # What is both wanted and held is asserted and retracted here, and cancels out.
+        # What is both wanted and held is asserted and retracted here, and cancels out. Neither side
+        # has repeats to merge before the shuffle. The values of a subject stay together, so they
+        # compress well in every later step.
         differences = (
             union_all([calls.to_changes(checked), retractions])
+            .repartition("sub", "obj")
             .groupBy(*history.CONTENT)
             .agg(F.when(F.min("added") == F.max("added"), F.max("added")).alias("added"))
             .dropna(subset="added")
