@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graphlift.functions.iris import expand_prefix, is_http_iri
 from graphlift.functions.sql_functions import register_functions
 from graphlift.operators import calls, dictionary, history
-from graphlift.operators.frames import local_table, union_all
+from graphlift.operators.frames import for_lookup, local_table, union_all
 from graphlift.operators.ontology import derive_ontology
 from graphlift.plans import store as jobs
 from graphlift.queries.datasets import NAMESPACES, SHOP, shop, store_copy, table
@@ -43,11 +43,12 @@ statements AS (
 ),
 merged AS (
     SELECT graph_id, s_term, p_term, o_term, max(lastver) AS lastver FROM statements GROUP BY ALL
-),
-labels AS (SELECT iri_term(s) AS p_term, o AS p_label FROM ontology WHERE p = 'rdfs:label')
+)
 SELECT uri AS graph_name, s_term, p_term, o_term, p_label,
        startswith(o_term, '<') AND is_http_iri(substr(o_term, 2)) AS is_http, lastver
-FROM merged JOIN graphs ON id = graph_id LEFT JOIN labels USING (p_term)
+FROM merged JOIN graphs ON id = graph_id
+LEFT JOIN (SELECT iri_term(s) AS p_term, o AS p_label FROM ontology WHERE p = 'rdfs:label')
+USING (p_term)
 """
 
 
@@ -75,7 +76,7 @@ def query_store_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     store_copy(spark, data_dir).create_views()
     register_functions(spark, NAMESPACES)
     catalog = table(spark, data_dir, "db_catalog").where(F.col("db_name") == SHOP)
-    derive_ontology(catalog).createOrReplaceTempView("ontology")
+    for_lookup(derive_ontology(catalog)).createOrReplaceTempView("ontology")
     return spark.sql(RENDERED_STATEMENTS)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from graphlift.concurrency import run_together
 from graphlift.operators import dictionary, history
 from graphlift.operators.calls import CALL_SCHEMA
-from graphlift.operators.frames import fenced, match_rows, narrowed_to
+from graphlift.operators.frames import for_lookup, match_rows, narrowed_to
 from graphlift.storage.parquet_indexes import bloom_filter_on, highest_value, is_one_of
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.storage.table_set import TableSet, TableSpec
@@ -103,13 +103,14 @@ class QuadStore(TableSet):
         """Offer the store as it is now to SQL, in the views of :func:`history.create_views`.
 
         Beside those are the dictionary ``uris``, its entries for the ``predicates`` and ``graphs``
-        in use, which are few enough to broadcast, and ``readable_quads`` with text for ids.
+        in use, and ``readable_quads`` with text for ids. The entries in use are fetched at once and
+        broadcast, so that a join to them never gathers a whole graph in one task.
         """
         log, uris = self.log, self.uris
         history.create_views(log, prefix)
         views = {"uris": uris, "readable_quads": dictionary.readable_state(log, uris)}
         for name, column in (("predicates", "pred"), ("graphs", "graph_id")):
-            views[name] = fenced(narrowed_to(uris, log.select(column).toDF("id"), ["id"]), ["id"])
+            views[name] = for_lookup(narrowed_to(uris, log.select(column).toDF("id"), ["id"]))
         for name, rows in views.items():
             rows.createOrReplaceTempView(prefix + name)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from graphlift import Database, ForeignKey, Table
 from graphlift.operators import conformance, dictionary, history, lift, summaries
+from graphlift.operators.catalog import describe
 from graphlift.operators.frames import look_back
 from graphlift.operators.references import referenced_closure
 from graphlift.operators.triples import TRIPLE
@@ -17,6 +18,7 @@ from graphlift.sources.compact import IDS, CompactGraph
 from graphlift.sources.tables import SPREAD_SETTING
 from graphlift.storage import scratch
 from graphlift.vocabulary import database_namespaces
+from tests.examples import family
 from tests.support import assert_rows, frame, settings, staged_writes, triples
 
 HOT_ROWS = 240_000
@@ -156,6 +158,15 @@ def test_a_task_reads_a_bounded_share_of_a_file_however_few_the_cores(spark, tmp
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() == 2
 
 
+def test_sql_on_the_views_gathers_no_predicate_or_graph(spark, small_store):
+    catalog = describe(Database("shop", family(spark).tables))
+    catalog.write.parquet(f"{small_store}/db_catalog.parquet")
+    with settings(spark, LIKE_A_CLUSTER):
+        rendered = store.query_store_in_sql(spark, small_store)
+        assert not shuffles_by_predicate_or_graph(executed_plan(rendered))
+    assert_rows(rendered.select("graph_name", "is_http", "lastver"), [("instance", True, 1)])
+
+
 def test_looking_back_equals_a_window_over_the_whole_group(spark):
     rows = [("a", n, None if n % 5 else n) for n in range(-9, 30, 2)] + [("b", 4, 1)]
     result = look_back(
