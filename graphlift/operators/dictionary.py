@@ -28,7 +28,10 @@ def new_entries(uris: DataFrame, wanted: DataFrame, above: int) -> DataFrame:
 
 def encode(statements: DataFrame, uris: DataFrame) -> DataFrame:
     """Replace IRIs by ids, and ``graph_name`` by ``graph_id``. ``known`` says if all were found."""
-    encoded = _translate(statements, uris.select("uri", "id"), "graph_name", statements)
+    start, pairs = statements.withColumn("known", F.lit(True)), uris.select("uri", "id")
+    # Predicates and graphs go through the large joins as ids, which are shorter than their IRIs.
+    shortened = _translate_vocabulary(start, pairs, "graph_name", statements)
+    encoded = _translate_nodes(shortened, pairs).select(*statements.columns, "known")
     return encoded.withColumnRenamed("graph_name", "graph_id")
 
 
@@ -39,8 +42,9 @@ def decode(statements: DataFrame, uris: DataFrame, log: DataFrame | None = None)
     to list their predicates and graphs.
     """
     origin = statements if log is None else log
-    decoded = _translate(statements, uris.select("id", "uri"), "graph_id", origin)
-    return decoded.withColumnRenamed("graph_id", "graph_name")
+    start, pairs = statements.withColumn("known", F.lit(True)), uris.select("id", "uri")
+    decoded = _translate_vocabulary(_translate_nodes(start, pairs), pairs, "graph_id", origin)
+    return decoded.select(*statements.columns, "known").withColumnRenamed("graph_id", "graph_name")
 
 
 def readable_state(log: DataFrame, uris: DataFrame, as_of: int | None = None) -> DataFrame:
@@ -48,39 +52,44 @@ def readable_state(log: DataFrame, uris: DataFrame, as_of: int | None = None) ->
     return decode(visible(log, as_of), uris, log).where("known").drop("known")
 
 
-def _translate(rows: DataFrame, pairs: DataFrame, graph: str, origin: DataFrame) -> DataFrame:
-    """Look up four columns with at most two large joins.
-
-    Only rows with an object take part in the object's join. Predicates and graphs are few and
-    very hot: a shuffle by either would put most rows into one task. So their entries are fetched
-    first, at the time of the call, and brought to the rows.
-    """
+def _looked_up(joined: DataFrame, column: str) -> DataFrame:
     translation = F.col("translation")
+    known = F.col("known") & translation.isNotNull()
+    return joined.withColumns({column: translation, "known": known}).drop("translation")
+
 
-    def looked_up(joined: DataFrame, column: str) -> DataFrame:
-        known = F.col("known") & translation.isNotNull()
-        return joined.withColumns({column: translation, "known": known}).drop("translation")
+def _translate_nodes(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Look up subjects and objects. Only rows with an object take part in the object's join."""
 
     def in_dictionary(frame: DataFrame, column: str) -> DataFrame:
-        return looked_up(frame.join(pairs.toDF(column, "translation"), column, "left"), column)
+        return _looked_up(frame.join(pairs.toDF(column, "translation"), column, "left"), column)
 
-    start, has_object = rows.withColumn("known", F.lit(True)), F.col("obj").isNotNull()
-    with_objects = in_dictionary(start.where(has_object), "obj").unionByName(
-        start.where(~has_object).drop("obj"), allowMissingColumns=True
+    has_object = F.col("obj").isNotNull()
+    with_objects = in_dictionary(rows.where(has_object), "obj").unionByName(
+        rows.where(~has_object).drop("obj"), allowMissingColumns=True
     )
-    result = in_dictionary(with_objects, "sub")
+    return in_dictionary(with_objects, "sub")
 
+
+def _translate_vocabulary(
+    rows: DataFrame, pairs: DataFrame, graph: str, origin: DataFrame
+) -> DataFrame:
+    """Look up predicates and graphs.
+
+    They are few and very hot: a shuffle by either would put most rows into one task. So their
+    entries are fetched first, at the time of the call, and brought to the rows.
+    """
     terms = origin.select(F.explode(F.array("pred", graph)).alias("term"))
     constant = _as_constant(pairs.toDF("term", "translation"), terms)
     for column in ("pred", graph):
         if constant is None:
             in_use = origin.select(column).distinct()
             entries = pairs.toDF(column, "translation").join(in_use, column, "left_semi")
-            joined = result.join(for_lookup(entries), column, "left")
+            joined = rows.join(for_lookup(entries), column, "left")
         else:
-            joined = result.withColumn("translation", F.try_element_at(constant, F.col(column)))
-        result = looked_up(joined, column)
-    return result.select(*rows.columns, "known")
+            joined = rows.withColumn("translation", F.try_element_at(constant, F.col(column)))
+        rows = _looked_up(joined, column)
+    return rows
 
 
 def _as_constant(pairs: DataFrame, terms: DataFrame) -> Column | None:

@@ -167,6 +167,16 @@ def test_sql_on_the_views_gathers_no_predicate_or_graph(spark, small_store):
     assert_rows(rendered.select("graph_name", "is_http", "lastver"), [("instance", True, 1)])
 
 
+def test_predicates_and_graphs_are_encoded_before_any_shuffle(spark):
+    uris = frame(spark, dictionary.URIS_SCHEMA, [(7, "0"), (8, "1")])
+    names = [f"string(id % 2) AS {name}" for name in ("sub", "pred", "obj", "graph_name")]
+    with settings(spark, LIKE_A_CLUSTER):
+        encoded = dictionary.encode(spark.range(2).selectExpr(*names), uris)
+        after_last_shuffle, _, before = executed_plan(encoded).partition("Exchange")
+    assert "element_at" in before and "element_at" not in after_last_shuffle
+    assert_rows(encoded, [(7, 7, 7, 7, True), (8, 8, 8, 8, True)])
+
+
 def test_looking_back_equals_a_window_over_the_whole_group(spark):
     rows = [("a", n, None if n % 5 else n) for n in range(-9, 30, 2)] + [("b", 4, 1)]
     result = look_back(
