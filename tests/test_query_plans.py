@@ -177,6 +177,13 @@ def test_predicates_and_graphs_are_encoded_before_any_shuffle(spark):
     assert_rows(encoded, [(7, 7, 7, 7, True), (8, 8, 8, 8, True)])
 
 
+def test_current_links_are_decoded_without_gathering_a_graph(spark, small_store):
+    with settings(spark, LIKE_A_CLUSTER):
+        links = store.decode_current_quads(spark, small_store)
+        assert not shuffles_by_predicate_or_graph(executed_plan(links))
+    assert_rows(links, [("i:a", "db:p", "i:b", "instance")])
+
+
 def test_looking_back_equals_a_window_over_the_whole_group(spark):
     rows = [("a", n, None if n % 5 else n) for n in range(-9, 30, 2)] + [("b", 4, 1)]
     result = look_back(
