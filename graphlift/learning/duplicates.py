@@ -6,8 +6,8 @@ agree, and how closely.
 
 The entities under a key form a block. Those with the same properties and the same commoner keys are
 of one kind there, and are compared once for all, so a flag that millions share makes few kinds.
-Kinds meet in tiles of bounded size. Pairs are only counted by how they agree, and listed once it is
-known which ways of agreeing are proposed.
+Kinds meet in a bounded number of tiles. Pairs are only counted by how they agree, and listed once
+it is known which ways of agreeing are proposed.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphlift.learning.features import classify
-from graphlift.operators.frames import join_skewed
+from graphlift.operators.frames import for_lookup
 from graphlift.operators.triples import has_iri_object, links
 from graphlift.storage.scratch import ScratchTable, materialize
 from graphlift.vocabulary import OWL_SAME_AS
@@ -26,6 +26,9 @@ PAIR = ["iri_a", "iri_b"]
 
 # A tile compares about this many kinds of entity with as many others.
 SLICE_KINDS = 128
+# A kind is copied once for each slice of its block. Beyond so many slices the tiles grow instead,
+# so that the shuffle stays in proportion to the kinds. Every two kinds still meet.
+MOST_SLICES = 8
 
 # Without its last character, its last word or its first, a text is a key if this much is left.
 _CUTS, _MIN_CUT_LENGTH = (r" ?.\z", r" [^ ]++\z", r"\A[^ ]++ "), 8
@@ -54,7 +57,7 @@ def propose_duplicates(
         return declared.withColumn("score", F.lit(0.0)).limit(0)
 
     members = materialize(_members(entities))
-    kinds = materialize(_sliced_kinds(members, slice_kinds))
+    kinds = _sliced_kinds(members, slice_kinds)
     tally = materialize(
         _compared(kinds).groupBy("block", "traits", "without").agg(F.sum("pairs").alias("pairs"))
     )
@@ -103,7 +106,8 @@ def _profiles(keys: DataFrame) -> DataFrame:
     shared = keys.groupBy("p", "key").count().where(F.col("count") > 1).orderBy("count", "p", "key")
     blocks = materialize(shared.select("p", "key", F.monotonically_increasing_id().alias("block")))
     use = F.when(F.col("block").isNotNull(), F.struct("block", "p", "whole"))
-    profile = F.struct("properties", F.col("uses.block").alias("blocks"), "uses")
+    uses = F.transform("uses", lambda each: each.dropFields("block")).alias("uses")
+    profile = F.struct("properties", F.col("uses.block").alias("blocks"), uses)
     return (
         keys.join(blocks, ["p", "key"], "left")
         .groupBy("s")
@@ -140,14 +144,16 @@ def _members(entities: DataFrame) -> DataFrame:
     )
     profile = F.struct("profile.properties", *rests).alias("profile")
     members = placed.select("s", "block", blocks.alias("blocks"), profile)
-    return members.withColumn("kind", F.sha2(F.to_json("profile"), 256))
+    return members.withColumn("kind", F.unhex(F.sha2(F.to_json("profile"), 256)))
 
 
 def _sliced_kinds(members: DataFrame, slice_kinds: int) -> DataFrame:
     """Each kind with its number of ``copies``, in one of the ``slices`` of its block."""
-    kinds = members.groupBy("block", "kind", "profile").agg(F.count("*").alias("copies"))
-    sizes = kinds.groupBy("block").agg(F.ceil(F.count("*") / slice_kinds).alias("slices"))
-    sized = join_skewed(kinds, sizes, "block")
+    copies = F.count("*").alias("copies")
+    kinds = materialize(members.groupBy("block", "kind", "profile").agg(copies))
+    slices = F.least(F.ceil(F.count("*") / slice_kinds), F.lit(MOST_SLICES))
+    large = kinds.groupBy("block").agg(slices.alias("slices")).where("slices > 1")
+    sized = kinds.join(for_lookup(large), "block", "left").fillna({"slices": 1})
     return sized.withColumn("slice", F.pmod(F.xxhash64("kind"), F.col("slices")))
 
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from graphlift.learning import duplicates
 from graphlift.learning.classes import cluster_entities, predict_classes
 from graphlift.learning.duplicates import propose_duplicates, propose_for_held_out
 from graphlift.learning.features import TraitEncoder
@@ -197,6 +198,21 @@ def test_all_pairs_of_many_copies_are_proposed_however_the_work_is_divided(spark
     assert_rows(propose_duplicates(graph, max_share=10, slice_kinds=4), whole)
 
 
+def test_a_large_block_is_copied_a_bounded_number_of_times_and_loses_no_pair(spark, monkeypatch):
+    copies, slices, compared = [f"x{n:02}" for n in range(30)], [], duplicates._compared
+    rows = namesakes(0) + [(s, "name", "Elm Line", STRING) for s in copies]
+    rows += [(s, f"own{s}", "v", STRING) for s in copies]
+
+    def recording(kinds):
+        slices.append(kinds.agg(F.max("slices")).first()[0])
+        return compared(kinds)
+
+    monkeypatch.setattr(duplicates, "_compared", recording)
+    result = propose_duplicates(triples(spark, rows), max_share=20, slice_kinds=1)
+    assert_rows(result.drop("score"), combinations(copies, 2))
+    assert 1 < max(slices) <= 8
+
+
 def test_no_trait_is_too_rare_to_be_encoded(spark):
     rows = spark.range(3).selectExpr("transform(sequence(1, 90000), n -> id || ' ' || n) AS traits")
     assert TraitEncoder(rows).encode(rows).select("features").first()[0].size == 270_001
