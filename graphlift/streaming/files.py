@@ -51,14 +51,15 @@ class MergedChunks(TableSet):
 
         def merge(files: DataFrame) -> None:
             lines = lines_of_files(chunks_of(files, base_names), piece_bytes)
+            triples, failed = turtle_lines.parse(lines)
+            # The lines are read three times and the triples once, so the times join the latter.
             if landing_times is not None:
                 keys = landing_times.drop("landed_at").columns
-                lines = lines.drop("landed_at").join(landing_times, keys, "left")
-            parsed = turtle_lines.parse(lines)
-            quads = parsed.triples.withColumns(
+                triples = triples.drop("landed_at").join(landing_times, keys, "left")
+            quads = triples.withColumns(
                 {"graph_name": chunk_base(base_names), "first_landed": F.col("landed_at")}
             )
-            failures = parsed.failed.withColumnRenamed("line_no", "first_bad_line")
+            failures = failed.withColumnRenamed("line_no", "first_bad_line")
             run_together(
                 self.spark,
                 lambda: self.graph.add(quads),

@@ -18,7 +18,15 @@ from graphlift.storage.table_set import TableSet
 from graphlift.streaming import changes, files, rows
 from graphlift.streaming.runner import HANDLED_FILES, follow_folder, watch_table
 from tests.examples import trade
-from tests.support import assert_rows, frame, put_files, rows_of, settings, stopping_before_commit
+from tests.support import (
+    assert_rows,
+    frame,
+    put_files,
+    rows_of,
+    settings,
+    staged_writes,
+    stopping_before_commit,
+)
 
 
 class Inbox:
@@ -235,3 +243,20 @@ def test_references_that_wait_in_vain_are_not_written_again(spark, tmp_path):
     waiting = waiting_after(customer_inbox, (0,))
     assert_rows(waiting.select("o"), [("i:customer/id=9",), ("i:customer/id=8",)])
     assert first_files and first_files < set(waiting.inputFiles())
+
+
+def test_a_batch_of_chunks_reads_the_landing_times_once(spark, tmp_path):
+    # Made up for the test: the second chunk lacks an object on purpose.
+    chunks = {"instance-0.ttl": "x:a x:p x:b ,\n\t\tx:c .\n", "instance-1.ttl": "x:a x:p\n"}
+    inbox = put_files(tmp_path / "inbox", chunks)
+    landed = [("instance-0.ttl", day, datetime(2020, 1, day)) for day in (1, 2)]
+    schema = "file_path string, line_no bigint, landed_at timestamp_ntz"
+    frame(spark, schema, landed).write.parquet(f"{tmp_path}/times")
+    times = spark.read.parquet(f"{tmp_path}/times")
+    merged = files.MergedChunks(spark, f"{tmp_path}/merged", buckets=2)
+    with staged_writes() as writes:
+        merged.follow(inbox, landing_times=times).awaitTermination()
+    assert sum(scan.path.endswith("/times") for write in writes for scan in write.scans) == 1
+    expected = [("x:b", landed[0][2]), ("x:c", landed[1][2])]
+    assert_rows(merged.graph.read().select("o", "first_landed"), expected)
+    assert_rows(merged.read("failed"), [("instance-1.ttl", 1, "x:a x:p", 1)])
